@@ -9,7 +9,7 @@ from shelfcast.config import AVERAGE_WEEKS, BASELINE_LAG, HISTORY_WEEKS, HOLDOUT
 from shelfcast.functions.accuracy import improvement_pct, mae, rmse, wape
 from shelfcast.functions.calendar import WeekRange
 from shelfcast.functions.series import seasonal_naive, sum_of, value_at
-from shelfcast.functions.values import floor_at_zero, or_unknown, record, total
+from shelfcast.functions.values import floor_at_zero, or_unknown, ratio, record, total
 from shelfcast.operators.demand import DemandHistory
 from shelfcast.operators.features import holdout_weeks, weekly_features
 from shelfcast.operators.forecasting import forecast_steps, with_moving_average
@@ -54,6 +54,21 @@ def error_by_category(scored: DataFrame) -> DataFrame:
     )
 
 
+def bias_alerts(scored: DataFrame, limit: float = 6) -> DataFrame:
+    """The products whose tracking signal, the summed error in mean absolute errors, is beyond ``limit``.
+
+    A positive signal means that demand keeps exceeding the forecast.
+    """
+    miss = F.col("actual") - F.col("predicted")
+    signals = scored.groupBy("sku_id").agg(
+        total("actual").alias("actual_units"),
+        total("predicted").alias("forecast_units"),
+        ratio(F.sum(miss) * F.count("*"), F.sum(F.abs(miss))).alias("tracking_signal"),
+    )
+    direction = F.when(F.col("tracking_signal") > 0, "under_forecast").otherwise("over_forecast")
+    return signals.where(F.abs("tracking_signal") > limit).withColumn("direction", direction)
+
+
 def backtest_origins(weeks: WeekRange) -> WeekRange:
     """The weeks that end a full averaging window and have a whole horizon after them."""
     return weeks.drop_first(AVERAGE_WEEKS - 1).drop_last(HORIZON_WEEKS)

@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from shelfcast.functions.calendar import DayRange, date_literal, month_label, month_start, week_ending
-from shelfcast.functions.values import combined_line_totals, or_unknown, or_zero, record, total
+from shelfcast.functions.values import (
+    combined_line_totals,
+    floor_at_zero,
+    line_totals,
+    or_unknown,
+    or_zero,
+    ratio,
+    record,
+    total,
+)
 from shelfcast.operators.joins import union_all, with_all_groups
 from shelfcast.operators.ranking import running_totals
 from shelfcast.sources.extracts import named
@@ -77,6 +86,27 @@ def orphan_keys(rows: DataFrame, masters: Mapping[str, DataFrame]) -> DataFrame:
     return union_all([orphans(column, known) for column, known in masters.items()])
 
 
+def sku_id_repairs(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """The unlisted product ids that match exactly one listed id once case and outer spaces are ignored."""
+    spelling = F.upper(F.trim("sku_id")).alias("spelling")
+    listed = products.groupBy(spelling).agg(F.min("sku_id").alias("master_sku_id"), F.count("*").alias("matches"))
+    unlisted = sales.groupBy("sku_id").agg(*line_totals()).select(spelling, "*").join(listed, "spelling")
+    repairs = unlisted.where((F.col("matches") == 1) & (F.col("sku_id") != F.col("master_sku_id")))
+    return repairs.select("sku_id", "master_sku_id", "line_count", "units", "revenue")
+
+
+def posting_completeness(sales: DataFrame) -> DataFrame:
+    """By weeks between sale and posting: the lines posted then, and the share of all dated lines known by then.
+
+    The share at 0 weeks says how much of the latest week a forecast made at its close can have seen.
+    """
+    weeks_late = F.datediff(week_ending(F.col("posted_at")), week_ending(F.col("sold_at"))) / 7
+    dated = sales.where(F.col("sold_at").isNotNull() & F.col("posted_at").isNotNull())
+    per_delay = dated.groupBy(floor_at_zero(weeks_late).cast("int").alias("weeks_late")).agg(*line_totals())
+    known = running_totals(per_delay, ["weeks_late"], F.col("line_count"))
+    return known.select(*per_delay.columns, ratio("running_total", "group_total").alias("known_share"))
+
+
 def master_data_faults(products: DataFrame, inventory: DataFrame) -> DataFrame:
     """One row per product and fault in its master or inventory records, with the number of records that show it."""
     stock, price, cost = F.col("stock_on_hand"), F.col("unit_price"), F.col("cost_price")

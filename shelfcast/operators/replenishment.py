@@ -1,17 +1,23 @@
 """What to do about stock: orders, transfers between stores, run-out dates and idle capital."""
 
-from pyspark.sql import DataFrame, Window
+import math
+from statistics import NormalDist
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.config import DEFAULT_POLICY, HISTORY_WEEKS, REORDER, UNKNOWN, RiskPolicy
-from shelfcast.functions.series import sum_of
+from shelfcast.config import AVERAGE_WEEKS, DEFAULT_POLICY, HISTORY_WEEKS, REORDER, UNKNOWN, RiskPolicy
+from shelfcast.functions.series import mean_of, sum_of, value_at
 from shelfcast.functions.values import floor_at_zero, or_unknown, or_zero, total
 from shelfcast.operators.demand import DemandHistory
-from shelfcast.operators.forecasting import Forecast, forecast_steps
+from shelfcast.operators.forecasting import Forecast, forecast_steps, moving_average_forecast
 from shelfcast.operators.risk import STOCK_LEVELS, STORE_SKU, demand_outlook, inventory_position, with_scores
 
 LEAD_TIME_WEEKS = 2
 
+# Safety stock is sized from the forecast errors of this many weeks.
+ERROR_WEEKS = 26
+
 
 def reorder_point_breaches(inventory: DataFrame) -> DataFrame:
     """The store stock positions that are empty, below safety stock or down to their reorder point."""
@@ -46,6 +52,32 @@ def replenishment_orders(
     )
 
 
+def safety_stock_targets(
+    inventory: DataFrame, history: DemandHistory, lead_weeks: int = LEAD_TIME_WEEKS, service_level: float = 0.95
+) -> DataFrame:
+    """The buffer that covers the forecast's error during a delivery with probability ``service_level``.
+
+    ``forecast_rmse`` is the moving average's one-week-ahead error in recent weeks. Weekly errors are taken to be
+    independent and normal. The target reorder point adds the buffer to the forecast of the lead time.
+    """
+    tested = history.weeks.drop_first(AVERAGE_WEEKS).tail(ERROR_WEEKS)
+
+    def add_squared_miss(so_far: Column, index: Column) -> Column:
+        before = [value_at(F.col("units"), index - back) for back in range(AVERAGE_WEEKS, 0, -1)]
+        return so_far + F.pow(value_at(F.col("units"), index) - floor_at_zero(mean_of(before)), 2)
+
+    rmse = F.sqrt(F.aggregate(history.weeks.indexes(tested), F.lit(0.0), add_squared_miss) / max(tested.count, 1))
+    buffer = F.ceil(F.col("forecast_rmse") * (NormalDist().inv_cdf(service_level) * math.sqrt(lead_weeks)))
+    stocked = moving_average_forecast(history).rows.join(inventory_position(inventory), "sku_id")
+    return stocked.withColumn("forecast_rmse", rmse).select(
+        "sku_id",
+        *STOCK_LEVELS,
+        "forecast_rmse",
+        buffer.alias("target_safety_stock"),
+        (F.ceil(sum_of(forecast_steps(lead_weeks))) + buffer).alias("target_reorder_point"),
+    )
+
+
 def stock_runout(inventory: DataFrame, forecast: Forecast) -> DataFrame:
     """Run each product's stock down through the forecast. Nothing is delivered, and unmet demand is lost."""
     stock = [floor_at_zero("stock_on_hand").cast("double")]

@@ -1,10 +1,14 @@
 """From raw sales lines to clean sales, weekly demand and model inputs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.catalog import job
-from shelfcast.operators import demand, enrichment, features, patterns
+from shelfcast.functions.calendar import month_label
+from shelfcast.functions.values import line_totals, or_unknown
+from shelfcast.operators import cleaning, demand, enrichment, features, patterns
 from shelfcast.plans.inputs import Inputs
+from shelfcast.sources.prepared import write_prepared_sales
 from shelfcast.sources.tables import ResultFolder
 
 MASTERS = ("sku_master", "store_master", "customer_master")
@@ -16,6 +20,17 @@ def clean_sales(spark: SparkSession, input_dir: str) -> DataFrame:
     return Inputs(spark, input_dir).sales
 
 
+@job
+def prepare_sales(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the clean sales lines once for later jobs, and return their control totals per month.
+
+    Written into the input folder, they spare every later job the removal of repeats, until the extract changes.
+    """
+    sales = cleaning.clean_sales(Inputs(spark, input_dir).raw_sales)
+    stored = write_prepared_sales(sales, input_dir, ResultFolder(spark, output_dir).root)
+    return stored.groupBy(or_unknown(month_label(F.col("sold_at"))).alias("month")).agg(*line_totals())
+
+
 @job
 def merged_sales(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, table_format: str = "parquet"
@@ -26,6 +41,12 @@ def merged_sales(
     return ResultFolder(spark, output_dir, table_format).save("merged_sales", merged)
 
 
+@job
+def weekly_units(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Total the units per product id and week, without the zero weeks and with ids that the master lacks."""
+    return demand.weekly_units(Inputs(spark, input_dir).sales)
+
+
 @job
 def weekly_demand(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, table_format: str = "parquet"

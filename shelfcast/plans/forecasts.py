@@ -1,11 +1,12 @@
 """Forecasts for the whole range that need no forest, and how good they are."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.catalog import job
 from shelfcast.config import HISTORY_WEEKS, HOLDOUT_WEEKS
 from shelfcast.models.linear import LinearDemandModel
-from shelfcast.operators import demand, evaluation, features, forecasting, new_products, patterns
+from shelfcast.operators import demand, evaluation, features, forecasting, new_products, patterns, seasonal
 from shelfcast.plans.inputs import Inputs
 from shelfcast.sources.tables import ResultFolder
 
@@ -46,6 +47,16 @@ def linear_recursive_forecast(spark: SparkSession, input_dir: str, output_dir: s
     return forecast.by_week().select("sku_id", "forecast_week", "forecast_units")
 
 
+@job
+def seasonal_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Forecast six weeks from each product's recent demand and its category's rise or fall a year earlier."""
+    inputs = Inputs(spark, input_dir)
+    weeks = inputs.weeks.tail(seasonal.SEASONAL_CONTEXT)
+    weekly = demand.weekly_units(inputs.sales.where(weeks.contains(F.col("sold_at"))))
+    history = demand.demand_history(weekly, inputs.products.select("sku_id", "category"), weeks)
+    return seasonal.seasonal_forecast(history.checkpointed())
+
+
 @job
 def new_sku_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     """Forecast the products that have never sold from similar products, instead of giving them zero."""
@@ -69,6 +80,13 @@ def forecast_error_by_category(spark: SparkSession, input_dir: str) -> DataFrame
     return evaluation.error_by_category(scored)
 
 
+@job
+def forecast_bias_alerts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the products that the moving average has missed in the same direction week after week."""
+    history = Inputs(spark, input_dir).recent_history(HOLDOUT_CONTEXT)
+    return evaluation.bias_alerts(evaluation.moving_average_holdout(history))
+
+
 @job
 def rolling_origin_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
     """Replay the six-week moving-average forecast from every past week, and measure it by origin and horizon."""

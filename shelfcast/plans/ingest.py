@@ -1,5 +1,7 @@
 """Getting extracts and delivered files into typed tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from shelfcast.operators import lines, quality, sampling
 from shelfcast.operators.joins import union_all
 from shelfcast.plans.inputs import Inputs
 from shelfcast.session import map_concurrently, run_concurrently
+from shelfcast.sources.extracts import read_input
 from shelfcast.sources.schemas import EXTRACTS
 from shelfcast.sources.scratch import checkpoint
 from shelfcast.sources.tables import ResultFolder
@@ -21,8 +24,8 @@ def load_extracts(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     The output folder is itself a valid input folder. All headers are checked before anything is replaced.
     """
-    inputs, results = Inputs(spark, input_dir), ResultFolder(spark, output_dir)
-    tables = dict(zip(EXTRACTS, map_concurrently(spark, inputs.table, EXTRACTS)))
+    results, read_csv = ResultFolder(spark, output_dir), partial(read_input, spark, input_dir, formats=["csv"])
+    tables = dict(zip(EXTRACTS, map_concurrently(spark, read_csv, EXTRACTS)))
 
     def load(name: str) -> DataFrame:
         profile = quality.column_profile(results.save(f"{name}.parquet", tables[name]))
@@ -60,4 +63,4 @@ def development_sample(
 ) -> DataFrame:
     """Draw the reproducible sample of raw sales lines that analysts develop on, and save it as CSV."""
     sample = sampling.fixed_size_sample(Inputs(spark, input_dir).raw_sales, size, seed)
-    return ResultFolder(spark, output_dir, "csv").save("sales_sample", sample)
+    return ResultFolder(spark, output_dir, "csv").save("sales_sample.csv", sample)

@@ -1,5 +1,7 @@
 """A folder of extracts, and the intermediate tables that most jobs start from."""
 
+from __future__ import annotations
+
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,7 @@ from shelfcast.operators import cleaning, demand, enrichment, forecasting, risk
 from shelfcast.operators.demand import DemandHistory
 from shelfcast.operators.forecasting import Forecast
 from shelfcast.sources.extracts import read_input
+from shelfcast.sources.prepared import read_prepared_sales
 from shelfcast.sources.schemas import EXTRACTS
 
 
@@ -31,8 +34,9 @@ class Inputs:
 
     @cached_property
     def sales(self) -> DataFrame:
-        """The cleaned sales lines."""
-        return cleaning.clean_sales(self.raw_sales)
+        """The cleaned sales lines: those that ``prepare_sales`` stored here if they are current, else cleaned anew."""
+        prepared = read_prepared_sales(self.spark, self.folder)
+        return cleaning.clean_sales(self.raw_sales) if prepared is None else prepared
 
     @cached_property
     def usable_sales(self) -> DataFrame:
@@ -79,6 +83,12 @@ class Inputs:
         """The weeks of the demand table."""
         return demand.demand_weeks(self.raw_sales)
 
+    def with_sales(self, raw_sales: DataFrame, sales: DataFrame) -> Inputs:
+        """The same masters with other sales lines, given both raw and cleaned."""
+        other = Inputs(self.spark, self.folder)
+        other.raw_sales, other.sales = raw_sales, sales
+        return other
+
     def with_category(self, lines: DataFrame) -> DataFrame:
         """Add the master's ``category`` to sales lines."""
         return enrichment.with_product(lines, self.products.select("sku_id", "category"), self.raw_sales)

@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.catalog import job
-from shelfcast.config import DEFAULT_POLICY, RiskPolicy
+from shelfcast.config import AVERAGE_WEEKS, DEFAULT_POLICY, RiskPolicy
 from shelfcast.operators import replenishment, risk
 from shelfcast.plans.inputs import Inputs
 from shelfcast.sources.tables import ResultFolder
 
 
+@job
+def inventory_position(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Sum each product's stock, reorder point and safety stock over the whole chain."""
+    return risk.inventory_position(Inputs(spark, input_dir).inventory)
+
+
 @job
 def risk_scores(
     spark: SparkSession,
@@ -74,6 +80,14 @@ def replenishment_orders(
     return ResultFolder(spark, output_dir, table_format).save("replenishment_orders", orders)
 
 
+@job
+def safety_stock_targets(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Size each product's safety stock and reorder point from its forecast error, beside the levels now in use."""
+    inputs = Inputs(spark, input_dir)
+    history = inputs.recent_history(replenishment.ERROR_WEEKS + AVERAGE_WEEKS)
+    return replenishment.safety_stock_targets(inputs.inventory, history)
+
+
 @job
 def stock_runout(spark: SparkSession, input_dir: str) -> DataFrame:
     """Project each product's stock through the forecast, to show when it runs out and what demand goes unmet."""

@@ -10,7 +10,7 @@ from shelfcast.plans.forests import fit_before_holdout, score_holdout
 from shelfcast.plans.inputs import Inputs
 from shelfcast.plans.reports import TOP_SELLERS, top_seller_history
 from shelfcast.session import map_concurrently, run_concurrently
-from shelfcast.sources.schemas import EXTRACTS
+from shelfcast.sources.schemas import EXTRACTS, SALES
 from shelfcast.sources.tables import ResultFolder
 
 MASTER_KEYS = {"sku_master": "sku_id", "store_master": "store_id", "customer_master": "cust_id"}
@@ -34,7 +34,8 @@ def full_planning_run(
     _check(inputs)
 
     # The saved table holds the clean lines column by column, so no later step removes the repeats again.
-    sales = inputs.sales = merged_sales(spark, input_dir, results.root, table_format)
+    sales = merged_sales(spark, input_dir, results.root, table_format).select(SALES.names)
+    inputs = inputs.with_sales(inputs.raw_sales, sales)
     results.save("weekly_demand", features.demand_table(inputs.history()))
 
     modelled = demand.best_seller_history(sales, inputs.products, inputs.weeks)

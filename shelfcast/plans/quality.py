@@ -30,6 +30,13 @@ def orphan_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     return union_all([found.select(F.lit(table).alias("source_table"), "*") for table, found in orphans.items()])
 
 
+@job
+def sku_id_repairs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Propose the master id for each mistyped product id, with the sales that the demand table now loses to it."""
+    inputs = Inputs(spark, input_dir)
+    return quality.sku_id_repairs(inputs.sales, inputs.products)
+
+
 @job
 def master_data_faults(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the product and inventory records that would silently distort forecasts and risk scores."""
@@ -56,6 +63,12 @@ def store_feed_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     return quality.store_feed_quality(Inputs(spark, input_dir).raw_sales)
 
 
+@job
+def posting_completeness(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show how complete a week's sales are when it closes and in the weeks after."""
+    return quality.posting_completeness(Inputs(spark, input_dir).sales)
+
+
 @job
 def store_sales_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the runs of days on which a store reported nothing, which the demand table would take for zero demand."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.catalog import job
 from shelfcast.errors import InputError
 from shelfcast.functions.calendar import DayRange, WeekRange
-from shelfcast.operators import lines, refresh, risk
+from shelfcast.operators import demand, lines, refresh, risk
 from shelfcast.operators.features import HISTORY_FEATURES
 from shelfcast.plans.inputs import Inputs
 from shelfcast.session import run_concurrently
@@ -139,7 +139,7 @@ def refresh_weekly_demand(spark: SparkSession, input_dir: str, output_dir: str |
     while (previous := store.last_applied()).load + 1 < len(FIRST_LOADS_END):
         load_end = latest_day - timedelta(days=FIRST_LOADS_END[previous.load + 1])
         store.apply_next(previous, refresh.posted_by(inputs.sales, load_end), inputs.products)
-    if not refresh.posted_after(inputs.raw_sales, previous.posted_through).dropna(subset=["sold_at", "sku_id"]).isEmpty():
+    if not refresh.posted_after(demand.dated_lines(inputs.raw_sales), previous.posted_through).isEmpty():
         store.apply_next(previous, inputs.sales, inputs.products)
     return store.table.read()
 
@@ -155,8 +155,8 @@ def refresh_risk_actions(spark: SparkSession, input_dir: str, output_dir: str |
     table = KeyedTable(spark, results.path("current_risk"), RISK, keys=("sku_id",))
     latest_day = _latest_posting_day(inputs.raw_sales)
     if table.last_batch() is None:
-        earlier = Inputs(spark, input_dir)
-        earlier.raw_sales = refresh.posted_by(inputs.raw_sales, latest_day - timedelta(days=7))
+        week_ago = latest_day - timedelta(days=7)
+        earlier = inputs.with_sales(*(refresh.posted_by(sales, week_ago) for sales in (inputs.raw_sales, inputs.sales)))
         table.upsert(earlier.risk(), 0)
 
     batch, scores = int(f"{latest_day:%Y%m%d}"), checkpoint(inputs.risk())

@@ -1,14 +1,8 @@
--- uses: numbered_demand, moving_average_forecast
-WITH position AS (
-  SELECT sku_id, CAST(coalesce(sum(stock_on_hand), 0) AS BIGINT) AS stock_on_hand,
-         CAST(coalesce(sum(reorder_point), 0) AS BIGINT) AS reorder_point,
-         CAST(coalesce(sum(safety_stock), 0) AS BIGINT) AS safety_stock
-  FROM inventory_snapshot WHERE sku_id IS NOT NULL GROUP BY sku_id
-),
-facts AS (
-  SELECT position.*, coalesce(demand, 0) AS avg_weekly_demand, coalesce(forecast, 0) AS forecast_6w_units,
+-- uses: inventory_position, numbered_demand, moving_average_forecast
+WITH facts AS (
+  SELECT stock.*, coalesce(demand, 0) AS avg_weekly_demand, coalesce(forecast, 0) AS forecast_6w_units,
          sku_name, category, coalesce(unit_price, 0) AS unit_price, coalesce(cost_price, 0) AS cost_price
-  FROM position
+  FROM inventory_position stock
   LEFT JOIN (SELECT sku_id, avg(quantity) AS demand FROM numbered_demand WHERE weeks_back <= 8 GROUP BY 1) USING (sku_id)
   LEFT JOIN (SELECT sku_id, sum(forecast_units) AS forecast FROM moving_average_forecast GROUP BY 1) USING (sku_id)
   LEFT JOIN sku_master USING (sku_id)

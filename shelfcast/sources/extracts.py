@@ -1,6 +1,6 @@
 """Reading the chain's raw extracts from Parquet or headed CSV."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,23 +9,35 @@ from pyspark.sql.types import StructField, StructType
 from shelfcast.errors import InputError
 from shelfcast.functions.parsing import convert, convert_or_fail, field_text
 from shelfcast.sources import files, schemas
-from shelfcast.sources.tables import CSV_DIALECT
+from shelfcast.sources.tables import CSV_DIALECT, TABLE_FORMATS
 
 # What a till export calls a column, where that differs from the table.
 HEADER_ALIASES = {"date": "sold_at"}
 
+# What a development folder holds in place of the full table.
+STAND_INS = {"sales_transactions": ("sales_sample",)}
+
 # Head office adds the posting time, so an export straight from the tills has none.
 OPTIONAL_COLUMNS = ("posted_at",)
 
 
-def read_input(spark: SparkSession, folder: str, name: str, *, strict: bool = True) -> DataFrame:
-    """Read the input table ``name`` from ``name.parquet`` or else ``name.csv``; either may be a folder of files."""
-    parquet, csv = files.child(folder, f"{name}.parquet"), files.child(folder, f"{name}.csv")
-    if files.exists(spark, parquet):
-        return read_parquet_extract(spark, parquet, schemas.INPUTS[name])
-    if files.exists(spark, csv):
-        return read_csv_extract(spark, csv, schemas.INPUTS[name], strict=strict)
-    raise InputError(f"{folder} holds neither {name}.parquet nor {name}.csv.")
+def find_input(spark: SparkSession, folder: str, name: str, formats: Sequence[str] = TABLE_FORMATS) -> str:
+    """The path of the input ``name`` in the first format that is there. It may be one file or a folder of files."""
+    candidates = [f"{stem}.{suffix}" for stem in (name, *STAND_INS.get(name, ())) for suffix in formats]
+    for candidate in candidates:
+        if files.exists(spark, files.child(folder, candidate)):
+            return files.child(folder, candidate)
+    raise InputError(f"{folder} holds none of {', '.join(candidates)}.")
+
+
+def read_input(
+    spark: SparkSession, folder: str, name: str, *, strict: bool = True, formats: Sequence[str] = TABLE_FORMATS
+) -> DataFrame:
+    """Read the input ``name`` from ``name.parquet`` or else ``name.csv``, with its declared schema."""
+    path = find_input(spark, folder, name, formats)
+    if path.endswith(".csv"):
+        return read_csv_extract(spark, path, schemas.INPUTS[name], strict=strict)
+    return read_parquet_extract(spark, path, schemas.INPUTS[name])
 
 
 def read_parquet_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, through the session's Hadoop file systems."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def child(folder: str, *names: str) -> str:
@@ -28,6 +29,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A number that changes when a file at or under the path is added, removed or rewritten. No content is read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Having no content, it cannot be left half written."""
     file_system, location = _locate(spark, path)
