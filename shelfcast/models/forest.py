@@ -30,6 +30,9 @@ TRAINING_ROWS_PER_TASK = 25_000
 # MLlib adds the partition number to the seed; groves are this far apart so that their samples are unrelated.
 GROVE_SEED_STEP = 1_000_003
 
+# MLlib's bootstrap samples vary in size. With fewer rows than this, a tree could get none and would predict 0.
+MIN_BOOTSTRAP_ROWS = 20
+
 
 @dataclass(frozen=True)
 class DemandForest:
@@ -59,7 +62,7 @@ class DemandForest:
         arranged = training.select(*ROW_KEYS, LABEL, *features).repartition(tasks, *ROW_KEYS)
         examples = arranged.sortWithinPartitions(*ROW_KEYS).select(LABEL, *features).persist()
         try:
-            grow = partial(_grow_grove, assembler.transform(examples), settings)
+            grow = partial(_grow_grove, assembler.transform(examples), settings, row_count >= MIN_BOOTSTRAP_ROWS)
             groves = map_concurrently(spark, grow, range(min(settings.groves, settings.trees)))
         finally:
             examples.unpersist()
@@ -120,7 +123,9 @@ class DemandForest:
         return mean.transform(numbered.join(tally, "_row"))
 
 
-def _grow_grove(examples: DataFrame, settings: ForestSettings, number: int) -> RandomForestRegressionModel:
+def _grow_grove(
+    examples: DataFrame, settings: ForestSettings, bootstrap: bool, number: int
+) -> RandomForestRegressionModel:
     return RandomForestRegressor(
         labelCol=LABEL,
         predictionCol=f"grove_{number}",
@@ -128,6 +133,7 @@ def _grow_grove(examples: DataFrame, settings: ForestSettings, number: int) -> R
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf,
         featureSubsetStrategy="all",
+        bootstrap=bootstrap,
         maxBins=settings.max_bins,
         seed=settings.seed + number * GROVE_SEED_STEP,
     ).fit(examples)

@@ -4,8 +4,10 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from shelfcast.session import build_session
+from shelfcast.sources import files
 from tests import shops
 
 
@@ -56,3 +58,29 @@ def medium_chain(data_dir):
 @pytest.fixture(scope="session")
 def messy_shop(tmp_path_factory):
     return shops.write_inputs(tmp_path_factory.mktemp("messy"), **shops.messy_tables())
+
+
+@pytest.fixture
+def despite_stops(monkeypatch):
+    """Runs a job again and again, stopping it once just before each write would have been marked complete."""
+    touch, attempted = files.touch, set()
+
+    def stop_the_first_time(session, path):
+        if path not in attempted:
+            attempted.add(path)
+            raise InterruptedError("stopped by the test")
+        touch(session, path)
+
+    def run(job):
+        with monkeypatch.context() as patch:
+            patch.setattr(files, "touch", stop_the_first_time)
+            while True:
+                stops = len(attempted)
+                try:
+                    return job()
+                except (InterruptedError, StreamingQueryException):
+                    if len(attempted) == stops:
+                        raise
+
+    yield run
+    assert attempted
