@@ -5,7 +5,7 @@ reaches the join as a handful of rows.
 """
 
 from collections import Counter
-from itertools import product
+from itertools import compress, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ from shelfcast.operators.ranking import running_totals
 
 ANONYMOUS = "Anonymous"
 UNKNOWN_CHANNEL = "unknown"
+CUBE_DIMENSIONS = ("month", "category", "channel")
 
 # A product is in a class if the products before it hold less than this percentage of revenue.
 ABC_LIMITS = {"A": 80, "B": 95}
@@ -37,33 +38,34 @@ ABC_LIMITS = {"A": 80, "B": 95}
 def category_channel_cube(sales_with_category: DataFrame) -> DataFrame:
     """Lines, distinct receipts, units and revenue by month, category and channel, with every subtotal.
 
-    A receipt's few cells are brought together once. Its eight subtotals are then formed in place, so the
-    eightfold rows that exact receipt counts need are never shuffled.
+    A distinct count in a cube would copy every line eight times. Instead, each receipt marks one of its cells
+    per subtotal that it belongs to. The marks can simply be added up, so only the finished cells are cubed.
     """
     channel = F.coalesce(F.nullif(F.lower(F.trim("channel")), F.lit("")), F.lit(UNKNOWN_CHANNEL))
-    dimensions = {"month": month_start(F.col("sold_at")), "category": or_unknown("category"), "channel": channel}
-    cells = sales_with_category.groupBy("receipt_id", *[value.alias(name) for name, value in dimensions.items()]).agg(
-        *line_totals()
-    )
-    subtotals = [
-        record(total_level=level, **{name: F.when(F.lit(keep), F.col(name)) for name, keep in zip(dimensions, kept)})
-        for level, kept in enumerate(product((True, False), repeat=len(dimensions)))
-    ]
-    groups = ("total_level", *dimensions)
+    receipt_cells = sales_with_category.groupBy(
+        "receipt_id",
+        month_start(F.col("sold_at")).alias("month"),
+        or_unknown("category").alias("category"),
+        channel.alias("channel"),
+    ).agg(*line_totals())
+    # Numbered as Spark numbers the subtotals of a cube.
+    marks = {
+        f"receipts_{level}": _first_cell_of_receipt(set(compress(CUBE_DIMENSIONS, kept)))
+        for level, kept in enumerate(product((True, False), repeat=len(CUBE_DIMENSIONS)))
+    }
     totals = (
-        cells.repartition("receipt_id")
-        .select("receipt_id", "line_count", "units", "revenue", F.inline(F.array(*subtotals)))
-        .groupBy("receipt_id", *groups)
-        .agg(*combined_line_totals())
-        .groupBy(*groups)
-        .agg(F.count("receipt_id").alias("receipts"), *combined_line_totals())
-    )
-    return totals.select(
-        "total_level",
-        F.when(F.col("total_level") >= 4, ALL).otherwise(or_unknown(month_label(F.col("month")))).alias("month"),
-        *[F.coalesce(name, F.lit(ALL)).alias(name) for name in ("category", "channel")],
-        *("line_count", "receipts", "units", "revenue"),
+        receipt_cells.withColumns(marks)
+        .groupBy(*CUBE_DIMENSIONS)
+        .agg(*combined_line_totals(), *[F.count_if(name).alias(name) for name in marks])
+        .withColumn("month", or_unknown(month_label(F.col("month"))))
+        .cube(*CUBE_DIMENSIONS)
+        .agg(
+            F.grouping_id().cast("int").alias("total_level"),
+            F.get(F.array(*map(F.sum, marks)), F.grouping_id().cast("int")).alias("receipts"),
+            *combined_line_totals(),
+        )
     )
+    return totals.fillna(ALL).select("total_level", *CUBE_DIMENSIONS, "line_count", "receipts", "units", "revenue")
 
 
 def product_margin_rollup(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -203,6 +205,20 @@ def abc_classes(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def _first_cell_of_receipt(kept: set[str]) -> Column:
+    """True for one of the cells of a receipt that agree in the kept dimensions.
+
+    Every subset of three dimensions leads one of their three rotations, so three sorts serve all eight subsets.
+    """
+    rotations = [CUBE_DIMENSIONS[start:] + CUBE_DIMENSIONS[:start] for start in range(len(CUBE_DIMENSIONS))]
+    order = next(rotation for rotation in rotations if set(rotation[: len(kept)]) == kept)
+    cells = Window.partitionBy("receipt_id").orderBy(*order)
+    first = F.row_number().over(cells) == 1
+    for name in order[: len(kept)]:
+        first |= ~F.col(name).eqNullSafe(F.lag(name).over(cells))
+    return first & F.col("receipt_id").isNotNull()
+
+
 def _dated(sales: DataFrame) -> DataFrame:
     return sales.where(F.col("sold_at").isNotNull())
 

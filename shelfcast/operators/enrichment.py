@@ -1,29 +1,11 @@
-"""Adding product, store, customer and calendar attributes to sales lines.
-
-``key_source`` is passed on to :func:`~shelfcast.operators.joins.join_dimension`.
-"""
+"""Adding product, store, customer and calendar attributes to sales lines."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import weekday_name
-from shelfcast.operators.joins import join_dimension
-
-
-def with_product(sales: DataFrame, products: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
-    """Add the product's columns; the master's price becomes ``unit_price_sku``."""
-    return join_dimension(sales, products, "sku_id", "_sku", key_source=key_source)
-
-
-def with_store(sales: DataFrame, stores: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
-    """Add the store's columns."""
-    return join_dimension(sales, stores, "store_id", "_store", key_source=key_source)
-
-
-def with_customer(sales: DataFrame, customers: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
-    """Add the customer's columns; beside the store's city, the home city becomes ``city_cust``."""
-    customers = customers.withColumnRenamed("cust_id", "customer_id")
-    return join_dimension(sales, customers, "customer_id", "_cust", key_source=key_source)
+from shelfcast.functions.values import named
+from shelfcast.operators.joins import join_dimension, with_suffix
 
 
 def with_calendar(sales: DataFrame) -> DataFrame:
@@ -37,11 +19,23 @@ def with_calendar(sales: DataFrame) -> DataFrame:
 def enrich_sales(
     sales: DataFrame, products: DataFrame, stores: DataFrame, customers: DataFrame, key_source: DataFrame | None = None
 ) -> DataFrame:
-    """Add all of the above. No line is lost or multiplied: a null or unknown id just gives nulls."""
-    key_source = sales if key_source is None else key_source
-    return (
-        sales.transform(with_product, products, key_source)
-        .transform(with_store, stores, key_source)
-        .transform(with_customer, customers, key_source)
-        .transform(with_calendar)
-    )
+    """Add the columns of the three masters and of the calendar. A null or unknown id just gives nulls.
+
+    A name that is already taken gets a suffix: the master's price becomes ``unit_price_sku``, and beside the
+    store's city the customer's becomes ``city_cust``. ``key_source`` is that of :func:`.joins.join_dimension`.
+    """
+    masters = [
+        (products, "sku_id", "_sku"),
+        (stores, "store_id", "_store"),
+        (customers.withColumnRenamed("cust_id", "customer_id"), "customer_id", "_cust"),
+    ]
+    columns, dimensions = list(sales.columns), {}
+    for master, key, suffix in masters:
+        dimensions[key] = with_suffix(master, columns, key, suffix)
+        columns += [name for name in dimensions[key].columns if name != key]
+
+    # The customers add the fewest bytes and go first, so that product and store names pass through no shuffle.
+    merged, key_source = sales, sales if key_source is None else key_source
+    for key in ("customer_id", "sku_id", "store_id"):
+        merged = join_dimension(merged, dimensions[key], key, key_source=key_source)
+    return with_calendar(merged.select([named(name) for name in columns]))

@@ -1,23 +1,28 @@
 """Joins that stay balanced when one key, or the null key, holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from shelfcast.functions.values import named
 from shelfcast.session import shuffle_width
-from shelfcast.sources.extracts import named
 
 # A hot key is cut into pieces of a quarter of a partition, so that hashing spreads the pieces evenly.
 PIECES_PER_PARTITION = 4
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the table's size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(rows: DataFrame, parts: int = 1) -> bool:
+    """Whether the table, or each of ``parts`` equal parts of it, is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit * parts
+
+
+def with_suffix(dimension: DataFrame, taken: Collection[str], key: str, suffix: str) -> DataFrame:
+    """Append ``suffix`` to the names of a dimension's columns, other than its key, that are ``taken``."""
+    return dimension.withColumnsRenamed({name: name + suffix for name in taken if name != key})
 
 
 def join_dimension(
@@ -41,8 +46,7 @@ def join_dimension(
         key_source: A table with about the same mix of keys as the facts that is cheaper to scan, such as the
             extract that they were cleaned from.
     """
-    clashes = {name: name + suffix for name in dimension.columns if name in facts.columns}
-    dimension = dimension.withColumnsRenamed(clashes | {key: "_key"})
+    dimension = with_suffix(dimension, facts.columns, key, suffix).withColumnRenamed(key, "_key")
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), F.col(key) == F.col("_key"), how).drop("_key")
 
@@ -57,6 +61,9 @@ def join_dimension(
 
     spread = salted(facts, key, "_salt", F.pmod(row_hash, pieces))
     copied = salted(dimension, "_key", "_copy", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    if fits_broadcast(dimension, shuffle_width(facts.sparkSession)):
+        # Each partition of the dimension is then small enough to hash, which spares sorting the facts.
+        copied = copied.hint("shuffle_hash")
     matching = (F.col(key) == F.col("_key")) & (F.col("_salt") == F.col("_copy"))
     return spread.join(copied, matching, how).drop("_key", "_salt", "_copy")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.config import HORIZON_WEEKS, MARKDOWN
 from shelfcast.functions.values import floor_at_zero, or_unknown, or_zero, ratio
 from shelfcast.operators.joins import join_dimension
-from shelfcast.sources.scratch import checkpoint
+from shelfcast.sources.scratch import measured
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ def markdown_depth(risk: DataFrame, response: DataFrame, policy: ClearancePolicy
         risk: The risk table.
         response: The result of :func:`~shelfcast.operators.promotions.discount_response`.
     """
-    responsive = checkpoint(
+    responsive = measured(
         response.where((F.col("slope") > 0) & (F.col("intercept") > 0)).select(
             "category", "skus", ratio("slope", "intercept").alias("own_lift")
         )

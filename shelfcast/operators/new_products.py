@@ -9,7 +9,7 @@ from shelfcast.operators.demand import DemandHistory
 from shelfcast.operators.forecasting import PRODUCT_DETAILS, Forecast
 from shelfcast.operators.joins import join_dimension
 from shelfcast.operators.risk import recent_demand
-from shelfcast.sources.scratch import checkpoint
+from shelfcast.sources.scratch import checkpoint, measured
 
 # Peers are sought ever closer: same category, then same subcategory too, then also a similar price.
 PEER_LEVELS = ("category", "subcategory", "price_band")
@@ -47,7 +47,8 @@ def new_product_forecast(history: DemandHistory, raw_sales: DataFrame) -> DataFr
             *PRODUCT_DETAILS,
         )
     )
-    launches = join_dimension(products.where(F.col("has_sold").isNull()), _niche_estimates(products), "niche")
+    estimates = measured(_niche_estimates(products))
+    launches = join_dimension(products.where(F.col("has_sold").isNull()), estimates, "niche")
     flat = launches.withColumns({f"step_{step}": F.col("estimate") for step in range(1, HORIZON_WEEKS + 1)})
     weeks = Forecast(flat, history.weeks, HORIZON_WEEKS).by_week()
     return weeks.select("sku_id", "forecast_week", "forecast_units", *PRODUCT_DETAILS, "peer_level", "peer_skus")

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import HISTORY_WEEKS, HORIZON_WEEKS
 from shelfcast.functions.calendar import WeekRange
-from shelfcast.functions.series import sum_of, value_at
+from shelfcast.functions.series import sum_of
 from shelfcast.functions.values import exact, floor_at_zero, or_zero, ratio, record
 from shelfcast.operators.demand import DemandHistory
 from shelfcast.operators.features import earlier_weeks, weekly_features
+from shelfcast.session import shuffle_width
 
 # Cut-offs of the Syntetos-Boylan demand classification, in hundredths so that they compare exactly.
 SPARSE_INTERVAL = 132
@@ -75,8 +76,7 @@ def demand_intermittency(weekly: DataFrame, products: DataFrame, weeks: WeekRang
 
 def croston_forecast(weekly: DataFrame, products: DataFrame, weeks: WeekRange, alpha: float = 0.1) -> DataFrame:
     """Croston's method: smooth the size of a sale and the weeks between sales apart, and forecast their ratio."""
-    sale = record(week=(weeks.index_of(F.col("date")) + 1).cast("double"), size=F.col("quantity").cast("double"))
-    sold = weekly.where(F.col("quantity") > 0).groupBy("sku_id").agg(F.sort_array(F.collect_list(sale)).alias("sales"))
+    sold = _sales_in_order(weekly.where(F.col("quantity") > 0), weeks)
 
     def update(state: Column, sale: Column) -> Column:
         return record(
@@ -102,19 +102,33 @@ def croston_forecast(weekly: DataFrame, products: DataFrame, weeks: WeekRange, a
     )
 
 
-def smoothing_forecast(history: DemandHistory) -> DataFrame:
-    """Exponential smoothing with, for each product, the smallest weight that minimises its one-week-ahead error."""
-    later_weeks = F.slice("units", 2, history.weeks.count)
+def smoothing_forecast(weekly: DataFrame, products: DataFrame, weeks: WeekRange) -> DataFrame:
+    """Exponential smoothing with, for each product, the smallest weight that minimises its one-week-ahead error.
+
+    Only weeks with sales are visited. In a run of empty weeks the level decays geometrically and is itself the
+    error, so the whole run is one step.
+    """
+
+    def fit(alpha: Column) -> Column:
+        kept = 1 - alpha
+
+        def skip_to(state: Column, week: Column | int) -> Column:
+            level = state["level"] * F.pow(kept, week - state["week"] - 1)
+            idle_error = (F.pow(state["level"], 2) - F.pow(level, 2)) / (1 - kept * kept)
+            return record(alpha=alpha, level=level, error=state["error"] + idle_error)
 
-    def fit(alpha: float) -> Column:
-        def update(state: Column, quantity: Column) -> Column:
-            miss = quantity - state["level"]
-            level = alpha * quantity + (1 - alpha) * state["level"]
-            return record(alpha=alpha, level=level, error=state["error"] + miss * miss)
+        def update(state: Column, sale: Column) -> Column:
+            before = skip_to(state, sale["week"])
+            level = alpha * sale["size"] + kept * before["level"]
+            error = before["error"] + F.pow(sale["size"] - before["level"], 2)
+            opening = record(week=sale["week"], level=sale["size"], error=0.0)
+            return F.when(sale["week"] == 1, opening).otherwise(record(week=sale["week"], level=level, error=error))
 
-        return F.aggregate(later_weeks, record(alpha=alpha, level=value_at(F.col("units"), 0), error=0.0), update)
+        start = record(week=1.0, level=0.0, error=0.0)
+        return F.aggregate(F.coalesce("sales", F.array()), start, update, lambda end: skip_to(end, weeks.count + 1))
 
-    fitted = history.rows.select("sku_id", F.array(*map(fit, SMOOTHING_WEIGHTS)).alias("fits"))
+    series = products.join(_sales_in_order(weekly, weeks), "sku_id", "left")
+    fitted = series.select("sku_id", F.transform(F.lit(list(SMOOTHING_WEIGHTS)), fit).alias("fits"))
     lowest = F.array_min("fits.error")
     best = F.get(F.filter("fits", lambda fit: fit["error"] <= lowest * (1 + ERROR_TOLERANCE)), 0)
     return fitted.withColumn("best", best).select(
@@ -123,3 +137,10 @@ def smoothing_forecast(history: DemandHistory) -> DataFrame:
         F.col("best.error").alias("squared_error"),
         floor_at_zero(HORIZON_WEEKS * F.col("best.level")).alias("forecast_6w_units"),
     )
+
+
+def _sales_in_order(weekly: DataFrame, weeks: WeekRange) -> DataFrame:
+    """Per product, the array ``sales`` of its ``week`` numbers (from 1) and their quantities (``size``)."""
+    sale = record(week=(weeks.index_of(F.col("date")) + 1).cast("double"), size=F.col("quantity").cast("double"))
+    spread = weekly.repartition(shuffle_width(weekly.sparkSession), "sku_id")
+    return spread.groupBy("sku_id").agg(F.sort_array(F.collect_list(sale)).alias("sales"))

@@ -23,7 +23,7 @@ from shelfcast.functions.values import (
 from shelfcast.operators.demand import DemandHistory
 from shelfcast.operators.joins import join_dimension
 from shelfcast.session import shuffle_width
-from shelfcast.sources.scratch import checkpoint
+from shelfcast.sources.scratch import measured
 
 # The product column that each kind of target names.
 TARGET_COLUMNS = {"Category": "category", "Brand": "brand", "SKU": "sku_id"}
@@ -44,7 +44,7 @@ def product_targets() -> list[Column]:
 
 def with_promo_calendars(products: DataFrame, promotions: DataFrame, weeks: WeekRange) -> DataFrame:
     """Add to each product the calendars of its four targets over ``weeks``, for :func:`promo_features` to read."""
-    calendars = checkpoint(_target_calendars(promotions, weeks))
+    calendars = measured(_target_calendars(promotions, weeks))
     whole_range = calendars.where(F.col("target") == ALL).agg(F.first("calendar")).scalar()
     rows = products
     for place, target in enumerate(product_targets()[1:], start=1):

@@ -11,6 +11,7 @@ from shelfcast.functions.values import (
     combined_line_totals,
     floor_at_zero,
     line_totals,
+    named,
     or_unknown,
     or_zero,
     ratio,
@@ -19,7 +20,6 @@ from shelfcast.functions.values import (
 )
 from shelfcast.operators.joins import union_all, with_all_groups
 from shelfcast.operators.ranking import running_totals
-from shelfcast.sources.extracts import named
 
 # Where a raw sales line can end up, in the order in which the cases are tested.
 DEMAND_BUCKETS = ("repeat", "no_date", "no_sku", "unknown_sku", "in_demand_table")

@@ -5,8 +5,8 @@ import random
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.values import named
 from shelfcast.operators.ranking import running_totals
-from shelfcast.sources.extracts import named
 from shelfcast.sources.scratch import checkpoint
 
 # A sample draws at most one fingerprint per row. Up to this many (8 MB) are broadcast.

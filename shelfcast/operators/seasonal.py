@@ -10,6 +10,7 @@ from shelfcast.operators.demand import DemandHistory
 from shelfcast.operators.forecasting import Forecast
 from shelfcast.operators.joins import join_dimension
 from shelfcast.operators.risk import recent_demand
+from shelfcast.sources.scratch import measured
 
 YEAR_WEEKS = 52
 
@@ -31,7 +32,7 @@ def seasonal_forecast(history: DemandHistory) -> DataFrame:
         F.when(comparable, floor_at_zero(ratio(F.sum(value_at(F.col("units"), year_ago + step)), base))).otherwise(1.0)
         for step in ahead
     ]
-    seasons = products.groupBy("category").agg(F.array(*factors).alias("factors"))
+    seasons = measured(products.groupBy("category").agg(F.array(*factors).alias("factors")))
 
     weekly_factors = [F.get("factors", step) for step in ahead]
     rows = join_dimension(products.withColumn("level", floor_at_zero(recent_demand(history))), seasons, "category")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.config import ALL
-from shelfcast.functions.calendar import month_label, month_start, week_ending
+from shelfcast.functions.calendar import month_label, month_start
 from shelfcast.functions.values import or_unknown
 
 # A HyperLogLog sketch with 2**14 registers takes at most 16 KB and has a standard error of 0.8%.
@@ -39,17 +39,17 @@ def customer_reach(sketches: DataFrame) -> DataFrame:
     return totals.fillna(ALL).select("total_level", "category", "month", "customers")
 
 
-def demand_quantiles(sales_with_category: DataFrame) -> DataFrame:
+def demand_quantiles(sales_with_category: DataFrame, weekly_with_category: DataFrame) -> DataFrame:
     """Estimated quantiles per category: of the value of a line, and of a product's units in a week with demand."""
-    lines = sales_with_category.withColumn("category", or_unknown("category"))
-    line_values = lines.select("category", F.lit("line_value").alias("measure"), F.col("total_value").cast("double"))
-    # Undated lines are blanked rather than filtered out, so that both measures share one pass over the sales.
-    weekly = lines.groupBy("category", "sku_id", week_ending(F.col("sold_at"))).agg(
-        F.sum(F.when(F.col("sold_at").isNotNull(), F.col("quantity"))).alias("units")
-    )
-    weekly_values = weekly.where(F.col("units") > 0).select("category", F.lit("weekly_units"), "units")
+
+    def values(rows: DataFrame, measure: str, value: Column) -> DataFrame:
+        return rows.select(or_unknown("category"), F.lit(measure), value.cast("double"))
+
+    # Undated units are blanked rather than filtered out, so that both measures share one pass over the sales.
+    demand = F.when(F.col("date").isNotNull() & (F.col("quantity") > 0), F.col("quantity"))
     summaries = (
-        line_values.union(weekly_values)
+        values(sales_with_category, "line_value", F.col("total_value"))
+        .union(values(weekly_with_category, "weekly_units", demand))
         .toDF("category", "measure", "value")
         .groupBy("category", "measure")
         .agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.catalog import job
-from shelfcast.operators import analysis, enrichment
+from shelfcast.operators import analysis
 from shelfcast.plans.inputs import Inputs
 
 
@@ -32,8 +32,7 @@ def store_performance(spark: SparkSession, input_dir: str) -> DataFrame:
 def customer_segment_sales(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare the customer segments per year by buyers, repeat buyers, revenue and reliance on promotions."""
     inputs = Inputs(spark, input_dir)
-    segments = inputs.customers.select("cust_id", "segment")
-    return analysis.customer_segment_sales(enrichment.with_customer(inputs.sales, segments, inputs.raw_sales))
+    return analysis.customer_segment_sales(inputs.with_segment(inputs.sales))
 
 
 @job

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.catalog import job
 from shelfcast.functions.calendar import month_start
-from shelfcast.operators import sketches
-from shelfcast.operators.joins import join_dimension
+from shelfcast.operators import demand, sketches
 from shelfcast.plans.inputs import Inputs
 from shelfcast.sources.tables import ResultFolder
 
@@ -24,9 +23,8 @@ def approx_customer_reach(spark: SparkSession, input_dir: str, output_dir: str |
 def approx_demand_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate typical and extreme line values and weekly product demand per category."""
     inputs = Inputs(spark, input_dir)
-    categories = inputs.products.select("sku_id", "category")
-    listed = join_dimension(inputs.sales, categories, "sku_id", how="inner", key_source=inputs.raw_sales)
-    return sketches.demand_quantiles(listed)
+    weekly = demand.weekly_units(inputs.sales, keep_undated=True).join(inputs.products, "sku_id")
+    return sketches.demand_quantiles(inputs.with_category(inputs.sales, "inner"), weekly)
 
 
 @job

@@ -32,7 +32,8 @@ def intermittent_demand_forecast(spark: SparkSession, input_dir: str) -> DataFra
 @job
 def smoothing_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     """Forecast by exponential smoothing, with the weight that fits each product best."""
-    return patterns.smoothing_forecast(Inputs(spark, input_dir).history())
+    inputs = Inputs(spark, input_dir)
+    return patterns.smoothing_forecast(demand.weekly_units(inputs.sales), inputs.products, inputs.weeks)
 
 
 @job

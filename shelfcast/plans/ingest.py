@@ -12,7 +12,7 @@ from shelfcast.plans.inputs import Inputs
 from shelfcast.session import map_concurrently, run_concurrently
 from shelfcast.sources.extracts import read_input
 from shelfcast.sources.schemas import EXTRACTS
-from shelfcast.sources.scratch import checkpoint
+from shelfcast.sources.scratch import checkpoint, measured
 from shelfcast.sources.tables import ResultFolder
 
 CONTROL_TOTALS = ("column_name", "row_count", "null_count", "distinct_count", "text_length")
@@ -52,7 +52,7 @@ def strict_sales_load(spark: SparkSession, input_dir: str, output_dir: str | Non
     """Load each delivered file whole or refuse it whole, and return the verdict on every file."""
     delivered, results = Inputs(spark, input_dir).file_lines, ResultFolder(spark, output_dir)
     parsed = checkpoint(lines.parse_lines(delivered))
-    verdicts = checkpoint(lines.file_faults(delivered, parsed))
+    verdicts = measured(lines.file_faults(delivered, parsed))
     loaded = results.save("accepted_sales", lines.accepted_rows(parsed, verdicts))
     return results.save("file_verdicts", lines.with_loaded_rows(verdicts, loaded))
 

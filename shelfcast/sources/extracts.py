@@ -8,6 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from shelfcast.errors import InputError
 from shelfcast.functions.parsing import convert, convert_or_fail, field_text
+from shelfcast.functions.values import named
 from shelfcast.sources import files, schemas
 from shelfcast.sources.tables import CSV_DIALECT, TABLE_FORMATS
 
@@ -42,10 +43,11 @@ def read_input(
 
 def read_parquet_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet with a declared schema. Columns that it does not declare follow the declared ones."""
-    stored = spark.read.parquet(path).schema
-    require_columns(stored.names, _required(schema), path)
-    extras = [field for field in stored if field.name not in schema.names]
-    return spark.read.schema(StructType([*schema, *extras])).parquet(path)
+    stored = spark.read.parquet(path)
+    require_columns(stored.columns, _required(schema), path)
+    declared = StructType([*schema, *(field for field in stored.schema if field.name not in schema.names)])
+    # Opening the table again lists all its files again, so that is done only if they differ from the declaration.
+    return stored if stored.schema == declared else spark.read.schema(declared).parquet(path)
 
 
 def read_csv_extract(
@@ -84,10 +86,5 @@ def require_columns(present: Collection[str], required: Collection[str], source:
         raise InputError(f"{source} lacks required columns: {', '.join(absent)}.")
 
 
-def named(name: str) -> Column:
-    """The column of exactly that name, even if a header put dots or backticks in it."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def _required(schema: StructType) -> list[str]:
     return [name for name in schema.names if name not in OPTIONAL_COLUMNS]

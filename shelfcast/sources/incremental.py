@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.calendar import month_label, on_days
+from shelfcast.functions.values import named
 from shelfcast.sources import files
 from shelfcast.sources.schemas import TEXT, schema_of
 from shelfcast.sources.scratch import checkpoint
@@ -31,16 +32,18 @@ class _MonthlyParquet:
     schema: StructType
     dated_by: str | None = None
 
-    def _write(self, rows: DataFrame, path: str, overwrite: str = "static") -> None:
-        rows = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-        partitions = []
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows = rows.select([named(field.name).cast(field.dataType) for field in self.schema])
         if self.dated_by:
             month = F.coalesce(month_label(F.col(self.dated_by)), F.lit(UNDATED_PARTITION))
             # Rebalancing gives a small month one file and splits a large one among many tasks.
             rows = rows.withColumn(MONTH_PARTITION, month).hint("rebalance", MONTH_PARTITION)
             rows = rows.sortWithinPartitions(MONTH_PARTITION, self.dated_by)
-            partitions = [MONTH_PARTITION]
-        rows.write.option("partitionOverwriteMode", overwrite).parquet(path, "overwrite", partitions)
+        rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", self._partitions)
+
+    @property
+    def _partitions(self) -> list[str]:
+        return [MONTH_PARTITION] if self.dated_by else []
 
     def _scan(self, paths: Sequence[str], base: str) -> DataFrame:
         schema = schema_of(*self.schema, **{MONTH_PARTITION: TEXT}) if self.dated_by else self.schema
@@ -167,7 +170,8 @@ class KeyedTable(_MonthlyParquet):
             self._publish(batch)
 
     def _publish(self, batch: int) -> None:
-        self._write(self._scan([self._staged], self._staged), self.path, "dynamic" if self.dated_by else "static")
+        staged = self._scan([self._staged], self._staged)
+        staged.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", self._partitions)
         self._mark(batch, "done")
 
     def _mark(self, batch: int, state: str) -> None:

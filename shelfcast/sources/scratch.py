@@ -30,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return child(shared_folder(spark), f"results-{uuid.uuid4().hex}")
+    return child(shared_folder(spark), f"tables-{uuid.uuid4().hex}")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -39,6 +39,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, so that a join sees the table's real size and not an estimate."""
+    path = new_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _local_stand_in(master: str) -> str:
     if not master.startswith("local"):
         raise SetupError(f"Set {CHECKPOINT_SETTING} to a folder that every executor of {master} can reach.")
