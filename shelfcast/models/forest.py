@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import BEST_SELLER_FOREST, FEATURES, ForestSettings
-from shelfcast.errors import InputError
 from shelfcast.functions.values import record
+from shelfcast.models.storage import load_pipeline, save_pipeline
 from shelfcast.session import map_concurrently, shuffle_width
-from shelfcast.sources import files
 from shelfcast.sources.extracts import require_columns
 from shelfcast.sources.scratch import checkpoint
 
@@ -71,13 +70,11 @@ class DemandForest:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DemandForest:
         """Load a saved forest. Its feature order and settings come with it."""
-        if not files.exists(spark, files.child(path, "metadata")):
-            raise InputError(f"{path} holds no saved forest.")
-        return cls(PipelineModel.read().session(spark).load(path))
+        return cls(load_pipeline(spark, path))
 
     def save(self, path: str) -> None:
         """Save the forest, replacing an earlier one."""
-        self.model.write().overwrite().save(path)
+        save_pipeline(self.model, path)
 
     @property
     def features(self) -> list[str]:

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 
 from shelfcast.config import BEST_SELLER_FOREST, FEATURES, PROMO_FEATURES, ForestSettings
 from shelfcast.errors import InputError
@@ -60,7 +61,7 @@ def test_the_forest_learns_a_planted_cycle_whatever_the_partitioning(cycling):
 
 
 def test_a_missing_model_or_feature_is_named(spark, cycling, tmp_path):
-    with pytest.raises(InputError, match="holds no saved forest"):
+    with pytest.raises(InputError, match="holds no saved model"):
         DemandForest.load(spark, str(tmp_path))
     rows = features.holdout_weeks(cycling)
     untrained = DemandForest.fit(rows.limit(0), QUICK)
@@ -108,6 +109,7 @@ def test_a_reloaded_forest_predicts_the_same(spark, messy_shop, tmp_path):
     assert len(both) == defined(messy_shop, "sku_forecast_routing")["method"].to_pylist().count("forest")
     assert all(row.fitted_units == row.reloaded_units for row in both)
     assert sorted(map(tuple, from_folder)) == sorted(row[:3] for row in both)
+    assert PipelineModel.load(str(tmp_path / "model")).stages[0].getInputCols() == list(FEATURES)
 
 
 def test_importances_add_up_and_ignore_constant_features(spark, tmp_path):
