@@ -27,12 +27,15 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, function in sorted(all_jobs().items()):
         description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        purpose = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=purpose, description=description)
         command.add_argument("--input", dest="input_dir", required=True, help="folder of Parquet or CSV extracts")
         command.add_argument("--output", dest="output_dir", help="folder for the results")
-        command.add_argument("--format", dest="table_format", choices=TABLE_FORMATS, help="format of result tables")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
-        for parameter in inspect.signature(function).parameters.values():
+        parameters = inspect.signature(function).parameters
+        if "table_format" in parameters or "output_dir" not in parameters:
+            command.add_argument("--format", dest="table_format", choices=TABLE_FORMATS, default="parquet")
+        for parameter in parameters.values():
             if parameter.name in JOB_OPTIONS:
                 flag, required = "--" + parameter.name.replace("_", "-"), parameter.default is parameter.empty
                 command.add_argument(flag, required=required, **JOB_OPTIONS[parameter.name])
@@ -49,7 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         result = function(spark, **given)
         if options.output_dir and "output_dir" not in parameters:
-            result = ResultFolder(spark, options.output_dir, options.table_format or "parquet").save(options.job, result)
+            result = ResultFolder(spark, options.output_dir, options.table_format).save(options.job, result)
         if options.show:
             result.show(options.show, truncate=40)
     except ShelfcastError as error:

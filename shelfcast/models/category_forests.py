@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +41,8 @@ class CategoryForests:
         """Load the forests that the folder's index lists."""
         folder = ResultFolder(spark, path)
         index = folder.load("index", INDEX_SCHEMA).collect()
-        forests = map_concurrently(spark, lambda entry: DemandForest.load(spark, folder.path(entry.model_folder)), index)
+        paths = [folder.path(entry.model_folder) for entry in index]
+        forests = map_concurrently(spark, partial(DemandForest.load, spark), paths)
         sizes = {entry.category: entry.training_rows for entry in index}
         return cls(dict(zip(sizes, forests)), sizes)
 

@@ -1,4 +1,4 @@
-"""Delivered sales files, given as one row per text line: parsing them and judging them."""
+"""Delivered sales files, given as one row per text line: parsing, checking and merging them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from shelfcast.functions.parsing import convert_plain, field_text, split_record
 from shelfcast.functions.values import MONEY, money_total, or_zero
 from shelfcast.operators.cleaning import drop_invalid
 from shelfcast.operators.joins import join_dimension, without_rows
+from shelfcast.operators.ranking import running_totals
 from shelfcast.sources.schemas import DOUBLE, QUARANTINE, SALES_FIELDS, schema_of
 
 BAD_RECORD = "bad_record"
@@ -17,6 +18,12 @@ BAD_NUMBER = "bad_number"
 LENIENT_FIELDS = schema_of(**({field.name: field.dataType for field in SALES_FIELDS} | {"quantity": DOUBLE}))
 
 
+def number_lines(text_lines: DataFrame) -> DataFrame:
+    """Replace each line's ``place`` by its ``line_no``, from 1. A large file is numbered by many tasks."""
+    numbered = running_totals(text_lines, ["place"], by=["file_name"])
+    return numbered.select("file_name", F.col("position").alias("line_no"), "raw_line")
+
+
 def parse_lines(lines: DataFrame, fields: StructType = SALES_FIELDS) -> DataFrame:
     """Add the typed fields and a ``fault`` to every data line. Headers and empty lines are left out.
 
@@ -70,8 +77,8 @@ def file_faults(lines: DataFrame, parsed: DataFrame) -> DataFrame:
             F.min_by("fault", "line_no").alias("first_fault"),
         )
     )
-    judged = sizes.join(faults, "file_name", "left").fillna({"bad_lines": 0})
-    return judged.withColumn("accepted", F.col("bad_lines") == 0)
+    checked = sizes.join(faults, "file_name", "left").fillna({"bad_lines": 0})
+    return checked.withColumn("accepted", F.col("bad_lines") == 0)
 
 
 def accepted_rows(parsed: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -72,7 +72,8 @@ def promo_features(product_weeks: DataFrame) -> DataFrame:
 
 def promo_week_features(products: DataFrame, promotions: DataFrame, weeks: WeekRange) -> DataFrame:
     """For each product and week: the campaigns that cover it, the days on which any runs, and the deepest discount."""
-    spread = with_promo_calendars(products, promotions, weeks).repartition(shuffle_width(products.sparkSession), "sku_id")
+    covered = with_promo_calendars(products, promotions, weeks)
+    spread = covered.repartition(shuffle_width(products.sparkSession), "sku_id")
     rows = promo_features(spread.withColumn("week_index", F.explode(weeks.indexes())))
     return rows.select("sku_id", weeks.sunday_at(F.col("week_index")).alias("week"), *PROMO_FEATURES)
 

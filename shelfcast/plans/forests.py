@@ -3,8 +3,7 @@
 from dataclasses import asdict, replace
 from itertools import product
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.catalog import job
 from shelfcast.config import (
@@ -16,18 +15,15 @@ from shelfcast.config import (
     ForestSettings,
     RiskPolicy,
 )
-from shelfcast.functions.accuracy import wape
-from shelfcast.functions.calendar import date_literal
 from shelfcast.functions.values import or_unknown
 from shelfcast.models.category_forests import CategoryForests
 from shelfcast.models.forest import DemandForest
+from shelfcast.models.validation import fit_before_holdout, rolling_backtest, score_holdout, tune
 from shelfcast.operators import demand, evaluation, features, forecasting, promotions, risk
 from shelfcast.operators.demand import DemandHistory
-from shelfcast.operators.joins import union_all
 from shelfcast.plans.inputs import Inputs
 from shelfcast.session import map_concurrently, run_concurrently
-from shelfcast.sources.schemas import BOOLEAN, DOUBLE, INT, LONG, schema_of
-from shelfcast.sources.scratch import checkpoint
+from shelfcast.sources.schemas import LONG, schema_of
 from shelfcast.sources.tables import ResultFolder, constant_table
 
 # Forests for studies that fit several, or that train on the whole range.
@@ -37,15 +33,6 @@ TUNING_FOREST = ForestSettings(trees=16, groves=2)
 
 TUNING_DEPTHS = (6, 10, 14)
 TUNING_LEAVES = (2, 10)
-TUNING_SCHEMA = schema_of(
-    max_depth=INT,
-    min_leaf=INT,
-    training_rows=LONG,
-    validation_rows=LONG,
-    baseline_wape=DOUBLE,
-    model_wape=DOUBLE,
-    chosen=BOOLEAN,
-)
 
 # The backtest forecasts from this many weeks before the last.
 BACKTEST_WEEKS_BACK = (6, 12, 18)
@@ -59,16 +46,6 @@ def best_sellers(inputs: Inputs, test_weeks: int = HOLDOUT_WEEKS) -> DemandHisto
     return demand.best_seller_history(inputs.sales, inputs.products, inputs.weeks)
 
 
-def fit_before_holdout(history: DemandHistory, settings: ForestSettings) -> DemandForest:
-    """A forest that has seen nothing of the history's holdout weeks."""
-    return DemandForest.fit(features.training_weeks(history), settings)
-
-
-def score_holdout(history: DemandHistory, predict: forecasting.Predictor) -> DataFrame:
-    """The holdout weeks with their actual and baseline, each predicted one week ahead from its true lags."""
-    return predict(evaluation.with_baseline(features.holdout_weeks(history)))
-
-
 @job
 def train_demand_forest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: ForestSettings = BEST_SELLER_FOREST
@@ -210,25 +187,10 @@ def forest_promo_features(
 def forest_rolling_backtest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: ForestSettings = STUDY_FOREST
 ) -> DataFrame:
-    """Test the forest's real six-week accuracy by refitting it at past origins, and save the errors by horizon.
-
-    At each origin the choice of best sellers, the training and the forecast see only the weeks up to it.
-    """
+    """Test the forest's real six-week accuracy by refitting it at past origins, and save the errors by horizon."""
     inputs, results = Inputs(spark, input_dir), ResultFolder(spark, output_dir)
     history = inputs.history(inputs.products.select("sku_id", *features.PRICES)).checkpointed()
-    history = DemandHistory(history.rows.withColumn("outcome", F.col("units")), history.weeks)
-
-    def replay(weeks_back: int) -> DataFrame:
-        known = demand.leading_series(history.drop_last(weeks_back)).checkpointed()
-        forest = DemandForest.fit(features.weekly_features(known), settings)
-        forecast = forecasting.recursive_forecast(known, forest.predict)
-        return forecast.rows.where(F.lit(known.weeks.count > 0)).select(
-            date_literal(known.weeks.last).alias("origin"),
-            "sku_id",
-            evaluation.horizon_outcomes(F.col("outcome"), known.weeks.count - 1),
-        )
-
-    replayed = results.save("backtest_forecasts", union_all(map_concurrently(spark, replay, BACKTEST_WEEKS_BACK)))
+    replayed = results.save("backtest_forecasts", rolling_backtest(history, BACKTEST_WEEKS_BACK, settings))
     results.save("backtest_metrics", evaluation.evaluate(replayed, by=["origin", "horizon"]))
     return replayed
 
@@ -237,32 +199,15 @@ def forest_rolling_backtest(
 def forest_tuning(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: ForestSettings = TUNING_FOREST
 ) -> DataFrame:
-    """Choose depth and leaf size on the nine weeks before the holdout, and save the winner with its settings.
-
-    The holdout stays untouched. Among equally good forests the simplest wins: shallower first, then larger leaves.
-    """
-    results = ResultFolder(spark, output_dir)
-    history = best_sellers(Inputs(spark, input_dir), 2 * HOLDOUT_WEEKS).drop_last(HOLDOUT_WEEKS)
-    training_rows = history.rows.count() * history.weeks.drop_last(HOLDOUT_WEEKS).count
-
-    def validate(candidate: ForestSettings) -> tuple[DemandForest, Row]:
-        forest = fit_before_holdout(history, candidate)
-        errors = score_holdout(history, forest.predict).agg(
-            F.count("*"),
-            wape(F.col("actual"), F.col("baseline")),
-            wape(F.col("actual"), F.col("predicted")).alias("model_wape"),
-        )
-        return forest, errors.first()
-
+    """Choose depth and leaf size on the nine weeks before the holdout, and save the winner with its settings."""
+    history, results = best_sellers(Inputs(spark, input_dir), 2 * HOLDOUT_WEEKS), ResultFolder(spark, output_dir)
     grid = [replace(settings, max_depth=depth, min_leaf=leaf) for depth, leaf in product(TUNING_DEPTHS, TUNING_LEAVES)]
-    trials = dict(zip(grid, map_concurrently(spark, validate, grid)))
-    best = min(grid, key=lambda trial: (trials[trial][1].model_wape, trial.max_depth, -trial.min_leaf))
-
-    trials[best][0].save(results.path("tuned_model"))
-    chosen = asdict(best)
-    results.save_record("tuned_settings", constant_table(spark, [chosen.values()], schema_of(**dict.fromkeys(chosen, LONG))))
-    report = [(t.max_depth, t.min_leaf, training_rows, *errors, t == best) for t, (_, errors) in trials.items()]
-    return results.save("tuning_trials", constant_table(spark, report, TUNING_SCHEMA))
+    tuning = tune(history, grid)
+    tuning.forest.save(results.path("tuned_model"))
+    chosen = asdict(tuning.settings)
+    schema = schema_of(**dict.fromkeys(chosen, LONG))
+    results.save_record("tuned_settings", constant_table(spark, [chosen.values()], schema))
+    return results.save("tuning_trials", tuning.trials)
 
 
 def _whole_range(inputs: Inputs) -> DemandHistory:

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import DEFAULT_POLICY, HISTORY_WEEKS, RiskPolicy
 from shelfcast.functions.calendar import DayRange, WeekRange
-from shelfcast.operators import cleaning, demand, forecasting, risk
+from shelfcast.operators import cleaning, demand, forecasting, lines, risk
 from shelfcast.operators.demand import DemandHistory
 from shelfcast.operators.forecasting import Forecast
 from shelfcast.operators.joins import join_dimension
-from shelfcast.sources.extracts import read_input
+from shelfcast.sources import files
+from shelfcast.sources.extracts import DELIVERIES, read_input, read_text_lines
 from shelfcast.sources.prepared import read_prepared_sales
 from shelfcast.sources.schemas import EXTRACTS
 
@@ -46,7 +47,10 @@ class Inputs:
 
     @cached_property
     def file_lines(self) -> DataFrame:
-        """The text lines of the delivered sales files."""
+        """The text lines of the delivered sales files: from the files if they are here, else from their table."""
+        deliveries = files.child(self.folder, DELIVERIES)
+        if files.exists(self.spark, deliveries):
+            return lines.number_lines(read_text_lines(self.spark, deliveries))
         return self.table("sales_file_lines")
 
     @cached_property
@@ -90,15 +94,15 @@ class Inputs:
         other.raw_sales, other.sales = raw_sales, sales
         return other
 
-    def with_category(self, lines: DataFrame, how: str = "left") -> DataFrame:
+    def with_category(self, sales: DataFrame, how: str = "left") -> DataFrame:
         """Add the master's ``category`` to sales lines; an ``inner`` join drops those of unlisted products."""
         categories = self.products.select("sku_id", "category")
-        return join_dimension(lines, categories, "sku_id", how=how, key_source=self.raw_sales)
+        return join_dimension(sales, categories, "sku_id", how=how, key_source=self.raw_sales)
 
-    def with_segment(self, lines: DataFrame) -> DataFrame:
+    def with_segment(self, sales: DataFrame) -> DataFrame:
         """Add the customer's ``segment`` to sales lines."""
         segments = self.customers.withColumnRenamed("cust_id", "customer_id").select("customer_id", "segment")
-        return join_dimension(lines, segments, "customer_id", key_source=self.raw_sales)
+        return join_dimension(sales, segments, "customer_id", key_source=self.raw_sales)
 
     def history(self, products: DataFrame | None = None) -> DemandHistory:
         """The whole weekly history of the given products, by default of all."""

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.catalog import job
 from shelfcast.config import BEST_SELLER_FOREST, DEFAULT_POLICY, HOLDOUT_WEEKS, ForestSettings, RiskPolicy
+from shelfcast.models.validation import fit_before_holdout, score_holdout
 from shelfcast.operators import cleaning, demand, evaluation, features, forecasting, reporting, risk, views
 from shelfcast.plans.demand import merged_sales
-from shelfcast.plans.forests import fit_before_holdout, score_holdout
 from shelfcast.plans.inputs import Inputs
 from shelfcast.plans.reports import TOP_SELLERS, top_seller_history
 from shelfcast.session import map_concurrently, run_concurrently
@@ -66,10 +66,11 @@ def _check(inputs: Inputs) -> None:
 
 def _save_reports(inputs: Inputs, forecast: DataFrame, scores: DataFrame, results: ResultFolder) -> None:
     volume = demand.sku_volume(inputs.sales)
+    outlook = reporting.history_and_outlook(top_seller_history(inputs, volume), forecast)
     reports = {
         "monthly_revenue": reporting.monthly_revenue(inputs.sales).orderBy("month"),
         "top_sellers": demand.top_skus(volume, TOP_SELLERS),
         "action_counts": views.action_counts(scores),
-        "best_seller_outlook": reporting.history_and_outlook(top_seller_history(inputs, volume), forecast).orderBy("week"),
+        "best_seller_outlook": outlook.orderBy("week"),
     }
     map_concurrently(inputs.spark, lambda name: results.save(name, reports[name]), reports)

@@ -33,7 +33,9 @@ HISTORY_SCHEMA = schema_of(*SALES_FIELDS, file_name=TEXT)
 MERGED_FILES_SCHEMA = schema_of(
     file_name=TEXT, data_lines=LONG, quarantined=LONG, inserted=LONG, already_known=LONG, inserted_revenue=TOTAL_MONEY
 )
-DEMAND_SCHEMA = schema_of(sku_id=TEXT, date=DATE, quantity=LONG, **dict.fromkeys(HISTORY_FEATURES, DOUBLE), last_load=INT)
+DEMAND_SCHEMA = schema_of(
+    sku_id=TEXT, date=DATE, quantity=LONG, **dict.fromkeys(HISTORY_FEATURES, DOUBLE), last_load=INT
+)
 LOAD_UNITS_SCHEMA = schema_of(sku_id=TEXT, date=DATE, quantity=LONG, last_posted=TIME, load=INT)
 APPLIED_LOADS_SCHEMA = schema_of(load=INT, posted_through=TIME, first_week=DATE, last_week=DATE)
 

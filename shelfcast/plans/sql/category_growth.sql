@@ -9,7 +9,8 @@ grid AS (
   LEFT JOIN sold USING (category, month)
 ),
 compared AS (
-  SELECT *, CAST(sum(revenue) OVER (PARTITION BY category, month[1:4] ORDER BY month) AS DECIMAL(28, 2)) AS year_to_date,
+  SELECT *,
+         CAST(sum(revenue) OVER (PARTITION BY category, month[1:4] ORDER BY month) AS DECIMAL(28, 2)) AS year_to_date,
          lag(revenue, 1) OVER w AS month_ago, lag(revenue, 12) OVER w AS year_ago
   FROM grid WINDOW w AS (PARTITION BY category ORDER BY month)
 )

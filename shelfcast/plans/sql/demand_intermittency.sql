@@ -1,6 +1,7 @@
 -- uses: numbered_demand
 WITH moments AS (
-  SELECT sku_id, count(*) AS n, max(weeks_back) AS span, sum(quantity) AS s, sum(CAST(quantity AS HUGEINT) * quantity) AS q
+  SELECT sku_id, count(*) AS n, max(weeks_back) AS span, sum(quantity) AS s,
+         sum(CAST(quantity AS HUGEINT) * quantity) AS q
   FROM numbered_demand WHERE quantity > 0 GROUP BY 1
 )
 SELECT sku_id, CAST(coalesce(n, 0) AS INT) AS demand_weeks, span / n AS mean_interval,

@@ -6,5 +6,6 @@ WITH points AS (
   WINDOW w AS (PARTITION BY d.sku_id) QUALIFY sum(quantity) OVER w > 0
 )
 SELECT category, count(DISTINCT sku_id) AS skus, count(*) AS sku_weeks, avg(x) AS mean_discount_pct,
-       if(min(x) < max(x), regr_slope(y, x), NULL) AS slope, if(min(x) < max(x), regr_intercept(y, x), NULL) AS intercept
+       if(min(x) < max(x), regr_slope(y, x), NULL) AS slope,
+       if(min(x) < max(x), regr_intercept(y, x), NULL) AS intercept
 FROM points GROUP BY 1

@@ -4,7 +4,7 @@ WITH arrivals AS (
   UNION ALL BY NAME
   SELECT * EXCLUDE (posted_at) FROM sales_transactions
 ),
-judged AS (
+firsts AS (
   SELECT file_name, line_no, row_number() OVER (
            PARTITION BY sold_at, receipt_id, store_id, sku_id, customer_id, quantity, unit_price, total_value, channel,
                         discount_pct, promo_id
@@ -15,5 +15,5 @@ SELECT file_name, count(line_no) AS data_lines, count(fault) AS quarantined, cou
        count(*) FILTER (NOT is_new) AS already_known,
        CAST(coalesce(sum(total_value) FILTER (is_new), 0) AS DECIMAL(28, 2)) AS inserted_revenue
 FROM (SELECT DISTINCT file_name FROM sales_file_lines)
-LEFT JOIN ingest_sales_files USING (file_name) LEFT JOIN judged USING (file_name, line_no)
+LEFT JOIN ingest_sales_files USING (file_name) LEFT JOIN firsts USING (file_name, line_no)
 GROUP BY file_name

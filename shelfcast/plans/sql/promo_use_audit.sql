@@ -2,7 +2,8 @@
 SELECT s.promo_id,
        CASE WHEN p.promo_id IS NULL THEN 'unknown_promo' WHEN sold_at IS NULL THEN 'undated'
             WHEN (CAST(sold_at AS DATE) BETWEEN p.start_date AND p.end_date) IS NOT TRUE THEN 'outside_dates'
-            WHEN m.sku_id IS NULL THEN 'unknown_sku' WHEN c.sku_id IS NULL THEN 'wrong_target' ELSE 'valid' END AS verdict,
+            WHEN m.sku_id IS NULL THEN 'unknown_sku'
+            WHEN c.sku_id IS NULL THEN 'wrong_target' ELSE 'valid' END AS verdict,
        count(*) AS line_count, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units,
        CAST(coalesce(sum(total_value), 0) AS DECIMAL(28, 2)) AS revenue
 FROM distinct_sales s

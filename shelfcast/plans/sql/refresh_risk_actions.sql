@@ -1,7 +1,8 @@
 -- uses: distinct_sales, risk_scores
 WITH RECURSIVE sold AS (
   SELECT sku_id, sale_week AS date, sum(quantity) AS units FROM distinct_sales
-  WHERE sku_id IS NOT NULL AND CAST(posted_at AS DATE) <= (SELECT CAST(max(posted_at) AS DATE) - 7 FROM sales_transactions)
+  WHERE sku_id IS NOT NULL
+    AND CAST(posted_at AS DATE) <= (SELECT CAST(max(posted_at) AS DATE) - 7 FROM sales_transactions)
   GROUP BY ALL
 ),
 weeks AS (

@@ -11,6 +11,8 @@ steps AS (
          greatest((e + f + g + h) / 4, 0) AS i, greatest((f + g + h + i) / 4, 0) AS j
   FROM origins
 ),
-forecasts AS (SELECT sku_id, origin, unnest([1, 2, 3, 4, 5, 6]) AS horizon, unnest([e, f, g, h, i, j]) AS forecast FROM steps)
+forecasts AS (
+  SELECT sku_id, origin, unnest([1, 2, 3, 4, 5, 6]) AS horizon, unnest([e, f, g, h, i, j]) AS forecast FROM steps
+)
 SELECT f.*, t.quantity AS actual, if(horizon <= 4, t.lag_4, t.lag_8) AS baseline
 FROM forecasts f JOIN numbered_demand t ON t.sku_id = f.sku_id AND t.date = origin + 7 * horizon

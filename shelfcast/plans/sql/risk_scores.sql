@@ -3,7 +3,8 @@ WITH facts AS (
   SELECT stock.*, coalesce(demand, 0) AS avg_weekly_demand, coalesce(forecast, 0) AS forecast_6w_units,
          sku_name, category, coalesce(unit_price, 0) AS unit_price, coalesce(cost_price, 0) AS cost_price
   FROM inventory_position stock
-  LEFT JOIN (SELECT sku_id, avg(quantity) AS demand FROM numbered_demand WHERE weeks_back <= 8 GROUP BY 1) USING (sku_id)
+  LEFT JOIN (SELECT sku_id, avg(quantity) AS demand FROM numbered_demand WHERE weeks_back <= 8 GROUP BY 1)
+    USING (sku_id)
   LEFT JOIN (SELECT sku_id, sum(forecast_units) AS forecast FROM moving_average_forecast GROUP BY 1) USING (sku_id)
   LEFT JOIN sku_master USING (sku_id)
 )

@@ -10,6 +10,7 @@ counts AS (SELECT column_name, cell, count(*) AS n FROM cells GROUP BY ALL)
 SELECT column_name, (SELECT count(*) FROM sales_transactions) AS row_count,
        CAST((SELECT count(*) FROM sales_transactions) - coalesce(sum(n), 0) AS BIGINT) AS null_count,
        count(cell) AS distinct_count, coalesce(max(n), 0) AS top_count,
-       CAST(if(kind = 'number', coalesce(sum(n) FILTER (try_cast(cell AS DOUBLE) < 0), 0), NULL) AS BIGINT) AS negative_count,
+       CAST(if(kind = 'number', coalesce(sum(n) FILTER (try_cast(cell AS DOUBLE) < 0), 0), NULL) AS BIGINT)
+         AS negative_count,
        CAST(if(kind = 'text', coalesce(sum(n) FILTER (cell <> trim(cell, ' ')), 0), NULL) AS BIGINT) AS padded_count
 FROM kinds LEFT JOIN counts USING (column_name) GROUP BY column_name, kind

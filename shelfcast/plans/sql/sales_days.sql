@@ -1,3 +1,3 @@
 -- Every day from the first to the last dated sale.
-SELECT CAST(unnest(generate_series(CAST(min(sold_at) AS DATE), CAST(max(sold_at) AS DATE), INTERVAL 1 DAY)) AS DATE) AS day
-FROM sales_transactions
+SELECT CAST(unnest(generate_series(min(sold_on), max(sold_on), INTERVAL 1 DAY)) AS DATE) AS day
+FROM (SELECT CAST(sold_at AS DATE) AS sold_on FROM sales_transactions)

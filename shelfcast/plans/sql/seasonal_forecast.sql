@@ -1,7 +1,8 @@
 -- uses: numbered_demand
 WITH labelled AS (SELECT * REPLACE (coalesce(category, 'Unknown') AS category) FROM numbered_demand),
 levels AS (
-  SELECT sku_id, category, max(date) AS last_week, greatest(avg(quantity), 0) AS level, unnest([1, 2, 3, 4, 5, 6]) AS ahead
+  SELECT sku_id, category, max(date) AS last_week, greatest(avg(quantity), 0) AS level,
+         unnest([1, 2, 3, 4, 5, 6]) AS ahead
   FROM labelled WHERE weeks_back <= 8 GROUP BY 1, 2
 ),
 weekly AS (SELECT category, weeks_back, sum(quantity) AS units FROM labelled GROUP BY 1, 2),

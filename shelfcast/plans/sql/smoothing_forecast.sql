@@ -1,7 +1,8 @@
 -- uses: numbered_demand
 WITH RECURSIVE quantities AS MATERIALIZED (SELECT sku_id, week_no, quantity FROM numbered_demand),
 smoothed AS (
-  SELECT m.sku_id, tenths / 10 AS alpha, 1 AS week_no, CAST(coalesce(quantity, 0) AS DOUBLE) AS level, 0::DOUBLE AS error
+  SELECT m.sku_id, tenths / 10 AS alpha, 1 AS week_no,
+         CAST(coalesce(quantity, 0) AS DOUBLE) AS level, 0::DOUBLE AS error
   FROM sku_master m LEFT JOIN quantities q ON q.sku_id = m.sku_id AND q.week_no = 1, range(1, 10) t(tenths)
   UNION ALL
   SELECT s.sku_id, alpha, s.week_no + 1, alpha * quantity + (1 - alpha) * level, error + pow(quantity - level, 2)

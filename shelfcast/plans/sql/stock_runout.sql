@@ -7,6 +7,7 @@ WITH balances AS (
   JOIN (SELECT sku_id, greatest(sum(stock_on_hand), 0) AS stock FROM inventory_snapshot GROUP BY 1) USING (sku_id)
 )
 SELECT sku_id, forecast_week, forecast_units, greatest(balance, 0) AS opening_stock,
-       greatest(balance - forecast_units, 0) AS closing_stock, greatest(forecast_units - opening_stock, 0) AS unmet_units,
+       greatest(balance - forecast_units, 0) AS closing_stock,
+       greatest(forecast_units - opening_stock, 0) AS unmet_units,
        balance >= 0 AND forecast_units > balance AS first_short_week
 FROM balances

@@ -9,7 +9,8 @@ sold AS (
 ),
 steps AS (
   SELECT store_id, sku_id, 0 AS step, list(CAST(coalesce(units, 0) AS DOUBLE) ORDER BY date DESC) AS latest
-  FROM (FROM position, demand_calendar WHERE weeks_back <= 8) LEFT JOIN sold USING (store_id, sku_id, date) GROUP BY 1, 2
+  FROM (FROM position, demand_calendar WHERE weeks_back <= 8)
+  LEFT JOIN sold USING (store_id, sku_id, date) GROUP BY 1, 2
   UNION ALL
   SELECT store_id, sku_id, step + 1, list_prepend(greatest(list_avg(latest[1:4]), 0), latest) FROM steps WHERE step < 6
 ),

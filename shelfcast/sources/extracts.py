@@ -15,6 +15,9 @@ from shelfcast.sources.tables import CSV_DIALECT, TABLE_FORMATS
 # What a till export calls a column, where that differs from the table.
 HEADER_ALIASES = {"date": "sold_at"}
 
+# The subfolder of an input folder in which delivered sales files may lie as they came.
+DELIVERIES = "sales_files"
+
 # What a development folder holds in place of the full table.
 STAND_INS = {"sales_transactions": ("sales_sample",)}
 
@@ -79,6 +82,12 @@ def read_csv_extract(
     return text.select([typed(field).alias(field.name) for field in [*schema, *extras]])
 
 
+def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``raw_line`` of a folder's files, with its ``file_name`` and a ``place`` that sorts a file's lines."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    return spark.read.text(folder).select("_metadata.file_name", place.alias("place"), F.col("value").alias("raw_line"))
+
+
 def require_columns(present: Collection[str], required: Collection[str], source: str) -> None:
     """Fail, naming them, if any of the required columns are absent."""
     absent = [name for name in required if name not in present]

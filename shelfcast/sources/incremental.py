@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.functions.calendar import month_label, on_days
+from shelfcast.functions.calendar import DayRange, date_literal, month_label, on_days
 from shelfcast.functions.values import named
 from shelfcast.sources import files
 from shelfcast.sources.schemas import TEXT, schema_of
@@ -79,7 +79,7 @@ class AppendTable(_MonthlyParquet):
         return self._scan_batches(self.batches() if batches is None else batches).select(self.schema.names)
 
     def read_same_days(self, rows: DataFrame, batches: Sequence[int]) -> DataFrame:
-        """The stored rows that could equal one of ``rows``: those dated on the same days. Other months stay unread."""
+        """The stored rows that, going by their date, could equal one of ``rows``. Other months stay unread."""
         if not (self.dated_by and batches):
             return self.read(batches)
         days = self._days_of(rows)
@@ -87,8 +87,11 @@ class AppendTable(_MonthlyParquet):
         moment = F.col(self.dated_by)
         wanted = moment.isNull()
         if dated:
-            listed = moment.cast("date").cast("string").isin([day.isoformat() for day in dated])
-            wanted |= on_days(moment, dated[0], dated[-1]) & listed
+            span = DayRange.between(dated[0], dated[-1])
+            in_span = on_days(moment, span.first, span.last)
+            # The span reaches the scan. Naming the days as well pays only if they leave most of it out.
+            scattered = len(dated) < span.count / 2
+            wanted |= in_span & moment.cast("date").isin([*map(date_literal, dated)]) if scattered else in_span
         return self._scan_batches(batches).where(self._in_months_of(days) & wanted).select(self.schema.names)
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:

@@ -30,7 +30,7 @@ from shelfcast.sources.schemas import (
 )
 from shelfcast.sources.scratch import checkpoint
 from shelfcast.sources.tables import ResultFolder
-from shelfcast.streaming.runner import first_seen, follow, open_stream
+from shelfcast.streaming.runner import Feed, first_seen
 
 DAILY_TOTALS = schema_of(sale_day=DATE, store_id=TEXT, line_count=LONG, units=LONG, revenue=TOTAL_MONEY)
 WEEKLY_UNITS = schema_of(sku_id=TEXT, week=DATE, line_count=LONG, units=LONG)
@@ -64,7 +64,7 @@ def stream_sales_files(
             lambda: totals.add(increments.daily_store_totals(first_seen(sound, seen, batch)), batch),
         )
 
-    follow(open_stream(spark, input_dir, "sales_file_lines", files_per_batch), handle, folder.path("progress"), interval)
+    Feed(spark, input_dir, "sales_file_lines", files_per_batch, interval).follow(handle, folder)
     return totals.read()
 
 
@@ -89,7 +89,7 @@ def stream_merged_sales(
     def handle(raw_sales: DataFrame, batch: int) -> None:
         merged.append(enrich(first_seen(raw_sales, seen, batch)), batch)
 
-    follow(_sales_stream(spark, input_dir, files_per_batch), handle, folder.path("progress"), interval)
+    Feed(spark, input_dir, "sales_transactions", files_per_batch, interval).follow(handle, folder)
     return merged.read()
 
 
@@ -108,7 +108,7 @@ def stream_weekly_units(
     def handle(raw_sales: DataFrame, batch: int) -> None:
         weekly.add(increments.weekly_line_totals(first_seen(demand.dated_lines(raw_sales), seen, batch)), batch)
 
-    follow(_sales_stream(spark, input_dir, files_per_batch), handle, folder.path("progress"), interval)
+    Feed(spark, input_dir, "sales_transactions", files_per_batch, interval).follow(handle, folder)
     return weekly.read()
 
 
@@ -137,7 +137,7 @@ def stream_sales_kpis(
         )
         figures.add(increments.period_kpis(new_sales, new_members), batch)
 
-    follow(_sales_stream(spark, input_dir, files_per_batch), handle, folder.path("progress"), interval)
+    Feed(spark, input_dir, "sales_transactions", files_per_batch, interval).follow(handle, folder)
     return figures.read()
 
 
@@ -168,14 +168,10 @@ def stream_reorder_alerts(
         weekly.add(increments.weekly_line_totals(first_seen(current, seen, batch)), batch)
         alerts.replace(risk.reorder_alerts(stock, weekly.read(list(window)), window, policy), batch)
 
-    follow(_sales_stream(spark, input_dir, files_per_batch), handle, folder.path("progress"), interval)
+    Feed(spark, input_dir, "sales_transactions", files_per_batch, interval).follow(handle, folder)
     return alerts.read()
 
 
-def _sales_stream(spark: SparkSession, input_dir: str, files_per_batch: int | None) -> DataFrame:
-    return open_stream(spark, input_dir, "sales_transactions", files_per_batch)
-
-
 def _seen_sales(folder: ResultFolder) -> AppendTable:
     return AppendTable(folder.spark, folder.path("seen_sales"), SALES, "posted_at")
 

@@ -1,6 +1,7 @@
 """Following an input folder batch by batch."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,33 +9,52 @@ from shelfcast.errors import InputError
 from shelfcast.operators.joins import without_rows
 from shelfcast.sources import files, schemas
 from shelfcast.sources.incremental import AppendTable
+from shelfcast.sources.tables import ResultFolder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def open_stream(spark: SparkSession, input_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the input ``table`` with its declared schema, from the Parquet files in or at ``table.parquet``."""
-    path = files.child(input_dir, f"{table}.parquet")
-    if not files.exists(spark, path):
-        raise InputError(f"{input_dir} holds no {table}.parquet to stream from.")
-    reader = spark.readStream.schema(schemas.INPUTS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source wants a folder or a pattern, so a single file is given as a pattern that matches only it.
-    return reader.parquet(files.child(input_dir, f"{{{table}.parquet}}") if files.is_file(spark, path) else path)
+@dataclass(frozen=True)
+class Feed:
+    """An input table as a stream of the Parquet files in or at ``table.parquet``.
 
+    Attributes:
+        files_per_batch: A batch reads at most this many new files; by default, all.
+        interval: How often to look for new files, without end. By default the feed ends with those there now.
+    """
 
-def follow(stream: DataFrame, handle: BatchHandler, progress_dir: str, interval: str | None = None) -> None:
-    """Hand every batch and its number to ``handle``: those that are there now, or with ``interval`` without end.
+    spark: SparkSession
+    input_dir: str
+    table: str
+    files_per_batch: int | None = None
+    interval: str | None = None
 
-    After a stop, the unfinished batch comes again with the same rows and number.
-    """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = stream.writeStream.foreachBatch(handle).option("checkpointLocation", progress_dir).trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    def open(self) -> DataFrame:
+        """The streaming DataFrame, with the table's declared schema."""
+        name = f"{self.table}.parquet"
+        path = files.child(self.input_dir, name)
+        if not files.exists(self.spark, path):
+            raise InputError(f"{self.input_dir} holds no {name} to stream from.")
+        if files.is_file(self.spark, path):
+            # The file source wants a folder or a pattern, so a single file becomes a pattern that matches only it.
+            path = files.child(self.input_dir, "{" + name + "}")
+        reader = self.spark.readStream.schema(schemas.INPUTS[self.table])
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(path)
+
+    def follow(self, handle: BatchHandler, folder: ResultFolder) -> None:
+        """Hand every batch and its number to ``handle``, and keep the progress in ``folder``.
+
+        After a stop, the unfinished batch comes again with the same rows and number.
+        """
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = self.open().writeStream.foreachBatch(handle).trigger(**trigger)
+        query = writer.option("checkpointLocation", folder.path("progress")).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def first_seen(rows: DataFrame, seen: AppendTable, batch: int) -> DataFrame:

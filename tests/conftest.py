@@ -1,10 +1,12 @@
 """Sessions and input folders shared by all tests."""
 
 import os
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.classic.dataframe import DataFrame
 
 from shelfcast.session import build_session
 from shelfcast.sources import files
@@ -60,6 +62,26 @@ def messy_shop(tmp_path_factory):
     return shops.write_inputs(tmp_path_factory.mktemp("messy"), **shops.messy_tables())
 
 
+@pytest.fixture(scope="module")
+def scalable_plans_only():
+    """Fails any action or write whose plan pairs all rows, runs Python per row or sorts a window in one task."""
+    unscalable = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|Window .*\n.*Sort .*\n.*SinglePartition")
+
+    def checked(action):
+        def run(rows, *arguments):
+            found = unscalable.search(rows._jdf.queryExecution().executedPlan().toString())
+            assert not found, f"The plan does not scale: {found.group()}"
+            return action(rows, *arguments)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "toArrow"):
+            patch.setattr(DataFrame, name, checked(getattr(DataFrame, name)))
+        patch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))
+        yield
+
+
 @pytest.fixture
 def despite_stops(monkeypatch):
     """Runs a job again and again, stopping it once just before each write would have been marked complete."""

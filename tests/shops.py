@@ -28,6 +28,8 @@ STORES = ["S1", "S2", "S3", "S4", "S5", "S6"]
 # The last two sort one way by code point and the other way by UTF-16 unit.
 SKUS = [f"P{number:03}" for number in range(118)] + ["Pａ", "P🛒"]
 
+TARGETS = {"All": [None, "All"], "Category": CATEGORIES, "Brand": BRANDS, "SKU": SKUS[:3] + ["X1"], "Aisle": ["All"]}
+
 ODD_LINES = [
     "",
     HEADER,
@@ -196,13 +198,12 @@ def _messy_files(rng: random.Random, known: list[dict], further: list[dict]) ->
 
 def _messy_promotion(rng: random.Random, number: int, weeks: int) -> dict:
     start = FIRST_SUNDAY + timedelta(days=rng.randrange(-30, weeks * 7 + 60))
-    targets = {"All": [None, "All"], "Category": CATEGORIES, "Brand": BRANDS, "SKU": SKUS[:3] + ["X1"], "Aisle": ["All"]}
-    kind = rng.choice(list(targets))
+    kind = rng.choice(list(TARGETS))
     return {
         "promo_id": f"M{number}",
         "start_date": rng.choice([start] * 12 + [None]),
         "end_date": rng.choice([start + timedelta(days=days) for days in (-3, 0, 2, 6, 13, 30, 60)] * 2 + [None]),
         "discount_pct": rng.choice([5.0, 12.5, 30.0, -5.0, None]),
         "target_type": rng.choice([kind] * 15 + [None]),
-        "target_value": rng.choice(targets[kind]),
+        "target_value": rng.choice(TARGETS[kind]),
     }

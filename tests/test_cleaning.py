@@ -21,7 +21,7 @@ def delivered(spark, *texts):
 def test_repeats_are_removed_before_the_promotion_is_labelled(spark):
     raw = frame(spark, SALES, [sale("A", 0), sale("A", 0), sale("A", 0, promo_id="NO_PROMO"), sale("A", 0, -1)])
     cleaned = cleaning.clean_sales(raw).collect()
-    assert sorted((row.quantity, row.promo_id) for row in cleaned) == [(-1, "NO_PROMO"), (1, "NO_PROMO"), (1, "NO_PROMO")]
+    assert sorted((row.quantity, row.promo_id) for row in cleaned) == [(units, "NO_PROMO") for units in (-1, 1, 1)]
 
 
 def test_dates_are_parsed_before_repeats_are_compared(spark):
@@ -50,7 +50,8 @@ def test_a_repeated_master_key_is_named(spark):
 def test_quoted_and_padded_fields_are_read(spark):
     text = '2021-01-05T10:00:00, 7 ,"S,1"," P""1 ",NA, 2.0 ,+1.5,-1.005,"",0'
     parsed = lines.parse_lines(delivered(spark, text)).first()
-    assert parsed[3:] == (datetime(2021, 1, 5, 10), 7, "S,1", ' P"1 ', None, 2, 1.5, Decimal("-1.01"), None, 0, None, None)
+    fields = (datetime(2021, 1, 5, 10), 7, "S,1", ' P"1 ', None, 2, 1.5, Decimal("-1.01"), None, 0, None)
+    assert (parsed[3:-1], parsed.fault) == (fields, None)
 
 
 def test_the_fault_is_the_first_that_applies(spark):
@@ -72,4 +73,5 @@ def test_the_fault_is_the_first_that_applies(spark):
 
 def test_the_lenient_load_accepts_fractions_and_bad_quantities(spark):
     texts = ["2021-01-05,x,,,,0.5,,3", "2021-01-05,1,,,,abc,,3", "2021-01-05,1,,,,1,,NaN", "2024-13-45,1,,,,1,,3"]
-    assert {row.line_no: row.quantity for row in lines.lenient_lines(delivered(spark, *texts)).collect()} == {2: 0.5, 3: None}
+    kept = lines.lenient_lines(delivered(spark, *texts)).collect()
+    assert {row.line_no: row.quantity for row in kept} == {2: 0.5, 3: None}

@@ -9,6 +9,8 @@ from shelfcast.definitions import definition_texts, sql_definition
 from tests import shops
 from tests.comparison import assert_same_rows, defined
 
+pytestmark = pytest.mark.usefixtures("scalable_plans_only")
+
 JOBS = {name: function for name, function in all_jobs().items() if name in definition_texts()}
 
 # Three weeks fill no window, which matters only to the jobs that count weeks.

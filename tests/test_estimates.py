@@ -14,6 +14,8 @@ from shelfcast.plans.inputs import Inputs
 from tests.comparison import assert_same_rows, run_sql
 from tests.shops import frame
 
+pytestmark = pytest.mark.usefixtures("scalable_plans_only")
+
 
 @pytest.fixture(params=["medium_chain", "messy_shop"])
 def shop(request):
@@ -51,7 +53,8 @@ def test_rows_that_share_a_fingerprint_are_drawn_fairly(spark):
 def test_customer_reach_is_within_five_percent(spark, shop):
     exact = run_sql(
         shop,
-        f"""SELECT grouping(category, month), coalesce(category, 'All'), coalesce(month, 'All'), count(DISTINCT customer_id)
+        f"""SELECT grouping(category, month), coalesce(category, 'All'), coalesce(month, 'All'),
+                   count(DISTINCT customer_id)
             FROM (SELECT *, strftime(sold_at, '%Y-%m') AS month FROM ({sql_definition("category_sales")}))
             WHERE sold_at IS NOT NULL AND customer_id IS NOT NULL GROUP BY CUBE (category, month)""",
     )
@@ -82,7 +85,8 @@ def test_quantiles_are_real_values_close_to_their_rank(spark, shop):
 
 def assert_dominant_sellers(sales):
     sold = sales.where("quantity > 0").dropna(subset=["sold_at", "sku_id"])
-    exact = sold.groupBy(F.date_format("sold_at", "yyyy-MM").alias("month"), "sku_id").agg(F.sum("quantity").alias("units"))
+    month = F.date_format("sold_at", "yyyy-MM").alias("month")
+    exact = sold.groupBy(month, "sku_id").agg(F.sum("quantity").alias("units"))
     exact = exact.toPandas().assign(whole=lambda rows: rows.groupby("month").units.transform("sum"))
     both = exact.merge(sketches.dominant_sellers(sales).toPandas(), how="outer", on=["month", "sku_id"])
     reported = both.dropna(subset="estimated_units")
@@ -102,6 +106,8 @@ def test_dominant_sellers_among_far_more_products_than_counters(spark):
     sku = F.when(line % 4 == 0, F.floor(F.sqrt(line % 250_000))).otherwise(line + 1000)
     quantity = F.when(line == 1, 50_000).otherwise(line % 3 + 1)
     sales = spark.range(500_000, numPartitions=4).select(
-        F.lit("2021-01-05").cast("timestamp_ntz").alias("sold_at"), sku.cast("string").alias("sku_id"), quantity.alias("quantity")
+        F.lit("2021-01-05").cast("timestamp_ntz").alias("sold_at"),
+        sku.cast("string").alias("sku_id"),
+        quantity.alias("quantity"),
     )
     assert_dominant_sellers(sales)

@@ -11,6 +11,7 @@ from shelfcast.config import BEST_SELLER_FOREST, FEATURES, PROMO_FEATURES, Fores
 from shelfcast.errors import InputError
 from shelfcast.models.category_forests import CategoryForests
 from shelfcast.models.forest import DemandForest
+from shelfcast.models.validation import score_holdout
 from shelfcast.operators import features
 from shelfcast.plans import forests
 from shelfcast.plans.inputs import Inputs
@@ -18,6 +19,8 @@ from tests import shops
 from tests.comparison import assert_same_rows, defined
 from tests.shops import history_of, product, sale
 
+pytestmark = pytest.mark.usefixtures("scalable_plans_only")
+
 QUICK = ForestSettings(trees=9, max_depth=5, groves=2)
 
 
@@ -51,11 +54,11 @@ def assert_is_holdout(scored: pd.DataFrame, panel: pd.DataFrame):
 def test_the_forest_learns_a_planted_cycle_whatever_the_partitioning(cycling):
     training = features.training_weeks(cycling)
     forest, again = (DemandForest.fit(rows, QUICK) for rows in (training, training.repartition(5, "month")))
-    scored = forests.score_holdout(cycling, forest.predict)
+    scored = score_holdout(cycling, forest.predict)
 
     assert max(abs(row.predicted - row.actual) for row in scored.collect()) < 3
     assert [grove.getNumTrees for grove in forest.groves] == [5, 4]
-    assert_same_rows(forests.score_holdout(cycling, again.predict), scored)
+    assert_same_rows(score_holdout(cycling, again.predict), scored)
     in_one_pass = forest.model.transform(features.holdout_weeks(cycling)).withColumnRenamed("forest_mean", "predicted")
     assert_same_rows(in_one_pass.select("sku_id", "date", "predicted"), scored.select("sku_id", "date", "predicted"))
 
@@ -122,7 +125,8 @@ def test_importances_add_up_and_ignore_constant_features(spark, tmp_path):
     assert table.training_mean.to_dict() == pytest.approx(training[list(FEATURES)].mean().to_dict())
     assert table.importance.sum() == pytest.approx(1)
     assert table.sort_values("importance_rank").importance.is_monotonic_decreasing
-    assert table.loc[["unit_price", "cost_price"], ["importance", "importance_rank"]].values.tolist() == [[0, 10], [0, 11]]
+    prices = table.loc[["unit_price", "cost_price"], ["importance", "importance_rank"]]
+    assert prices.values.tolist() == [[0, 10], [0, 11]]
 
 
 def test_one_forest_for_the_whole_range(spark, medium_chain, panel, tmp_path):

@@ -59,11 +59,12 @@ def test_a_batch_that_stopped_while_replacing_a_month_takes_effect_once(spark, t
 
 def test_readers_see_only_complete_batches_and_the_days_that_they_ask_for(spark, tmp_path):
     log = AppendTable(spark, str(tmp_path), TOTALS, "day")
-    log.append(frame(spark, TOTALS, [(JANUARY, "a", 1), (FEBRUARY, "b", 2), (date(2024, 2, 6), "c", 3), (None, "d", 4)]), 0)
+    rows = [(JANUARY, "a", 1), (FEBRUARY, "b", 2), (date(2024, 2, 6), "c", 3), (None, "d", 4)]
+    log.append(frame(spark, TOTALS, rows), 0)
     frame(spark, TOTALS, [(FEBRUARY, "unfinished", 9)]).write.parquet(str(tmp_path / "batch=1" / "part_month=2024-02"))
 
     assert sorted(row.key for row in log.read().collect()) == ["a", "b", "c", "d"]
-    same_days = log.read_same_days(frame(spark, TOTALS, [(FEBRUARY,), (None,)]), log.batches())
+    same_days = log.read_same_days(frame(spark, TOTALS, [(FEBRUARY,), (date(2024, 9, 1),), (None,)]), log.batches())
     assert sorted(row.key for row in same_days.collect()) == ["b", "d"]
 
 

@@ -22,7 +22,10 @@ from tests import shops
 from tests.comparison import assert_same_rows, defined, run_sql
 from tests.shops import product, sale
 
+pytestmark = pytest.mark.usefixtures("scalable_plans_only")
+
 QUICK = ForestSettings(trees=6, max_depth=4, groves=2)
+NOT_MODELLED = "sku_id NOT IN (SELECT sku_id FROM routing WHERE method = 'forest')"
 
 
 @pytest.fixture(scope="module")
@@ -49,9 +52,6 @@ def subset(folder, name, condition, columns="*"):
     return run_sql(folder, f"SELECT {columns} FROM whole WHERE {condition}", **tables)
 
 
-NOT_MODELLED = "sku_id NOT IN (SELECT sku_id FROM routing WHERE method = 'forest')"
-
-
 @pytest.mark.parametrize("name", ["merged_sales", "weekly_demand", "monthly_revenue", "top_sellers"])
 def test_tables_that_need_no_model_match_their_definitions(results, messy_shop, name):
     assert_same_rows(saved(results, name), defined(messy_shop, name))
@@ -89,7 +89,8 @@ def test_risk_and_summary_follow_from_the_saved_forecast(results, messy_shop):
     summary = results.load_record("summary", schemas.SUMMARY).first()
     (without_model,) = defined(messy_shop, "kpi_summary").to_pylist()
     assert summary[:6] == tuple(without_model.values())[:6]
-    assert summary.stockout_risk_skus + summary.watch_skus == without_model["stockout_risk_skus"] + without_model["watch_skus"]
+    short = ("stockout_risk_skus", "watch_skus")
+    assert sum(summary[name] for name in short) == sum(without_model[name] for name in short)
     assert sum(summary[6:10]) == scores.count()
 
 
@@ -108,9 +109,11 @@ def test_the_dashboard_answers_a_filter_from_the_saved_results(spark, results, m
     dashboard, category = Dashboard(results), "Unknown"
     in_view = f"category_filter = '{category}'"
 
-    assert dashboard.tiles().first().model_wape == results.load_record("metrics", schemas.METRICS).first().model_wape > 0
+    metrics = results.load_record("metrics", schemas.METRICS).first()
+    assert dashboard.tiles().first().model_wape == metrics.model_wape > 0
     assert_same_rows(dashboard.categories(), subset(messy_shop, "filter_options", "true", "DISTINCT #1, #2"))
-    assert_same_rows(dashboard.sku_options(category), subset(messy_shop, "filter_options", in_view, "sku_id, sku_position"))
+    offered = subset(messy_shop, "filter_options", in_view, "sku_id, sku_position")
+    assert_same_rows(dashboard.sku_options(category), offered)
     stocked = subset(messy_shop, "risk_views", in_view, "sku_id")
     assert_same_rows(dashboard.worklist(category).select("sku_id"), stocked)
     counts = [row.skus for row in dashboard.action_counts(category).collect()]
@@ -124,7 +127,9 @@ def test_one_products_timeline_comes_in_week_order(spark, messy_shop):
     assert [row.asDict() for row in demand_timeline(spark, messy_shop, "P005").collect()] == expected
 
 
-@pytest.mark.parametrize(("skus", "last_week", "complaint"), [("AA", 9, "more than once"), ("A", 8, "at least 10 weeks")])
+@pytest.mark.parametrize(
+    ("skus", "last_week", "complaint"), [("AA", 9, "more than once"), ("A", 8, "at least 10 weeks")]
+)
 def test_unfit_inputs_are_refused_before_anything_is_written(spark, tmp_path, skus, last_week, complaint):
     sales = [sale("A", 0), sale("A", last_week)]
     folder = shops.write_inputs(tmp_path / "in", sales_transactions=sales, sku_master=map(product, skus))

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.config import MARKDOWN
 from shelfcast.operators import markdown, new_products
 from shelfcast.plans.forecasts import new_sku_forecast
 from shelfcast.plans.inputs import Inputs
@@ -12,19 +13,23 @@ from shelfcast.sources.schemas import RISK
 from tests.comparison import defined, run_sql
 from tests.shops import frame, product, sale, write_inputs
 
+pytestmark = pytest.mark.usefixtures("scalable_plans_only")
+
 RESPONSE = "category string, skus long, slope double, intercept double"
 
 
 def overstocked(spark, **stock_and_category):
     rows = [
-        product(sku, category=category) | {"stock_on_hand": stock, "forecast_6w_units": 60, "action": "Markdown / Clear"}
+        product(sku, category=category, stock_on_hand=stock, forecast_6w_units=60, action=MARKDOWN)
         for sku, (stock, category) in stock_and_category.items()
     ]
     return frame(spark, RISK, rows)
 
 
 def test_markdowns_by_hand(spark):
-    risk = overstocked(spark, fits=(120, "Pantry"), exact=(180, "Pantry"), borrows=(181, "Garden"), glut=(900, "Pantry"))
+    risk = overstocked(
+        spark, fits=(120, "Pantry"), exact=(180, "Pantry"), borrows=(181, "Garden"), glut=(900, "Pantry")
+    )
     response = frame(spark, RESPONSE, [("Pantry", 10, 0.025, 0.5), ("Garden", 10, -0.01, 1.0)])
     advice = markdown.markdown_depth(risk, response).select(
         "sku_id", "discount_pct", "clears_surplus", "leftover_units", "margin_loss", "below_cost"
@@ -45,7 +50,7 @@ def test_no_discount_is_advised_without_evidence_that_discounts_sell(spark):
 @pytest.mark.parametrize("shop", ["medium_chain", "messy_shop"])
 def test_each_markdown_is_the_shallowest_on_the_ladder_that_clears(spark, request, shop):
     folder = request.getfixturevalue(shop)
-    risk = {row["sku_id"]: row for row in defined(folder, "risk_scores").to_pylist() if row["action"] == "Markdown / Clear"}
+    risk = {row["sku_id"]: row for row in defined(folder, "risk_scores").to_pylist() if row["action"] == MARKDOWN}
     advice = markdown_depth(spark, folder).collect()
     assert sorted(row.sku_id for row in advice) == sorted(risk)
     for row in advice:

@@ -39,7 +39,8 @@ def test_scores_follow_the_formulas(facts):
 
 
 def test_a_policy_moves_the_thresholds(facts):
-    scored = risk.with_scores(facts, RiskPolicy(target_weeks=6, threshold=0.4)).where("sku_id = 'some exposure'").first()
+    cautious = RiskPolicy(target_weeks=6, threshold=0.4)
+    scored = risk.with_scores(facts, cautious).where("sku_id = 'some exposure'").first()
     assert (scored.action, scored.sales_at_risk) == ("Reorder Now", 300)
 
 
@@ -48,7 +49,7 @@ def test_urgency_ignores_money_and_breaks_ties_by_id(facts):
     expected = ["negative stock", "both high", "on the stockout threshold", "some exposure", "cover above 99"]
     expected += ["on the overstock threshold", "dead stock", "no stock and no demand"]
     assert [row.sku_id for row in risk.prioritise(scores).collect()] == expected
-    assert [(row.priority, row.sku_id) for row in views.worklist(scores, 3).collect()] == list(enumerate(expected[:3], 1))
+    assert [row[:2] for row in views.worklist(scores, 3).collect()] == list(enumerate(expected[:3], 1))
 
 
 def test_views_tolerate_a_risk_table_without_categories(facts):
@@ -58,7 +59,8 @@ def test_views_tolerate_a_risk_table_without_categories(facts):
 
 
 def test_exactly_the_stocked_ids_are_scored(spark):
-    inventory = frame(spark, INVENTORY, [("S1", "A", 3), ("S1", "A", 3), ("S2", "A", None), ("S1", "X", 5), ("S1", None, 9)])
+    stock = [("S1", "A", 3), ("S1", "A", 3), ("S2", "A", None), ("S1", "X", 5), ("S1", None, 9)]
+    inventory = frame(spark, INVENTORY, stock)
     outlook = risk.demand_outlook(history_of(spark, A=[100] + [1] * 8, unstocked=[1] * 9))
     scored = {row.sku_id: row for row in risk.score_risk(inventory, outlook).collect()}
     assert set(scored) == {"A", "X"}
@@ -69,7 +71,8 @@ def test_exactly_the_stocked_ids_are_scored(spark):
 def test_stock_runs_out_once_and_unmet_demand_is_lost(spark):
     forecast = forecasting.moving_average_forecast(history_of(spark, A=[4] * 4))
     weeks = replenishment.stock_runout(frame(spark, INVENTORY, [("S1", "A", 10)]), forecast).orderBy("forecast_week")
-    assert [row[3:] for row in weeks.take(4)] == [(10, 6, 0, False), (6, 2, 0, False), (2, 0, 2, True), (0, 0, 4, False)]
+    balances = [row[3:] for row in weeks.take(4)]
+    assert balances == [(10, 6, 0, False), (6, 2, 0, False), (2, 0, 2, True), (0, 0, 4, False)]
 
 
 def test_transfers_equal_handing_over_unit_by_unit(spark):

@@ -37,7 +37,8 @@ def test_csv_columns_match_by_name_and_extra_ones_pass_through(spark, tmp_path):
 
 
 def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
-    assert read_csv_extract(spark, csv_file(tmp_path, "sku_id,flag\nA,1\n")).dtypes == [("sku_id", "string"), ("flag", "int")]
+    flags = read_csv_extract(spark, csv_file(tmp_path, "sku_id,flag\nA,1\n"))
+    assert flags.dtypes == [("sku_id", "string"), ("flag", "int")]
 
 
 def test_an_absent_column_or_file_is_named(spark, tmp_path):
@@ -117,6 +118,16 @@ def test_a_refused_file_loads_nothing(spark, messy_shop, tmp_path):
     assert loaded == {name: verdicts[name].loaded_rows for name in ("A_overlapping.csv", "b.csv", "b_resent.csv")}
 
 
+def test_files_as_delivered_give_the_same_lines_as_their_table(spark, messy_shop, tmp_path):
+    (tmp_path / "sales_files").mkdir()
+    for line in shops.messy_tables()["sales_file_lines"]:
+        with open(tmp_path / "sales_files" / line["file_name"], "a", encoding="utf-8", newline="\r\n") as delivery:
+            print(line["raw_line"], file=delivery)
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    assert_same_rows(Inputs(splitting, str(tmp_path)).file_lines, Inputs(spark, messy_shop).file_lines)
+
+
 def test_prepared_sales_are_used_until_the_extract_changes(spark, tmp_path):
     folder = shops.write_inputs(tmp_path, sales_transactions=shops.messy_tables(5, 200)["sales_transactions"])
 
