@@ -82,14 +82,19 @@ def moving_average_forecast(
     return Forecast(with_moving_average(history.rows, history.latest(window), window, horizon), history.weeks, horizon)
 
 
-def recursive_forecast(history: DemandHistory, predict: Predictor, horizon: int = HORIZON_WEEKS) -> Forecast:
-    """Forecast with a model. Each prediction is floored at 0 and joins the history unrounded."""
+def recursive_forecast(
+    history: DemandHistory, predict: Predictor, horizon: int = HORIZON_WEEKS, ddof: int = 0
+) -> Forecast:
+    """Forecast with a model. Each prediction is floored at 0 and joins the history unrounded.
+
+    With ``ddof`` 1 the model gets the sample deviation that it was trained on, instead of the population's.
+    """
     rows, weeks = history.rows, history.weeks
     for step in range(horizon):
         known = [*history.padded(HISTORY_WEEKS), *forecast_steps(step)]
         # Features overwrite the prices, so the row's own columns travel through the model in a struct.
         carried = rows.withColumn("_series", F.struct(*rows.columns))
-        scored = predict(future_features(carried, known, date_literal(weeks.sunday(weeks.count + step))))
+        scored = predict(future_features(carried, known, date_literal(weeks.sunday(weeks.count + step)), ddof))
         rows = scored.select("_series.*", floor_at_zero("predicted").alias(f"step_{step + 1}"))
     return Forecast(rows, weeks, horizon)
 

@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import HISTORY_WEEKS
@@ -12,14 +12,14 @@ from shelfcast.operators.demand import dated_lines, demand_history
 from shelfcast.operators.features import HISTORY_FEATURES, weekly_features
 
 
-def posted_by(sales: DataFrame, day: date) -> DataFrame:
-    """The lines that were posted up to the end of a day."""
-    return sales.where(F.col("posted_at") < F.date_add(date_literal(day), 1).cast("timestamp_ntz"))
+def posted_by(day: date) -> Column:
+    """Whether a line was posted by the end of a day."""
+    return F.col("posted_at") < F.date_add(date_literal(day), 1).cast("timestamp_ntz")
 
 
-def posted_after(sales: DataFrame, moment: datetime | None) -> DataFrame:
-    """The lines that were posted later than a time; all lines if there is none."""
-    return sales.where(F.col("posted_at") > F.lit(moment.isoformat()).cast("timestamp_ntz")) if moment else sales
+def posted_after(moment: datetime | None) -> Column:
+    """Whether a line was posted later than a time; without a time, every line was."""
+    return F.col("posted_at") > F.lit(moment.isoformat()).cast("timestamp_ntz") if moment else F.lit(True)
 
 
 def load_units(sales: DataFrame, load: int) -> DataFrame:

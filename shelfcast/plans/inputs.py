@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from copy import copy
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfcast.config import DEFAULT_POLICY, HISTORY_WEEKS, RiskPolicy
 from shelfcast.functions.calendar import DayRange, WeekRange
@@ -88,10 +89,16 @@ class Inputs:
         """The weeks of the demand table."""
         return demand.demand_weeks(self.raw_sales)
 
-    def with_sales(self, raw_sales: DataFrame, sales: DataFrame) -> Inputs:
-        """The same masters with other sales lines, given both raw and cleaned."""
+    def with_stored_sales(self, sales: DataFrame) -> Inputs:
+        """The same inputs, with their cleaned lines read from a stored copy."""
+        other = copy(self)
+        other.sales = sales
+        return other
+
+    def only_sales(self, condition: Column) -> Inputs:
+        """The same masters with only some of the sales lines, and the date ranges of these."""
         other = Inputs(self.spark, self.folder)
-        other.raw_sales, other.sales = raw_sales, sales
+        other.raw_sales, other.sales = self.raw_sales.where(condition), self.sales.where(condition)
         return other
 
     def with_category(self, sales: DataFrame, how: str = "left") -> DataFrame:

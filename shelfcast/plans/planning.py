@@ -35,20 +35,16 @@ def full_planning_run(
 
     # The saved table holds the clean lines column by column, so no later step removes the repeats again.
     sales = merged_sales(spark, input_dir, results.root, table_format).select(SALES.names)
-    inputs = inputs.with_sales(inputs.raw_sales, sales)
-    results.save("weekly_demand", features.demand_table(inputs.history()))
+    inputs = inputs.with_stored_sales(sales)
 
-    modelled = demand.best_seller_history(sales, inputs.products, inputs.weeks)
-    forest = fit_before_holdout(modelled, settings)
-    recent = inputs.recent_history()
-    forecast, *_ = run_concurrently(
+    # The model occupies only a few cores, so the large demand table is written meanwhile.
+    forecast, _ = run_concurrently(
         spark,
-        lambda: results.save("forecast", forecasting.hybrid_forecast(recent, modelled, forest.predict)),
-        lambda: results.save_record("metrics", evaluation.evaluate(score_holdout(modelled, forest.predict))),
-        lambda: forest.save(results.path("model")),
+        lambda: _train_and_forecast(inputs, results, settings),
+        lambda: results.save("weekly_demand", features.demand_table(inputs.history())),
     )
 
-    scores = risk.score_risk(inputs.inventory, risk.demand_outlook(recent, forecast), policy)
+    scores = risk.score_risk(inputs.inventory, risk.demand_outlook(inputs.recent_history(), forecast), policy)
     scores = results.save("risk_scores", risk.prioritise(scores))
     _save_reports(inputs, forecast, scores, results)
     return results.save_record("summary", reporting.business_summary(sales, scores))
@@ -64,6 +60,18 @@ def _check(inputs: Inputs) -> None:
     demand.require_weeks(inputs.weeks, HOLDOUT_WEEKS + 1)
 
 
+def _train_and_forecast(inputs: Inputs, results: ResultFolder, settings: ForestSettings) -> DataFrame:
+    modelled = demand.best_seller_history(inputs.sales, inputs.products, inputs.weeks)
+    forest, recent = fit_before_holdout(modelled, settings), inputs.recent_history()
+    forecast, *_ = run_concurrently(
+        inputs.spark,
+        lambda: results.save("forecast", forecasting.hybrid_forecast(recent, modelled, forest.predict)),
+        lambda: results.save_record("metrics", evaluation.evaluate(score_holdout(modelled, forest.predict))),
+        lambda: forest.save(results.path("model")),
+    )
+    return forecast
+
+
 def _save_reports(inputs: Inputs, forecast: DataFrame, scores: DataFrame, results: ResultFolder) -> None:
     volume = demand.sku_volume(inputs.sales)
     outlook = reporting.history_and_outlook(top_seller_history(inputs, volume), forecast)

@@ -105,8 +105,8 @@ class WeeklyDemandStore:
         Each of the three writes is skipped if it is complete, and the later ones follow from the first, so a
         stopped load can be applied again.
         """
-        load = previous.load + 1
-        added = self.units.append(refresh.load_units(refresh.posted_after(sales, previous.posted_through), load), load)
+        load, new_sales = previous.load + 1, sales.where(refresh.posted_after(previous.posted_through))
+        added = self.units.append(refresh.load_units(new_sales, load), load)
         first, last, posted_through = added.agg(F.min("date"), F.max("date"), F.max("last_posted")).first()
         stored, touched = _weeks_between(previous.first_week, previous.last_week), _weeks_between(first, last)
         self.table.upsert(refresh.changed_demand_rows(self.units.read(), products, load, stored, touched), load)
@@ -140,8 +140,8 @@ def refresh_weekly_demand(spark: SparkSession, input_dir: str, output_dir: str |
     latest_day = _latest_posting_day(inputs.raw_sales)
     while (previous := store.last_applied()).load + 1 < len(FIRST_LOADS_END):
         load_end = latest_day - timedelta(days=FIRST_LOADS_END[previous.load + 1])
-        store.apply_next(previous, refresh.posted_by(inputs.sales, load_end), inputs.products)
-    if not refresh.posted_after(demand.dated_lines(inputs.raw_sales), previous.posted_through).isEmpty():
+        store.apply_next(previous, inputs.sales.where(refresh.posted_by(load_end)), inputs.products)
+    if not demand.dated_lines(inputs.raw_sales).where(refresh.posted_after(previous.posted_through)).isEmpty():
         store.apply_next(previous, inputs.sales, inputs.products)
     return store.table.read()
 
@@ -157,9 +157,7 @@ def refresh_risk_actions(spark: SparkSession, input_dir: str, output_dir: str |
     table = KeyedTable(spark, results.path("current_risk"), RISK, keys=("sku_id",))
     latest_day = _latest_posting_day(inputs.raw_sales)
     if table.last_batch() is None:
-        week_ago = latest_day - timedelta(days=7)
-        earlier = inputs.with_sales(*(refresh.posted_by(sales, week_ago) for sales in (inputs.raw_sales, inputs.sales)))
-        table.upsert(earlier.risk(), 0)
+        table.upsert(inputs.only_sales(refresh.posted_by(latest_day - timedelta(days=7))).risk(), 0)
 
     batch, scores = int(f"{latest_day:%Y%m%d}"), checkpoint(inputs.risk())
     changes = risk.action_changes(table.read(), scores)

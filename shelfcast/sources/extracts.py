@@ -54,17 +54,15 @@ def read_parquet_extract(spark: SparkSession, path: str, schema: StructType) ->
 
 
 def read_csv_extract(
-    spark: SparkSession, path: str, schema: StructType | None = None, *, strict: bool = True, multiline: bool = True
+    spark: SparkSession, path: str, schema: StructType | None = None, *, strict: bool = True
 ) -> DataFrame:
     """Read headed CSV, matching columns by name. Undeclared columns follow the declared ones, as text.
 
     Args:
         schema: The columns that must be there, with their types. Without one, Spark infers the types.
         strict: Whether an unreadable value stops the job rather than becoming null.
-        multiline: Whether quoted fields may hold line breaks. Spark then reads each file in one task, so turn
-            it off for a single very large file that has none.
     """
-    reader = spark.read.options(**CSV_DIALECT, multiLine=multiline, enforceSchema=False)
+    reader = spark.read.options(**CSV_DIALECT, multiLine=not _should_split(spark, path), enforceSchema=False)
     if schema is None:
         return reader.csv(path, inferSchema=True)
     text = reader.csv(path)
@@ -95,5 +93,16 @@ def require_columns(present: Collection[str], required: Collection[str], source:
         raise InputError(f"{source} lacks required columns: {', '.join(absent)}.")
 
 
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether CSV files are both too large for one task and safe to cut at any line end.
+
+    A record goes on in the next line only if a quote is still open, which an odd number of quotes gives away.
+    """
+    largest = files.largest_file(spark, path)
+    if largest <= spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
+        return False
+    return spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
 def _required(schema: StructType) -> list[str]:
     return [name for name in schema.names if name not in OPTIONAL_COLUMNS]

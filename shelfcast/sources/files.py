@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, through the session's Hadoop file systems."""
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -30,9 +31,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A number that changes when a file at or under the path is added, removed or rewritten. No content is read."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+    """A number that changes when a file at or under the path is added, removed or rewritten."""
+    return str(_listing(spark, path).agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
+def largest_file(spark: SparkSession, path: str) -> int:
+    """The size in bytes of the largest file at or under the path."""
+    return _listing(spark, path).agg(F.max("length")).first()[0] or 0
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -41,6 +46,10 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, True).close()
 
 
-def _locate(spark: SparkSession, path: str):
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).drop("content")
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -166,9 +166,11 @@ class KeyedTable(_MonthlyParquet):
             self._write(rows, self.path)
             self._mark(batch, "done")
         elif batch > latest:
-            changes = checkpoint(rows.select(self.schema.names))
-            stored = self.read(self._days_of(changes) if self.dated_by else None)
-            self._write(merge(stored, changes), self._staged)
+            changes, days = rows.select(self.schema.names), None
+            if self.dated_by:
+                changes = checkpoint(changes)
+                days = self._days_of(changes)
+            self._write(merge(self.read(days), changes), self._staged)
             self._mark(batch, "staged")
             self._publish(batch)
 

@@ -93,7 +93,7 @@ def test_exactly_the_products_without_sales_are_forecast(cluster_like, messy_sho
 
 def test_peers_beat_zero_for_products_whose_sales_are_withheld(spark, medium_chain):
     inputs, withheld = Inputs(spark, medium_chain), F.pmod(F.hash("sku_id"), F.lit(4)) == 0
-    visible = inputs.with_sales(inputs.raw_sales.where(~withheld), inputs.sales.where(~withheld))
+    visible = inputs.only_sales(~withheld)
     forecast = new_products.new_product_forecast(visible.history().drop_last(6), visible.raw_sales)
     actual = inputs.history().by_week().select("sku_id", F.col("date").alias("forecast_week"), "quantity")
     totals = forecast.join(actual, ["sku_id", "forecast_week"]).where(withheld).groupBy("sku_id").sum().toPandas()

@@ -41,6 +41,22 @@ def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
     assert flags.dtypes == [("sku_id", "string"), ("flag", "int")]
 
 
+@pytest.mark.parametrize(("store", "split"), [('"S,""1"', True), ('"S\n1"', False)])
+def test_a_large_csv_file_is_split_unless_a_record_spans_lines(spark, tmp_path, store, split):
+    path = csv_file(tmp_path, ",".join(INVENTORY.names) + "\n" + f"{store},A,1,2,3\n" * 500)
+    small_tasks = spark.newSession()
+    small_tasks.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    rows = read_csv_extract(small_tasks, path, INVENTORY)
+    assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == split
+    assert_same_rows(rows, read_csv_extract(spark, path, INVENTORY))
+
+
+def test_awkward_text_survives_csv(spark, tmp_path):
+    texts = [*shops.NAMES, "\r", "a\r", "\n", "\t", " ", '"', '""', '\\"', "\0", "a\0b", "\ufeff", "\u2028"]
+    rows = shops.frame(spark, "first string, last string", [(text, text) for text in texts]).coalesce(1)
+    assert_same_rows(ResultFolder(spark, str(tmp_path), "csv").save("texts", rows), rows)
+
+
 def test_an_absent_column_or_file_is_named(spark, tmp_path):
     with pytest.raises(InputError, match="lacks required columns: reorder_point, safety_stock"):
         read_csv_extract(spark, csv_file(tmp_path, "store_id,sku_id,stock_on_hand\n"), INVENTORY)
