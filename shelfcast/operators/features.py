@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from shelfcast.config import FEATURES, HISTORY_WEEKS, HOLDOUT_WEEKS, LAGS, MEAN_WINDOWS
 from shelfcast.functions.calendar import WeekRange, date_literal
 from shelfcast.functions.series import deviation_of, mean_of, value_at
+from shelfcast.functions.values import or_zero
 from shelfcast.operators.demand import DemandHistory
 
 PRICES = ("unit_price", "cost_price")
 HISTORY_FEATURES = tuple(name for name in FEATURES if name.startswith(("lag_", "roll_")))
+EARLIER_WEEKS = tuple(f"back_{weeks}" for weeks in range(HISTORY_WEEKS, 0, -1))
 WEEKLY_DEMAND_COLUMNS = (
     *("sku_id", "date", "quantity", "category", "subcategory"),
     *PRICES,
@@ -43,7 +45,7 @@ def calendar_features(sunday: Column) -> dict[str, Column]:
 
 def earlier_weeks() -> list[Column]:
     """The columns of :func:`weekly_features` that hold the eight weeks before the row's own, oldest first."""
-    return [F.col(f"back_{weeks}") for weeks in range(HISTORY_WEEKS, 0, -1)]
+    return [F.col(name) for name in EARLIER_WEEKS]
 
 
 def weekly_features(history: DemandHistory, span: WeekRange | None = None) -> DataFrame:
@@ -52,9 +54,8 @@ def weekly_features(history: DemandHistory, span: WeekRange | None = None) -> Da
     A week's features use only the weeks before it. Missing prices become 0; missing text stays null.
     """
     index = F.col("week_index")
-    weeks = _with_prices(history.by_week(span)).withColumns(
-        {f"back_{weeks}": value_at(F.col("units"), index - weeks) for weeks in range(1, HISTORY_WEEKS + 1)}
-    )
+    earlier = [value_at(F.col("units"), index - back) for back in range(HISTORY_WEEKS, 0, -1)]
+    weeks = _with_inputs(history.by_week(span), earlier)
     features = history_features(earlier_weeks(), ddof=1, known_weeks=index) | calendar_features(F.col("date"))
     return weeks.withColumns(features).drop("units")
 
@@ -79,7 +80,8 @@ def future_features(rows: DataFrame, earlier: Sequence[Column], sunday: Column,
 
     By default the deviation is that of a population, unlike the sample deviation of past weeks.
     """
-    return _with_prices(rows).withColumns(history_features(earlier, ddof) | calendar_features(sunday))
+    weeks = _with_inputs(rows, earlier[-HISTORY_WEEKS:])
+    return weeks.withColumns(history_features(earlier_weeks(), ddof) | calendar_features(sunday))
 
 
 def next_week_features(history: DemandHistory) -> DataFrame:
@@ -89,5 +91,7 @@ def next_week_features(history: DemandHistory) -> DataFrame:
     return rows.select("sku_id", sunday.alias("forecast_week"), *FEATURES)
 
 
-def _with_prices(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.coalesce(name, F.lit(0.0)) for name in PRICES if name in rows.columns})
+def _with_inputs(rows: DataFrame, earlier: Sequence[Column]) -> DataFrame:
+    """Give the earlier weeks columns of their own, as several features read each, and zero the missing prices."""
+    prices = {name: or_zero(name) for name in PRICES if name in rows.columns}
+    return rows.withColumns(dict(zip(EARLIER_WEEKS, earlier)) | prices)

@@ -1,5 +1,7 @@
 """The shape of each product's demand, and the smoothing forecasts that suit sparse or drifting series."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -109,11 +111,11 @@ def smoothing_forecast(weekly: DataFrame, products: DataFrame, weeks: WeekRange)
     error, so the whole run is one step.
     """
 
-    def fit(alpha: Column) -> Column:
-        kept = 1 - alpha
+    def fit(weight: Column) -> Column:
+        alpha, kept = weight["alpha"], weight["kept"]
 
         def skip_to(state: Column, week: Column | int) -> Column:
-            level = state["level"] * F.pow(kept, week - state["week"] - 1)
+            level = state["level"] * F.exp(weight["log_kept"] * (week - state["week"] - 1))
             idle_error = (F.pow(state["level"], 2) - F.pow(level, 2)) / (1 - kept * kept)
             return record(alpha=alpha, level=level, error=state["error"] + idle_error)
 
@@ -128,7 +130,8 @@ def smoothing_forecast(weekly: DataFrame, products: DataFrame, weeks: WeekRange)
         return F.aggregate(F.coalesce("sales", F.array()), start, update, lambda end: skip_to(end, weeks.count + 1))
 
     series = products.join(_sales_in_order(weekly, weeks), "sku_id", "left")
-    fitted = series.select("sku_id", F.transform(F.lit(list(SMOOTHING_WEIGHTS)), fit).alias("fits"))
+    weights = [record(alpha=alpha, kept=1 - alpha, log_kept=math.log(1 - alpha)) for alpha in SMOOTHING_WEIGHTS]
+    fitted = series.select("sku_id", F.transform(F.array(*weights), fit).alias("fits"))
     lowest = F.array_min("fits.error")
     best = F.get(F.filter("fits", lambda fit: fit["error"] <= lowest * (1 + ERROR_TOLERANCE)), 0)
     return fitted.withColumn("best", best).select(

@@ -1,6 +1,7 @@
 """What to do about stock: orders, transfers between stores, run-out dates and idle capital."""
 
 import math
+from dataclasses import replace
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
@@ -80,21 +81,25 @@ def safety_stock_targets(
 
 def stock_runout(inventory: DataFrame, forecast: Forecast) -> DataFrame:
     """Run each product's stock down through the forecast. Nothing is delivered, and unmet demand is lost."""
-    stock = [floor_at_zero("stock_on_hand").cast("double")]
-    unmet, first_short = [], []
-    for demand in forecast.steps:
-        first_short.append((demand > stock[-1]) & (sum_of(unmet) == 0))
-        unmet.append(floor_at_zero(demand - stock[-1]))
-        stock.append(floor_at_zero(stock[-1] - demand))
     stocked = forecast.rows.join(inventory_position(inventory), "sku_id")
-    balances = {
-        "opening_stock": stock[:-1],
-        "closing_stock": stock[1:],
-        "unmet_units": unmet,
-        "first_short_week": first_short,
-    }
-    weeks = Forecast(stocked, forecast.history_weeks, forecast.horizon).by_week(**balances)
-    return weeks.select("sku_id", "forecast_week", "forecast_units", *balances)
+    left, openings = floor_at_zero("stock_on_hand").cast("double"), []
+    for week, demand in enumerate(forecast.steps):
+        stocked = stocked.withColumn(f"left_{week}", left)
+        openings.append(F.col(f"left_{week}"))
+        left = openings[-1] - demand
+
+    # What is left turns negative once stock has run out, and never recovers.
+    left, demand = F.col("left"), F.col("forecast_units")
+    weeks = replace(forecast, rows=stocked).by_week(left=openings)
+    return weeks.select(
+        "sku_id",
+        "forecast_week",
+        demand,
+        floor_at_zero(left).alias("opening_stock"),
+        floor_at_zero(left - demand).alias("closing_stock"),
+        floor_at_zero(demand - floor_at_zero(left)).alias("unmet_units"),
+        ((left >= 0) & (demand > left)).alias("first_short_week"),
+    )
 
 
 def dead_stock(risk: DataFrame, raw_sales: DataFrame, products: DataFrame) -> DataFrame:

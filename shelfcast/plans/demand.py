@@ -17,7 +17,7 @@ MASTERS = ("sku_master", "store_master", "customer_master")
 @job
 def clean_sales(spark: SparkSession, input_dir: str) -> DataFrame:
     """Remove repeated sales lines, and label the lines without a promotion."""
-    return Inputs(spark, input_dir).sales
+    return Inputs(spark, input_dir).sales_with_extras
 
 
 @job
@@ -37,7 +37,7 @@ def merged_sales(
 ) -> DataFrame:
     """Save every clean sales line with its product, store, customer and calendar attributes."""
     inputs = Inputs(spark, input_dir)
-    merged = enrichment.enrich_sales(inputs.sales, *map(inputs.table, MASTERS), key_source=inputs.raw_sales)
+    merged = enrichment.enrich_sales(inputs.sales_with_extras, *map(inputs.table, MASTERS), key_source=inputs.raw_sales)
     return ResultFolder(spark, output_dir, table_format).save("merged_sales", merged)
 
 

@@ -16,7 +16,7 @@ from shelfcast.operators.joins import join_dimension
 from shelfcast.sources import files
 from shelfcast.sources.extracts import DELIVERIES, read_input, read_text_lines
 from shelfcast.sources.prepared import read_prepared_sales
-from shelfcast.sources.schemas import EXTRACTS
+from shelfcast.sources.schemas import EXTRACTS, SALES
 
 
 class Inputs:
@@ -37,7 +37,12 @@ class Inputs:
 
     @cached_property
     def sales(self) -> DataFrame:
-        """The cleaned sales lines: those that ``prepare_sales`` stored here if they are current, else cleaned anew."""
+        """The cleaned sales lines."""
+        return self.sales_with_extras.select(SALES.names)
+
+    @cached_property
+    def sales_with_extras(self) -> DataFrame:
+        """The same with any extra columns: as ``prepare_sales`` stored them if that is current, else cleaned anew."""
         prepared = read_prepared_sales(self.spark, self.folder)
         return cleaning.clean_sales(self.raw_sales) if prepared is None else prepared
 

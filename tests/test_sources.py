@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import NULL_TOKENS
 from shelfcast.errors import InputError, SetupError
-from shelfcast.plans.demand import prepare_sales
+from shelfcast.plans.analysis import category_channel_cube
+from shelfcast.plans.demand import clean_sales, prepare_sales
 from shelfcast.plans.ingest import ingest_sales_files, load_extracts, strict_sales_load
 from shelfcast.plans.inputs import Inputs
 from shelfcast.sources import schemas, scratch
@@ -36,6 +37,14 @@ def test_csv_columns_match_by_name_and_extra_ones_pass_through(spark, tmp_path):
     assert tuple(rows.first()) == (None, " A ", 5, 2, None, "07")
 
 
+def test_extra_sales_columns_tell_lines_apart_but_do_not_leak_into_analyses(spark, tmp_path):
+    line = "2024-01-05,1,S1,A,,1,2,2,web,0,"
+    csv_file(tmp_path, f"{shops.HEADER},category\n{line},till 1\n{line},till 2\n", "sales_transactions.csv")
+    shops.deliver(tmp_path, "sku_master", [shops.product("A")])
+    assert {row.category for row in clean_sales(spark, str(tmp_path)).collect()} == {"till 1", "till 2"}
+    assert {row.category for row in category_channel_cube(spark, str(tmp_path)).collect()} == {"Pantry", "All"}
+
+
 def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
     flags = read_csv_extract(spark, csv_file(tmp_path, "sku_id,flag\nA,1\n"))
     assert flags.dtypes == [("sku_id", "string"), ("flag", "int")]
