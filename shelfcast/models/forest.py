@@ -32,6 +32,9 @@ GROVE_SEED_STEP = 1_000_003
 # MLlib's bootstrap samples vary in size. With fewer rows than this, a tree could get none and would predict 0.
 MIN_BOOTSTRAP_ROWS = 20
 
+# Beyond this depth it is cheaper to remember each row's node than to send the trees out again for every level.
+SHALLOW_DEPTH = 10
+
 
 @dataclass(frozen=True)
 class DemandForest:
@@ -59,9 +62,9 @@ class DemandForest:
         # The bootstrap follows partitions and row order, so both are fixed for the seed to fix the forest.
         tasks = min(math.ceil(row_count / TRAINING_ROWS_PER_TASK), shuffle_width(spark))
         arranged = training.select(*ROW_KEYS, LABEL, *features).repartition(tasks, *ROW_KEYS)
-        examples = arranged.sortWithinPartitions(*ROW_KEYS).select(LABEL, *features).persist()
+        examples = assembler.transform(arranged.sortWithinPartitions(*ROW_KEYS)).select(LABEL, "features").persist()
         try:
-            grow = partial(_grow_grove, assembler.transform(examples), settings, row_count >= MIN_BOOTSTRAP_ROWS)
+            grow = partial(_grow_grove, examples, settings, row_count >= MIN_BOOTSTRAP_ROWS)
             groves = map_concurrently(spark, grow, range(min(settings.groves, settings.trees)))
         finally:
             examples.unpersist()
@@ -132,6 +135,7 @@ def _grow_grove(
         featureSubsetStrategy="all",
         bootstrap=bootstrap,
         maxBins=settings.max_bins,
+        cacheNodeIds=settings.max_depth > SHALLOW_DEPTH,
         seed=settings.seed + number * GROVE_SEED_STEP,
     ).fit(examples)
 

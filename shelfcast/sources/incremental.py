@@ -90,8 +90,9 @@ class AppendTable(_MonthlyParquet):
             span = DayRange.between(dated[0], dated[-1])
             in_span = on_days(moment, span.first, span.last)
             # The span reaches the scan. Naming the days as well pays only if they leave most of it out.
-            scattered = len(dated) < span.count / 2
-            wanted |= in_span & moment.cast("date").isin([*map(date_literal, dated)]) if scattered else in_span
+            if len(dated) < span.count / 2:
+                in_span &= moment.cast("date").isin([date_literal(day) for day in dated])
+            wanted |= in_span
         return self._scan_batches(batches).where(self._in_months_of(days) & wanted).select(self.schema.names)
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
@@ -116,8 +117,8 @@ class KeyedTable(_MonthlyParquet):
     """A table with one row per non-null key. A batch rewrites only the months that it touches.
 
     The rewritten months are first staged beside the table and then copied over it. If a run stops during the
-    copy, the next use of the table finishes it, so each batch takes effect wholly and once. One job at a time
-    may write, and ``dated_by`` must be one of the keys.
+    copy, the next use of this object finishes it, so each batch takes effect wholly and once. The object is
+    therefore only for the one job that writes; others read the Parquet folder. ``dated_by`` must be a key.
     """
 
     keys: tuple[str, ...]
