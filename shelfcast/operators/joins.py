@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from shelfcast.functions.values import named
-from shelfcast.session import shuffle_width
+from shelfcast.session import broadcast_limit, estimated_bytes, shuffle_width
 
 # A hot key is cut into pieces of a quarter of a partition, so that hashing spreads the pieces evenly.
 PIECES_PER_PARTITION = 4
@@ -16,8 +16,7 @@ PIECES_PER_PARTITION = 4
 
 def fits_broadcast(rows: DataFrame, parts: int = 1) -> bool:
     """Whether the table, or each of ``parts`` equal parts of it, is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit * parts
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession) * parts
 
 
 def with_suffix(dimension: DataFrame, taken: Collection[str], key: str, suffix: str) -> DataFrame:

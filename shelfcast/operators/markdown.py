@@ -1,6 +1,8 @@
 """How deep a markdown has to be to clear surplus stock."""
 
-from dataclasses import dataclass
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,11 @@ class ClearancePolicy:
     step_pct: float = 5
     max_discount_pct: float = 60
 
+    def within_experience(self, promotions: DataFrame) -> ClearancePolicy:
+        """This policy, but no deeper than any campaign has gone: beyond that the response is unknown."""
+        deepest = promotions.agg(floor_at_zero(F.max("discount_pct"))).first()[0]
+        return replace(self, max_discount_pct=min(self.max_discount_pct, deepest))
+
 
 DEFAULT_CLEARANCE = ClearancePolicy()
 
@@ -35,7 +42,8 @@ def markdown_depth(risk: DataFrame, response: DataFrame, policy: ClearancePolicy
     Every deeper discount sells the same stock for less, so the shallowest one that clears loses the least
     margin. Demand is the forecast, raised by the category's measured lift for each point of discount. A category
     without a positive lift borrows the average of the others; if none has one, no discount is advised. Stock
-    that the deepest discount cannot clear gets that discount, with ``clears_surplus`` false.
+    that the deepest discount cannot clear gets that discount, with ``clears_surplus`` false. For such stock
+    ``best_revenue_discount_pct`` is the alternative that brings in the most money, if the rest is written off.
 
     Args:
         risk: The risk table.
@@ -60,6 +68,8 @@ def markdown_depth(risk: DataFrame, response: DataFrame, policy: ClearancePolicy
     weeks_to_clear = ratio(stock, rate)
     clears = F.round(weeks_to_clear, 9) <= policy.weeks
     expected_units = F.when(clears, stock).otherwise(rate * policy.weeks)
+    # Price falls and demand rises in straight lines, so revenue is a parabola with its top here.
+    top_of_revenue = floor_at_zero(F.round((50 - ratio(F.lit(0.5), lift)) / policy.step_pct) * policy.step_pct)
     price_cut = F.col("unit_price") * discount / 100
     return rows.withColumn("discount_pct", or_zero(chosen).cast("double")).select(
         "sku_id",
@@ -75,4 +85,5 @@ def markdown_depth(risk: DataFrame, response: DataFrame, policy: ClearancePolicy
         (stock - expected_units).alias("leftover_units"),
         (expected_units * price_cut).alias("margin_loss"),
         (F.col("unit_price") - price_cut < F.col("cost_price")).alias("below_cost"),
+        F.when(~clears, F.least(top_of_revenue, discount)).alias("best_revenue_discount_pct"),
     )

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from shelfcast.catalog import job
 from shelfcast.config import HISTORY_WEEKS, HOLDOUT_WEEKS
 from shelfcast.models.linear import LinearDemandModel
-from shelfcast.operators import demand, evaluation, features, forecasting, new_products, patterns, seasonal
+from shelfcast.operators import demand, evaluation, features, forecasting, new_products, patterns, scoreboard, seasonal
 from shelfcast.plans.inputs import Inputs
+from shelfcast.sources.scratch import checkpoint
 from shelfcast.sources.tables import ResultFolder
 
 # The holdout and the weeks that its features look back on.
@@ -100,6 +101,13 @@ def best_baseline_per_sku(spark: SparkSession, input_dir: str) -> DataFrame:
     return evaluation.best_baseline(Inputs(spark, input_dir).history())
 
 
+@job
+def forecast_method_scoreboard(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show which of the model-free forecasts would have served each demand pattern best over the last six weeks."""
+    inputs = Inputs(spark, input_dir)
+    return scoreboard.method_scoreboard(checkpoint(demand.weekly_units(inputs.sales)), inputs.products, inputs.weeks)
+
+
 @job
 def forecast_intervals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Put an 80% range around each product's six-week forecast, from the errors that the rule made in its past."""

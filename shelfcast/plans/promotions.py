@@ -33,12 +33,16 @@ def promo_uplift(spark: SparkSession, input_dir: str) -> DataFrame:
 @job
 def discount_response(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate per category how strongly weekly demand responds to the advertised discount."""
-    inputs = Inputs(spark, input_dir)
-    products = promotions.with_promo_calendars(inputs.products, inputs.promotions, inputs.weeks)
-    return promotions.discount_response(inputs.history(products))
+    return _response(Inputs(spark, input_dir))
 
 
 @job
 def markdown_depth(spark: SparkSession, input_dir: str, policy: ClearancePolicy = DEFAULT_CLEARANCE) -> DataFrame:
     """Recommend for each overstocked product the discount that clears its surplus at the least loss of margin."""
-    return markdown.markdown_depth(Inputs(spark, input_dir).risk(), discount_response(spark, input_dir), policy)
+    inputs = Inputs(spark, input_dir)
+    return markdown.markdown_depth(inputs.risk(), _response(inputs), policy.within_experience(inputs.promotions))
+
+
+def _response(inputs: Inputs) -> DataFrame:
+    products = promotions.with_promo_calendars(inputs.products, inputs.promotions, inputs.weeks)
+    return promotions.discount_response(inputs.history(products))

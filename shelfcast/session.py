@@ -1,11 +1,11 @@
-"""Creating a Spark session and sharing it between concurrent actions."""
+"""Creating a Spark session, reading its limits and sharing it between concurrent actions."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -32,6 +32,21 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def bytes_per_task(spark: SparkSession) -> int:
+    """``spark.sql.files.maxPartitionBytes`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with. For a stored table it comes from the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one Spark action per item side by side, in the caller's job group; results keep the items' order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

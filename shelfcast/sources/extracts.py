@@ -9,6 +9,7 @@ from pyspark.sql.types import StructField, StructType
 from shelfcast.errors import InputError
 from shelfcast.functions.parsing import convert, convert_or_fail, field_text
 from shelfcast.functions.values import named
+from shelfcast.session import bytes_per_task
 from shelfcast.sources import files, schemas
 from shelfcast.sources.tables import CSV_DIALECT, TABLE_FORMATS
 
@@ -98,8 +99,7 @@ def _should_split(spark: SparkSession, path: str) -> bool:
 
     A record goes on in the next line only if a quote is still open, which an odd number of quotes gives away.
     """
-    largest = files.largest_file(spark, path)
-    if largest <= spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
+    if files.largest_file(spark, path) <= bytes_per_task(spark):
         return False
     return spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
 

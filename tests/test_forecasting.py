@@ -1,5 +1,7 @@
 """The recursive forecasts, the linear model and the error measures."""
 
+from datetime import timedelta
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,9 +9,9 @@ from pyspark.sql import functions as F
 from shelfcast.errors import InputError
 from shelfcast.models.linear import LINEAR_FEATURES, LinearDemandModel
 from shelfcast.operators import evaluation, features, forecasting, seasonal
-from shelfcast.plans.forecasts import linear_recursive_forecast
+from shelfcast.plans.forecasts import forecast_method_scoreboard, linear_recursive_forecast
 from tests import shops
-from tests.comparison import defined
+from tests.comparison import assert_same_rows, defined, run_sql
 from tests.shops import frame, history_of
 
 
@@ -76,6 +78,34 @@ def test_the_seasonal_forecast_repeats_last_years_rise_at_this_years_level(spark
     assert forecast == {"old": [20, 40, 60, 10, 20, 20], "launched": [2, 4, 6, 1, 2, 2]}
 
 
+def test_the_scoreboard_rates_the_forecasts_that_the_earlier_sales_alone_give(spark, messy_shop, tmp_path):
+    tables, origin = shops.messy_tables(), shops.FIRST_MONDAY + timedelta(weeks=24)
+    earlier = [line for line in tables["sales_transactions"] if line["sold_at"] and line["sold_at"] < origin]
+    then = shops.write_inputs(tmp_path, **(tables | {"sales_transactions": earlier}))
+    expected = run_sql(
+        messy_shop,
+        """WITH totals AS (
+             SELECT sku_id, 'moving_average' AS method, sum(forecast_units) AS forecast FROM average GROUP BY 1
+             UNION ALL SELECT sku_id, 'seasonal', sum(forecast_units) FROM seasonal GROUP BY 1
+             UNION ALL SELECT sku_id, 'croston', forecast_6w_units FROM croston
+             UNION ALL SELECT sku_id, 'smoothing', forecast_6w_units FROM smoothing
+           ), sold AS (SELECT sku_id, sum(quantity) AS actual FROM panel WHERE weeks_back <= 6 GROUP BY 1)
+           SELECT pattern, method, count(*) AS skus, sum(actual)::BIGINT AS actual_units,
+                  sum(forecast) AS forecast_units,
+                  100 * sum(abs(actual - forecast)) / greatest(sum(abs(actual)), 1) AS wape,
+                  sqrt(avg(pow(actual - forecast, 2))) AS rmse,
+                  (row_number() OVER (PARTITION BY pattern ORDER BY rmse, method))::INT AS rmse_rank
+           FROM totals JOIN sold USING (sku_id) JOIN patterns USING (sku_id) GROUP BY 1, 2""",
+        average=defined(then, "moving_average_forecast"),
+        seasonal=defined(then, "seasonal_forecast"),
+        croston=defined(then, "intermittent_demand_forecast"),
+        smoothing=defined(then, "smoothing_forecast"),
+        patterns=defined(then, "demand_intermittency"),
+        panel=defined(messy_shop, "numbered_demand"),
+    )
+    assert_same_rows(forecast_method_scoreboard(spark, messy_shop), expected)
+
+
 def least_squares(training):
     inputs, label = training[list(LINEAR_FEATURES)].to_numpy(), training.quantity.to_numpy()
     weights = np.linalg.pinv(inputs - inputs.mean(axis=0), rcond=1e-10) @ (label - label.mean())

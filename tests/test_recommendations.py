@@ -53,10 +53,15 @@ def test_each_markdown_is_the_shallowest_on_the_ladder_that_clears(spark, reques
     risk = {row["sku_id"]: row for row in defined(folder, "risk_scores").to_pylist() if row["action"] == MARKDOWN}
     advice = markdown_depth(spark, folder).collect()
     assert sorted(row.sku_id for row in advice) == sorted(risk)
+    deepest = int(run_sql(folder, "SELECT max(discount_pct) FROM promotions")[0][0].as_py())
+    ladder = range(0, deepest + 1, 5)
     for row in advice:
         unaided = 2 * risk[row.sku_id]["forecast_6w_units"]
-        clearing = [pct for pct in range(0, 61, 5) if unaided * (1 + row.lift_per_point * pct) >= row.stock_on_hand]
-        assert (row.discount_pct, row.clears_surplus) == (min(clearing, default=60), bool(clearing))
+        units = {pct: unaided * (1 + row.lift_per_point * pct) for pct in ladder}
+        clearing = [pct for pct in ladder if units[pct] >= row.stock_on_hand]
+        assert (row.discount_pct, row.clears_surplus) == (min(clearing, default=deepest), bool(clearing))
+        best_revenue = max(ladder, key=lambda pct: units[pct] * (100 - pct))
+        assert row.best_revenue_discount_pct == (None if clearing else best_revenue)
 
 
 def test_a_new_product_follows_its_closest_active_peers(spark, tmp_path):
