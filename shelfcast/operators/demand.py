@@ -20,7 +20,7 @@ from shelfcast.functions.calendar import DayRange, WeekRange, week_ending
 from shelfcast.functions.series import fill_gaps, value_at
 from shelfcast.functions.values import or_zero, record, total
 from shelfcast.operators.ranking import first_rows, running_totals
-from shelfcast.session import shuffle_width
+from shelfcast.session import expansion_width
 from shelfcast.sources.scratch import checkpoint
 
 FOREST = "forest"
@@ -100,10 +100,9 @@ def weekly_units(sales: DataFrame, keep_undated: bool = False) -> DataFrame:
 def demand_history(weekly: DataFrame, products: DataFrame, weeks: WeekRange, width: int | None = None) -> DemandHistory:
     """Give every product its gap-free quantities over ``weeks``. Ids that ``products`` lacks are left out.
 
-    The rows are spread over ``width`` partitions, by default as many as a shuffle has. Left to itself, Spark
-    would merge these compact rows into a few tasks, just before they expand to one row per week.
+    The rows are spread over ``width`` partitions, by default enough for expanding them to one row per week.
     """
-    width = width or shuffle_width(products.sparkSession)
+    width = width or expansion_width(products)
     entry = record(index=weeks.index_of(F.col("date")), value=F.col("quantity"))
     sold = (
         weekly.where(weeks.contains(F.col("date")))
@@ -135,7 +134,7 @@ def own_range_history(sales: DataFrame, products: DataFrame | None = None) -> Da
     if products is not None:
         weekly = weekly.join(products.select("sku_id"), "sku_id")
     next_sale = F.lead("date").over(Window.partitionBy("sku_id").orderBy("date"))
-    weekly = weekly.repartition(shuffle_width(sales.sparkSession), "sku_id")
+    weekly = weekly.repartition(expansion_width(sales), "sku_id")
     spans = weekly.withColumn("weeks_after", or_zero(F.datediff(next_sale, "date") / 7 - 1).cast("int"))
     offset = F.col("offset")
     return spans.withColumn("offset", F.explode(F.sequence(F.lit(0), "weeks_after"))).select(

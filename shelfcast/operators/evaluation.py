@@ -1,6 +1,8 @@
 """Measuring forecasts against what was really sold."""
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,7 +107,7 @@ def rolling_origin_backtest(history: DemandHistory) -> DataFrame:
 
 def forecast_intervals(history: DemandHistory, coverage_pct: int = 80) -> DataFrame:
     """A range around each product's six-week total, from the quantiles of the same rule's past errors."""
-    origins = backtest_origins(history.weeks)
+    origins, tail = backtest_origins(history.weeks), Fraction(100 - coverage_pct, 100) / 2
     index, forecast = F.col("week_index"), sum_of(forecast_steps())
     actual = sum_of([value_at(F.col("units"), index + ahead) for ahead in range(1, HORIZON_WEEKS + 1)])
     errors = (
@@ -116,8 +118,8 @@ def forecast_intervals(history: DemandHistory, coverage_pct: int = 80) -> DataFr
     )
     current = with_moving_average(history.rows, history.latest(AVERAGE_WEEKS))
 
-    def error_at(half_percent: int) -> Column:
-        return F.get("errors", -(-origins.count * half_percent // 200) - 1)
+    def error_at(quantile: Fraction) -> Column:
+        return F.get("errors", math.ceil(origins.count * quantile) - 1)
 
     def bound(error: str) -> Column:
         return F.when(F.col(error).isNotNull(), floor_at_zero(F.col("forecast_6w_units") + F.col(error)))
@@ -126,8 +128,8 @@ def forecast_intervals(history: DemandHistory, coverage_pct: int = 80) -> DataFr
         "sku_id",
         forecast.alias("forecast_6w_units"),
         F.lit(origins.count).alias("origins"),
-        error_at(100 - coverage_pct).alias("low_error"),
-        error_at(100 + coverage_pct).alias("high_error"),
+        error_at(tail).alias("low_error"),
+        error_at(1 - tail).alias("high_error"),
     )
     return ranges.withColumns({"lower_units": bound("low_error"), "upper_units": bound("high_error")})
 

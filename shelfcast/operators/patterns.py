@@ -11,7 +11,7 @@ from shelfcast.functions.series import sum_of
 from shelfcast.functions.values import exact, floor_at_zero, or_zero, ratio, record
 from shelfcast.operators.demand import DemandHistory
 from shelfcast.operators.features import earlier_weeks, weekly_features
-from shelfcast.session import shuffle_width
+from shelfcast.session import expansion_width
 
 # Cut-offs of the Syntetos-Boylan demand classification, in hundredths so that they compare exactly.
 SPARSE_INTERVAL = 132
@@ -145,5 +145,5 @@ def smoothing_forecast(weekly: DataFrame, products: DataFrame, weeks: WeekRange)
 def _sales_in_order(weekly: DataFrame, weeks: WeekRange) -> DataFrame:
     """Per product, the array ``sales`` of its ``week`` numbers (from 1) and their quantities (``size``)."""
     sale = record(week=(weeks.index_of(F.col("date")) + 1).cast("double"), size=F.col("quantity").cast("double"))
-    spread = weekly.repartition(shuffle_width(weekly.sparkSession), "sku_id")
+    spread = weekly.repartition(expansion_width(weekly), "sku_id")
     return spread.groupBy("sku_id").agg(F.sort_array(F.collect_list(sale)).alias("sales"))

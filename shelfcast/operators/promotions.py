@@ -22,7 +22,7 @@ from shelfcast.functions.values import (
 )
 from shelfcast.operators.demand import DemandHistory
 from shelfcast.operators.joins import join_dimension
-from shelfcast.session import shuffle_width
+from shelfcast.session import expansion_width
 from shelfcast.sources.scratch import measured
 
 # The product column that each kind of target names.
@@ -72,8 +72,7 @@ def promo_features(product_weeks: DataFrame) -> DataFrame:
 
 def promo_week_features(products: DataFrame, promotions: DataFrame, weeks: WeekRange) -> DataFrame:
     """For each product and week: the campaigns that cover it, the days on which any runs, and the deepest discount."""
-    covered = with_promo_calendars(products, promotions, weeks)
-    spread = covered.repartition(shuffle_width(products.sparkSession), "sku_id")
+    spread = with_promo_calendars(products, promotions, weeks).repartition(expansion_width(products), "sku_id")
     rows = promo_features(spread.withColumn("week_index", F.explode(weeks.indexes())))
     return rows.select("sku_id", weeks.sunday_at(F.col("week_index")).alias("week"), *PROMO_FEATURES)
 

@@ -11,6 +11,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
+COMPACT_BYTES_PER_TASK = 256 * 1024
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -47,6 +48,17 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def expansion_width(rows: DataFrame) -> int:
+    """The partitions for compact rows that each cause much work, such as growing into one row per week.
+
+    Going by their bytes alone, Spark would merge them into a few tasks. This keeps every core busy and grows
+    with the table, up to the width of a shuffle.
+    """
+    spark = rows.sparkSession
+    by_size = estimated_bytes(rows) // COMPACT_BYTES_PER_TASK
+    return min(max(by_size, spark.sparkContext.defaultParallelism), shuffle_width(spark))
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one Spark action per item side by side, in the caller's job group; results keep the items' order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

@@ -13,13 +13,16 @@ from shelfcast.sources.tables import ResultFolder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# A large backlog is worked off in steps, so that a stop does not cost all of the work done on it.
+BATCH_LIMIT = ("maxBytesPerTrigger", 2**40)
+
 
 @dataclass(frozen=True)
 class Feed:
     """An input table as a stream of the Parquet files in or at ``table.parquet``.
 
     Attributes:
-        files_per_batch: A batch reads at most this many new files; by default, all.
+        files_per_batch: A batch reads at most this many new files; by default, up to a terabyte of them.
         interval: How often to look for new files, without end. By default the feed ends with those there now.
     """
 
@@ -38,10 +41,8 @@ class Feed:
         if files.is_file(self.spark, path):
             # The file source wants a folder or a pattern, so a single file becomes a pattern that matches only it.
             path = files.child(self.input_dir, "{" + name + "}")
-        reader = self.spark.readStream.schema(schemas.INPUTS[self.table])
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(path)
+        limit = ("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else BATCH_LIMIT
+        return self.spark.readStream.schema(schemas.INPUTS[self.table]).option(*limit).parquet(path)
 
     def follow(self, handle: BatchHandler, folder: ResultFolder) -> None:
         """Hand every batch and its number to ``handle``, and keep the progress in ``folder``.
