@@ -1,11 +1,12 @@
 """A reproducible sample of exact size."""
 
 import random
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.values import named
+from shelfcast.functions.values import exact, named
 from shelfcast.operators.ranking import running_totals
 from shelfcast.sources.scratch import checkpoint
 
@@ -13,6 +14,16 @@ from shelfcast.sources.scratch import checkpoint
 BROADCAST_FINGERPRINTS = 1_000_000
 
 
+def steps_landing(start: Column, places: Column, size: int, length: int, phase: int) -> Column:
+    """How many of ``size`` even steps along a queue of ``length`` places land on the ``places`` after ``start``."""
+
+    def steps_within(first_places: Column) -> Column:
+        wide_enough = first_places if length * (size + 1) < 2**63 else exact(first_places)
+        return F.call_function("div", wide_enough * size + phase, F.lit(length))
+
+    return steps_within(start + places) - steps_within(start)
+
+
 def fixed_size_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer, each with the same chance. Repeats count as separate rows.
 
@@ -23,14 +34,7 @@ def fixed_size_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     row_count = rows.count()
     if row_count <= size:
         return rows
-    first_step = random.Random(seed).randrange(row_count)
-
-    def draws(start: Column, copies: Column) -> Column:
-        def steps_within(places: Column) -> Column:
-            return F.call_function("div", places * size + first_step, F.lit(row_count))
-
-        return steps_within(start + copies) - steps_within(start)
-
+    draws = partial(steps_landing, size=size, length=row_count, phase=random.Random(seed).randrange(row_count))
     columns, copies = [named(name) for name in rows.columns], F.col("_copies")
     keyed = rows.withColumn("_fingerprint", F.xxhash64(F.lit(seed), *columns))
     queue = running_totals(keyed.groupBy("_fingerprint").agg(F.count("*").alias("_copies")), ["_fingerprint"], copies)

@@ -8,7 +8,7 @@ from shelfcast.functions.calendar import month_label
 from shelfcast.functions.values import line_totals, or_unknown
 from shelfcast.operators import cleaning, demand, enrichment, features, patterns
 from shelfcast.plans.inputs import Inputs
-from shelfcast.sources.prepared import write_prepared_sales
+from shelfcast.sources.prepared import extract_state, write_prepared_sales
 from shelfcast.sources.tables import ResultFolder
 
 MASTERS = ("sku_master", "store_master", "customer_master")
@@ -26,8 +26,10 @@ def prepare_sales(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     Written into the input folder, they spare every later job the removal of repeats, until the extract changes.
     """
+    # Taken first, so that a file which arrives meanwhile makes the copy count as outdated.
+    state = extract_state(spark, input_dir)
     sales = cleaning.clean_sales(Inputs(spark, input_dir).raw_sales)
-    stored = write_prepared_sales(sales, input_dir, ResultFolder(spark, output_dir).root)
+    stored = write_prepared_sales(sales, state, ResultFolder(spark, output_dir).root)
     return stored.groupBy(or_unknown(month_label(F.col("sold_at"))).alias("month")).agg(*line_totals())
 
 

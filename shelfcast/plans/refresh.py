@@ -134,7 +134,8 @@ def refresh_weekly_demand(spark: SparkSession, input_dir: str, output_dir: str |
     """Keep the stored weekly demand current by upserting new and late sales and the features that they change.
 
     A new table starts from all but the last two weeks of postings, which then follow as one load each. Every
-    later run applies what has been posted since as one more load.
+    later run applies what has been posted since as one more load. That relies on postings reaching the extract
+    in order and on an unchanged product master; after a backfill or a master change, start a new output folder.
     """
     inputs, store = Inputs(spark, input_dir), WeeklyDemandStore(ResultFolder(spark, output_dir))
     latest_day = _latest_posting_day(inputs.raw_sales)

@@ -10,25 +10,25 @@ from shelfcast.sources.tables import write_table
 PREPARED_SALES = "clean_sales.parquet"
 
 
-def write_prepared_sales(sales: DataFrame, input_dir: str, output_dir: str) -> DataFrame:
-    """Store clean lines, marked with the state of the extract that they come from, and return them as stored.
+def extract_state(spark: SparkSession, input_dir: str) -> str:
+    """A marker name that changes whenever the folder's sales extract does."""
+    return "_FROM_" + files.fingerprint(spark, find_input(spark, input_dir, "sales_transactions"))
+
+
+def write_prepared_sales(sales: DataFrame, state: str, output_dir: str) -> DataFrame:
+    """Store clean lines, marked with the :func:`extract_state` that they come from, and return them as stored.
 
     Sorting each file by time lets a job that needs only recent weeks skip the older pages.
     """
     spark, path = sales.sparkSession, files.child(output_dir, PREPARED_SALES)
-    marker = _source_marker(spark, input_dir)
     write_table(sales.sortWithinPartitions("sold_at"), path)
-    files.touch(spark, files.child(path, marker))
+    files.touch(spark, files.child(path, state))
     return read_parquet_extract(spark, path, SALES)
 
 
 def read_prepared_sales(spark: SparkSession, input_dir: str) -> DataFrame | None:
     """The folder's stored clean lines; ``None`` if there are none, or the extract has changed since."""
     path = files.child(input_dir, PREPARED_SALES)
-    if files.exists(spark, path) and files.exists(spark, files.child(path, _source_marker(spark, input_dir))):
+    if files.exists(spark, path) and files.exists(spark, files.child(path, extract_state(spark, input_dir))):
         return read_parquet_extract(spark, path, SALES)
     return None
-
-
-def _source_marker(spark: SparkSession, input_dir: str) -> str:
-    return "_FROM_" + files.fingerprint(spark, find_input(spark, input_dir, "sales_transactions"))

@@ -50,6 +50,13 @@ def test_rows_that_share_a_fingerprint_are_drawn_fairly(spark):
     assert sampling.fixed_size_sample(rows, 41, 1).count() == 40
 
 
+def test_the_steps_stay_exact_in_a_queue_too_long_for_64_bit_products(spark):
+    length, size = 10**14, 10**7
+    tenth = F.lit(length // 10)
+    steps = spark.range(10).select(sampling.steps_landing(F.col("id") * tenth, tenth, size, length, length - 1))
+    assert [row[0] for row in steps.collect()] == [size // 10] * 10
+
+
 def test_customer_reach_is_within_five_percent(spark, shop):
     exact = run_sql(
         shop,

@@ -40,6 +40,12 @@ def test_a_short_history_is_averaged_over_the_weeks_that_exist(spark):
     assert weekly_values(forecast.table()) == {"A": [4, 4, 4, 4.5]}
 
 
+def test_window_and_horizon_can_be_chosen(spark):
+    forecast = forecasting.moving_average_forecast(history_of(spark, A=[16] + [0] * 7), window=8, horizon=12)
+    values = weekly_values(forecast.table())["A"]
+    assert (len(values), values[:2]) == (12, [2, 0.25])
+
+
 def test_a_model_sees_its_own_floored_predictions_and_each_weeks_calendar(spark):
     def predict(rows):
         return rows.withColumn("predicted", F.col("lag_1") + F.col("weekofyear") - 4)

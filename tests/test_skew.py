@@ -66,6 +66,15 @@ def test_a_running_total_of_doubles_ends_exactly_on_the_group_total(wide):
     assert last.running_total == last.group_total
 
 
+def test_results_are_the_same_after_every_shuffle_output_is_lost(wide):
+    joined = joins.join_dimension(skewed(wide), wide.range(1000).toDF("key"), "key")
+    ranked = ranking.running_totals(joined, [F.desc("amount"), "id"], F.col("amount"))
+    before = ranked.collect()
+    environment = wide._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert set(ranked.collect()) == set(before)
+
+
 def test_first_rows_are_numbered_in_order(wide):
     leaders = ranking.first_rows(skewed(wide), [-F.col("amount"), "id"], 25, "place").orderBy("place").collect()
     expected = sorted(skewed(wide).collect(), key=lambda row: (-row.amount, row.id))[:25]

@@ -7,6 +7,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -37,6 +38,13 @@ def test_csv_columns_match_by_name_and_extra_ones_pass_through(spark, tmp_path):
     assert tuple(rows.first()) == (None, " A ", 5, 2, None, "07")
 
 
+def test_files_of_one_extract_that_disagree_on_the_column_order_are_refused(spark, tmp_path):
+    csv_file(tmp_path, ",".join(INVENTORY.names) + "\nS1,A,1,2,3\n", "a.csv")
+    csv_file(tmp_path, "sku_id,store_id,stock_on_hand,reorder_point,safety_stock\nA,S1,1,2,3\n", "b.csv")
+    with pytest.raises((PySparkException, Py4JJavaError), match="FAILED_READ_FILE"):
+        read_csv_extract(spark, str(tmp_path), INVENTORY).select("sku_id").collect()
+
+
 def test_extra_sales_columns_tell_lines_apart_but_do_not_leak_into_analyses(spark, tmp_path):
     line = "2024-01-05,1,S1,A,,1,2,2,web,0,"
     csv_file(tmp_path, f"{shops.HEADER},category\n{line},till 1\n{line},till 2\n", "sales_transactions.csv")
