@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, through the session's Hadoop file systems."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +48,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, True).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace one small plain file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(content)
+
+
 def _listing(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).drop("content")
 
