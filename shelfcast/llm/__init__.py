@@ -4,10 +4,3 @@ Operators take a DataFrame with an integer ``doc_id`` and a ``text``. Unless an
 no other column, so extra columns cannot clash with its own, and it returns one row for each input row.
 ``jobs`` applies the operators to a folder of tables.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,0 +1,59 @@
+"""Connected components by repeated contraction.
+
+Every node hooks on to its smallest smaller neighbour, the trees that result are flattened by pointer jumping, and
+the links are renamed to the roots. A node with links is merged with another within two such steps, and jumping
+halves a tree's height, so both loops are logarithmic. No step gathers a component or a node's neighbours.
+"""
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.llm.tables import stored
+from shelfcast.operators.joins import join_dimension
+from shelfcast.session import expansion_width
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For links between ``node`` and ``other``: each ``node`` with its component's smallest node as ``root``.
+
+    The roots themselves are not listed; :func:`to_roots` treats a missing node as its own root.
+    """
+    links = stored(_distinct_links(links))
+    width, roots = expansion_width(links), links.select("node", F.col("other").alias("root")).limit(0)
+    while not links.isEmpty():
+        parents = _flattened(links.groupBy("node").agg(F.min("other").alias("root")), width)
+        roots = stored(to_roots(roots, "root", parents).unionByName(parents).coalesce(width))
+        links = stored(_distinct_links(to_roots(to_roots(links, "node", parents), "other", parents)).coalesce(width))
+    return roots
+
+
+def to_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their roots."""
+    found = join_dimension(rows, roots.select(F.col("node").alias(column), F.col("root").alias("found")), column)
+    return found.withColumn(column, F.coalesce("found", column)).drop("found")
+
+
+def merge_trees(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The same contraction within a task: each node's root once ``left[i]`` is linked with ``right[i]`` too."""
+    while len(apart := np.flatnonzero(roots[left] != roots[right])):
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(jumped := roots[roots], roots):
+            roots = jumped
+    return roots
+
+
+def _distinct_links(links: DataFrame) -> DataFrame:
+    ordered = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
+    return ordered.where(F.col("node") != F.col("other")).distinct()
+
+
+def _flattened(parents: DataFrame, width: int) -> DataFrame:
+    parents = stored(parents.coalesce(width))
+    while True:
+        above = parents.select(F.col("node").alias("root"), F.col("root").alias("above"))
+        jumped = stored(join_dimension(parents, above, "root").coalesce(width))
+        if jumped.where(F.col("above").isNotNull()).isEmpty():
+            return parents
+        parents = jumped.select("node", F.coalesce("above", "root").alias("root"))

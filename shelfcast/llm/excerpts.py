@@ -152,7 +152,7 @@ class RepeatSearch:
             "block": np.full(len(docs), block),
             "start": symbols.offsets,
         }
-        return self._excerpts(symbols, Minimizers(*(column[shared] for column in found)), origins)
+        return self._excerpts(symbols, found.only(shared), origins)
 
     def _cut_again(self, prefix: int, excerpts: pa.RecordBatch) -> Columns:
         symbols = self.symbols(Texts.of(excerpts["content"]))
@@ -160,13 +160,13 @@ class RepeatSearch:
         return self._excerpts(symbols, found, {name: excerpts[name].to_numpy() for name in _ORIGIN})
 
     def _excerpts(self, symbols: Symbols, found: Minimizers, origins: Columns) -> Columns:
-        source = owners(symbols.offsets, found.first)
+        source = owners(symbols.offsets, found.start)
         return {name: origins[name][source] for name in _ORIGIN} | {
             "key": found.key.view(np.int64),
-            "content": symbols.spell(found.first, found.stop + self.window - 1).to_arrow(),
-            "start": origins["start"][source] + found.first - symbols.offsets[source],
-            "anchor": found.anchor - found.first,
-            "n_windows": found.stop - found.first,
+            "content": symbols.spell(found.start, found.stop).to_arrow(),
+            "start": origins["start"][source] + found.start - symbols.offsets[source],
+            "anchor": found.anchor - found.start,
+            "n_windows": found.stop - found.start - self.window + 1,
         }
 
     def _first_windows(self, excerpts: pa.Table) -> Columns:

@@ -1,5 +1,7 @@
 """64-bit fingerprints of words and of runs of symbols, and the choice of one fingerprint per sliding window."""
 
+from __future__ import annotations
+
 from typing import NamedTuple
 
 import numpy as np
@@ -19,13 +21,17 @@ _STRETCH = 15_000
 
 
 class Minimizers(NamedTuple):
-    """The windows starting from ``first`` up to ``stop`` all have their lowest gram, ``key``, at ``anchor``."""
+    """All windows between ``start`` and ``stop`` have their lowest gram, ``key``, at ``anchor``."""
 
-    first: np.ndarray
+    start: np.ndarray
     stop: np.ndarray
     anchor: np.ndarray
     key: np.ndarray
 
+    def only(self, chosen: np.ndarray) -> Minimizers:
+        """The entries that a mask or a list of indices picks."""
+        return Minimizers(*(column[chosen] for column in self))
+
 
 def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """A fingerprint of two fingerprints that depends on their order."""
@@ -82,7 +88,7 @@ def minimizers(symbols: np.ndarray, offsets: np.ndarray, gram: int, window: int)
     first, anchor, key = map(np.concatenate, zip(*found))
     changes = heads(anchor)
     first, anchor, key = first[changes], anchor[changes], key[changes]
-    stop, real = np.append(first, count)[1:], anchor >= 0
+    stop, real = np.append(first, count)[1:] + window - 1, anchor >= 0
     # Minima are small numbers; mixing spreads them over the whole range again.
     return Minimizers(first[real], stop[real], anchor[real], combine(key[real], np.uint64(gram)))
 

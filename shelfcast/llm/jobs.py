@@ -8,11 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.byte_dedup import remove_repeated_bytes
+from shelfcast.llm.decontamination import find_contamination
+from shelfcast.llm.language_id import LanguageIdentifier
 from shelfcast.llm.language_model import InterpolatedModel
+from shelfcast.llm.licenses import scan_licenses
 from shelfcast.llm.line_dedup import remove_repeated_chunks
+from shelfcast.llm.packing import pack_pieces
 from shelfcast.llm.passage_dedup import remove_repeated_passages
 from shelfcast.llm.repetition import judge_repetition
+from shelfcast.llm.simhash import near_duplicate_groups
 from shelfcast.llm.tables import in_fold, read_corpus
+from shelfcast.llm.tokens import token_pieces, tokenizer_file
+
+TOKENIZER = "word_bpe_49k.json"
+
+
+def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces of at most 2,048 tokens, each with its ``token_ids`` and their ``ids_crc32``."""
+    pieces = token_pieces(docs, tokenizer_file(TOKENIZER, tokenizer_dir), by_word=True)
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
+
+
+def best_fit_packing(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequence, and the place in it, of every piece of every document."""
+    return pack_pieces(checksummed_pieces(read_corpus(spark, input_dir), tokenizer_dir).drop("token_ids"))
 
 
 def repetition_quality(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -22,6 +41,13 @@ def repetition_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     return judged.select(*verdict, "repeat_chars", "n_repeats", "longest_repeat")
 
 
+def license_scan(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's best license match, null if it has none, and the names of all licenses that it states."""
+    scanned = scan_licenses(read_corpus(spark, input_dir)).withColumn("best", F.get("matches", 0))
+    names = F.array_join(F.sort_array(F.array_distinct("matches.license")), ",")
+    return scanned.select("doc_id", "best.*", F.size("matches").alias("n_matches"), names.alias("licenses"))
+
+
 def line_chunk_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     """The lines that each document loses because their chunk has occurred before."""
     cleaned = remove_repeated_chunks(read_corpus(spark, input_dir))
@@ -39,12 +65,38 @@ def suffix_array_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def language_identification(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's language, by a network that learns from the labels of two thirds of the corpus."""
+    docs, held_out = read_corpus(spark, input_dir), in_fold(3, 1)
+    identified = LanguageIdentifier.fit(docs.where(~held_out)).identify(docs)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model that is trained on six sevenths of the corpus."""
     return InterpolatedModel.fit(read_corpus(spark, input_dir), training=~in_fold(7, 2)).scores()
 
 
+def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The words of each document that lie in ten words of a benchmark item, and the items that they come from."""
+    found = find_contamination(read_corpus(spark, input_dir), read_corpus(spark, input_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def substring_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     """The words that each document loses because they lie in 50 words that an earlier document has too."""
     cleaned = remove_repeated_passages(read_corpus(spark, input_dir))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def simhash_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's SimHash of four-word shingles, and its group of fingerprints linked within four bits."""
+    groups = near_duplicate_groups(read_corpus(spark, input_dir))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))

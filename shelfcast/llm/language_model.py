@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.blocks import BLOCK_BYTES, Blocks, Role, counts_in
 from shelfcast.llm.hashing import combine
 from shelfcast.llm.ranges import row_sums
-from shelfcast.llm.tables import id_and_text, stored, text_hash
+from shelfcast.llm.tables import constant, id_and_text, stored, text_hash
 from shelfcast.llm.tasks import Columns
 from shelfcast.llm.texts import Texts
 from shelfcast.operators.joins import union_all
@@ -152,7 +152,8 @@ def learn_weights(events: DataFrame, settings: Interpolation) -> np.ndarray:
 
 def _expected_counts(events: DataFrame, weights: np.ndarray) -> np.ndarray:
     """One row per bucket with events: the bucket, its log-likelihood, and the tokens credited to each order."""
-    terms = [F.lit(column.copy())[F.col("bucket")] * F.col(f"p{order}") for order, column in enumerate(weights.T)]
+    by_bucket = constant(weights.tolist(), "array<array<double>>")[F.col("bucket")]
+    terms = [by_bucket[order] * F.col(f"p{order}") for order in range(weights.shape[1])]
     mixture = sum(terms)
     credits = [F.sum(F.col("count") * term / mixture) for term in terms]
     return np.array(events.groupBy("bucket").agg(F.sum(F.col("count") * F.ln(mixture)), *credits).coalesce(1).collect())

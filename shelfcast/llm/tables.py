@@ -1,5 +1,7 @@
 """Reading documents, telling their rows apart, and keeping intermediate results."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +54,11 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def constant(values: list, data_type: str) -> Column:
+    """A long list as one literal; built element by element, it would take a call to the JVM for each."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared checkpoint folder and continue from there.
 

@@ -3,19 +3,26 @@
 The functions passed in return their result as a dictionary of columns, which is cast to the declared schema.
 """
 
+import io
+import threading
 from collections.abc import Callable, Iterator, Mapping
+from importlib import resources
 from itertools import pairwise
 from typing import Any
+from weakref import WeakSet
+from zipfile import ZIP_DEFLATED, ZipFile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcast.llm.ranges import heads, offsets_of
 from shelfcast.session import estimated_bytes
+from shelfcast.sources.files import child, write_bytes
+from shelfcast.sources.scratch import new_folder
 
 Columns = Mapping[str, Any]
 
@@ -23,6 +30,27 @@ CHUNK_BYTES = 512 * 1024
 # Spark gives a scan no more than one task for so many bytes, which leaves cores idle on a small table.
 _SMALLEST_SPLIT = 4 * 1024 * 1024
 
+_supplied_contexts, _supply_lock = WeakSet(), threading.Lock()
+
+
+def supply_library(spark: SparkSession) -> None:
+    """Send this library to the executors, once per application, so that it need not be installed on them."""
+    with _supply_lock:
+        if spark.sparkContext in _supplied_contexts:
+            return
+        archive, folders = io.BytesIO(), [("shelfcast", resources.files("shelfcast"))]
+        with ZipFile(archive, "w", ZIP_DEFLATED) as modules:
+            for prefix, folder in folders:
+                for entry in folder.iterdir():
+                    if entry.is_dir():
+                        folders.append((f"{prefix}/{entry.name}", entry))
+                    elif entry.name.endswith(".py"):
+                        modules.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
+        path = child(new_folder(spark), "shelfcast-tasks.zip")
+        write_bytes(spark, path, archive.getvalue())
+        spark.sparkContext.addPyFile(path)
+        _supplied_contexts.add(spark.sparkContext)
+
 
 def map_chunks(
     rows: DataFrame,
@@ -44,13 +72,13 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """Apply ``work`` to the stream of batches of each partition."""
-    result = _arrow_schema(schema)
+    result = _prepare(rows, schema)
     return rows.mapInArrow(lambda batches: (pa.record_batch(out, schema=result) for out in work(batches)), schema)
 
 
 def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Apply ``work`` to the rows of each key. The caller chooses keys whose rows fit in memory."""
-    result = _arrow_schema(schema)
+    result = _prepare(rows, schema)
     return rows.groupBy(key).applyInArrow(lambda group: pa.table(work(group), schema=result), schema)
 
 
@@ -58,7 +86,7 @@ def map_cogroups(
     left: DataFrame, right: DataFrame, key: str, work: Callable[[pa.Table, pa.Table], Columns], schema: str
 ) -> DataFrame:
     """Apply ``work`` to the rows that two tables have for each key; one side may be empty."""
-    result = _arrow_schema(schema)
+    result = _prepare(left, schema)
     paired = left.groupBy(key).cogroup(right.groupBy(key))
     return paired.applyInArrow(lambda ours, theirs: pa.table(work(ours, theirs), schema=result), schema)
 
@@ -78,5 +106,6 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(min(cores, size // CHUNK_BYTES + 1))
 
 
-def _arrow_schema(schema: str) -> pa.Schema:
+def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
+    supply_library(rows.sparkSession)
     return to_arrow_schema(StructType.fromDDL(schema))

@@ -42,7 +42,7 @@ def tangled(seed, n_docs=40, vocabulary=30):
 
 def odd_texts():
     """Nothing, blanks, single characters, look-alike spaces, one huge word and text that repeats itself."""
-    texts = [None, "", " \t\n\r\v\f", "x", "\x00", "a b c\x85d", "é" * 3000, "la " * 400, "a b\n" * 90]
+    texts = [None, "", " \t\n\r\v\f", "x", "\x00", "a\xa0b\u2003c\x85d", "é" * 3000, "la " * 400, "a b\n" * 90]
     return list(enumerate(texts, 1000))
 
 

@@ -1,8 +1,8 @@
 """Byte and passage de-duplication against searches that try every window."""
 
-import hashlib
 import os
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -10,11 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfcast.llm import jobs, passage_dedup
+from shelfcast.llm import jobs
 from shelfcast.llm.byte_dedup import bounded_lcp, burrows_wheeler, remove_repeated_bytes
 from shelfcast.llm.excerpts import RepeatSearch
 from shelfcast.llm.passage_dedup import NO_NODE, Subtrees, remove_repeated_passages
-from shelfcast.llm.tables import read_corpus
 from tests.llm.corpora import bag, frame, odd_texts, prose, tangled, words_of
 
 
@@ -83,13 +82,12 @@ def test_a_phrase_in_every_document_is_split_into_groups_within_the_limit(spark,
     rows = [(number, f"{prose(number, 15)} {prose(-1, 11)} {prose(-number - 2, 15)}") for number in range(2, 120)]
     bounded_groups, largest = RepeatSearch._bounded_groups, []
 
-    class Watched(RepeatSearch):
-        def _bounded_groups(self, excerpts):
-            groups = bounded_groups(self, excerpts)
-            largest.extend(table.groupBy("key").count().agg(F.max("count")).first()[0] for table in (excerpts, groups))
-            return groups
+    def watched(search, excerpts):
+        groups = bounded_groups(search, excerpts)
+        largest.extend(table.groupBy("key").count().agg(F.max("count")).first()[0] for table in (excerpts, groups))
+        return groups
 
-    monkeypatch.setattr(passage_dedup, "RepeatSearch", Watched)
+    monkeypatch.setattr(RepeatSearch, "_bounded_groups", watched)
     result = remove_repeated_passages(frame(spark, rows), 12, max_group=20).collect()
     assert {row.doc_id: row.kept_text for row in result} == kept_words(rows, 12)
     assert largest[0] > 100 and largest[1] <= 20
@@ -114,11 +112,10 @@ def test_an_empty_table_gives_no_rows(spark, remove):
     assert remove(frame(spark, [])).collect() == []
 
 
-def test_the_jobs_report_digests_of_what_is_kept(spark, small_chain):
-    rows = [tuple(row) for row in read_corpus(spark, small_chain).select("doc_id", "text").collect()]
+def test_the_jobs_report_digests_of_what_is_kept(spark, small_chain, small_corpus):
     assert bag(jobs.suffix_array_dedup(spark, small_chain), "doc_id", "kept_sha256", "n_spans") == Counter(
-        (doc_id, hashlib.sha256(kept).hexdigest(), spans) for doc_id, (kept, spans) in kept_bytes(rows, 100).items()
+        (doc_id, sha256(kept).hexdigest(), spans) for doc_id, (kept, spans) in kept_bytes(small_corpus, 100).items()
     )
     assert bag(jobs.substring_dedup(spark, small_chain), "doc_id", "kept_sha256") == Counter(
-        (doc_id, hashlib.sha256(kept.encode()).hexdigest()) for doc_id, kept in kept_words(rows, 50).items()
+        (doc_id, sha256(kept.encode()).hexdigest()) for doc_id, kept in kept_words(small_corpus, 50).items()
     )
