@@ -119,7 +119,7 @@ class LanguageIdentifier:
     def _verdict(self, docs: DataFrame) -> Column:
         supply_library(docs.sparkSession)
         text = F.col("text").cast("string")
-        readable = F.when(_has_letter(text), text)
+        readable = F.when(_has_letter(text) & bool(self.languages), text)
         # Marked so that a filter on the verdict does not make Spark evaluate the network again for each field.
         return F.arrow_udf(self._classify, "lang_pred string, score double").asNondeterministic()(readable)
 
