@@ -4,13 +4,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.catalog import job
+from shelfcast.errors import InputError
 from shelfcast.operators import lines, quality, sampling
 from shelfcast.operators.joins import union_all
 from shelfcast.plans.inputs import Inputs
 from shelfcast.session import map_concurrently, run_concurrently
-from shelfcast.sources.extracts import read_input
+from shelfcast.sources import files
+from shelfcast.sources.extracts import read_csv_with_faults, read_input
 from shelfcast.sources.schemas import EXTRACTS
 from shelfcast.sources.scratch import checkpoint, measured
 from shelfcast.sources.tables import ResultFolder
@@ -34,6 +37,32 @@ def load_extracts(spark: SparkSession, input_dir: str, output_dir: str | None =
     return union_all(map_concurrently(spark, load, tables))
 
 
+@job
+def load_exports(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, schema: StructType = EXTRACTS["sku_master"]
+) -> DataFrame:
+    """Load the CSV exports of other systems, each one whole or not at all, and report every faulty file.
+
+    Each ``NAME.csv`` in the folder, a file or a folder of files, is one export; by default of the product master.
+    Saves ``accepted_exports`` and ``faulty_files``. Returns the accepted rows, and one row for each refused export.
+    """
+    results = ResultFolder(spark, output_dir)
+    names = sorted(entry.removesuffix(".csv") for entry in files.list_names(spark, input_dir) if entry.endswith(".csv"))
+    if not names:
+        raise InputError(f"{input_dir} holds no CSV export.")
+
+    def parse(name: str) -> DataFrame:
+        records = read_csv_with_faults(spark, files.child(input_dir, f"{name}.csv"), schema)
+        return measured(records).select(F.lit(name).alias("export_name"), "*")
+
+    records = union_all(map_concurrently(spark, parse, names))
+    faults = records.where(F.col("fault").isNotNull()).select("export_name", "file", "fault").distinct()
+    refused = results.save("faulty_files", faults).select("export_name").distinct()
+    sound = records.where(~F.col("export_name").isin([row.export_name for row in refused.collect()]))
+    accepted = results.save("accepted_exports", sound.drop("file", "fault")).withColumn("accepted", F.lit(True))
+    return refused.withColumn("accepted", F.lit(False)).unionByName(accepted, allowMissingColumns=True)
+
+
 @job
 def ingest_sales_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse delivered sales lines into typed rows, and quarantine the unreadable ones with their fault."""

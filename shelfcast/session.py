@@ -38,11 +38,6 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def bytes_per_task(spark: SparkSession) -> int:
-    """``spark.sql.files.maxPartitionBytes`` in bytes."""
-    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-
-
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark plans with. For a stored table it comes from the size of its files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -1,6 +1,9 @@
 """Reading the chain's raw extracts from Parquet or headed CSV."""
 
-from collections.abc import Collection, Sequence
+import operator
+from collections.abc import Sequence
+from functools import reduce
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +12,9 @@ from pyspark.sql.types import StructField, StructType
 from shelfcast.errors import InputError
 from shelfcast.functions.parsing import convert, convert_or_fail, field_text
 from shelfcast.functions.values import named
-from shelfcast.session import bytes_per_task
 from shelfcast.sources import files, schemas
-from shelfcast.sources.tables import CSV_DIALECT, TABLE_FORMATS
+from shelfcast.sources.records import CsvRecords
+from shelfcast.sources.tables import TABLE_FORMATS, constant_table, require_columns
 
 # What a till export calls a column, where that differs from the table.
 HEADER_ALIASES = {"date": "sold_at"}
@@ -25,6 +28,10 @@ STAND_INS = {"sales_transactions": ("sales_sample",)}
 # Head office adds the posting time, so an export straight from the tills has none.
 OPTIONAL_COLUMNS = ("posted_at",)
 
+FAULTS = schemas.schema_of(file=schemas.TEXT, fault=schemas.TEXT)
+MISSING_COLUMNS = "missing_columns"
+UNREADABLE_VALUE = "unreadable_value"
+
 
 def find_input(spark: SparkSession, folder: str, name: str, formats: Sequence[str] = TABLE_FORMATS) -> str:
     """The path of the input ``name`` in the first format that is there. It may be one file or a folder of files."""
@@ -59,26 +66,41 @@ def read_csv_extract(
 ) -> DataFrame:
     """Read headed CSV, matching columns by name. Undeclared columns follow the declared ones, as text.
 
+    A record that breaks the rules of :mod:`.records` stops the job, with a message that names its file.
+
     Args:
-        schema: The columns that must be there, with their types. Without one, Spark infers the types.
+        schema: The columns that must be there, with their types. Without one, columns of numbers are recognised.
         strict: Whether an unreadable value stops the job rather than becoming null.
     """
-    reader = spark.read.options(**CSV_DIALECT, multiLine=not _should_split(spark, path), enforceSchema=False)
-    if schema is None:
-        return reader.csv(path, inferSchema=True)
-    text = reader.csv(path)
-    wanted = set(schema.names) - set(text.columns)
-    text = text.withColumnsRenamed({alias: name for alias, name in HEADER_ALIASES.items() if name in wanted})
-    require_columns(text.columns, _required(schema), path)
+    records = CsvRecords.read(spark, path)
+    complaint = F.concat(F.lit("Cannot read "), "file", F.lit(": "), records.fault)
+    # As a generator, the check runs once per record whatever columns are used and whatever filters follow.
+    checked = F.explode(F.array(F.coalesce(records.fields, F.raise_error(complaint))))
+    rows = records.rows.select(checked.alias("fields"))
+    schema = _inferred_schema(rows, records.header) if schema is None else schema
+    names = _column_names(records.header, schema)
+    require_columns(names, _required(schema), path)
 
     def typed(field: StructField) -> Column:
-        if field.name not in text.columns:
-            return F.lit(None).cast(field.dataType)
-        value = field_text(named(field.name), field.dataType)
-        return convert_or_fail(value, field.dataType, field.name) if strict else convert(value, field.dataType)
+        text = _text_of(field, names)
+        return convert_or_fail(text, field.dataType, field.name) if strict else convert(text, field.dataType)
+
+    extras = [StructField(name, schemas.TEXT) for name in names if name not in schema.names]
+    return rows.select([typed(field).alias(field.name) for field in [*schema, *extras]])
 
-    extras = [field for field in text.schema if field.name not in schema.names]
-    return text.select([typed(field).alias(field.name) for field in [*schema, *extras]])
+
+def read_csv_with_faults(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like :func:`read_csv_extract`, but without stopping: each record has its ``file`` and any ``fault``."""
+    records = CsvRecords.read(spark, path)
+    names = _column_names(records.header, schema)
+    if not set(_required(schema)) <= set(names):
+        refusal = [path, MISSING_COLUMNS, *[None] * len(schema)]
+        return constant_table(spark, [refusal], StructType([*FAULTS, *schema]))
+    texts = [_text_of(field, names) for field in schema]
+    values = [convert(text, field.dataType).alias(field.name) for text, field in zip(texts, schema)]
+    unreadable = reduce(operator.or_, [text.isNotNull() & value.isNull() for text, value in zip(texts, values)])
+    fault = F.when(F.col("fields").isNull(), records.fault).when(unreadable, UNREADABLE_VALUE)
+    return records.rows.withColumn("fields", records.fields).select("file", fault.alias("fault"), *values)
 
 
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,21 +109,28 @@ def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder).select("_metadata.file_name", place.alias("place"), F.col("value").alias("raw_line"))
 
 
-def require_columns(present: Collection[str], required: Collection[str], source: str) -> None:
-    """Fail, naming them, if any of the required columns are absent."""
-    absent = [name for name in required if name not in present]
-    if absent:
-        raise InputError(f"{source} lacks required columns: {', '.join(absent)}.")
+def _column_names(header: Sequence[str], schema: StructType) -> list[str]:
+    """The header with aliases resolved, and with a place appended to each name that is empty or repeated."""
+    aliases = {alias: name for alias, name in HEADER_ALIASES.items() if name in schema.names and name not in header}
+    return [
+        aliases.get(name, name) if name and name not in header[:place] else f"{name}_{place}"
+        for place, name in enumerate(header)
+    ]
 
 
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether CSV files are both too large for one task and safe to cut at any line end.
+def _text_of(field: StructField, names: Sequence[str]) -> Column:
+    text = F.get("fields", names.index(field.name)) if field.name in names else F.lit(None).cast(schemas.TEXT)
+    return field_text(text, field.dataType)
 
-    A record goes on in the next line only if a quote is still open, which an odd number of quotes gives away.
-    """
-    if files.largest_file(spark, path) <= bytes_per_task(spark):
-        return False
-    return spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+def _inferred_schema(rows: DataFrame, header: Sequence[str]) -> StructType:
+    """For each column, the narrowest type of number that reads all its values, or else text."""
+    names = _column_names(header, StructType())
+    fields = [StructField(name, kind) for name in names for kind in (schemas.DOUBLE, schemas.LONG, schemas.INT)]
+    texts = [_text_of(field, names) for field in fields]
+    fits = [F.count(convert(text, field.dataType)) == F.count(text) for text, field in zip(texts, fields)]
+    numeric = {field.name: field.dataType for field in compress(fields, rows.agg(F.array(*fits)).first()[0])}
+    return StructType([StructField(name, numeric.get(name, schemas.TEXT)) for name in names])
 
 
 def _required(schema: StructType) -> list[str]:

@@ -32,14 +32,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A number that changes when a file at or under the path is added, removed or rewritten."""
-    return str(_listing(spark, path).agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+def versions(spark: SparkSession, path: str) -> DataFrame:
+    """Each file at or under the path, as its ``file_name`` and a ``version`` that changes when it is rewritten."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return listing.select("_metadata.file_name", F.xxhash64("path", "length", "modificationTime").alias("version"))
 
 
-def largest_file(spark: SparkSession, path: str) -> int:
-    """The size in bytes of the largest file at or under the path."""
-    return _listing(spark, path).agg(F.max("length")).first()[0] or 0
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A number that changes when a file at or under the path is added, removed or rewritten."""
+    return str(versions(spark, path).agg(F.bit_xor("version")).first()[0])
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -55,8 +56,11 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def _listing(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).drop("content")
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of one small plain file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

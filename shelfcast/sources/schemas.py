@@ -71,7 +71,11 @@ EXTRACTS = {
 
 FILE_LINES = schema_of(file_name=TEXT, line_no=LONG, raw_line=TEXT)
 
-INPUTS = {**EXTRACTS, "sales_file_lines": FILE_LINES}
+STOCK_READINGS = schema_of(entry_id=LONG, store_id=TEXT, sku_id=TEXT, stock_date=DATE, stock_on_hand=LONG)
+
+LAUNCHES = schema_of(sku_id=TEXT, launch_date=DATE)
+
+INPUTS = {**EXTRACTS, "sales_file_lines": FILE_LINES, "stock_history": STOCK_READINGS, "sku_launches": LAUNCHES}
 
 QUARANTINE = schema_of(*FILE_LINES, fault=TEXT)
 

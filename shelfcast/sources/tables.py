@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, NumericType, StructField, StructType
+from pyspark.sql.types import ArrayType, NumericType, StringType, StructField, StructType
 
 from shelfcast.errors import InputError
 from shelfcast.sources import files, scratch
@@ -43,8 +43,9 @@ def read_table(spark: SparkSession, path: str, schema: StructType, table_format:
 
 
 def write_record(row: DataFrame, path: str) -> None:
-    """Write a one-row table as one JSON object, replacing the earlier one."""
-    row.repartition(1).write.mode("overwrite").json(path, ignoreNullFields=False)
+    """Write a one-row table as a plain file with one indented JSON object, replacing the earlier one."""
+    (text,) = row.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false", "pretty": "true"})).first()
+    files.write_bytes(row.sparkSession, path, f"{text}\n".encode())
 
 
 def read_record(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -54,6 +55,13 @@ def read_record(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return saved.withColumns({field.name: F.coalesce(field.name, F.lit(0).cast(field.dataType)) for field in numbers})
 
 
+def require_columns(present: Collection[str], required: Collection[str], source: str) -> None:
+    """Fail, naming them, if any of the required columns are absent."""
+    absent = [name for name in required if name not in present]
+    if absent:
+        raise InputError(f"{source} lacks required columns: {', '.join(absent)}.")
+
+
 def constant_table(spark: SparkSession, rows: Sequence[Iterable], schema: StructType) -> DataFrame:
     """A table of a few given rows, such as a ledger entry, built without starting a Python worker."""
 
@@ -90,6 +98,18 @@ class ResultFolder:
         """Read a stored table with a declared schema."""
         return read_table(self.spark, self._existing(name), schema, self.table_format)
 
+    def load_by_name(self, name: str, schema: StructType, required: Collection[str]) -> DataFrame:
+        """Read a stored table in whichever format it has, with those columns of ``schema`` that it has."""
+        path = self._existing(name, *(f"{name}.{suffix}" for suffix in TABLE_FORMATS))
+        if any(entry.endswith(".parquet") for entry in files.list_names(self.spark, path)):
+            rows = self.spark.read.parquet(path)
+        else:
+            header = self.spark.read.options(**CSV_DIALECT, multiLine=True).csv(path).columns
+            fields = [schema[title] if title in schema.names else StructField(title, StringType()) for title in header]
+            rows = read_table(self.spark, path, StructType(fields), "csv")
+        require_columns(rows.columns, required, path)
+        return rows.select([title for title in schema.names if title in rows.columns])
+
     def save_record(self, name: str, row: DataFrame) -> DataFrame:
         """Replace a JSON record and return it as stored."""
         write_record(row, self.path(f"{name}.json"))
@@ -99,10 +119,11 @@ class ResultFolder:
         """Read a stored JSON record with a declared schema."""
         return read_record(self.spark, self._existing(f"{name}.json"), schema)
 
-    def _existing(self, name: str) -> str:
-        if not files.exists(self.spark, self.path(name)):
-            raise InputError(f"{self.root} holds no {name}; run the job that writes it first.")
-        return self.path(name)
+    def _existing(self, *spellings: str) -> str:
+        for path in map(self.path, spellings):
+            if files.exists(self.spark, path):
+                return path
+        raise InputError(f"{self.root} holds no {spellings[0]}; run the job that writes it first.")
 
 
 def _options(table_format: str, **csv_options: str | bool) -> dict[str, str | bool]:

@@ -7,7 +7,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ from shelfcast.config import NULL_TOKENS
 from shelfcast.errors import InputError, SetupError
 from shelfcast.plans.analysis import category_channel_cube
 from shelfcast.plans.demand import clean_sales, prepare_sales
-from shelfcast.plans.ingest import ingest_sales_files, load_extracts, strict_sales_load
+from shelfcast.plans.ingest import ingest_sales_files, load_exports, load_extracts, strict_sales_load
 from shelfcast.plans.inputs import Inputs
 from shelfcast.sources import schemas, scratch
 from shelfcast.sources.extracts import read_csv_extract, read_input
@@ -24,6 +23,7 @@ from tests import shops
 from tests.comparison import assert_same_rows, defined
 
 INVENTORY = schemas.EXTRACTS["inventory_snapshot"]
+NOTES = schemas.schema_of(id=schemas.TEXT, note=schemas.TEXT)
 
 
 def csv_file(folder, text, name="extract.csv"):
@@ -41,7 +41,7 @@ def test_csv_columns_match_by_name_and_extra_ones_pass_through(spark, tmp_path):
 def test_files_of_one_extract_that_disagree_on_the_column_order_are_refused(spark, tmp_path):
     csv_file(tmp_path, ",".join(INVENTORY.names) + "\nS1,A,1,2,3\n", "a.csv")
     csv_file(tmp_path, "sku_id,store_id,stock_on_hand,reorder_point,safety_stock\nA,S1,1,2,3\n", "b.csv")
-    with pytest.raises((PySparkException, Py4JJavaError), match="FAILED_READ_FILE"):
+    with pytest.raises(PySparkException, match="different_header"):
         read_csv_extract(spark, str(tmp_path), INVENTORY).select("sku_id").collect()
 
 
@@ -58,14 +58,75 @@ def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
     assert flags.dtypes == [("sku_id", "string"), ("flag", "int")]
 
 
-@pytest.mark.parametrize(("store", "split"), [('"S,""1"', True), ('"S\n1"', False)])
-def test_a_large_csv_file_is_split_unless_a_record_spans_lines(spark, tmp_path, store, split):
-    path = csv_file(tmp_path, ",".join(INVENTORY.names) + "\n" + f"{store},A,1,2,3\n" * 500)
+@pytest.fixture(params=[40, 2**27], ids=["split", "whole"])
+def any_split(request, spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", request.param)
+    return session
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("id,note\r\n1,x\r\n2,y\n3,z\r\n\n   \r\n4, w \n5", ["x", "y", "z", " w ", None]),
+        (
+            '\ufeff\n"id",note\n1,"x\r\ny"\r\n\n2,"a\n\n  \nid,note\n""b"",'
+            + "\nlong" * 30
+            + '"\n3,"\r"\nid,note\n4,""',
+            ["x\r\ny", 'a\n\n  \nid,note\n"b",' + "\nlong" * 30, "\r", None, "note"],
+        ),
+        ("id,note\n1,x\nid,note\n", ["x", "note"]),
+    ],
+    ids=["line_ends", "quoted_breaks", "record_like_the_header"],
+)
+def test_records_are_the_same_however_the_file_is_split(any_split, tmp_path, text, expected):
+    rows = read_csv_extract(any_split, csv_file(tmp_path, text), NOTES)
+    assert [row.note for row in sorted(rows.collect())] == expected
+
+
+@pytest.mark.parametrize(
+    ("record", "fault"),
+    [('2,"open', "broken_quoting"), ('2,"open\n3,"again', "broken_quoting"), ("2,y,z", "surplus_fields")],
+)
+def test_a_malformed_record_stops_the_job_and_names_its_file(any_split, tmp_path, record, fault):
+    path = csv_file(tmp_path, "id,note\n" + "1,x\n" * 12 + f"{record}\n" + "4,w\n" * 12)
+    with pytest.raises(PySparkException, match=f"extract.csv: {fault}"):
+        read_csv_extract(any_split, path, NOTES).count()
+
+
+def test_a_large_file_with_quoted_line_breaks_is_read_by_several_tasks(spark, tmp_path):
     small_tasks = spark.newSession()
     small_tasks.conf.set("spark.sql.files.maxPartitionBytes", 1000)
-    rows = read_csv_extract(small_tasks, path, INVENTORY)
-    assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == split
-    assert_same_rows(rows, read_csv_extract(spark, path, INVENTORY))
+    small_tasks.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    path = csv_file(tmp_path, "id,note\n" + "".join(f'{number},"a\n{number}"\n' for number in range(500)))
+    rows = read_csv_extract(small_tasks, path, NOTES).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in rows) == sorted((str(number), f"a\n{number}") for number in range(500))
+    assert len({row.task for row in rows}) > 3
+
+
+def test_an_export_with_any_faulty_file_is_refused_whole(spark, tmp_path):
+    (tmp_path / "split.csv").mkdir()
+    exports = {
+        "good.csv": 'units,id\n1,"a\nb"\n',
+        "split.csv/fine.csv": "id,units\na,1\n",
+        "split.csv/torn.csv": 'id,units\n"a"b,1\n',
+        "words.csv": "id,units\na,two\n",
+        "narrow.csv": "id\na\n",
+        "empty.csv": "",
+    }
+    for name, text in exports.items():
+        csv_file(tmp_path, text, name)
+    schema, output = schemas.schema_of(id=schemas.TEXT, units=schemas.LONG), tmp_path / "out"
+    refused = {(name, False, None, None) for name in ("split", "words", "narrow", "empty")}
+    loaded = load_exports(spark, str(tmp_path), str(output), schema)
+    assert set(loaded.collect()) == {("good", True, "a\nb", 1), *refused}
+    assert spark.read.parquet(str(output / "accepted_exports")).collect() == [("good", "a\nb", 1)]
+    assert {Path(row.file).name: row.fault for row in spark.read.parquet(str(output / "faulty_files")).collect()} == {
+        "torn.csv": "broken_quoting",
+        "words.csv": "unreadable_value",
+        "narrow.csv": "missing_columns",
+        "empty.csv": "missing_columns",
+    }
 
 
 def test_awkward_text_survives_csv(spark, tmp_path):
@@ -117,11 +178,11 @@ def test_loaded_extracts_equal_their_source_but_for_null_tokens(spark, messy_sho
         assert row[2:] == (len(column), column.null_count, len(set(values)), text_length)
 
 
-def test_a_record_is_one_json_object_and_replaces_the_earlier_one(spark, tmp_path):
+def test_a_record_is_a_plain_json_file_and_replaces_the_earlier_one(spark, tmp_path):
     results = ResultFolder(spark, str(tmp_path))
     for units in (1, 2):
         results.save_record("summary", spark.range(1).select(F.lit(units).alias("units")))
-    assert [json.loads(part.read_text()) for part in (tmp_path / "summary.json").glob("part-*")] == [{"units": 2}]
+    assert json.loads((tmp_path / "summary.json").read_text()) == {"units": 2}
 
 
 def test_an_indented_record_is_read_with_zero_for_absent_keys(spark, tmp_path):
