@@ -19,7 +19,7 @@ from shelfcast.errors import InputError
 from shelfcast.functions.calendar import DayRange, WeekRange, week_ending
 from shelfcast.functions.series import fill_gaps, value_at
 from shelfcast.functions.values import or_zero, record, total
-from shelfcast.operators.ranking import first_rows, running_totals
+from shelfcast.operators.ranking import first_rows, row_numbers
 from shelfcast.session import expansion_width
 from shelfcast.sources.scratch import checkpoint
 
@@ -178,7 +178,7 @@ def leading_series(history: DemandHistory, count: int = BEST_SELLERS) -> DemandH
 
 def forecast_routing(volume: DataFrame, products: DataFrame, count: int = BEST_SELLERS) -> DataFrame:
     """Rank every id that sold, and name the method that forecasts each sold or listed id."""
-    ranked = running_totals(volume, [F.desc("units"), "sku_id"]).withColumnRenamed("position", "sales_rank")
+    ranked = row_numbers(volume, [F.desc("units"), "sku_id"]).withColumnRenamed("position", "sales_rank")
     listed = products.select("sku_id", F.lit(True).alias("listed"))
     method = (
         F.when(F.col("listed").isNull(), NO_METHOD).when(F.col("sales_rank") <= count, FOREST).otherwise(MOVING_AVERAGE)

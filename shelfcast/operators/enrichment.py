@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import weekday_name
 from shelfcast.functions.values import named
-from shelfcast.operators.joins import join_dimension, with_suffix
+from shelfcast.operators.joins import fits_broadcast, join_dimension, key_sample, with_suffix
 
 
 def with_calendar(sales: DataFrame) -> DataFrame:
@@ -36,6 +36,9 @@ def enrich_sales(
 
     # The customers add the fewest bytes and go first, so that product and store names pass through no shuffle.
     merged, key_source = sales, sales if key_source is None else key_source
+    salted = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
+    if len(salted) > 1:
+        key_source = key_sample(key_source, salted)
     for key in ("customer_id", "sku_id", "store_id"):
         merged = join_dimension(merged, dimensions[key], key, key_source=key_source)
     return with_calendar(merged.select([named(name) for name in columns]))

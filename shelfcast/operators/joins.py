@@ -9,10 +9,14 @@ from pyspark.sql.types import AtomicType
 
 from shelfcast.functions.values import named
 from shelfcast.session import broadcast_limit, estimated_bytes, shuffle_width
+from shelfcast.sources.scratch import measured
 
 # A hot key is cut into pieces of a quarter of a partition, so that hashing spreads the pieces evenly.
 PIECES_PER_PARTITION = 4
 
+# With this many sampled rows per piece, a key's share is known to about a tenth of a piece.
+SAMPLED_PER_PIECE = 100
+
 
 def fits_broadcast(rows: DataFrame, parts: int = 1) -> bool:
     """Whether the table, or each of ``parts`` equal parts of it, is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -39,7 +43,7 @@ def join_dimension(
     are spread over several pieces, and only their dimension rows are copied to each piece.
 
     Args:
-        dimension: A table with one row per key.
+        dimension: A table with one row per key, or a few.
         suffix: Appended to those of its column names that the facts have too.
         how: ``left`` or ``inner``.
         key_source: A table with about the same mix of keys as the facts that is cheaper to scan, such as the
@@ -67,6 +71,12 @@ def join_dimension(
     return spread.join(copied, matching, how).drop("_key", "_salt", "_copy")
 
 
+def key_sample(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A stored sample that shows the hot values of all the keys, so that several joins share one scan for them."""
+    wanted = SAMPLED_PER_PIECE * PIECES_PER_PARTITION * shuffle_width(rows.sparkSession)
+    return measured(rows.select(*keys).sample(wanted / max(rows.count(), wanted), seed=0))
+
+
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys, null included, that need more than one piece, as ``_hot_key`` and ``_pieces``.
 

@@ -8,7 +8,7 @@ from shelfcast.functions.parsing import convert_plain, field_text, split_record
 from shelfcast.functions.values import MONEY, money_total, or_zero
 from shelfcast.operators.cleaning import drop_invalid
 from shelfcast.operators.joins import join_dimension, without_rows
-from shelfcast.operators.ranking import running_totals
+from shelfcast.operators.ranking import row_numbers
 from shelfcast.sources.schemas import DOUBLE, QUARANTINE, SALES_FIELDS, schema_of
 
 BAD_RECORD = "bad_record"
@@ -20,7 +20,7 @@ LENIENT_FIELDS = schema_of(**({field.name: field.dataType for field in SALES_FIE
 
 def number_lines(text_lines: DataFrame) -> DataFrame:
     """Replace each line's ``place`` by its ``line_no``, from 1. A large file is numbered by many tasks."""
-    numbered = running_totals(text_lines, ["place"], by=["file_name"])
+    numbered = row_numbers(text_lines, ["place"], by=["file_name"])
     return numbered.select("file_name", F.col("position").alias("line_no"), "raw_line")
 
 

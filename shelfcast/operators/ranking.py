@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import as_column
-from shelfcast.sources.scratch import checkpoint
+from shelfcast.operators.joins import join_dimension
+from shelfcast.sources.scratch import checkpoint, measured
 
 
 def first_rows(
@@ -16,6 +17,10 @@ def first_rows(
 
     Every task keeps its own first rows before anything is shuffled. To sort by a number descending, negate it.
     """
+    if by and limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        # Beyond that limit, Spark would send each whole group to one task.
+        leaders = row_numbers(rows, ascending, by).where(F.col("position") <= limit)
+        return leaders.select(*rows.columns, F.col("position").cast("int").alias(position))
     if by:
         numbered = rows.withColumn(position, F.row_number().over(Window.partitionBy(*by).orderBy(*ascending)))
         return numbered.where(F.col(position) <= limit)
@@ -25,6 +30,21 @@ def first_rows(
     return leaders.select(F.posexplode("entries")).select("col.row.*", (F.col("pos") + 1).alias(position))
 
 
+def row_numbers(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of each group, or of the table, from 1 in ``position``, with one shuffle of the rows.
+
+    The rows are sorted into slices as for :func:`running_totals`. Their serial numbers within a slice then only
+    need shifting, by an amount that is worked out per slice and group.
+    """
+    in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    part = F.struct((F.struct(*by) if by else F.lit(0)).alias("group"), F.spark_partition_id().alias("slice"))
+    sliced = checkpoint(in_order.withColumns({"_part": part, "_serial": F.monotonically_increasing_id()}))
+    parts = sliced.groupBy("_part").agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
+    through = F.sum("_rows").over(Window.partitionBy("_part.group").orderBy("_part.slice"))
+    shifted = join_dimension(sliced, measured(parts.select("_part", (through - F.col("_last")).alias("_by"))), "_part")
+    return shifted.select(*rows.columns, (F.col("_serial") + F.col("_by")).alias("position"))
+
+
 def running_totals(
     rows: DataFrame, order: Sequence[Column | str], amount: Column | None = None, by: Sequence[str] = ()
 ) -> DataFrame:

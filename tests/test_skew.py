@@ -58,6 +58,12 @@ def test_running_totals_equal_those_of_one_sorted_pass(wide, by):
         }
     )
     assert_same_rows(ranking.running_totals(rows, order, F.col("amount"), by), expected)
+    assert_same_rows(ranking.row_numbers(rows, order, by), expected.drop("running_total", "group_total"))
+
+
+def test_a_long_list_of_first_rows_is_cut_per_group(wide):
+    leaders = ranking.first_rows(skewed(wide), ["id"], 2000, "place", by=["key"]).where("key = 7").collect()
+    assert sorted((row.place, row.id) for row in leaders)[:3] == [(1, 0), (2, 3), (3, 6)] and len(leaders) == 2000
 
 
 def test_a_running_total_of_doubles_ends_exactly_on_the_group_total(wide):
