@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.catalog import job
-from shelfcast.operators import analysis
+from shelfcast.operators import analysis, baskets
 from shelfcast.plans.inputs import Inputs
 
 
@@ -54,3 +54,9 @@ def sku_abc_classes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rank all products by revenue and class them A, B or C, to show how concentrated sales are."""
     inputs = Inputs(spark, input_dir)
     return analysis.abc_classes(inputs.sales, inputs.products)
+
+
+@job
+def products_bought_together(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find the products that share three or more receipts, to show what else a stockout or markdown touches."""
+    return baskets.bought_together(Inputs(spark, input_dir).raw_sales)

@@ -6,6 +6,7 @@ from copy import copy
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULT_POLICY, HISTORY_WEEKS, RiskPolicy
 from shelfcast.functions.calendar import DayRange, WeekRange
@@ -13,19 +14,24 @@ from shelfcast.operators import cleaning, demand, forecasting, lines, risk
 from shelfcast.operators.demand import DemandHistory
 from shelfcast.operators.forecasting import Forecast
 from shelfcast.operators.joins import join_dimension
+from shelfcast.operators.stock import StockHistory
 from shelfcast.sources import files
-from shelfcast.sources.extracts import DELIVERIES, read_input, read_text_lines
+from shelfcast.sources.extracts import DELIVERIES, find_input, read_input, read_text_lines
 from shelfcast.sources.prepared import read_prepared_sales
-from shelfcast.sources.schemas import EXTRACTS, SALES
+from shelfcast.sources.schemas import INPUTS, SALES
 
 
 class Inputs:
-    """Opens each extract on first use. Nothing is cached in Spark; only the two date ranges are ever fetched."""
+    """Opens each extract on first use. Nothing is cached in Spark; only date ranges are ever fetched."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
+    def path(self, name: str) -> str:
+        """Where an extract lies."""
+        return find_input(self.spark, self.folder, name)
+
     def table(self, name: str) -> DataFrame:
         """An extract as delivered, with any extra columns."""
         return read_input(self.spark, self.folder, name)
@@ -84,6 +90,16 @@ class Inputs:
         """The campaigns."""
         return self._declared("promotions")
 
+    @cached_property
+    def launches(self) -> DataFrame:
+        """The products' first days on sale."""
+        return self._declared("sku_launches")
+
+    @cached_property
+    def stock_history(self) -> StockHistory:
+        """The stores' stock readings."""
+        return StockHistory(self._declared("stock_history"))
+
     @cached_property
     def days(self) -> DayRange:
         """The days from the first to the last dated sale."""
@@ -94,6 +110,12 @@ class Inputs:
         """The weeks of the demand table."""
         return demand.demand_weeks(self.raw_sales)
 
+    def raw_sales_in(self, file_names: list[str]) -> DataFrame:
+        """The raw lines of at least the named sales files. Of a Parquet extract, the other files are not opened."""
+        if self.path("sales_transactions").endswith(".csv"):
+            return self.raw_sales
+        return self.raw_sales.where(F.col("_metadata.file_name").isin(file_names))
+
     def with_stored_sales(self, sales: DataFrame) -> Inputs:
         """The same inputs, with their cleaned lines read from a stored copy."""
         other = copy(self)
@@ -133,7 +155,7 @@ class Inputs:
         return risk.score_risk(self.inventory, risk.demand_outlook(self.recent_history()), policy)
 
     def _declared(self, name: str) -> DataFrame:
-        return self.table(name).select(EXTRACTS[name].names)
+        return self.table(name).select(INPUTS[name].names)
 
     def _or_all(self, products: DataFrame | None) -> DataFrame:
         return self.products if products is None else products

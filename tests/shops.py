@@ -96,6 +96,16 @@ def sale(sku: str | None, week: int, quantity: int | None = 1, **changes) -> dic
     return line | {"quantity": quantity, "unit_price": 10.0, "total_value": Decimal(10 * (quantity or 0))} | changes
 
 
+def day(number: int) -> date:
+    """A day, counted from 0 at the first Monday."""
+    return FIRST_MONDAY.date() + timedelta(days=number)
+
+
+def reading(entry: int, sku: str | None, on_day: int, stock: int | None, store: str = "S1") -> dict:
+    """A stock reading."""
+    return {"entry_id": entry, "store_id": store, "sku_id": sku, "stock_date": day(on_day), "stock_on_hand": stock}
+
+
 def product(sku: str, **changes) -> dict:
     """A master row."""
     labels = {"sku_id": sku, "sku_name": sku, "category": "Pantry", "subcategory": "Tins", "brand": "Acme"}
@@ -143,9 +153,24 @@ def messy_tables(weeks: int = 30, lines: int = 3000) -> dict[str, list[dict]]:
             for store, opening in zip(STORES, openings)
         ],
         "promotions": [_messy_promotion(rng, number, weeks) for number in range(40)],
+        "stock_history": _messy_readings(rng, weeks, lines // 3),
+        "sku_launches": [
+            {"sku_id": sku, "launch_date": rng.choice([None, *[day(rng.randrange(-20, weeks * 7 + 20))] * 9])}
+            for sku in [*SKUS[3:], "X1"]
+        ],
     }
 
 
+def _messy_readings(rng: random.Random, weeks: int, count: int) -> list[dict]:
+    def one(entry: int) -> dict:
+        sku, store = rng.choice([SKUS[0], rng.choice([*SKUS[:30], "X1", "p001"])]), rng.choice([*STORES[:3], "S9"])
+        whole = reading(entry, sku, rng.randrange(-12, weeks * 6), rng.choice([-2, 0, 0, 1, 1, 5, 60]), store)
+        return {name: None if rng.random() < 0.02 else value for name, value in whole.items()} | {"entry_id": entry}
+
+    quiet, last_minute = reading(-1, SKUS[0], 28, 7, "S5"), reading(-2, SKUS[0], weeks * 6, 7, "S6")
+    return [*map(one, range(count)), quiet, last_minute]
+
+
 def _messy_sales(rng: random.Random, weeks: int, lines: int) -> list[dict]:
     sales = []
     for number in range(lines):
