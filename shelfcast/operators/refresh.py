@@ -1,14 +1,15 @@
 """Working out which rows of the weekly demand table a load of new postings changes."""
 
-from datetime import date, datetime
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import HISTORY_WEEKS
-from shelfcast.functions.calendar import WeekRange, date_literal, week_ending
+from shelfcast.functions.calendar import DayRange, WeekRange, date_literal, week_ending
 from shelfcast.functions.values import or_zero, total
-from shelfcast.operators.demand import dated_lines, demand_history
+from shelfcast.operators.demand import dated_lines, day_range, demand_history
 from shelfcast.operators.features import HISTORY_FEATURES, weekly_features
 
 
@@ -17,17 +18,42 @@ def posted_by(day: date) -> Column:
     return F.col("posted_at") < F.date_add(date_literal(day), 1).cast("timestamp_ntz")
 
 
-def posted_after(moment: datetime | None) -> Column:
-    """Whether a line was posted later than a time; without a time, every line was."""
-    return F.col("posted_at") > F.lit(moment.isoformat()).cast("timestamp_ntz") if moment else F.lit(True)
+def sale_weeks(sales: DataFrame) -> list[date]:
+    """The Sundays of the weeks that have demand among the lines. The calendar bounds their number."""
+    return sorted(row[0] for row in dated_lines(sales).select(week_ending(F.col("sold_at"))).distinct().collect())
 
 
-def load_units(sales: DataFrame, load: int) -> DataFrame:
-    """What one load adds: ``quantity`` per id and week, with the time of the latest posting in it."""
-    weekly = dated_lines(sales).groupBy("sku_id", week_ending(F.col("sold_at")).alias("date"))
-    return weekly.agg(
-        total("quantity").alias("quantity"), F.max("posted_at").alias("last_posted"), F.lit(load).alias("load")
+def load_units(sales: DataFrame, loaded_units: DataFrame, sundays: Sequence[date] | None, load: int) -> DataFrame:
+    """What one load changes: per id and week, the lines and quantity by which the sales differ from earlier loads.
+
+    The weeks are counted afresh, so it does not matter when a line was posted or whether it has been sent before.
+
+    Args:
+        sundays: The weeks that can have changed, ascending; ``None`` for all. Other weeks' sales are not read.
+    """
+
+    def within(rows: DataFrame, moment: Column) -> DataFrame:
+        if sundays is None:
+            return rows
+        span = WeekRange.covering(DayRange.between(min(sundays, default=None), max(sundays, default=None)))
+        return rows.where(span.contains(moment) & span.index_of(moment).isin(list(map(span.position, sundays))))
+
+    sold_at = F.col("sold_at")
+    now = within(dated_lines(sales), sold_at).select("sku_id", week_ending(sold_at), F.lit(1), "quantity")
+    before = within(loaded_units, F.col("date")).select("sku_id", "date", -F.col("line_count"), -F.col("quantity"))
+    changes = (
+        now.union(before)
+        .toDF("sku_id", "date", "line_count", "quantity")
+        .groupBy("sku_id", "date")
+        .agg(F.sum("line_count").alias("line_count"), total("quantity").alias("quantity"), F.lit(load).alias("load"))
     )
+    return changes.where((F.col("line_count") != 0) | (F.col("quantity") != 0))
+
+
+def loaded_weeks(loaded_units: DataFrame) -> WeekRange:
+    """The weeks from the first to the last that has lines left after all the given loads."""
+    lines = loaded_units.groupBy("date").agg(F.sum("line_count").alias("line_count"))
+    return WeekRange.covering(day_range(lines.where(F.col("line_count") > 0), "date"))
 
 
 def changed_demand_rows(

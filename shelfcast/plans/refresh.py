@@ -2,18 +2,20 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.catalog import job
 from shelfcast.errors import InputError
-from shelfcast.functions.calendar import DayRange, WeekRange
+from shelfcast.functions.calendar import DayRange, WeekRange, date_literal
 from shelfcast.operators import demand, lines, refresh, risk
 from shelfcast.operators.features import HISTORY_FEATURES
 from shelfcast.plans.inputs import Inputs
 from shelfcast.session import run_concurrently
-from shelfcast.sources.incremental import AppendTable, KeyedTable
+from shelfcast.sources import files
+from shelfcast.sources.incremental import AppendTable, KeyedTable, by_month
 from shelfcast.sources.schemas import (
+    BOOLEAN,
     DATE,
     DOUBLE,
     INT,
@@ -22,7 +24,6 @@ from shelfcast.sources.schemas import (
     RISK,
     SALES_FIELDS,
     TEXT,
-    TIME,
     TOTAL_MONEY,
     schema_of,
 )
@@ -36,8 +37,14 @@ MERGED_FILES_SCHEMA = schema_of(
 DEMAND_SCHEMA = schema_of(
     sku_id=TEXT, date=DATE, quantity=LONG, **dict.fromkeys(HISTORY_FEATURES, DOUBLE), last_load=INT
 )
-LOAD_UNITS_SCHEMA = schema_of(sku_id=TEXT, date=DATE, quantity=LONG, last_posted=TIME, load=INT)
-APPLIED_LOADS_SCHEMA = schema_of(load=INT, posted_through=TIME, first_week=DATE, last_week=DATE)
+LOAD_UNITS_SCHEMA = schema_of(sku_id=TEXT, date=DATE, line_count=LONG, quantity=LONG, load=INT)
+LOADED_FILES_SCHEMA = schema_of(file_name=TEXT, version=LONG, holds_sales=BOOLEAN, split_day=DATE)
+APPLIED_LOADS_SCHEMA = schema_of(load=INT, first_week=DATE, last_week=DATE)
+RISK_INPUTS_SCHEMA = schema_of(sales_transactions=TEXT, sku_master=TEXT, inventory_snapshot=TEXT)
+ACTION_CHANGES_SCHEMA = schema_of(
+    **dict.fromkeys(["sku_id", "old_action", "new_action"], TEXT),
+    **dict.fromkeys(["old_stockout_risk", "new_stockout_risk", "old_overstock_risk", "new_overstock_risk"], DOUBLE),
+)
 
 # A new demand table is built up in loads that end this many days before the latest posting day.
 FIRST_LOADS_END = (14, 7, 0)
@@ -51,7 +58,7 @@ class SalesHistory:
     """
 
     def __init__(self, results: ResultFolder) -> None:
-        self.lines = AppendTable(results.spark, results.path("sales_history"), HISTORY_SCHEMA, "sold_at")
+        self.lines = AppendTable(results.spark, results.path("sales_history"), HISTORY_SCHEMA, by_month("sold_at"))
         self.quarantine = AppendTable(results.spark, results.path("sales_history_quarantine"), QUARANTINE)
         self.ledger = AppendTable(results.spark, results.path("merged_files"), MERGED_FILES_SCHEMA)
 
@@ -83,38 +90,63 @@ class SalesHistory:
 
 
 class WeeklyDemandStore:
-    """The stored demand table, the weekly units of each load behind it, and a ledger of the applied loads.
+    """The stored demand table, and for each load its input files, its weekly units and an entry in a ledger.
 
-    Repeats of a line share its posting time and so its load, which is why loads can simply be added up.
+    A load lists its files before it reads any, so a file that arrives meanwhile is new to the next load. Each write
+    is skipped if it is complete and the ledger comes last, so a stopped load can be applied again.
     """
 
     def __init__(self, results: ResultFolder) -> None:
         self.spark = spark = results.spark
-        self.table = KeyedTable(spark, results.path("current_demand"), DEMAND_SCHEMA, "date", keys=("sku_id", "date"))
-        self.units = AppendTable(spark, results.path("loaded_units"), LOAD_UNITS_SCHEMA, "date")
+        months = by_month("date")
+        self.table = KeyedTable(spark, results.path("current_demand"), DEMAND_SCHEMA, months, keys=("sku_id", "date"))
+        self.sources = AppendTable(spark, results.path("loaded_files"), LOADED_FILES_SCHEMA)
+        self.units = AppendTable(spark, results.path("loaded_units"), LOAD_UNITS_SCHEMA, months)
         self.ledger = AppendTable(spark, results.path("applied_loads"), APPLIED_LOADS_SCHEMA)
 
-    def last_applied(self) -> Row:
-        """The ledger's latest entry; before any load, one with the number -1."""
-        entry = self.ledger.read(self.ledger.batches()[-1:]).first()
-        return entry or Row(load=-1, posted_through=None, first_week=None, last_week=None)
-
-    def apply_next(self, previous: Row, sales: DataFrame, products: DataFrame) -> None:
-        """Apply the lines that were posted after the entry ``previous`` as the next load.
-
-        Each of the three writes is skipped if it is complete, and the later ones follow from the first, so a
-        stopped load can be applied again.
-        """
-        load, new_sales = previous.load + 1, sales.where(refresh.posted_after(previous.posted_through))
-        added = self.units.append(refresh.load_units(new_sales, load), load)
-        first, last, posted_through = added.agg(F.min("date"), F.max("date"), F.max("last_posted")).first()
-        stored, touched = _weeks_between(previous.first_week, previous.last_week), _weeks_between(first, last)
-        self.table.upsert(refresh.changed_demand_rows(self.units.read(), products, load, stored, touched), load)
-
-        weeks = stored.union(touched)
+    def start(self, input_dir: str) -> None:
+        """Apply those of the first three loads that are not applied yet. They split the sales by posting day."""
+        if self.ledger.has(len(FIRST_LOADS_END) - 1):
+            return
+        listed, inputs = _demand_files(Inputs(self.spark, input_dir)), Inputs(self.spark, input_dir)
+        listed = self.sources.append(listed.withColumn("split_day", date_literal(_latest_posting_day(inputs))), 0)
+        split_day, taken = listed.first().split_day, F.lit(False)
+        for load, days_back in enumerate(FIRST_LOADS_END):
+            visible = refresh.posted_by(split_day - timedelta(days=days_back))
+            if not self.ledger.has(load):
+                sundays = refresh.sale_weeks(inputs.raw_sales.where(visible & ~taken)) if load else None
+                self._apply(load, inputs.sales.where(visible), inputs.products, sundays)
+            taken = visible
+
+    def catch_up(self, input_dir: str) -> bool:
+        """Apply whatever has changed in the input files as one more load; false if nothing has."""
+        load = self.ledger.batches()[-1] + 1
+        known = self.sources.read([load - 1 if load > len(FIRST_LOADS_END) else 0])
+        listed = self.sources.read([load]) if self.sources.has(load) else _demand_files(Inputs(self.spark, input_dir))
+        added = listed.join(known, "version", "left_anti").collect()
+        withdrawn = not known.join(listed, "version", "left_anti").isEmpty()
+        if not (added or withdrawn):
+            return False
+        self.sources.append(listed.withColumn("split_day", F.lit(None)), load)
+        inputs, sundays = Inputs(self.spark, input_dir), None
+        if not withdrawn and all(file.holds_sales for file in added):
+            sundays = refresh.sale_weeks(inputs.raw_sales_in([file.file_name for file in added]))
+        self._apply(load, inputs.sales, inputs.products, sundays)
+        return True
+
+    def _apply(self, load: int, sales: DataFrame, products: DataFrame, sundays: list[date] | None) -> None:
+        """Count the given weeks again and upsert the rows that they alter; without ``sundays``, rebuild the table."""
+        changes = self.units.append(refresh.load_units(sales, self.units.read(range(load)), sundays, load), load)
+        if sundays is None:
+            weeks = refresh.loaded_weeks(self.units.read())
+            self.table.replace(refresh.changed_demand_rows(self.units.read(), products, load, WeekRange(), weeks), load)
+        else:
+            stored = WeekRange.covering(DayRange.between(*self.ledger.read([load - 1]).drop("load").first()))
+            touched = WeekRange.covering(demand.day_range(changes, "date"))
+            weeks = stored.union(touched)
+            self.table.upsert(refresh.changed_demand_rows(self.units.read(), products, load, stored, touched), load)
         ends = (weeks.first, weeks.last) if weeks.count else (None, None)
-        entry = (load, posted_through or previous.posted_through, *ends)
-        self.ledger.append(constant_table(self.spark, [entry], APPLIED_LOADS_SCHEMA), load)
+        self.ledger.append(constant_table(self.spark, [(load, *ends)], APPLIED_LOADS_SCHEMA), load)
 
 
 @job
@@ -133,17 +165,14 @@ def merge_sales_deliveries(spark: SparkSession, input_dir: str, output_dir: str
 def refresh_weekly_demand(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the stored weekly demand current by upserting new and late sales and the features that they change.
 
-    A new table starts from all but the last two weeks of postings, which then follow as one load each. Every
-    later run applies what has been posted since as one more load. That relies on postings reaching the extract
-    in order and on an unchanged product master; after a backfill or a master change, start a new output folder.
+    A new table starts from all but the last two weeks of postings, which then follow as one load each. Every later
+    run looks for new sales files and counts their weeks again, whenever their lines were posted. If a file was
+    removed or rewritten, or the product master has changed, all weeks are counted again.
     """
-    inputs, store = Inputs(spark, input_dir), WeeklyDemandStore(ResultFolder(spark, output_dir))
-    latest_day = _latest_posting_day(inputs.raw_sales)
-    while (previous := store.last_applied()).load + 1 < len(FIRST_LOADS_END):
-        load_end = latest_day - timedelta(days=FIRST_LOADS_END[previous.load + 1])
-        store.apply_next(previous, inputs.sales.where(refresh.posted_by(load_end)), inputs.products)
-    if not demand.dated_lines(inputs.raw_sales).where(refresh.posted_after(previous.posted_through)).isEmpty():
-        store.apply_next(previous, inputs.sales, inputs.products)
+    store = WeeklyDemandStore(ResultFolder(spark, output_dir))
+    store.start(input_dir)
+    while store.catch_up(input_dir):
+        pass
     return store.table.read()
 
 
@@ -151,29 +180,40 @@ def refresh_weekly_demand(spark: SparkSession, input_dir: str, output_dir: str |
 def refresh_risk_actions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the stored risk table with the latest postings, and log the products whose action changed.
 
-    A new table starts from all but the last seven days of postings. There is one refresh per latest posting
-    day: repeating it changes neither the table nor the log, and returns the same changes.
+    A new table starts from all but the last seven days of postings. Any change to the files of the sales, the master
+    or the inventory makes a new refresh. Without one, neither table nor log changes, and the last changes return.
     """
     inputs, results = Inputs(spark, input_dir), ResultFolder(spark, output_dir)
+    state = tuple(files.fingerprint(spark, inputs.path(name)) for name in RISK_INPUTS_SCHEMA.names)
     table = KeyedTable(spark, results.path("current_risk"), RISK, keys=("sku_id",))
-    latest_day = _latest_posting_day(inputs.raw_sales)
+    log = AppendTable(spark, results.path("action_changes"), ACTION_CHANGES_SCHEMA)
+    ledger = AppendTable(spark, results.path("risk_refreshes"), RISK_INPUTS_SCHEMA)
     if table.last_batch() is None:
-        table.upsert(inputs.only_sales(refresh.posted_by(latest_day - timedelta(days=7))).risk(), 0)
-
-    batch, scores = int(f"{latest_day:%Y%m%d}"), checkpoint(inputs.risk())
-    changes = risk.action_changes(table.read(), scores)
-    # The log comes first: once the table is refreshed, the old actions are gone.
-    logged = AppendTable(spark, results.path("action_changes"), changes.schema).append(changes, batch)
-    table.upsert(scores, batch)
+        table.upsert(inputs.only_sales(refresh.posted_by(_latest_posting_day(inputs) - timedelta(days=7))).risk(), 0)
+
+    latest = table.last_batch()
+    if latest and tuple(ledger.read([latest]).first()) == state:
+        return log.read([latest])
+    # A refresh counts once the table has taken it. Until then, another attempt replaces its log and ledger entry.
+    scores, batch = checkpoint(inputs.risk()), latest + 1
+    logged = log.replace(risk.action_changes(table.read(), scores), batch)
+    ledger.replace(constant_table(spark, [state], RISK_INPUTS_SCHEMA), batch)
+    if table.read().join(scores, "sku_id", "left_anti").isEmpty():
+        table.upsert(scores, batch)
+    else:
+        # An upsert would keep the products that are no longer stocked.
+        table.replace(scores, batch)
     return logged
 
 
-def _latest_posting_day(raw_sales: DataFrame) -> date:
-    rows, posted, latest = raw_sales.agg(F.count("*"), F.count("posted_at"), F.max("posted_at").cast("date")).first()
+def _demand_files(inputs: Inputs) -> DataFrame:
+    sales, master = (files.versions(inputs.spark, inputs.path(name)) for name in ("sales_transactions", "sku_master"))
+    return sales.withColumn("holds_sales", F.lit(True)).union(master.withColumn("holds_sales", F.lit(False)))
+
+
+def _latest_posting_day(inputs: Inputs) -> date:
+    posting = inputs.raw_sales.agg(F.count("*"), F.count("posted_at"), F.max("posted_at").cast("date"))
+    rows, posted, latest = posting.first()
     if posted < rows:
         raise InputError(f"A refresh needs posted_at on every sales line, but {rows - posted} have none.")
     return latest or DayRange().first
-
-
-def _weeks_between(first: date | None, last: date | None) -> WeekRange:
-    return WeekRange.covering(DayRange.between(first, last))

@@ -1,74 +1,151 @@
 """Parquet tables that numbered batches append to or update, such that repeating a batch does no harm.
 
-Both kinds are ordinary partitioned Parquet folders. Empty marker files record which batches are complete.
+What one batch lists, reads and rewrites depends on the partitions that it touches, not on the number of batches
+before it.
 """
 
-from collections.abc import Callable, Collection, Sequence
+import json
+from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
-from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.functions.calendar import DayRange, date_literal, month_label, on_days
+from shelfcast.functions.calendar import DayRange, date_literal, month_label, on_days, week_ending
 from shelfcast.functions.values import named
+from shelfcast.operators.joins import fits_broadcast, without_rows
 from shelfcast.sources import files
 from shelfcast.sources.schemas import TEXT, schema_of
-from shelfcast.sources.scratch import checkpoint
+from shelfcast.sources.scratch import checkpoint, measured
 from shelfcast.sources.tables import constant_table
 
-MONTH_PARTITION = "part_month"
+PARTITION = "part"
 UNDATED_PARTITION = "undated"
 COMMIT_MARKER = "_COMMITTED"
 
+# So many runs of one size are merged into one of the next size.
+RUNS_PER_MERGE = 4
+
 
 @dataclass(frozen=True)
-class _MonthlyParquet:
-    """A Parquet folder that is partitioned by the month of the column ``dated_by``, if there is one."""
+class Partitioning:
+    """Puts each row in the folder that ``name_of`` gives for its value of ``column``."""
+
+    column: str
+    name_of: Callable[[Column], Column]
+
+    @property
+    def name(self) -> Column:
+        """The name of a row's partition."""
+        return F.coalesce(self.name_of(F.col(self.column)).cast("string"), F.lit(UNDATED_PARTITION)).alias(PARTITION)
+
+    def names_in(self, rows: DataFrame) -> list[str]:
+        """The partitions that the rows fall in. The calendar, or the number of buckets, bounds them."""
+        return sorted(row[PARTITION] for row in rows.select(self.name).distinct().collect())
+
+    def days_of(self, rows: DataFrame) -> tuple[list[str], Column]:
+        """The partitions of dated rows, and a filter that keeps at least their days and reaches a Parquet scan."""
+        moment = F.col(self.column)
+        found = rows.select(self.name, moment.cast("date").alias("day")).distinct().collect()
+        days, wanted = sorted(row.day for row in found if row.day), moment.isNull()
+        if days:
+            span = DayRange.between(days[0], days[-1])
+            in_span = on_days(moment, span.first, span.last)
+            # Naming the days as well pays only if they leave most of the span out.
+            if len(days) < span.count / 2:
+                in_span &= moment.cast("date").isin([date_literal(day) for day in days])
+            wanted |= in_span
+        return sorted({row[PARTITION] for row in found}), wanted
+
+
+def by_month(column: str) -> Partitioning:
+    """One partition per month of a date or time, named yyyy-MM."""
+    return Partitioning(column, month_label)
+
+
+def by_week(column: str) -> Partitioning:
+    """One partition per trading week of a date or time, named by its Sunday."""
+    return Partitioning(column, week_ending)
+
+
+def by_bucket(column: str, buckets: int) -> Partitioning:
+    """A fixed number of partitions, chosen by a hash of the column."""
+    return Partitioning(column, lambda value: F.pmod(F.hash(value), F.lit(buckets)))
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """A small record that is written to two files in turn, so that a stop can damage only the newer one."""
 
+    spark: SparkSession
+    folder: str
+
+    def read(self) -> dict[str, Any]:
+        """The latest whole record; empty before the first."""
+        records = []
+        for path in map(self._path, (0, 1)):
+            if files.exists(self.spark, path):
+                with suppress(json.JSONDecodeError):
+                    records.append(json.loads(files.read_bytes(self.spark, path)))
+        return max(records, key=lambda record: record["revision"], default={})
+
+    def write(self, **fields: Any) -> None:
+        """Replace the record."""
+        revision = self.read().get("revision", 0) + 1
+        files.write_bytes(self.spark, self._path(revision), json.dumps(fields | {"revision": revision}).encode())
+
+    def _path(self, revision: int) -> str:
+        return files.child(self.folder, f"{revision % 2}.json")
+
+
+@dataclass(frozen=True)
+class _ParquetFolder:
     spark: SparkSession
     path: str
     schema: StructType
-    dated_by: str | None = None
+    partitioning: Partitioning | None = None
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        rows = rows.select([named(field.name).cast(field.dataType) for field in self.schema])
-        if self.dated_by:
-            month = F.coalesce(month_label(F.col(self.dated_by)), F.lit(UNDATED_PARTITION))
-            # Rebalancing gives a small month one file and splits a large one among many tasks.
-            rows = rows.withColumn(MONTH_PARTITION, month).hint("rebalance", MONTH_PARTITION)
-            rows = rows.sortWithinPartitions(MONTH_PARTITION, self.dated_by)
-        rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", self._partitions)
+    @property
+    def _manifest(self) -> Manifest:
+        return Manifest(self.spark, f"{self.path}.manifest")
 
     @property
-    def _partitions(self) -> list[str]:
-        return [MONTH_PARTITION] if self.dated_by else []
+    def _folder_columns(self) -> list[str]:
+        return [PARTITION] if self.partitioning else []
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select([named(field.name).cast(field.dataType) for field in self.schema])
+        if not self.partitioning:
+            return rows
+        # Rebalancing gives a small partition one file and splits a large one among many tasks.
+        rows = rows.withColumn(PARTITION, self.partitioning.name).hint("rebalance", PARTITION)
+        return rows.sortWithinPartitions(PARTITION, self.partitioning.column)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        _overwrite(self._arranged(rows), path, self._folder_columns, "static")
 
     def _scan(self, paths: Sequence[str], base: str) -> DataFrame:
-        schema = schema_of(*self.schema, **{MONTH_PARTITION: TEXT}) if self.dated_by else self.schema
+        schema = schema_of(*self.schema, **dict.fromkeys(self._folder_columns, TEXT))
         if not paths:
             return constant_table(self.spark, [], schema)
         return self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
 
-    def _days_of(self, rows: DataFrame) -> set[date | None]:
-        """The days that the rows are dated on. The calendar bounds their number."""
-        return {row.day for row in rows.select(F.col(self.dated_by).cast("date").alias("day")).distinct().collect()}
-
-    @staticmethod
-    def _in_months_of(days: Collection[date | None]) -> Column:
-        months = {f"{day.year:04}-{day.month:02}" if day else UNDATED_PARTITION for day in days}
-        return F.col(MONTH_PARTITION).isin(sorted(months))
-
 
 @dataclass(frozen=True)
-class AppendTable(_MonthlyParquet):
-    """A table that only grows. Each batch has a folder of its own, which readers see once it is complete."""
+class AppendTable(_ParquetFolder):
+    """A table that only grows. Each batch has a folder of its own, which readers see once it is complete.
+
+    Batches are written in the order of their numbers, so only the last can be incomplete.
+    """
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, ascending."""
         folders = [name for name in files.list_names(self.spark, self.path) if name.startswith("batch=")]
-        return sorted(filter(self.has, (int(name.removeprefix("batch=")) for name in folders)))
+        numbers = sorted(int(name.removeprefix("batch=")) for name in folders)
+        return numbers if numbers and self.has(numbers[-1]) else numbers[:-1]
 
     def has(self, batch: int) -> bool:
         """Whether that batch is complete."""
@@ -79,21 +156,10 @@ class AppendTable(_MonthlyParquet):
         return self._scan_batches(self.batches() if batches is None else batches).select(self.schema.names)
 
     def read_same_days(self, rows: DataFrame, batches: Sequence[int]) -> DataFrame:
-        """The stored rows that, going by their date, could equal one of ``rows``. Other months stay unread."""
-        if not (self.dated_by and batches):
-            return self.read(batches)
-        days = self._days_of(rows)
-        dated = sorted(day for day in days if day)
-        moment = F.col(self.dated_by)
-        wanted = moment.isNull()
-        if dated:
-            span = DayRange.between(dated[0], dated[-1])
-            in_span = on_days(moment, span.first, span.last)
-            # The span reaches the scan. Naming the days as well pays only if they leave most of it out.
-            if len(dated) < span.count / 2:
-                in_span &= moment.cast("date").isin([date_literal(day) for day in dated])
-            wanted |= in_span
-        return self._scan_batches(batches).where(self._in_months_of(days) & wanted).select(self.schema.names)
+        """The stored rows that, going by their date, could equal one of ``rows``. Other partitions stay unread."""
+        partitions, same_days = self.partitioning.days_of(rows)
+        stored = self._scan_batches(batches)
+        return stored.where(F.col(PARTITION).isin(partitions) & same_days).select(self.schema.names)
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch unless it is complete already, and return its stored rows."""
@@ -112,73 +178,145 @@ class AppendTable(_MonthlyParquet):
         return self._scan([self._folder(batch) for batch in batches], self.path)
 
 
+@dataclass(frozen=True)
+class SeenRows(_ParquetFolder):
+    """Every distinct row that a stream has had, partitioned by a date or time, with no bound on lateness.
+
+    A batch's new rows are written as they are, and the next batch files them away as one run per partition. Runs
+    merge as digits carry when counting, so a partition that ``n`` batches have touched has about ``log n`` of them.
+    The manifest's count per partition names its runs without any listing. A new run goes to a folder that is not in
+    use, so a stopped batch has changed nothing, and folders are used again, so nothing piles up.
+    """
+
+    def first_seen(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store and return the distinct rows that no earlier batch had. A repeated batch gets the same answer."""
+        state = self._manifest.read()
+        if state.get("batch") == batch:
+            return self._newest(state["side"])
+        fresh, counts, side = rows.select(self.schema.names).distinct(), {}, 0
+        if state:
+            counts, side = self._file_away(self._newest(state["side"]), state["counts"]), 1 - state["side"]
+            fresh = self._unknown(measured(fresh), counts)
+        fresh.write.parquet(self._newest_folder(side), "overwrite")
+        self._manifest.write(batch=batch, side=side, counts=counts)
+        return self._newest(side)
+
+    def _unknown(self, rows: DataFrame, counts: Mapping[str, int]) -> DataFrame:
+        partitions, same_days = self.partitioning.days_of(rows)
+        known = self._read_runs({name: _runs_after(counts.get(name, 0)) for name in partitions}).where(same_days)
+        row_hash = F.xxhash64(*self.schema.names)
+        hashes = rows.select(row_hash.alias("_hash"))
+        if fits_broadcast(hashes):
+            # A small batch picks its few possible repeats out of the stored rows, which are then not shuffled.
+            known = known.join(F.broadcast(hashes), row_hash == F.col("_hash"), "left_semi")
+        return without_rows(rows, known, self.schema.names)
+
+    def _file_away(self, rows: DataFrame, counts: Mapping[str, int]) -> dict[str, int]:
+        grown = {name: counts.get(name, 0) + 1 for name in self.partitioning.names_in(rows)}
+        if grown:
+            merged = {name: _runs_after(count - 1) - _runs_after(count) for name, count in grown.items()}
+            targets = {name: (_runs_after(count) - _runs_after(count - 1)).pop() for name, count in grown.items()}
+            run = F.from_json(F.lit(json.dumps(targets)), "map<string, string>")[F.col(PARTITION)]
+            filed = self._arranged(rows.unionByName(self._read_runs(merged))).withColumn("run", run)
+            in_order = filed.sortWithinPartitions(PARTITION, "run", self.partitioning.column)
+            _overwrite(in_order, self.path, [PARTITION, "run"], "dynamic")
+        return {**counts, **grown}
+
+    def _read_runs(self, runs: Mapping[str, Collection[str]]) -> DataFrame:
+        paths = [files.child(self.path, f"{PARTITION}={name}", f"run={run}") for name in runs for run in runs[name]]
+        return self._scan(paths, self.path).select(self.schema.names)
+
+    def _newest(self, side: int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self._newest_folder(side))
+
+    def _newest_folder(self, side: int) -> str:
+        return files.child(f"{self.path}.newest", str(side))
+
+
 @dataclass(frozen=True, kw_only=True)
-class KeyedTable(_MonthlyParquet):
-    """A table with one row per non-null key. A batch rewrites only the months that it touches.
+class KeyedTable(_ParquetFolder):
+    """A table with one row per non-null key. A batch rewrites only the partitions that it touches.
 
-    The rewritten months are first staged beside the table and then copied over it. If a run stops during the
+    The rewritten partitions are first staged beside the table and then copied over it. If a run stops during the
     copy, the next use of this object finishes it, so each batch takes effect wholly and once. The object is
-    therefore only for the one job that writes; others read the Parquet folder. ``dated_by`` must be a key.
+    therefore only for the one job that writes; others read the Parquet folder. The partitioning must go by a key.
     """
 
     keys: tuple[str, ...]
 
     def last_batch(self) -> int | None:
         """The number of the latest batch that took effect; ``None`` while the table does not exist."""
-        markers = files.list_names(self.spark, self._log)
-        latest = max((int(marker.partition(".")[0]) for marker in markers), default=None)
-        if latest is not None and f"{latest}.done" not in markers:
-            self._publish(latest)
-        return latest
-
-    def read(self, days: Collection[date | None] | None = None) -> DataFrame:
-        """The current rows; with ``days``, only those of the months that these fall in."""
-        rows = self._scan([] if self.last_batch() is None else [self.path], self.path)
-        return (rows if days is None else rows.where(self._in_months_of(days))).select(self.schema.names)
+        state = self._manifest.read()
+        if "staged" in state:
+            self._publish(state["batch"], state["staged"])
+        return state.get("batch")
+
+    def partitions(self) -> list[str]:
+        """The names of the partitions that have rows, ascending."""
+        folders = [] if self.last_batch() is None else files.list_names(self.spark, self.path)
+        return sorted(name.partition("=")[2] for name in folders if name.startswith(f"{PARTITION}="))
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all partitions or of the named ones."""
+        paths = [] if self.last_batch() is None else [self.path]
+        if paths and partitions is not None:
+            folders = (files.child(self.path, f"{PARTITION}={name}") for name in partitions)
+            paths = [folder for folder in folders if files.exists(self.spark, folder)]
+        return self._scan(paths, self.path).select(self.schema.names)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert the rows whose key is new, and replace the stored rows of the others."""
-
-        def overlay(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return stored.join(changes, list(self.keys), "left_anti").unionByName(changes)
-
-        self._apply(rows, batch, overlay)
+        self.merge(rows, batch, lambda stored, new: stored.join(new, list(self.keys), "left_anti").unionByName(new))
 
     def add(self, rows: DataFrame, batch: int) -> None:
         """Insert the rows whose key is new, and add the numbers of the others to the stored ones."""
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
-        self._apply(rows, batch, lambda stored, changes: stored.unionByName(changes).groupBy(*self.keys).agg(*sums))
+        self.merge(rows, batch, lambda stored, new: stored.unionByName(new).groupBy(*self.keys).agg(*sums))
 
-    def replace(self, rows: DataFrame, batch: int) -> None:
-        """Make the rows the whole content of the table, or of the months that they are dated in."""
-        self._apply(rows, batch, lambda stored, changes: changes)
+    def merge(self, rows: DataFrame, batch: int, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the partitions that the rows fall in by what ``combine`` makes of their stored and new rows."""
+        latest = self.last_batch()
+        if latest is None:
+            self.replace(rows, batch)
+        elif batch > latest:
+            changes, touched = rows.select(self.schema.names), None
+            if self.partitioning:
+                changes = checkpoint(changes)
+                touched = self.partitioning.names_in(changes)
+            self._stage(combine(self.read(touched), changes), batch, "dynamic")
 
-    @property
-    def _log(self) -> str:
-        return f"{self.path}.log"
+    def replace(self, rows: DataFrame, batch: int) -> None:
+        """Make the rows the whole content of the table."""
+        latest = self.last_batch()
+        if latest is None:
+            self._write(rows, self.path)
+            self._manifest.write(batch=batch)
+        elif batch > latest:
+            self._stage(rows, batch, "static")
 
     @property
     def _staged(self) -> str:
         return f"{self.path}.staged"
 
-    def _apply(self, rows: DataFrame, batch: int, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        latest = self.last_batch()
-        if latest is None:
-            self._write(rows, self.path)
-            self._mark(batch, "done")
-        elif batch > latest:
-            changes, days = rows.select(self.schema.names), None
-            if self.dated_by:
-                changes = checkpoint(changes)
-                days = self._days_of(changes)
-            self._write(merge(self.read(days), changes), self._staged)
-            self._mark(batch, "staged")
-            self._publish(batch)
-
-    def _publish(self, batch: int) -> None:
-        staged = self._scan([self._staged], self._staged)
-        staged.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", self._partitions)
-        self._mark(batch, "done")
-
-    def _mark(self, batch: int, state: str) -> None:
-        files.touch(self.spark, files.child(self._log, f"{batch}.{state}"))
+    def _stage(self, rows: DataFrame, batch: int, overwrite_mode: str) -> None:
+        self._write(rows, self._staged)
+        self._manifest.write(batch=batch, staged=overwrite_mode)
+        self._publish(batch, overwrite_mode)
+
+    def _publish(self, batch: int, overwrite_mode: str) -> None:
+        _overwrite(self._scan([self._staged], self._staged), self.path, self._folder_columns, overwrite_mode)
+        self._manifest.write(batch=batch)
+
+
+def _overwrite(rows: DataFrame, path: str, folder_columns: list[str], mode: str) -> None:
+    """Replace the whole folder (``static``), or just the partitions that get rows (``dynamic``)."""
+    rows.write.option("partitionOverwriteMode", mode).parquet(path, "overwrite", folder_columns)
+
+
+def _runs_after(batches: int) -> set[str]:
+    """The runs of a partition that so many batches have touched: each digit of the count has as many as it says."""
+    runs, size = set(), 1
+    while size <= batches:
+        runs |= {f"{size}x{place}" for place in range(batches // size % RUNS_PER_MERGE)}
+        size *= RUNS_PER_MERGE
+    return runs

@@ -5,6 +5,8 @@ reads only newer files; with ``interval`` it keeps running. A job keeps its tabl
 subfolder of its own name.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +14,11 @@ from shelfcast.catalog import job
 from shelfcast.config import DEFAULT_POLICY, HISTORY_WEEKS, RiskPolicy
 from shelfcast.functions.calendar import WeekRange
 from shelfcast.operators import cleaning, demand, enrichment, increments, lines, risk
+from shelfcast.operators.stock import latest_readings
 from shelfcast.plans.demand import MASTERS
 from shelfcast.plans.inputs import Inputs
 from shelfcast.session import run_concurrently
-from shelfcast.sources.incremental import AppendTable, KeyedTable
+from shelfcast.sources.incremental import AppendTable, KeyedTable, SeenRows, by_bucket, by_month, by_week
 from shelfcast.sources.schemas import (
     DATE,
     DOUBLE,
@@ -29,8 +32,8 @@ from shelfcast.sources.schemas import (
     schema_of,
 )
 from shelfcast.sources.scratch import checkpoint
-from shelfcast.sources.tables import ResultFolder
-from shelfcast.streaming.runner import Feed, first_seen
+from shelfcast.sources.tables import ResultFolder, constant_table
+from shelfcast.streaming.runner import Feed
 
 DAILY_TOTALS = schema_of(sale_day=DATE, store_id=TEXT, line_count=LONG, units=LONG, revenue=TOTAL_MONEY)
 WEEKLY_UNITS = schema_of(sku_id=TEXT, week=DATE, line_count=LONG, units=LONG)
@@ -39,6 +42,10 @@ PERIOD_KPIS = schema_of(*schema_of(period=TEXT), *SALES_KPIS)
 ALERTS = schema_of(
     sku_id=TEXT, as_of_week=DATE, stock_on_hand=LONG, avg_weekly_demand=DOUBLE, weeks_cover=DOUBLE, stockout_risk=DOUBLE
 )
+STOCK_LEVELS = schema_of(store_id=TEXT, sku_id=TEXT, stock_date=DATE, entry_id=LONG, stock_on_hand=LONG)
+
+# Stores report on their own, so a batch of readings rewrites only the buckets of the stores in it.
+STORE_BUCKETS = 32
 
 
 @job
@@ -52,8 +59,9 @@ def stream_sales_files(
     """Ingest delivered sales lines as they come: quarantine bad ones, drop re-sent ones, keep daily store totals."""
     folder = ResultFolder(spark, output_dir).subfolder("stream_sales_files")
     quarantine = AppendTable(spark, folder.path("quarantine"), QUARANTINE)
-    seen = AppendTable(spark, folder.path("seen_lines"), SALES_FIELDS, "sold_at")
-    totals = KeyedTable(spark, folder.path("daily_totals"), DAILY_TOTALS, "sale_day", keys=("sale_day", "store_id"))
+    seen = SeenRows(spark, folder.path("seen_lines"), SALES_FIELDS, by_week("sold_at"))
+    day_and_store = ("sale_day", "store_id")
+    totals = KeyedTable(spark, folder.path("daily_totals"), DAILY_TOTALS, by_month("sale_day"), keys=day_and_store)
 
     def handle(file_lines: DataFrame, batch: int) -> None:
         parsed = checkpoint(lines.parse_lines(file_lines))
@@ -61,7 +69,7 @@ def stream_sales_files(
         run_concurrently(
             spark,
             lambda: quarantine.append(lines.faulty_lines(parsed), batch),
-            lambda: totals.add(increments.daily_store_totals(first_seen(sound, seen, batch)), batch),
+            lambda: totals.add(increments.daily_store_totals(seen.first_seen(sound, batch)), batch),
         )
 
     Feed(spark, input_dir, "sales_file_lines", files_per_batch, interval).follow(handle, folder)
@@ -84,10 +92,10 @@ def stream_merged_sales(
     def enrich(distinct_sales: DataFrame) -> DataFrame:
         return enrichment.enrich_sales(cleaning.fill_promo(distinct_sales), *masters)
 
-    merged = AppendTable(spark, folder.path("merged_sales"), enrich(seen.read([])).schema)
+    merged = AppendTable(spark, folder.path("merged_sales"), enrich(constant_table(spark, [], SALES)).schema)
 
     def handle(raw_sales: DataFrame, batch: int) -> None:
-        merged.append(enrich(first_seen(raw_sales, seen, batch)), batch)
+        merged.append(enrich(seen.first_seen(raw_sales, batch)), batch)
 
     Feed(spark, input_dir, "sales_transactions", files_per_batch, interval).follow(handle, folder)
     return merged.read()
@@ -106,7 +114,7 @@ def stream_weekly_units(
     seen, weekly = _seen_sales(folder), _weekly_units(folder)
 
     def handle(raw_sales: DataFrame, batch: int) -> None:
-        weekly.add(increments.weekly_line_totals(first_seen(demand.dated_lines(raw_sales), seen, batch)), batch)
+        weekly.add(increments.weekly_line_totals(seen.first_seen(demand.dated_lines(raw_sales), batch)), batch)
 
     Feed(spark, input_dir, "sales_transactions", files_per_batch, interval).follow(handle, folder)
     return weekly.read()
@@ -126,14 +134,14 @@ def stream_sales_kpis(
     """
     folder = ResultFolder(spark, output_dir).subfolder("stream_sales_kpis")
     seen = _seen_sales(folder)
-    members = AppendTable(spark, folder.path("seen_ids"), PERIOD_MEMBERS, "month")
+    members = SeenRows(spark, folder.path("seen_ids"), PERIOD_MEMBERS, by_month("month"))
     figures = KeyedTable(spark, folder.path("sales_kpis"), PERIOD_KPIS, keys=("period",))
 
     def handle(raw_sales: DataFrame, batch: int) -> None:
         new_sales, new_members = run_concurrently(
             spark,
-            lambda: first_seen(raw_sales, seen, batch),
-            lambda: first_seen(increments.period_members(raw_sales), members, batch),
+            lambda: seen.first_seen(raw_sales, batch),
+            lambda: members.first_seen(increments.period_members(raw_sales), batch),
         )
         figures.add(increments.period_kpis(new_sales, new_members), batch)
 
@@ -162,19 +170,41 @@ def stream_reorder_alerts(
     alerts = KeyedTable(spark, folder.path("alerts"), ALERTS, keys=("sku_id",))
 
     def handle(raw_sales: DataFrame, batch: int) -> None:
-        weeks = demand.demand_weeks(raw_sales).union(WeekRange.covering(demand.day_range(weekly.read(), "week")))
+        weeks = demand.demand_weeks(raw_sales)
+        for latest_stored in weekly.partitions()[-1:]:
+            weeks = weeks.union(WeekRange(date.fromisoformat(latest_stored), 1))
         window = WeekRange(weeks.sunday(weeks.count - HISTORY_WEEKS), HISTORY_WEEKS)
         current = demand.dated_lines(raw_sales).where(window.contains(F.col("sold_at")))
-        weekly.add(increments.weekly_line_totals(first_seen(current, seen, batch)), batch)
-        alerts.replace(risk.reorder_alerts(stock, weekly.read(list(window)), window, policy), batch)
+        weekly.add(increments.weekly_line_totals(seen.first_seen(current, batch)), batch)
+        alerts.replace(risk.reorder_alerts(stock, weekly.read(list(map(str, window))), window, policy), batch)
 
     Feed(spark, input_dir, "sales_transactions", files_per_batch, interval).follow(handle, folder)
     return alerts.read()
 
 
-def _seen_sales(folder: ResultFolder) -> AppendTable:
-    return AppendTable(folder.spark, folder.path("seen_sales"), SALES, "posted_at")
+@job
+def stream_stock_levels(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Keep each store's current stock up to date from its readings, without letting late ones overwrite newer ones."""
+    folder = ResultFolder(spark, output_dir).subfolder("stream_stock_levels")
+    by_store = by_bucket("store_id", STORE_BUCKETS)
+    levels = KeyedTable(spark, folder.path("stock_levels"), STOCK_LEVELS, by_store, keys=risk.STORE_SKU)
+
+    def handle(readings: DataFrame, batch: int) -> None:
+        levels.merge(latest_readings(readings), batch, lambda stored, new: latest_readings(stored.unionByName(new)))
+
+    Feed(spark, input_dir, "stock_history", files_per_batch, interval).follow(handle, folder)
+    return levels.read()
+
+
+def _seen_sales(folder: ResultFolder) -> SeenRows:
+    return SeenRows(folder.spark, folder.path("seen_sales"), SALES, by_week("posted_at"))
 
 
 def _weekly_units(folder: ResultFolder) -> KeyedTable:
-    return KeyedTable(folder.spark, folder.path("weekly_units"), WEEKLY_UNITS, "week", keys=("sku_id", "week"))
+    return KeyedTable(folder.spark, folder.path("weekly_units"), WEEKLY_UNITS, by_week("week"), keys=("sku_id", "week"))

@@ -6,9 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import InputError
-from shelfcast.operators.joins import without_rows
 from shelfcast.sources import files, schemas
-from shelfcast.sources.incremental import AppendTable
 from shelfcast.sources.tables import ResultFolder
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -16,6 +14,9 @@ BatchHandler = Callable[[DataFrame, int], None]
 # A large backlog is worked off in steps, so that a stop does not cost all of the work done on it.
 BATCH_LIMIT = ("maxBytesPerTrigger", 2**40)
 
+# By default Spark ignores a file that is a week older than the newest, such as a backfill copied with its times.
+ANY_FILE_AGE = "1000000d"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -42,7 +43,8 @@ class Feed:
             # The file source wants a folder or a pattern, so a single file becomes a pattern that matches only it.
             path = files.child(self.input_dir, "{" + name + "}")
         limit = ("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else BATCH_LIMIT
-        return self.spark.readStream.schema(schemas.INPUTS[self.table]).option(*limit).parquet(path)
+        reader = self.spark.readStream.schema(schemas.INPUTS[self.table]).option("maxFileAge", ANY_FILE_AGE)
+        return reader.option(*limit).parquet(path)
 
     def follow(self, handle: BatchHandler, folder: ResultFolder) -> None:
         """Hand every batch and its number to ``handle``, and keep the progress in ``folder``.
@@ -56,12 +58,3 @@ class Feed:
             query.awaitTermination()
         finally:
             query.stop()
-
-
-def first_seen(rows: DataFrame, seen: AppendTable, batch: int) -> DataFrame:
-    """Store and return the distinct rows that no earlier batch had. A repeated batch gets the same answer."""
-    earlier = [number for number in seen.batches() if number < batch]
-    fresh = rows.distinct()
-    if earlier:
-        fresh = without_rows(fresh, seen.read_same_days(rows, earlier), seen.schema.names)
-    return seen.append(fresh, batch)

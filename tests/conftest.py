@@ -44,6 +44,8 @@ def cluster_like(spark):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -84,18 +86,24 @@ def scalable_plans_only():
 
 @pytest.fixture
 def despite_stops(monkeypatch):
-    """Runs a job again and again, stopping it once just before each write would have been marked complete."""
-    touch, attempted = files.touch, set()
+    """Runs a job again and again, stopping it once before each marker and once halfway through each manifest."""
+    attempted = set()
 
-    def stop_the_first_time(session, path):
-        if path not in attempted:
-            attempted.add(path)
-            raise InterruptedError("stopped by the test")
-        touch(session, path)
+    def stopping_the_first_time(write):
+        def attempt(session, path, *content):
+            if (path, *content) not in attempted:
+                attempted.add((path, *content))
+                if content:
+                    write(session, path, content[0][:9])
+                raise InterruptedError("stopped by the test")
+            write(session, path, *content)
+
+        return attempt
 
     def run(job):
         with monkeypatch.context() as patch:
-            patch.setattr(files, "touch", stop_the_first_time)
+            for name in ("touch", "write_bytes"):
+                patch.setattr(files, name, stopping_the_first_time(getattr(files, name)))
             while True:
                 stops = len(attempted)
                 try:

@@ -1,5 +1,6 @@
 """Stored tables and the refresh jobs lose and double nothing when they are stopped or repeated."""
 
+import re
 import shutil
 from datetime import date, timedelta
 
@@ -8,7 +9,7 @@ import pytest
 from shelfcast.errors import InputError
 from shelfcast.plans import refresh
 from shelfcast.sources import files
-from shelfcast.sources.incremental import AppendTable, KeyedTable
+from shelfcast.sources.incremental import AppendTable, KeyedTable, SeenRows, by_month
 from shelfcast.sources.schemas import DATE, LONG, RISK, SALES_FIELDS, TEXT, schema_of
 from shelfcast.sources.tables import ResultFolder
 from tests import shops
@@ -21,7 +22,7 @@ JANUARY, FEBRUARY = date(2024, 1, 5), date(2024, 2, 5)
 
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path / "totals"), TOTALS, "day", keys=("day", "key"))
+    stored = KeyedTable(spark, str(tmp_path / "totals"), TOTALS, by_month("day"), keys=("day", "key"))
     stored.add(frame(spark, TOTALS, [(JANUARY, "a", 1), (FEBRUARY, "a", 2), (FEBRUARY, "b", 3)]), 0)
     return stored
 
@@ -35,39 +36,47 @@ def data_files(folder):
 
 
 def test_an_upsert_rewrites_only_the_months_that_it_touches(spark, table, tmp_path):
-    untouched = data_files(tmp_path / "totals" / "part_month=2024-01")
+    untouched = data_files(tmp_path / "totals" / "part=2024-01")
     table.upsert(frame(spark, TOTALS, [(FEBRUARY, "b", 30), (FEBRUARY, "c", 4)]), 1)
     assert content(table) == [(JANUARY, "a", 1), (FEBRUARY, "a", 2), (FEBRUARY, "b", 30), (FEBRUARY, "c", 4)]
     assert untouched and untouched <= data_files(tmp_path)
 
 
 def test_a_batch_that_stopped_while_replacing_a_month_takes_effect_once(spark, table, tmp_path, monkeypatch):
-    touch, change = files.touch, frame(spark, TOTALS, [(FEBRUARY, "b", 10)])
+    write_bytes, change = files.write_bytes, frame(spark, TOTALS, [(FEBRUARY, "b", 10)])
 
-    def lose_february(session, path):
-        if path.endswith(".done"):
-            shutil.rmtree(tmp_path / "totals" / "part_month=2024-02")
+    def lose_february(session, path, manifest):
+        if b"staged" not in manifest:
+            shutil.rmtree(tmp_path / "totals" / "part=2024-02")
             raise InterruptedError
-        touch(session, path)
+        write_bytes(session, path, manifest)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(files, "touch", lose_february)
+        patch.setattr(files, "write_bytes", lose_february)
         table.add(change, 1)
     table.add(change, 1)
     assert content(table) == [(JANUARY, "a", 1), (FEBRUARY, "a", 2), (FEBRUARY, "b", 13)]
 
 
 def test_readers_see_only_complete_batches_and_the_days_that_they_ask_for(spark, tmp_path):
-    log = AppendTable(spark, str(tmp_path), TOTALS, "day")
+    log = AppendTable(spark, str(tmp_path), TOTALS, by_month("day"))
     rows = [(JANUARY, "a", 1), (FEBRUARY, "b", 2), (date(2024, 2, 6), "c", 3), (None, "d", 4)]
     log.append(frame(spark, TOTALS, rows), 0)
-    frame(spark, TOTALS, [(FEBRUARY, "unfinished", 9)]).write.parquet(str(tmp_path / "batch=1" / "part_month=2024-02"))
+    frame(spark, TOTALS, [(FEBRUARY, "unfinished", 9)]).write.parquet(str(tmp_path / "batch=1" / "part=2024-02"))
 
     assert sorted(row.key for row in log.read().collect()) == ["a", "b", "c", "d"]
     same_days = log.read_same_days(frame(spark, TOTALS, [(FEBRUARY,), (date(2024, 9, 1),), (None,)]), log.batches())
     assert sorted(row.key for row in same_days.collect()) == ["b", "d"]
 
 
+def test_a_small_batch_is_compared_with_the_stored_rows_before_they_are_shuffled(spark, tmp_path):
+    seen = SeenRows(spark, str(tmp_path / "seen"), TOTALS, by_month("day"))
+    rows = frame(spark, TOTALS, [(None, "a", 1), (JANUARY, None, 2)])
+    assert [seen.first_seen(rows.limit(count), batch).count() for batch, count in enumerate([1, 2, 2])] == [1, 1, 0]
+    plan = seen._unknown(rows, seen._manifest.read()["counts"])._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", plan)
+
+
 def test_merged_deliveries_hold_each_line_once(spark, messy_shop, tmp_path, despite_stops):
     tables = shops.messy_tables()
     delivered = tables.pop("sales_file_lines")
@@ -121,6 +130,45 @@ def test_weekly_demand_resumes_after_stops_and_takes_up_later_postings(spark, tm
     assert_demand_is_current(run(), folder)
 
 
+def test_weekly_demand_takes_up_backfills_corrections_and_a_new_master(spark, tmp_path):
+    sales = [sale("A", week, 10) for week in range(6)]
+    folder = shops.write_inputs(tmp_path / "in", sales_transactions=sales, sku_master=[product("A")])
+
+    def refreshed():
+        stored = refresh.refresh_weekly_demand(spark, folder, str(tmp_path / "out"))
+        assert_demand_is_current(stored, folder)
+        return sum(row.quantity for row in stored.collect())
+
+    assert refreshed() == 60
+    # Posted at the same moment as the latest line, posted long before it, and sent a second time.
+    shops.deliver(folder, "sales_transactions", [sale("A", 5, 500), sale("A", 1, 7), sale("B", 2, 3), sales[3]])
+    assert refreshed() == 567
+    shops.deliver(folder, "sku_master", [product("B")])
+    assert refreshed() == 570
+    (tmp_path / "in" / "sales_transactions.parquet" / "part-0.parquet").unlink()
+    assert refreshed() == 520
+
+
+def test_risk_follows_a_second_delivery_on_the_same_day_and_a_new_inventory(spark, tmp_path):
+    stock = [{"sku_id": "A", "stock_on_hand": 6}, {"sku_id": "B", "stock_on_hand": 1}]
+    sales = [sale("A", week) for week in range(9)]
+    folder = shops.write_inputs(
+        tmp_path / "in", sales_transactions=sales, sku_master=[product("A")], inventory_snapshot=stock
+    )
+
+    def changes():
+        logged = refresh.refresh_risk_actions(spark, folder, str(tmp_path))
+        assert_same_rows(ResultFolder(spark, str(tmp_path)).load("current_risk", RISK), defined(folder, "risk_scores"))
+        return [row[:3] for row in logged.collect()]
+
+    assert changes() == []
+    shops.deliver(folder, "sales_transactions", [sale("A", 8, 500)])
+    assert changes() == [("A", "Healthy", "Reorder Now")]
+    shops.deliver(folder, "inventory_snapshot", [{"sku_id": "A", "stock_on_hand": 400}])
+    (tmp_path / "in" / "inventory_snapshot.parquet" / "part-0.parquet").unlink()
+    assert changes() == [("A", "Reorder Now", "Healthy")]
+
+
 def test_repeating_a_risk_refresh_changes_neither_table_nor_log(spark, small_chain, tmp_path, despite_stops):
     def run():
         return refresh.refresh_risk_actions(spark, small_chain, str(tmp_path))

@@ -1,10 +1,15 @@
 """Arrival order, batch sizes and restarts do not change what a stream ends up with."""
 
+import os
+import time
 from datetime import timedelta
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import DataFrameReader
 
-from shelfcast.sources.incremental import AppendTable
+from shelfcast.sources import files
+from shelfcast.sources.incremental import AppendTable, SeenRows
 from shelfcast.sources.schemas import QUARANTINE
 from shelfcast.streaming import jobs
 from tests import shops
@@ -17,11 +22,12 @@ STREAMS = {
     jobs.stream_weekly_units: "sales_transactions",
     jobs.stream_sales_kpis: "sales_transactions",
     jobs.stream_reorder_alerts: "sales_transactions",
+    jobs.stream_stock_levels: "stock_history",
 }
 
 
 @pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
-def test_shuffled_deliveries_and_stops_give_the_batch_result(spark, messy_shop, tmp_path, despite_stops, stream):
+def test_backfills_and_stops_give_the_batch_result(spark, messy_shop, tmp_path, despite_stops, stream):
     tables, source = shops.messy_tables(), STREAMS[stream]
     first, second, third = (tables[source][start::3] for start in range(3))
     folder, output = shops.write_inputs(tmp_path / "in", **(tables | {source: first})), tmp_path / "out"
@@ -29,6 +35,8 @@ def test_shuffled_deliveries_and_stops_give_the_batch_result(spark, messy_shop,
 
     stream(spark, folder, str(output), files_per_batch=1)
     shops.deliver(folder, source, third)
+    month_ago = time.time() - timedelta(days=30).total_seconds()
+    os.utime(f"{folder}/{source}.parquet/part-2.parquet", (month_ago, month_ago))
     result = despite_stops(lambda: stream(spark, folder, str(output)))
 
     assert_same_rows(result, defined(messy_shop, stream.__name__))
@@ -52,3 +60,33 @@ def test_an_alert_clears_when_its_demand_ages_out(spark, tmp_path):
 
     assert alerts_after(sale("other", 7)) == [("A", shops.FIRST_SUNDAY + timedelta(weeks=7), 4, 2, 2, 0.5)]
     assert alerts_after(sale("other", 8), sale("A", 0, 99)) == []
+
+
+def test_the_work_of_a_batch_does_not_grow_with_the_batches_before_it(spark, tmp_path, monkeypatch):
+    weeks, per_week = 4, 6
+    for week in range(weeks):
+        for quantity in range(per_week):
+            shops.deliver(tmp_path / "in", "sales_transactions", [sale("A", week, quantity), sale("A", week, 0)])
+    paths_used, marks = [], []
+
+    def counting(function):
+        def call(owner, *paths):
+            paths_used.extend(paths)
+            return function(owner, *paths)
+
+        return call
+
+    def first_seen(seen, rows, batch, unwatched=SeenRows.first_seen):
+        marks.append((len(paths_used), set((tmp_path / "out").rglob("part-*.parquet"))))
+        return unwatched(seen, rows, batch)
+
+    monkeypatch.setattr(files, "_locate", counting(files._locate))
+    monkeypatch.setattr(DataFrameReader, "parquet", counting(DataFrameReader.parquet))
+    monkeypatch.setattr(files, "list_names", pytest.fail)
+    monkeypatch.setattr(SeenRows, "first_seen", first_seen)
+    result = jobs.stream_weekly_units(spark, str(tmp_path / "in"), str(tmp_path / "out"), files_per_batch=1)
+
+    assert [(row.line_count, row.units) for row in result.collect()] == [(6, 15)] * weeks
+    work = [(after[0] - before[0], len(after[1] - before[1])) for before, after in pairwise(marks)]
+    assert max(paths for paths, _ in work) <= 40 and max(written for _, written in work) <= 4
+    assert len(marks[-1][1]) <= 6 * weeks + 3
