@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import count
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -17,8 +18,8 @@ from shelfcast.config import BEST_SELLER_FOREST, FEATURES, ForestSettings
 from shelfcast.functions.values import record
 from shelfcast.models.storage import load_pipeline, save_pipeline
 from shelfcast.session import map_concurrently, shuffle_width
-from shelfcast.sources.extracts import require_columns
 from shelfcast.sources.scratch import checkpoint
+from shelfcast.sources.tables import require_columns
 
 LABEL = "quantity"
 ROW_KEYS = ("sku_id", "date")
@@ -29,9 +30,6 @@ TRAINING_ROWS_PER_TASK = 25_000
 # MLlib adds the partition number to the seed; groves are this far apart so that their samples are unrelated.
 GROVE_SEED_STEP = 1_000_003
 
-# MLlib's bootstrap samples vary in size. With fewer rows than this, a tree could get none and would predict 0.
-MIN_BOOTSTRAP_ROWS = 20
-
 # Beyond this depth it is cheaper to remember each row's node than to send the trees out again for every level.
 SHALLOW_DEPTH = 10
 
@@ -43,7 +41,7 @@ class DemandForest:
     With deep trees, most of MLlib's time goes into one thread that ships the growing trees to the executors.
     Trees are independent, so they are grown in several groves at once and averaged with equal weight per tree,
     which gives the same forest. ``model`` is a plain MLlib pipeline: the feature assembler, the groves, and
-    their mean floored at 0.
+    their mean floored at 0. A tree whose bootstrap sample was empty has no part in the mean.
     """
 
     model: PipelineModel
@@ -64,8 +62,11 @@ class DemandForest:
         arranged = training.select(*ROW_KEYS, LABEL, *features).repartition(tasks, *ROW_KEYS)
         examples = assembler.transform(arranged.sortWithinPartitions(*ROW_KEYS)).select(LABEL, "features").persist()
         try:
-            grow = partial(_grow_grove, examples, settings, row_count >= MIN_BOOTSTRAP_ROWS)
-            groves = map_concurrently(spark, grow, range(min(settings.groves, settings.trees)))
+            for seed in count(settings.seed):
+                grow = partial(_grow_grove, examples, replace(settings, seed=seed))
+                groves = map_concurrently(spark, grow, range(min(settings.groves, settings.trees)))
+                if any(map(_trees_with_rows, groves)):
+                    break
         finally:
             examples.unpersist()
         return cls(PipelineModel([assembler, *groves, _mean_of(groves)]))
@@ -123,9 +124,7 @@ class DemandForest:
         return mean.transform(numbered.join(tally, "_row"))
 
 
-def _grow_grove(
-    examples: DataFrame, settings: ForestSettings, bootstrap: bool, number: int
-) -> RandomForestRegressionModel:
+def _grow_grove(examples: DataFrame, settings: ForestSettings, number: int) -> RandomForestRegressionModel:
     return RandomForestRegressor(
         labelCol=LABEL,
         predictionCol=f"grove_{number}",
@@ -133,14 +132,18 @@ def _grow_grove(
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf,
         featureSubsetStrategy="all",
-        bootstrap=bootstrap,
         maxBins=settings.max_bins,
         cacheNodeIds=settings.max_depth > SHALLOW_DEPTH,
         seed=settings.seed + number * GROVE_SEED_STEP,
     ).fit(examples)
 
 
+def _trees_with_rows(grove: RandomForestRegressionModel) -> int:
+    """MLlib's bootstrap samples vary in size, so on very few rows a tree can get none. Such a tree predicts 0."""
+    return sum(tree.rootNode().impurityStats().count() > 0 for tree in grove._java_obj.trees())
+
+
 def _mean_of(groves: Sequence[RandomForestRegressionModel]) -> SQLTransformer:
     votes = " + ".join(f"{grove.getNumTrees} * {grove.getPredictionCol()}" for grove in groves) or "0"
-    trees = sum(grove.getNumTrees for grove in groves) or 1
+    trees = sum(map(_trees_with_rows, groves)) or 1
     return SQLTransformer(statement=f"SELECT *, greatest(({votes}) / {trees}, 0D) AS forest_mean FROM __THIS__")

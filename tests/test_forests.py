@@ -63,6 +63,19 @@ def test_the_forest_learns_a_planted_cycle_whatever_the_partitioning(cycling):
     assert_same_rows(in_one_pass.select("sku_id", "date", "predicted"), scored.select("sku_id", "date", "predicted"))
 
 
+def test_a_few_rows_are_bootstrapped_like_many(spark):
+    training = features.training_weeks(history_of(spark, A=[week * 7 % 11 for week in range(19 + 9)]))
+    (grove,) = DemandForest.fit(training, ForestSettings(trees=8, groves=1)).groves
+    assert len({tree.toDebugString.partition("\n")[2] for tree in grove.trees}) == 8
+
+
+@pytest.mark.parametrize(("trees", "seed"), [(20, 0), *((1, seed) for seed in range(4))])
+def test_trees_that_drew_no_row_do_not_pull_the_mean_down(spark, trees, seed):
+    one_row = features.training_weeks(history_of(spark, A=[70] * 10))
+    forest = DemandForest.fit(one_row, ForestSettings(trees=trees, groves=1, seed=seed))
+    assert forest.predict(one_row).first().predicted == pytest.approx(70)
+
+
 def test_a_missing_model_or_feature_is_named(spark, cycling, tmp_path):
     with pytest.raises(InputError, match="holds no saved model"):
         DemandForest.load(spark, str(tmp_path))
