@@ -56,19 +56,25 @@ def error_by_category(scored: DataFrame) -> DataFrame:
     )
 
 
-def bias_alerts(scored: DataFrame, limit: float = 6) -> DataFrame:
-    """The products whose tracking signal, the summed error in mean absolute errors, is beyond ``limit``.
+def bias_alerts(scored: DataFrame, limit: float = 6, min_miss: float = 1, min_share: float = 0.05) -> DataFrame:
+    """The products whose forecast keeps missing in one direction, by an amount that matters.
 
-    A positive signal means that demand keeps exceeding the forecast.
+    The tracking signal, the summed error in mean absolute errors, must be beyond ``limit``; it is positive if demand
+    exceeds the forecast. One sale moves the average for four weeks, so more than four ``missed_weeks`` must each be
+    off by at least ``min_miss`` units in that direction. The summed error must reach ``min_share`` of the forecast.
     """
     miss = F.col("actual") - F.col("predicted")
+    missed_weeks = F.when(F.sum(miss) > 0, F.count_if(miss >= min_miss)).otherwise(F.count_if(miss <= -min_miss))
     signals = scored.groupBy("sku_id").agg(
         total("actual").alias("actual_units"),
         total("predicted").alias("forecast_units"),
         ratio(F.sum(miss) * F.count("*"), F.sum(F.abs(miss))).alias("tracking_signal"),
+        missed_weeks.alias("missed_weeks"),
     )
+    steady = (F.abs("tracking_signal") > limit) & (F.col("missed_weeks") > AVERAGE_WEEKS)
+    material = F.abs(F.col("actual_units") - F.col("forecast_units")) >= min_share * F.col("forecast_units")
     direction = F.when(F.col("tracking_signal") > 0, "under_forecast").otherwise("over_forecast")
-    return signals.where(F.abs("tracking_signal") > limit).withColumn("direction", direction)
+    return signals.where(steady & material).withColumn("direction", direction)
 
 
 def backtest_origins(weeks: WeekRange) -> WeekRange:

@@ -1,49 +1,54 @@
 """How deep a markdown has to be to clear surplus stock."""
 
-from __future__ import annotations
+from dataclasses import dataclass
 
-from dataclasses import dataclass, replace
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import HORIZON_WEEKS, MARKDOWN
-from shelfcast.functions.values import floor_at_zero, or_unknown, or_zero, ratio
+from shelfcast.functions.values import floor_at_zero, or_unknown, ratio
 from shelfcast.operators.joins import join_dimension
 from shelfcast.sources.scratch import measured
 
+CLEARS = "clears_surplus"
+LEAST_LOSS = "least_loss"
+
 
 @dataclass(frozen=True)
 class ClearancePolicy:
     """The limits within which a markdown is chosen.
 
     Attributes:
-        weeks: The stock should be gone after this many weeks.
-        step_pct: Discounts are multiples of this.
-        max_discount_pct: No discount is deeper, even if stock is then left over.
+        weeks: The surplus should be gone after this many weeks.
+        step_pct: Discounts are multiples of this, or the limit itself.
+        max_discount_pct: No discount is deeper, even if surplus is then left over.
     """
 
     weeks: int = 12
     step_pct: float = 5
     max_discount_pct: float = 60
 
-    def within_experience(self, promotions: DataFrame) -> ClearancePolicy:
-        """This policy, but no deeper than any campaign has gone: beyond that the response is unknown."""
-        deepest = promotions.agg(floor_at_zero(F.max("discount_pct"))).first()[0]
-        return replace(self, max_discount_pct=min(self.max_discount_pct, deepest))
+    def rung(self, steps: Column) -> Column:
+        """The discount so many steps down the ladder."""
+        return F.least(floor_at_zero(steps) * self.step_pct, F.lit(self.max_discount_pct)).cast("double")
 
 
 DEFAULT_CLEARANCE = ClearancePolicy()
 
 
-def markdown_depth(risk: DataFrame, response: DataFrame, policy: ClearancePolicy = DEFAULT_CLEARANCE) -> DataFrame:
-    """For each product to mark down, the shallowest discount that sells its stock in time.
+def markdown_depth(
+    risk: DataFrame, response: DataFrame, promotions: DataFrame, policy: ClearancePolicy = DEFAULT_CLEARANCE
+) -> DataFrame:
+    """For each product to mark down, the discount that sells its surplus in time at the least loss of margin.
+
+    The surplus is the stock beyond the six-week forecast. Demand is the forecast, raised by the category's measured
+    lift for each point of discount; a category without a positive lift borrows the average of the others.
+    ``needed_discount_pct`` would just clear the surplus, and is null if discounts are not known to sell.
 
-    Every deeper discount sells the same stock for less, so the shallowest one that clears loses the least
-    margin. Demand is the forecast, raised by the category's measured lift for each point of discount. A category
-    without a positive lift borrows the average of the others; if none has one, no discount is advised. Stock
-    that the deepest discount cannot clear gets that discount, with ``clears_surplus`` false. For such stock
-    ``best_revenue_discount_pct`` is the alternative that brings in the most money, if the rest is written off.
+    If the policy allows that much, the ``advice`` is ``clears_surplus`` with the next discount on the ladder, since a
+    deeper one would sell the same units for less. Otherwise it is ``least_loss``, with the discount at which the
+    margin given away and the price of the leftover units add up to the least. ``beyond_experience`` marks a discount
+    deeper than any campaign's, for which the lift is an extrapolation.
 
     Args:
         risk: The risk table.
@@ -55,35 +60,51 @@ def markdown_depth(risk: DataFrame, response: DataFrame, policy: ClearancePolicy
         )
     )
     usual_lift = responsive.agg(ratio(F.sum(F.col("own_lift") * F.col("skus")), F.sum("skus"))).scalar()
+    deepest_tried = promotions.agg(floor_at_zero(F.max("discount_pct"))).scalar()
     overstocked = risk.where(F.col("action") == MARKDOWN).withColumn("category", or_unknown("category"))
-    rows = join_dimension(overstocked, responsive, "category").withColumn(
-        "lift_per_point", F.coalesce("own_lift", usual_lift, F.lit(0.0))
+    rows = join_dimension(overstocked, responsive, "category").withColumns(
+        {
+            "lift_per_point": F.coalesce("own_lift", usual_lift, F.lit(0.0)),
+            "surplus_units": F.col("stock_on_hand") - F.col("forecast_6w_units"),
+        }
     )
 
-    stock, lift, discount = F.col("stock_on_hand"), F.col("lift_per_point"), F.col("discount_pct")
-    full_price_rate = F.col("forecast_6w_units") / HORIZON_WEEKS
-    needed = floor_at_zero(ratio(ratio(stock, F.col("forecast_6w_units") * (policy.weeks / HORIZON_WEEKS)) - 1, lift))
-    chosen = F.least(F.ceil(needed / policy.step_pct) * policy.step_pct, F.lit(policy.max_discount_pct))
-    rate = full_price_rate * (1 + lift * discount)
-    weeks_to_clear = ratio(stock, rate)
-    clears = F.round(weeks_to_clear, 9) <= policy.weeks
-    expected_units = F.when(clears, stock).otherwise(rate * policy.weeks)
-    # Price falls and demand rises in straight lines, so revenue is a parabola with its top here.
-    top_of_revenue = floor_at_zero(F.round((50 - ratio(F.lit(0.5), lift)) / policy.step_pct) * policy.step_pct)
-    price_cut = F.col("unit_price") * discount / 100
-    return rows.withColumn("discount_pct", or_zero(chosen).cast("double")).select(
+    surplus, lift, needed = F.col("surplus_units"), F.col("lift_per_point"), F.col("needed_discount_pct")
+    unaided = F.col("forecast_6w_units") * policy.weeks / HORIZON_WEEKS
+    shortfall = F.when(surplus <= unaided, 0.0).otherwise(F.round(ratio(ratio(surplus, unaided) - 1, lift), 9))
+    clears = F.coalesce(needed <= policy.max_discount_pct, F.lit(False))
+    chosen = F.when(clears, policy.rung(F.ceil(needed / policy.step_pct))).otherwise(_least_loss(lift, policy))
+    rows = rows.withColumn("needed_discount_pct", shortfall).withColumn("discount_pct", chosen)
+
+    discount = F.col("discount_pct")
+    demand, price_cut = unaided * (1 + lift * discount), F.col("unit_price") * discount / 100
+    expected_units = F.when(clears, surplus).otherwise(demand)
+    return rows.select(
         "sku_id",
         "category",
-        stock,
-        (stock - F.col("forecast_6w_units")).alias("surplus_units"),
+        "stock_on_hand",
+        surplus,
         lift,
+        needed,
+        F.when(clears, CLEARS).otherwise(LEAST_LOSS).alias("advice"),
         discount,
         (F.col("unit_price") - price_cut).alias("markdown_price"),
-        weeks_to_clear.alias("weeks_to_clear"),
-        clears.alias("clears_surplus"),
+        (ratio(surplus, demand) * policy.weeks).alias("weeks_to_clear"),
         expected_units.alias("expected_units"),
-        (stock - expected_units).alias("leftover_units"),
+        (surplus - expected_units).alias("leftover_units"),
         (expected_units * price_cut).alias("margin_loss"),
         (F.col("unit_price") - price_cut < F.col("cost_price")).alias("below_cost"),
-        F.when(~clears, F.least(top_of_revenue, discount)).alias("best_revenue_discount_pct"),
+        (discount > deepest_tried).alias("beyond_experience"),
     )
+
+
+def _least_loss(lift: Column, policy: ClearancePolicy) -> Column:
+    """The discount on the ladder that brings in the most for stock that cannot run out."""
+
+    def revenue(discount: Column) -> Column:
+        return (100 - discount) * (1 + lift * discount)
+
+    # Price falls and demand rises in straight lines, so revenue is a parabola with its top here.
+    top = floor_at_zero(50 - ratio(F.lit(0.5), lift)) / policy.step_pct
+    below, above = policy.rung(F.floor(top)), policy.rung(F.ceil(top))
+    return F.when(revenue(above) > revenue(below), above).otherwise(below)

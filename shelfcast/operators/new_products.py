@@ -1,10 +1,11 @@
-"""Forecasting products that have never sold, from the products most like them."""
+"""Forecasting products that have never sold, from the products most like them, and how past launches went."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.config import HORIZON_WEEKS
-from shelfcast.functions.values import floor_at_zero, or_unknown, or_zero, record
+from shelfcast.functions.series import value_at
+from shelfcast.functions.values import floor_at_zero, or_unknown, or_zero, ratio, record
 from shelfcast.operators.demand import DemandHistory
 from shelfcast.operators.forecasting import PRODUCT_DETAILS, Forecast
 from shelfcast.operators.joins import join_dimension
@@ -14,25 +15,28 @@ from shelfcast.sources.scratch import checkpoint, measured
 # Peers are sought ever closer: same category, then same subcategory too, then also a similar price.
 PEER_LEVELS = ("category", "subcategory", "price_band")
 
-# A product is a peer if it sold within this many weeks; older ones count as discontinued.
 ACTIVE_WEEKS = 26
 
-# At each level, the wider group's estimate weighs as much as this many peers.
+# At each level, the wider group's estimate weighs at least as much as this many peers.
 PRIOR_PEERS = 10
 
-# No peer counts for more than this quantile of all, so that one hit does not set the expectation for a launch.
-RATE_CEILING = 0.99
+# A launch is followed for this many weeks.
+LAUNCH_WEEKS = 13
 
 
-def new_product_forecast(history: DemandHistory, raw_sales: DataFrame) -> DataFrame:
+def new_product_forecast(history: DemandHistory, raw_sales: DataFrame, active_weeks: int = ACTIVE_WEEKS) -> DataFrame:
     """Six weeks for each product without any sales line: the recent weekly demand of its active peers.
 
     The estimate starts as the mean of all peers. Each narrower peer group pulls it towards its own mean, the
-    more strongly the more members it has, so a thin or empty group falls back on the wider ones.
-    ``peer_level`` and ``peer_skus`` describe the narrowest group that has members.
+    more strongly the more members it has and the better they agree. So a group that is thin, or whose mean rests on
+    one hit, falls back on the wider ones, yet every peer counts in full. ``peer_level`` and ``peer_skus`` describe the
+    narrowest group that has members.
+
+    Args:
+        active_weeks: A product is a peer if it sold within so many weeks; older ones count as discontinued.
     """
     last_sales = raw_sales.groupBy("sku_id").agg(F.max("sold_at").alias("last_sale"), F.lit(True).alias("has_sold"))
-    is_peer = history.weeks.index_of(F.col("last_sale")) >= history.weeks.count - ACTIVE_WEEKS
+    is_peer = history.weeks.index_of(F.col("last_sale")) >= history.weeks.count - active_weeks
     niche = record(
         category=or_unknown("category"),
         subcategory=or_unknown("subcategory"),
@@ -54,19 +58,47 @@ def new_product_forecast(history: DemandHistory, raw_sales: DataFrame) -> DataFr
     return weeks.select("sku_id", "forecast_week", "forecast_units", *PRODUCT_DETAILS, "peer_level", "peer_skus")
 
 
+def launch_curves(history: DemandHistory, launches: DataFrame, weeks: int = LAUNCH_WEEKS) -> DataFrame:
+    """Per category and ``week_on_sale``: the launches that have reached it, the share that sold, and their mean units.
+
+    Week 1 holds the launch date. Only launches after the history's first week count, since earlier ones may have sold
+    before the history began. A launch that never sold counts with zeros.
+    """
+    first, age = history.weeks.index_of(F.col("launch_date")), F.col("week_on_sale")
+    launched = history.rows.join(launches.where(first.between(1, history.weeks.count - 1)), "sku_id")
+    ages = F.sequence(F.lit(1), F.least(history.weeks.count - first, F.lit(weeks)))
+    units = value_at(F.col("units"), first + age - 1)
+    return (
+        launched.withColumn("week_on_sale", F.explode(ages))
+        .groupBy(or_unknown("category").alias("category"), age)
+        .agg(
+            F.count("*").alias("launches"),
+            F.avg((units > 0).cast("int")).alias("selling_share"),
+            F.avg(units).alias("mean_units"),
+        )
+    )
+
+
 def _niche_estimates(products: DataFrame) -> DataFrame:
-    ceiling = products.agg(F.percentile_approx("rate", RATE_CEILING)).scalar()
-    limited = products.withColumn("rate", F.when(F.col("rate").isNotNull(), F.least("rate", ceiling)))
-    niches = checkpoint(limited.groupBy("niche").agg(F.count("rate").alias("peers"), F.sum("rate").alias("rates")))
+    moments = [F.count("rate").alias("peers"), F.sum("rate").alias("rates"), F.sum(F.pow("rate", 2)).alias("squares")]
+    niches = checkpoint(products.groupBy("niche").agg(*moments))
     overall = niches.agg(record(peers=F.sum("peers"), mean=F.try_divide(F.sum("rates"), F.sum("peers")))).scalar()
 
-    estimate, level, peer_skus = or_zero("overall.mean"), F.lit("range"), F.col("overall.peers")
+    niches = niches.withColumn("overall", overall).withColumns(
+        {"estimate": or_zero("overall.mean"), "peer_level": F.lit("range"), "peer_skus": F.col("overall.peers")}
+    )
     for depth, name in enumerate(PEER_LEVELS, start=1):
         group = Window.partitionBy(*[f"niche.{part}" for part in PEER_LEVELS[:depth]])
-        peers, rates = F.sum("peers").over(group), or_zero(F.sum("rates").over(group))
-        estimate = (rates + PRIOR_PEERS * estimate) / (peers + PRIOR_PEERS)
-        level = F.when(peers > 0, name).otherwise(level)
-        peer_skus = F.when(peers > 0, peers).otherwise(peer_skus)
-    return niches.withColumn("overall", overall).select(
-        "niche", estimate.alias("estimate"), level.alias("peer_level"), peer_skus.alias("peer_skus")
-    )
+        peers, rates, squares = (or_zero(F.sum(moment).over(group)) for moment in ("peers", "rates", "squares"))
+        wider = F.col("estimate")
+        # The mean of peers that scatter widely is less certain, which counts like more weight for the wider group.
+        variance = floor_at_zero(ratio(squares, peers) - F.pow(ratio(rates, peers), 2))
+        weight = PRIOR_PEERS + or_zero(ratio(variance, F.pow(wider, 2)))
+        niches = niches.withColumns(
+            {
+                "estimate": (rates + weight * wider) / (peers + weight),
+                "peer_level": F.when(peers > 0, name).otherwise(F.col("peer_level")),
+                "peer_skus": F.when(peers > 0, peers).otherwise(F.col("peer_skus")),
+            }
+        )
+    return niches.select("niche", "estimate", "peer_level", "peer_skus")

@@ -60,10 +60,20 @@ def seasonal_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 @job
-def new_sku_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Forecast the products that have never sold from similar products, instead of giving them zero."""
+def new_sku_forecast(spark: SparkSession, input_dir: str, active_weeks: int = new_products.ACTIVE_WEEKS) -> DataFrame:
+    """Forecast the products that have never sold from similar products, instead of giving them zero.
+
+    Only products that sold within the last ``active_weeks`` weeks serve as peers.
+    """
+    inputs = Inputs(spark, input_dir)
+    return new_products.new_product_forecast(inputs.recent_history(), inputs.raw_sales, active_weeks)
+
+
+@job
+def launch_curves(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show per category how new products sold in each of their first 13 weeks, to size the opening stock."""
     inputs = Inputs(spark, input_dir)
-    return new_products.new_product_forecast(inputs.recent_history(), inputs.raw_sales)
+    return new_products.launch_curves(inputs.history(), inputs.launches)
 
 
 @job

@@ -40,7 +40,7 @@ def discount_response(spark: SparkSession, input_dir: str) -> DataFrame:
 def markdown_depth(spark: SparkSession, input_dir: str, policy: ClearancePolicy = DEFAULT_CLEARANCE) -> DataFrame:
     """Recommend for each overstocked product the discount that clears its surplus at the least loss of margin."""
     inputs = Inputs(spark, input_dir)
-    return markdown.markdown_depth(inputs.risk(), _response(inputs), policy.within_experience(inputs.promotions))
+    return markdown.markdown_depth(inputs.risk(), _response(inputs), inputs.promotions, policy)
 
 
 def _response(inputs: Inputs) -> DataFrame:

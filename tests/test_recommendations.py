@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import MARKDOWN
 from shelfcast.operators import markdown, new_products
+from shelfcast.operators.markdown import ClearancePolicy
 from shelfcast.plans.forecasts import new_sku_forecast
 from shelfcast.plans.inputs import Inputs
 from shelfcast.plans.promotions import markdown_depth
@@ -26,48 +27,58 @@ def overstocked(spark, **stock_and_category):
     return frame(spark, RISK, rows)
 
 
+def advice_for(spark, risk, response, **limits):
+    promotions = frame(spark, "discount_pct double", [(30.0,)])
+    return markdown.markdown_depth(risk, frame(spark, RESPONSE, response), promotions, ClearancePolicy(**limits))
+
+
 def test_markdowns_by_hand(spark):
-    risk = overstocked(
-        spark, fits=(120, "Pantry"), exact=(180, "Pantry"), borrows=(181, "Garden"), glut=(900, "Pantry")
-    )
-    response = frame(spark, RESPONSE, [("Pantry", 10, 0.025, 0.5), ("Garden", 10, -0.01, 1.0)])
-    advice = markdown.markdown_depth(risk, response).select(
-        "sku_id", "discount_pct", "clears_surplus", "leftover_units", "margin_loss", "below_cost"
+    # 120 units sell in twelve weeks at the full price, and 6 more for each point of discount.
+    stock = {"fits": 180, "exact": 240, "deep": 510, "glut": 900}
+    risk = overstocked(spark, borrows=(241, "Garden"), **{sku: (units, "Pantry") for sku, units in stock.items()})
+    advice = advice_for(spark, risk, [("Pantry", 10, 0.025, 0.5), ("Garden", 10, -0.01, 1.0)]).select(
+        "sku_id",
+        F.round("needed_discount_pct", 2),
+        *["advice", "discount_pct", "leftover_units", "margin_loss", "below_cost", "beyond_experience"],
     )
     assert {row[0]: row[1:] for row in advice.collect()} == {
-        "fits": (0, True, 0, 0, False),
-        "exact": (10, True, 0, 180, False),
-        "borrows": (15, True, 0, 271.5, False),
-        "glut": (60, False, 420, 2880, True),
+        "fits": (0, "clears_surplus", 0, 0, 0, False, False),
+        "exact": (10, "clears_surplus", 10, 0, 180, False, False),
+        "borrows": (10.17, "clears_surplus", 15, 0, 271.5, False, False),
+        "deep": (55, "clears_surplus", 55, 0, 2475, True, True),
+        "glut": (120, "least_loss", 40, 480, 1440, False, True),
     }
 
 
+def test_the_callers_limit_is_the_deepest_discount(spark):
+    risk = overstocked(spark, just=(250, "Pantry"), deep=(510, "Pantry"))
+    advice = advice_for(spark, risk, [("Pantry", 10, 0.025, 0.5)], max_discount_pct=12).collect()
+    assert sorted((row.advice, row.discount_pct) for row in advice) == [("clears_surplus", 12), ("least_loss", 12)]
+
+
 def test_no_discount_is_advised_without_evidence_that_discounts_sell(spark):
-    advice = markdown.markdown_depth(overstocked(spark, glut=(900, "Pantry")), frame(spark, RESPONSE, [])).first()
-    assert (advice.discount_pct, advice.clears_surplus) == (0, False)
+    advice = advice_for(spark, overstocked(spark, glut=(900, "Pantry")), []).first()
+    assert (advice.needed_discount_pct, advice.advice, advice.discount_pct) == (None, "least_loss", 0)
 
 
 @pytest.mark.parametrize("shop", ["medium_chain", "messy_shop"])
-def test_each_markdown_is_the_shallowest_on_the_ladder_that_clears(spark, request, shop):
+def test_each_markdown_is_the_shallowest_that_clears_or_else_loses_least(spark, request, shop):
     folder = request.getfixturevalue(shop)
     risk = {row["sku_id"]: row for row in defined(folder, "risk_scores").to_pylist() if row["action"] == MARKDOWN}
-    advice = markdown_depth(spark, folder).collect()
+    advice, ladder = markdown_depth(spark, folder).collect(), range(0, 61, 5)
     assert sorted(row.sku_id for row in advice) == sorted(risk)
-    deepest = int(run_sql(folder, "SELECT max(discount_pct) FROM promotions")[0][0].as_py())
-    ladder = range(0, deepest + 1, 5)
     for row in advice:
-        unaided = 2 * risk[row.sku_id]["forecast_6w_units"]
-        units = {pct: unaided * (1 + row.lift_per_point * pct) for pct in ladder}
-        clearing = [pct for pct in ladder if units[pct] >= row.stock_on_hand]
-        assert (row.discount_pct, row.clears_surplus) == (min(clearing, default=deepest), bool(clearing))
-        best_revenue = max(ladder, key=lambda pct: units[pct] * (100 - pct))
-        assert row.best_revenue_discount_pct == (None if clearing else best_revenue)
+        forecast = risk[row.sku_id]["forecast_6w_units"]
+        surplus = row.stock_on_hand - forecast
+        units = {pct: 2 * forecast * (1 + row.lift_per_point * pct) for pct in ladder}
+        clearing = [pct for pct in ladder if units[pct] >= surplus]
+        least_loss = min(ladder, key=lambda pct: units[pct] * pct + (surplus - units[pct]) * 100)
+        assert (row.discount_pct, row.advice == "clears_surplus") == (min(clearing, default=least_loss), bool(clearing))
 
 
 def test_a_new_product_follows_its_closest_active_peers(spark, tmp_path):
     peers = {f"tin{n}": ("Tins", 8) for n in range(100)} | {f"seed{n}": ("Seeds", 80) for n in range(100)}
     products = [product(sku, subcategory=kind) for sku, (kind, _) in peers.items()] + [
-        product("blockbuster"),
         product("discontinued"),
         product("new_tin"),
         product("new_seed", subcategory="Seeds"),
@@ -75,18 +86,27 @@ def test_a_new_product_follows_its_closest_active_peers(spark, tmp_path):
         product("oddity", category=None, subcategory=None, unit_price=None),
     ]
     sales = [sale(sku, 40, units) for sku, (_, units) in peers.items()]
-    sales += [sale("blockbuster", 40, 10**6), sale("discontinued", 0)]
+    sales += [sale("discontinued", 0)]
     forecast = new_sku_forecast(spark, write_inputs(tmp_path, sales_transactions=sales, sku_master=products)).collect()
 
     assert len(forecast) == 4 * 6
     assert {row.sku_id: (row.peer_level, row.peer_skus) for row in forecast} == {
-        "new_tin": ("price_band", 101),
+        "new_tin": ("price_band", 100),
         "new_seed": ("price_band", 100),
         "dear_seed": ("subcategory", 100),
-        "oddity": ("range", 201),
+        "oddity": ("range", 200),
     }
-    expected = {"new_tin": 1, "new_seed": 10, "dear_seed": 10, "oddity": 5.5}
-    assert {row.sku_id: row.forecast_units for row in forecast} == pytest.approx(expected, abs=0.5)
+    # A group of 100 peers that agree leaves one eleventh of the gap to the wider estimate, which starts at 5.5.
+    expected = {"new_tin": 1 + 4.5 / 11**2, "new_seed": 10 - 4.5 / 11**2, "dear_seed": 10 - 4.5 / 11, "oddity": 5.5}
+    assert {row.sku_id: row.forecast_units for row in forecast} == pytest.approx(expected)
+
+
+@pytest.mark.parametrize(("active_weeks", "mean"), [(26, 100 / 200), (8, 100)])
+def test_one_hit_among_idle_peers_counts_in_full(spark, tmp_path, active_weeks, mean):
+    idle = [f"idle{number}" for number in range(199)]
+    sales = [sale("hit", 40, 800), *(sale(sku, 20) for sku in idle)]
+    folder = write_inputs(tmp_path, sales_transactions=sales, sku_master=map(product, ["new", "hit", *idle]))
+    assert [row.forecast_units for row in new_sku_forecast(spark, folder, active_weeks).collect()] == [mean] * 6
 
 
 def test_exactly_the_products_without_sales_are_forecast(cluster_like, messy_shop):
