@@ -1,17 +1,22 @@
 """A reproducible sample of exact size."""
 
 import random
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.values import exact, named
+from shelfcast.functions.values import exact, named, total
 from shelfcast.operators.ranking import running_totals
 from shelfcast.sources.scratch import checkpoint
 
-# A sample draws at most one fingerprint per row. Up to this many (8 MB) are broadcast.
-BROADCAST_FINGERPRINTS = 1_000_000
+# The pool that the sample is drawn from has about this many times its rows.
+OVERSAMPLING = 1.5
+
+# A row is dominant if its copies make up more than one in so many of all rows.
+DOMINANT_SHARE = 10_000
+
+# A probe meets a dominant row so many times on average, and fewer than twice with a chance below 1e-15.
+PROBE_HITS = 40
 
 
 def steps_landing(start: Column, places: Column, size: int, length: int, phase: int) -> Column:
@@ -27,24 +32,44 @@ def steps_landing(start: Column, places: Column, size: int, length: int, phase:
 def fixed_size_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer, each with the same chance. Repeats count as separate rows.
 
-    The rows are queued in the order of a seeded fingerprint of their content, and the queue is cut at ``size``
-    even steps. The sample therefore depends on neither row order nor file layout. Only fingerprints and their
-    counts are shuffled, and a row with very many copies is one entry that several steps land on.
+    The scan keeps only the rows with the lowest seeded fingerprints of their content, so what is shuffled depends on
+    ``size`` and not on the table, and the sample on neither row order nor file layout. This pool is queued by
+    fingerprint and cut at even steps. Copies share a fingerprint, so a dominant row would either flood the pool or
+    miss it; such rows are always counted, and get their own share of the steps.
     """
     row_count = rows.count()
     if row_count <= size:
         return rows
-    draws = partial(steps_landing, size=size, length=row_count, phase=random.Random(seed).randrange(row_count))
-    columns, copies = [named(name) for name in rows.columns], F.col("_copies")
-    keyed = rows.withColumn("_fingerprint", F.xxhash64(F.lit(seed), *columns))
-    queue = running_totals(keyed.groupBy("_fingerprint").agg(F.count("*").alias("_copies")), ["_fingerprint"], copies)
-    queue = queue.withColumn("_start", F.col("running_total") - copies)
-    drawn = checkpoint(queue.where(draws(F.col("_start"), copies) > 0).select("_fingerprint", "_start"))
-
-    if size <= BROADCAST_FINGERPRINTS:
-        keyed = keyed.join(F.broadcast(drawn.select("_fingerprint")), "_fingerprint", "left_semi")
-    candidates = keyed.groupBy("_fingerprint", *columns).agg(F.count("*").alias("_copies")).join(drawn, "_fingerprint")
-    # Different rows can share a fingerprint; they divide its stretch of the queue in the order of their content.
-    start = F.col("_start") + F.sum(copies).over(Window.partitionBy("_fingerprint").orderBy(*columns)) - copies
-    counted = candidates.withColumn("_draws", draws(start, copies).cast("int"))
-    return counted.withColumn("_draw", F.explode(F.array_repeat(F.lit(0), "_draws"))).select(*columns)
+    columns, copies, dominant = [named(name) for name in rows.columns], F.col("_copies"), F.col("_dominant")
+    keyed = rows.withColumn("_fingerprint", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 1))
+    keyed = keyed.join(F.broadcast(_often_repeated(keyed, row_count, seed)), "_fingerprint", "left")
+    generator = random.Random(seed)
+    phase, share = generator.randrange(row_count), OVERSAMPLING * size / row_count
+    while True:
+        in_pool = F.col("_fingerprint") <= share * 2.0**63
+        counted = keyed.where(in_pool | F.col("_repeated")).groupBy("_fingerprint", *columns)
+        counted = counted.agg(F.count("*").alias("_copies"))
+        counted = counted.withColumn("_dominant", copies > max(row_count // DOMINANT_SHARE, 1))
+        pool = checkpoint(counted.where(in_pool | dominant))
+        dominant_rows, other_rows, distinct_others = pool.agg(
+            total(F.when(dominant, copies)), total(F.when(~dominant, copies)), F.count_if(~dominant)
+        ).first()
+        left_to_draw = size - (dominant_rows * size + phase) // row_count
+        if distinct_others >= left_to_draw or share >= 1:
+            break
+        share *= OVERSAMPLING * left_to_draw / max(distinct_others, 1)
+
+    start, queue_length = F.col("running_total") - copies, max(other_rows, 1)
+    draws = F.when(dominant, steps_landing(start, copies, size, row_count, phase)).otherwise(
+        steps_landing(start, copies, left_to_draw, queue_length, generator.randrange(queue_length))
+    )
+    queue = running_totals(pool, ["_fingerprint", *columns], copies, by=["_dominant"])
+    return queue.withColumn("_draw", F.explode(F.array_repeat(F.lit(0), draws.cast("int")))).select(*columns)
+
+
+def _often_repeated(keyed: DataFrame, row_count: int, seed: int) -> DataFrame:
+    """At most 400,000 fingerprints, among them those of all dominant rows."""
+    probe_size = PROBE_HITS * DOMINANT_SHARE
+    hits = keyed.sample(min(probe_size / row_count, 1.0), seed).groupBy("_fingerprint").count()
+    repeated = hits.where(F.col("count") > 1).limit(probe_size)
+    return checkpoint(repeated.select("_fingerprint", F.lit(True).alias("_repeated")))

@@ -1,10 +1,8 @@
 """Fast estimates with a known error, for questions whose exact answer is not worth its shuffle."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.catalog import job
-from shelfcast.functions.calendar import month_start
 from shelfcast.operators import demand, sketches
 from shelfcast.plans.inputs import Inputs
 from shelfcast.sources.tables import ResultFolder
@@ -14,8 +12,7 @@ from shelfcast.sources.tables import ResultFolder
 def approx_customer_reach(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a small customer sketch per category and month, and estimate all distinct counts from the sketches."""
     inputs = Inputs(spark, input_dir)
-    purchases = inputs.raw_sales.select("sku_id", "customer_id", month_start(F.col("sold_at")).alias("sold_at"))
-    summaries = sketches.customer_sketches(inputs.with_category(purchases.distinct()))
+    summaries = sketches.customer_sketches(inputs.with_category(inputs.raw_sales["sku_id", "customer_id", "sold_at"]))
     return sketches.customer_reach(ResultFolder(spark, output_dir).save("customer_sketches", summaries))
 
 

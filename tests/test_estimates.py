@@ -43,6 +43,21 @@ def test_the_sample_keeps_the_shares_of_months_stores_and_products(spark, medium
         assert shares[0].sub(shares[1], fill_value=0).abs().max() < 0.01
 
 
+@pytest.mark.parametrize("copies", [1, 20])
+def test_only_a_pool_near_the_size_of_the_sample_is_ranked(spark, monkeypatch, copies):
+    ranked, running_totals = [], sampling.running_totals
+
+    def watched(rows, *arguments, **options):
+        ranked.append(rows.count())
+        return running_totals(rows, *arguments, **options)
+
+    monkeypatch.setattr(sampling, "running_totals", watched)
+    line = F.when(F.col("id") >= 300_000, F.floor(F.col("id") / copies)).alias("line")
+    drawn = Counter(row.line for row in sampling.fixed_size_sample(spark.range(900_000).select(line), 900, 1).collect())
+    assert drawn.total() == 900 and drawn[None] == 300 and len(drawn) == 601
+    assert max(ranked) < 2 * 900
+
+
 def test_rows_that_share_a_fingerprint_are_drawn_fairly(spark):
     # The hash skips nulls, so these two rows have the same one.
     rows = frame(spark, "a string, b string", [("x", None)] * 30 + [(None, "x")] * 10)

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators import features
-from shelfcast.plans import dashboard, reports
+from shelfcast.operators import enrichment, features
+from shelfcast.plans import dashboard, estimates, reports
 from shelfcast.plans.inputs import Inputs
+from shelfcast.sources.tables import ResultFolder
 
 
 def plan_of(rows, capsys):
@@ -42,6 +43,19 @@ def test_the_dashboard_reads_only_the_columns_that_it_draws(spark, messy_shop, c
     assert re.search(r"ReadSchema: (.*)", scan).group(1) == "struct<sold_at:timestamp_ntz,total_value:decimal(18,2)>"
 
 
+def test_customers_are_sketched_before_any_shuffle(spark, messy_shop, capsys, monkeypatch):
+    monkeypatch.setattr(ResultFolder, "save", lambda folder, name, rows: rows)
+    tree = plan_of(estimates.approx_customer_reach(spark, messy_shop), capsys).split("\n\n")[0]
+    below_the_sketch = tree[tree.rindex("ObjectHashAggregate") :]
+    assert not re.search(r"- (Exchange|HashAggregate)", below_the_sketch)
+
+
+def test_enriching_without_broadcasts_scans_the_sales_once(cluster_like, messy_shop, capsys):
+    inputs = Inputs(cluster_like, messy_shop)
+    merged = enrichment.enrich_sales(inputs.sales, inputs.products, inputs.stores, inputs.customers, inputs.raw_sales)
+    assert len(sales_scans(plan_of(merged, capsys))) == 1
+
+
 def test_the_guard_on_plans_catches_what_it_should(spark, scalable_plans_only):
     rows = spark.range(9)
     for unscalable in (rows.join(rows.toDF("other")), rows.select(F.rank().over(Window.orderBy("id")))):
