@@ -13,6 +13,8 @@ from shelfcast.sources.tables import TABLE_FORMATS, ResultFolder
 # The job parameters that can be set here. A job offers those that it takes.
 JOB_OPTIONS = {
     "model_dir": {"help": "folder of a saved forest"},
+    "plan_dir": {"help": "folder of a saved plan"},
+    "active_weeks": {"type": int, "help": "a peer must have sold within this many weeks"},
     "sku": {"help": "show only this product"},
     "size": {"type": int, "help": "rows to draw"},
     "seed": {"type": int, "help": "seed of the draw"},

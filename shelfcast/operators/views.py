@@ -4,14 +4,14 @@ A view is ``All`` or one category. The operators that take ``by`` work on a sing
 views at once when given the rows of :func:`in_every_view` and ``by=VIEW``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.config import ALL, UNKNOWN
-from shelfcast.functions.values import or_zero
-from shelfcast.operators.ranking import first_rows, running_totals
+from shelfcast.config import ALL, REORDER, UNKNOWN
+from shelfcast.functions.values import or_zero, total
+from shelfcast.operators.ranking import first_rows, row_numbers
 from shelfcast.operators.risk import urgency
 
 VIEW = ("category_filter",)
@@ -54,7 +54,7 @@ def forecast_for_category(forecast_table: DataFrame, risk: DataFrame, category:
 
 def in_every_view(risk: DataFrame) -> DataFrame:
     """Each risk row once per view that holds it, named in ``category_filter``."""
-    return risk.select(_views_of(F.col("category")), "*")
+    return risk.select(_views_of(F.col("category") if "category" in risk.columns else F.lit(ALL)), "*")
 
 
 def forecast_in_every_view(forecast_table: DataFrame, risk: DataFrame) -> DataFrame:
@@ -64,14 +64,18 @@ def forecast_in_every_view(forecast_table: DataFrame, risk: DataFrame) -> DataFr
 
 
 def action_counts(risk: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Products per action that occurs, most frequent first."""
+    """Products per action that occurs, most frequent first. A table without actions gives no rows."""
+    if "action" not in risk.columns:
+        risk = risk.withColumn("action", F.lit(UNKNOWN)).limit(0)
     return risk.groupBy(*by, "action").agg(F.count("*").alias("skus")).orderBy(*by, F.desc("skus"), "action")
 
 
 def worklist(risk: DataFrame, length: int = WORKLIST_LENGTH, by: Sequence[str] = ()) -> DataFrame:
     """The most urgent products, numbered in ``priority``, with those of the worklist's columns that exist."""
     shown = [name for name in WORKLIST_COLUMNS if name in risk.columns]
-    return first_rows(risk.select(*by, *shown), urgency(), length, "priority", by).select(*by, "priority", *shown)
+    unscored = {name: F.lit(0.0) for name in ("stockout_risk", "overstock_risk") if name not in shown}
+    ranked = first_rows(risk.select(*by, *shown).withColumns(unscored), urgency(), length, "priority", by)
+    return ranked.select(*by, "priority", *shown)
 
 
 def sku_options(forecast_table: DataFrame, length: int = SKU_OPTIONS, by: Sequence[str] = ()) -> DataFrame:
@@ -85,7 +89,7 @@ def category_options(risk: DataFrame) -> DataFrame:
     names = risk.sparkSession.range(1, numPartitions=1).select(F.lit(ALL).alias("category_filter"))
     if "category" in risk.columns:
         names = names.union(risk.select(F.col("category").cast("string"))).distinct()
-    ordered = running_totals(names, [F.col("category_filter") != ALL, "category_filter"])
+    ordered = row_numbers(names, [F.col("category_filter") != ALL, "category_filter"])
     return ordered.select("category_filter", F.col("position").cast("int").alias("filter_position"))
 
 
@@ -96,6 +100,39 @@ def filter_options(forecast_table: DataFrame, risk: DataFrame) -> DataFrame:
     return options.select(*VIEW, "filter_position", or_zero("sku_position").alias("sku_position"), "sku_id")
 
 
+def overview(risk: DataFrame, panels: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per view with what its panels show when it is opened, with the first product selected.
+
+    A figure is null if the risk table lacks its column, or if the view offers no product.
+    """
+
+    def if_present(column: str, figure: Column, data_type: str) -> Column:
+        return figure if column in risk.columns else F.lit(None).cast(data_type)
+
+    opened = panels["filter_options"].where(F.col("sku_position") <= 1).select(*VIEW, "sku_id")
+    # A blank row for each view keeps one without risk rows in the totals.
+    by_view = in_every_view(risk).withColumn("_listed", F.lit(True)).unionByName(opened.select(*VIEW), True)
+    counts = by_view.groupBy(*VIEW).agg(
+        F.count("_listed").alias("risk_skus"),
+        if_present("action", F.count_if(F.col("action") == REORDER), "long").alias("reorder_skus"),
+    )
+    worklists = panels["worklists"].unionByName(opened.select(*VIEW), True).groupBy(*VIEW)
+    worklists = worklists.agg(if_present("sales_at_risk", total("sales_at_risk"), "double").alias("at_risk"))
+    timelines = panels["timelines"].join(opened, "sku_id").groupBy(*VIEW)
+    timelines = timelines.agg(F.count("*").cast("int").alias("timeline_weeks"), F.sum("units").alias("timeline_units"))
+    joined = opened.join(counts, list(VIEW)).join(worklists, list(VIEW)).join(timelines, list(VIEW), "left")
+    return joined.select(
+        *counts.columns,
+        F.lit(sum(name in risk.columns for name in WORKLIST_COLUMNS)).alias("worklist_columns"),
+        F.col("at_risk").alias("worklist_sales_at_risk"),
+        F.col("sku_id").alias("selected_sku"),
+        "timeline_weeks",
+        "timeline_units",
+        *[panels["tiles"].select(name).scalar().alias(name) for name in ("revenue", "model_wape")],
+        panels["revenue_trend"].agg(F.count("*").cast("int")).scalar().alias("trend_months"),
+    )
+
+
 def _narrows(risk: DataFrame, category: str) -> bool:
     return category != ALL and "category" in risk.columns
 

@@ -1,12 +1,14 @@
 """The data behind the planners' dashboard.
 
 :class:`Dashboard` answers one filter choice at a time from saved results. The jobs save the results that they
-need and answer for every choice at once, for a front end that only looks rows up.
+need and answer for every choice at once, for a front end that only looks rows up. Each job writes only to its own
+folder under ``dashboard``, so it can share an output folder with a planning run.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shelfcast.catalog import job
 from shelfcast.config import ALL
@@ -16,20 +18,23 @@ from shelfcast.operators.views import VIEW
 from shelfcast.plans.forecasts import fallback_metrics
 from shelfcast.plans.inputs import Inputs
 from shelfcast.plans.reports import kpi_summary
-from shelfcast.session import run_concurrently
+from shelfcast.session import map_concurrently, run_concurrently
 from shelfcast.sources import schemas
 from shelfcast.sources.tables import ResultFolder
 
 SUMMARY_TILES = ("revenue", "units", "stockout_risk_skus", "capital_locked")
 METRIC_TILES = ("baseline_wape", "model_wape", "improvement_pct")
+FORECAST_ESSENTIALS = ("sku_id", "forecast_week", "forecast_units")
 
 
 class Dashboard:
-    """Reads saved results, such as those of a planning run, with their declared schemas."""
+    """Reads saved results, such as those of a planning run, and never changes them.
+
+    Tables may be Parquet or headed CSV. The risk table needs only ``sku_id``; its other columns are shown if there.
+    """
 
-    def __init__(self, results: ResultFolder, forecast_schema: StructType = schemas.HYBRID_FORECAST) -> None:
+    def __init__(self, results: ResultFolder) -> None:
         self.results = results
-        self.forecast_schema = forecast_schema
 
     def tiles(self) -> DataFrame:
         """The headline figures. No filter applies to them."""
@@ -39,11 +44,12 @@ class Dashboard:
 
     def risk(self, category: str = ALL) -> DataFrame:
         """The risk rows under a filter, with missing labels filled in."""
-        return views.filter_category(views.fill_labels(self.results.load("risk_scores", schemas.RISK)), category)
+        return views.filter_category(self._risk, category)
 
     def forecast(self, category: str = ALL) -> DataFrame:
         """The forecast rows under a filter."""
-        return views.forecast_for_category(self.results.load("forecast", self.forecast_schema), self.risk(), category)
+        saved = self.results.load_by_name("forecast", schemas.HYBRID_FORECAST, FORECAST_ESSENTIALS)
+        return views.forecast_for_category(saved, self.risk(), category)
 
     def categories(self) -> DataFrame:
         """The choices of the category filter, in order."""
@@ -65,6 +71,37 @@ class Dashboard:
         """One product's weekly history and saved forecast, in week order."""
         return _of_product(reporting.demand_timeline(demand.own_range_history(usable_sales), self.forecast()), sku)
 
+    def panels(self, usable_sales: DataFrame) -> dict[str, DataFrame]:
+        """The data of every panel, for every filter and product at once."""
+        forecast, by_view = self.forecast(), views.in_every_view(self.risk())
+        actuals = demand.own_range_history(usable_sales, forecast.select("sku_id").distinct())
+        return {
+            "tiles": self.tiles(),
+            "revenue_trend": reporting.revenue_trend(usable_sales),
+            "action_counts": views.action_counts(by_view, by=VIEW),
+            "worklists": views.worklist(by_view, by=VIEW),
+            "filter_options": views.filter_options(forecast, self.risk()),
+            "timelines": reporting.demand_timeline(actuals, forecast),
+        }
+
+    @cached_property
+    def _risk(self) -> DataFrame:
+        return views.fill_labels(self.results.load_by_name("risk_scores", schemas.RISK, ["sku_id"]))
+
+
+@job
+def dashboard_panels(spark: SparkSession, input_dir: str, plan_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the data of every dashboard panel from the sales and a saved plan, and return an overview per filter.
+
+    ``plan_dir`` holds ``risk_scores``, ``forecast``, ``summary.json`` and ``metrics.json``, as a planning run leaves
+    them. If one is missing, the job fails before it writes anything.
+    """
+    dashboard = Dashboard(ResultFolder(spark, plan_dir))
+    panels = dashboard.panels(Inputs(spark, input_dir).usable_sales)
+    results = _own_folder(spark, output_dir, "panels")
+    saved = map_concurrently(spark, lambda name: results.save(name, panels[name]), panels)
+    return views.overview(dashboard.risk(), dict(zip(panels, saved)))
+
 
 @job
 def dashboard_sales_load(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -75,7 +112,7 @@ def dashboard_sales_load(spark: SparkSession, input_dir: str) -> DataFrame:
 @job
 def dashboard_tiles(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the summary and the moving average's metrics, and read them back as the headline figures."""
-    results = ResultFolder(spark, output_dir)
+    results = _own_folder(spark, output_dir, "tiles")
     run_concurrently(
         spark,
         lambda: kpi_summary(spark, input_dir, results.root),
@@ -93,7 +130,7 @@ def revenue_trend(spark: SparkSession, input_dir: str) -> DataFrame:
 @job
 def action_counts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the products per recommended action, overall and under each category filter."""
-    results = ResultFolder(spark, output_dir)
+    results = _own_folder(spark, output_dir, "action_counts")
     results.save("risk_scores", Inputs(spark, input_dir).risk())
     return views.action_counts(views.in_every_view(Dashboard(results).risk()), by=VIEW)
 
@@ -101,7 +138,7 @@ def action_counts(spark: SparkSession, input_dir: str, output_dir: str | None =
 @job
 def priority_actions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the 100 most urgent products, overall and under each category filter, from a risk table saved as CSV."""
-    results = ResultFolder(spark, output_dir, "csv")
+    results = _own_folder(spark, output_dir, "priority_actions", "csv")
     results.save("risk_scores", Inputs(spark, input_dir).risk())
     return views.worklist(views.in_every_view(Dashboard(results).risk()), by=VIEW)
 
@@ -109,10 +146,10 @@ def priority_actions(spark: SparkSession, input_dir: str, output_dir: str | None
 @job
 def category_forecast(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the forecast rows that the dashboard offers under each category filter."""
-    inputs, results = Inputs(spark, input_dir), ResultFolder(spark, output_dir)
+    inputs, results = Inputs(spark, input_dir), _own_folder(spark, output_dir, "category_forecast")
     forecast, scores = inputs.forecast().table(), inputs.risk()
     run_concurrently(spark, lambda: results.save("forecast", forecast), lambda: results.save("risk_scores", scores))
-    dashboard = Dashboard(results, schemas.FORECAST)
+    dashboard = Dashboard(results)
     return views.forecast_in_every_view(dashboard.forecast(), dashboard.risk())
 
 
@@ -138,5 +175,9 @@ def demand_timeline(spark: SparkSession, input_dir: str, sku: str | None = None)
     return timeline if sku is None else _of_product(timeline, sku)
 
 
+def _own_folder(spark: SparkSession, output_dir: str | None, name: str, table_format: str = "parquet") -> ResultFolder:
+    return ResultFolder(spark, output_dir, table_format).subfolder("dashboard").subfolder(name)
+
+
 def _of_product(timeline: DataFrame, sku: str) -> DataFrame:
     return timeline.where(F.col("sku_id") == sku).orderBy(F.asc_nulls_last("week"), "series")

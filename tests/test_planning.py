@@ -1,5 +1,6 @@
 """The planning run from end to end, the dashboard on its results, and the command line."""
 
+import inspect
 from pathlib import Path
 from statistics import fmean, pstdev
 
@@ -9,13 +10,15 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from shelfcast import cli
+from shelfcast.catalog import all_jobs
 from shelfcast.config import FEATURES, ForestSettings
 from shelfcast.errors import InputError
 from shelfcast.models.forest import DemandForest
 from shelfcast.plans import forests
-from shelfcast.plans.dashboard import Dashboard, demand_timeline
+from shelfcast.plans.dashboard import Dashboard, dashboard_panels, demand_timeline
 from shelfcast.plans.inputs import Inputs
 from shelfcast.plans.planning import full_planning_run
+from shelfcast.session import map_concurrently
 from shelfcast.sources import schemas
 from shelfcast.sources.tables import ResultFolder
 from tests import shops
@@ -122,6 +125,37 @@ def test_the_dashboard_answers_a_filter_from_the_saved_results(spark, results, m
     assert [row.series for row in timeline] == ["Actual"] * 30 + ["Forecast"] * 6
 
 
+def test_no_dashboard_job_changes_the_plan_that_shares_its_folder(spark, results, messy_shop):
+    def files_of_the_plan():
+        entries = (entry for entry in Path(results.root).iterdir() if entry.name != "dashboard")
+        return {path: path.stat().st_mtime_ns for entry in entries for path in [entry, *entry.rglob("*")]}
+
+    before = files_of_the_plan()
+    writers = [job for job in all_jobs().values() if job.__module__ == Dashboard.__module__]
+    writers = [job for job in writers if list(inspect.signature(job).parameters)[2:] == ["output_dir"]]
+    map_concurrently(spark, lambda job: job(spark, messy_shop, results.root), writers)
+    overview = dashboard_panels(spark, messy_shop, results.root, results.root).where("category_filter = 'All'").first()
+
+    assert len(writers) == 4 and files_of_the_plan() == before
+    summary = results.load_record("summary", schemas.SUMMARY).first()
+    assert (overview.risk_skus, overview.reorder_skus) == (sum(summary[6:10]), summary.stockout_risk_skus)
+    assert (overview.selected_sku, overview.timeline_weeks, overview.revenue) == ("P000", 36, summary.revenue)
+
+
+def test_a_plan_from_elsewhere_may_lack_optional_risk_columns_but_no_file(spark, tmp_path):
+    folder, plan = shops.write_inputs(tmp_path / "in", sales_transactions=[sale("A", 0, 2), sale("A", 5)]), tmp_path
+    (plan / "risk_scores.csv").write_text("sales_at_risk,note,sku_id,stockout_risk\n5,x,B,0.1\n2.5,y,A,0.9\n")
+    (plan / "forecast.csv").write_text("sku_id,forecast_week,forecast_units\nA,2020-12-20,0.5\n")
+    (plan / "summary.json").write_text('{"revenue": 30}')
+    with pytest.raises(InputError, match="holds no metrics.json"):
+        dashboard_panels(spark, folder, str(plan), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+    (plan / "metrics.json").write_text('{"model_wape": 12.5}')
+    assert dashboard_panels(spark, folder, str(plan)).collect() == [("All", 2, None, 3, 7.5, "A", 7, 3.5, 30, 12.5, 2)]
+    assert Dashboard(ResultFolder(spark, str(plan))).worklist().collect() == [(1, "A", 0.9, 2.5), (2, "B", 0.1, 5)]
+
+
 def test_one_products_timeline_comes_in_week_order(spark, messy_shop):
     expected = subset(messy_shop, "demand_timeline", "sku_id = 'P005' ORDER BY week").to_pylist()
     assert [row.asDict() for row in demand_timeline(spark, messy_shop, "P005").collect()] == expected
