@@ -29,7 +29,9 @@ KEYS_PER_BUCKET = 400_000
 BUCKETS_PER_PARTITION = 4
 
 _REQUESTS = "block long, role int, bucket long, keys binary, counts binary"
-_REPLIES = "block long, bucket long, width int, counts binary, retained binary, n_keys long, n_all long, n_retained long"
+_REPLIES = (
+    "block long, bucket long, width int, counts binary, retained binary, n_keys long, n_all long, n_retained long"
+)
 
 
 class Role(IntEnum):

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import merge_trees
-from shelfcast.llm.ranges import heads, members, offsets_of
+from shelfcast.llm.ranges import members, portions
 from shelfcast.llm.tables import constant, stored
 from shelfcast.llm.tasks import Columns, map_groups
 from shelfcast.operators.joins import PIECES_PER_PARTITION, join_dimension
@@ -165,8 +165,7 @@ def _compare(max_distance: int, shard: pa.Table) -> Columns:
     low, high = (np.searchsorted(tiles[visitors], tiles[residents], side) for side in ("left", "right"))
     values, node = np.unique(prints, return_inverse=True)
     roots = np.arange(len(values))
-    cuts = np.flatnonzero(heads(offsets_of(high - low)[:-1] // PAIRS_AT_ONCE))
-    for batch in np.split(np.arange(len(residents)), cuts[1:]):
+    for batch in portions(high - low, PAIRS_AT_ONCE):
         ours, theirs = np.repeat(residents[batch], high[batch] - low[batch]), visitors[members(low[batch], high[batch])]
         close = np.bitwise_count((prints[ours] ^ prints[theirs]).view(np.uint64)) <= max_distance
         roots = merge_trees(roots, node[ours[close]], node[theirs[close]])

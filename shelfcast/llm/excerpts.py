@@ -15,7 +15,8 @@ An index built per shard then tells which occurrence of each window comes first.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+import operator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.blocks import BLOCK_BYTES, Blocks, counts_in
 from shelfcast.llm.hashing import Minimizers, minimizers
-from shelfcast.llm.ranges import covered, owners, runs
+from shelfcast.llm.ranges import covered, heads, owners, runs
 from shelfcast.llm.tables import id_and_text, stored, text_hash
 from shelfcast.llm.tasks import Columns, map_chunks, map_groups
 from shelfcast.llm.texts import Texts
@@ -160,13 +161,17 @@ class RepeatSearch:
         return self._excerpts(symbols, found, {name: excerpts[name].to_numpy() for name in _ORIGIN})
 
     def _excerpts(self, symbols: Symbols, found: Minimizers, origins: Columns) -> Columns:
+        # An echo's windows follow on from those of the excerpt that it repeats, and are just counted with them.
+        original = ~_echoes(symbols.values, found)
+        n_windows = np.add.reduceat(found.stop - found.start - self.window + 1, np.flatnonzero(original))
+        found = found.only(original)
         source = owners(symbols.offsets, found.start)
         return {name: origins[name][source] for name in _ORIGIN} | {
             "key": found.key.view(np.int64),
             "content": symbols.spell(found.start, found.stop).to_arrow(),
             "start": origins["start"][source] + found.start - symbols.offsets[source],
             "anchor": found.anchor - found.start,
-            "n_windows": found.stop - found.start - self.window + 1,
+            "n_windows": n_windows,
         }
 
     def _first_windows(self, excerpts: pa.Table) -> Columns:
@@ -179,6 +184,19 @@ class RepeatSearch:
         return {"block": excerpts["block"].to_numpy()[source], "start": starts + shift, "stop": stops + shift}
 
 
+def _echoes(symbols: np.ndarray, found: Minimizers) -> np.ndarray:
+    """Mark the excerpts that overlap and equal the one before. Text like "ha ha ha" has one per period."""
+    echoes = ~heads(found.key) & (found.start < np.roll(found.stop, 1))
+    alike, raw = np.flatnonzero(echoes), symbols.tobytes()
+
+    def contents(rows: np.ndarray) -> Iterator[bytes]:
+        starts, stops = found.start[rows] * symbols.itemsize, found.stop[rows] * symbols.itemsize
+        return (raw[start:stop] for start, stop in zip(starts.data, stops.data))
+
+    echoes[alike] = np.fromiter(map(operator.eq, contents(alike), contents(alike - 1)), bool, len(alike))
+    return echoes
+
+
 def _earliest(excerpts: DataFrame) -> DataFrame:
     first = F.min(F.struct(*_ORIGIN, "anchor")).alias("first")
     return stored(excerpts.groupBy("key", "content").agg(first).select("key", "content", "first.*"))

@@ -59,7 +59,8 @@ class _Pattern:
     def match(self, words: Words, hashes: np.ndarray, text: int, place: int) -> Match | None:
         """The alignment around a mark, with bytes counted through the batch; none unless all marks align."""
         low, high = max(place - self.before, words.offsets[text]), min(place + self.after, words.offsets[text + 1])
-        pairs = patience_alignment(hashes[low:high].tolist(), self.words)
+        around = hashes[low:high].tolist()
+        pairs = patience_alignment(around, self.words) if set(around).issuperset(self.marks) else []
         if not {self.words[at] for _, at in pairs}.issuperset(self.marks):
             return None
         start, stop = words.starts[low + pairs[0][0]], words.stops[low + pairs[-1][0]]

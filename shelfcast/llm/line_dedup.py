@@ -95,12 +95,11 @@ def _judge_chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
     Only first occurrences are sent back to their documents, so a chunk with millions of copies is reduced within
     each task and never joined on.
     """
-    chunks = docs.select(
-        document_key().alias("document"),
-        F.posexplode(line_chunks(F.col("text").cast("string"), chunking)).alias("place", "chunk"),
-    ).where("chunk.removable")
+    # The key is computed first, or the whole text would be hashed again for each of its chunks.
+    keyed = docs.select(document_key().alias("document"), F.col("text").cast("string"))
+    chunks = keyed.select("document", F.posexplode(line_chunks(F.col("text"), chunking)).alias("place", "chunk"))
     # The hash settles almost every comparison at once; chunks with the same hash are compared byte by byte.
-    same_bytes = chunks.groupBy(F.xxhash64("chunk.content"), "chunk.content")
+    same_bytes = chunks.where("chunk.removable").groupBy(F.xxhash64("chunk.content"), "chunk.content")
     firsts = same_bytes.agg(F.min(F.struct("document", "place")).alias("first"))
     by_document = stored(firsts.groupBy("first.document").agg(F.collect_list("first.place").alias("firsts")))
 

@@ -1,5 +1,8 @@
 """Array arithmetic on half-open ranges, and on rows of unequal length that lie end to end in one array."""
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 
 
@@ -48,6 +51,12 @@ def runs(mask: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.flatnonzero(edge & here), np.flatnonzero(edge & before)
 
 
+def portions(lengths: np.ndarray, size: int) -> Iterator[slice]:
+    """Consecutive groups of rows whose lengths exceed ``size`` by less than that of their last row."""
+    cuts = np.flatnonzero(heads(offsets_of(lengths)[:-1] // size)).tolist()
+    return (slice(start, stop) for start, stop in pairwise([*cuts, len(lengths)]))
+
+
 def window_starts(offsets: np.ndarray, window: int) -> np.ndarray:
     """For each position, whether a window that starts there ends within its row."""
     return covered(offsets[:-1], np.maximum(offsets[:-1], offsets[1:] - window + 1), offsets[-1])

@@ -7,19 +7,17 @@ import io
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from importlib import resources
-from itertools import pairwise
 from typing import Any
 from weakref import WeakSet
 from zipfile import ZIP_DEFLATED, ZipFile
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfcast.llm.ranges import heads, offsets_of
+from shelfcast.llm.ranges import portions
 from shelfcast.session import estimated_bytes
 from shelfcast.sources.files import child, write_bytes
 from shelfcast.sources.scratch import new_folder
@@ -93,9 +91,7 @@ def map_cogroups(
 
 def chunks(batch: pa.RecordBatch, column: str, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows that exceed ``chunk_bytes`` in ``column`` by less than their last row."""
-    starts = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
-    cuts = [*np.flatnonzero(heads(starts // chunk_bytes)), len(batch)]
-    return (batch.slice(start, stop - start) for start, stop in pairwise(cuts))
+    return (batch[rows] for rows in portions(pc.binary_length(batch[column]).fill_null(0).to_numpy(), chunk_bytes))
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from shelfcast.llm.hashing import span_hashes
-from shelfcast.llm.ranges import members, offsets_of, owners, runs
+from shelfcast.llm.ranges import members, offsets_of, owners, portions, runs
 
 
 def byte_class(allowed: bytes, *, negated: bool = False) -> bytes:
@@ -26,6 +26,11 @@ NOT_NEWLINE = byte_class(b"\n", negated=True)
 # ASCII letters and digits, and every character beyond ASCII.
 ALPHANUMERIC = byte_class((string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100)))
 
+SPANS = "array<struct<start: long, stop: long>>"
+
+# Gathering needs an index of eight bytes for each byte, so it is done in portions.
+_BYTES_PER_GATHER = 32 * 1024
+
 
 @dataclass(frozen=True)
 class Texts:
@@ -49,7 +54,8 @@ class Texts:
     @classmethod
     def cut(cls, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Texts:
         """One text for each range of bytes. The ranges may overlap."""
-        return cls(data[members(starts, stops)], offsets_of(stops - starts))
+        parts = [data[members(starts[rows], stops[rows])] for rows in portions(stops - starts, _BYTES_PER_GATHER)]
+        return cls(np.concatenate([data[:0], *parts]), offsets_of(stops - starts))
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -115,9 +121,6 @@ class Words:
         return Words(self.data, self.starts[chosen], self.stops[chosen], offsets_of(stops - starts)).joined()
 
 
-SPANS = "array<struct<start: long, stop: long>>"
-
-
 def span_lists(starts: np.ndarray, stops: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Sorted ranges over a whole batch as a column of type ``SPANS``, each counted from the start of its text."""
     base = offsets[owners(offsets, starts)]

@@ -100,6 +100,12 @@ def test_the_end_of_a_very_long_text_is_searched(spark):
     assert bag(remove_repeated_bytes(docs), "doc_id", "n_removed") == Counter([(1, 0), (2, len(ending.encode()))])
 
 
+def test_megabytes_of_one_repeated_word_stay_cheap(spark):
+    docs = frame(spark, [(1, "ha " * 1_000_000), (2, "ha " * 50), (3, "z" * 2_000_000)])
+    assert bag(remove_repeated_bytes(docs), "doc_id", "kept") == Counter([(1, b"ha "), (2, b""), (3, b"z")])
+    assert bag(remove_repeated_passages(docs), "doc_id", "n_removed") == Counter([(1, 0), (2, 50), (3, 0)])
+
+
 @pytest.mark.parametrize("remove, size", [(remove_repeated_bytes, 239), (remove_repeated_passages, 60)])
 def test_one_of_repeated_rows_is_first_and_rows_without_an_id_are_last(spark, remove, size):
     text = " ".join(map(str, range(100, 160)))

@@ -42,7 +42,7 @@ def page(seed, n_lines):
 def test_repeated_chunks_go_and_their_first_occurrence_stays(spark):
     draw, parts = random.Random(1), [page(seed, seed) for seed in range(12)] + [["", " ", ""]]
     rows = [(doc_id, "\n".join(sum(draw.choices(parts, k=4), []))) for doc_id in draw.sample(range(99), 30)]
-    rows += odd_texts()[1:] + [(100, "\n".join(page("long", 5000) * 2))]
+    rows += odd_texts()[1:] + [(100, "\n".join(page("long", 40_000) * 2))]
     result = remove_repeated_chunks(frame(spark, rows)).collect()
     expected = kept_lines(rows)
     assert {row.doc_id: row.text for row in result} == {doc_id: "\n".join(kept) for doc_id, kept in expected.items()}
