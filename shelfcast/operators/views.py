@@ -54,12 +54,12 @@ def forecast_for_category(forecast_table: DataFrame, risk: DataFrame, category:
 
 def in_every_view(risk: DataFrame) -> DataFrame:
     """Each risk row once per view that holds it, named in ``category_filter``."""
-    return risk.select(_views_of(F.col("category") if "category" in risk.columns else F.lit(ALL)), "*")
+    return risk.select(_views_of(_category(risk)), "*")
 
 
 def forecast_in_every_view(forecast_table: DataFrame, risk: DataFrame) -> DataFrame:
     """Each forecast row once per view that holds it, named in ``category_filter``."""
-    stocked = forecast_table.join(risk.select("sku_id", F.col("category").alias("stocked_in")), "sku_id", "left")
+    stocked = forecast_table.join(risk.select("sku_id", _category(risk).alias("stocked_in")), "sku_id", "left")
     return stocked.select(_views_of(F.col("stocked_in")), *forecast_table.columns)
 
 
@@ -137,6 +137,10 @@ def _narrows(risk: DataFrame, category: str) -> bool:
     return category != ALL and "category" in risk.columns
 
 
+def _category(risk: DataFrame) -> Column:
+    return F.col("category") if "category" in risk.columns else F.lit(ALL)
+
+
 def _views_of(category: Column) -> Column:
     views = F.when(category != ALL, F.array(F.lit(ALL), category)).otherwise(F.array(F.lit(ALL)))
     return F.explode(views).alias("category_filter")
