@@ -3,13 +3,16 @@
 Documents are stored in compressed blocks of a few megabytes. Each block adds up its own keys and sends them, as
 packed arrays, to buckets that each own a range of fingerprints. A bucket adds up what it receives and answers
 every block with the totals alone, in the order asked. However common a key is, a block sends it once.
+
+With millions of blocks, that would still be too much for the bucket of a common key, and too little per message for
+the others. Blocks then form cohorts, whose relays pool their requests and ask in their place, just as a block does.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import IntEnum
 from functools import partial
 
@@ -18,17 +21,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.values import total
 from shelfcast.llm.ranges import heads, offsets_of
 from shelfcast.llm.tables import stored
 from shelfcast.llm.tasks import Columns, chunks, map_batches, map_cogroups, map_groups, on_all_cores
 from shelfcast.llm.texts import Texts
+from shelfcast.operators.joins import PIECES_PER_PARTITION
 from shelfcast.session import shuffle_width
 
 BLOCK_BYTES = 4 * 1024 * 1024
 KEYS_PER_BUCKET = 400_000
-BUCKETS_PER_PARTITION = 4
+BLOCKS_PER_COHORT = 2048
 
 _REQUESTS = "block long, role int, bucket long, keys binary, counts binary"
+_SUMS = ("n_keys", "n_all", "n_retained")
 _REPLIES = (
     "block long, bucket long, width int, counts binary, retained binary, n_keys long, n_all long, n_retained long"
 )
@@ -44,9 +50,10 @@ class Role(IntEnum):
 
 @dataclass(frozen=True)
 class Blocks:
-    """A stored table of ``block``, ``role`` and ``payload``, with ``n_bytes`` of text in all."""
+    """A stored table of ``block``, ``role`` and ``payload``, with ``n_bytes`` of text in its ``n_blocks`` rows."""
 
     table: DataFrame
+    n_blocks: int
     n_bytes: int
 
     @classmethod
@@ -60,7 +67,7 @@ class Blocks:
         schema = "role int, n_bytes long, payload binary"
         packed = map_batches(on_all_cores(rows), partial(_pack, block_bytes), schema)
         table = stored(packed.withColumn("block", F.monotonically_increasing_id()))
-        return cls(table.drop("n_bytes"), table.agg(F.sum("n_bytes")).first()[0] or 0)
+        return cls(table.drop("n_bytes"), *table.agg(F.count("*"), total("n_bytes")).first())
 
     def count(self, keys_of: Callable[[Texts], np.ndarray], bytes_per_key: float) -> DataFrame:
         """How often each block's keys occur in all blocks that are not ``UNCOUNTED``.
@@ -73,9 +80,19 @@ class Blocks:
             bytes_per_key: Roughly how much text yields one key. It only sizes the buckets.
         """
         by_size = math.ceil(self.n_bytes / bytes_per_key / KEYS_PER_BUCKET)
-        buckets = max(by_size, BUCKETS_PER_PARTITION * shuffle_width(self.table.sparkSession))
-        requests = map_batches(self.table, partial(_requests, keys_of, buckets), _REQUESTS)
-        return stored(map_groups(requests, "bucket", _replies, _REPLIES))
+        buckets = max(by_size, PIECES_PER_PARTITION * shuffle_width(self.table.sparkSession))
+        cohorts = max(math.ceil(self.n_blocks / BLOCKS_PER_COHORT), 1)
+        ranges = math.ceil(buckets / cohorts)
+        requests = map_batches(self.table, partial(_ask, keys_of, ranges), _REQUESTS)
+        if cohorts == 1:
+            return stored(map_groups(requests, "bucket", _answer, _REPLIES))
+
+        # A relay serves the blocks of one cohort and role for one range of keys.
+        cohort = F.pmod(F.xxhash64("block"), F.lit(cohorts)) * len(Role) + F.col("role")
+        requests = stored(requests).withColumn("relay", cohort * ranges + F.col("bucket"))
+        pooled = map_groups(requests, "relay", partial(_pool, buckets), _REQUESTS)
+        answers = stored(map_groups(pooled, "bucket", _answer, _REPLIES)).withColumnRenamed("block", "relay")
+        return stored(map_cogroups(requests, answers, "relay", _hand_on, _REPLIES))
 
     def revisit(self, notes: DataFrame, work: Callable[[int, pa.Table, pa.Table], Columns], schema: str) -> DataFrame:
         """Apply ``work`` to each block's number, its documents, and the rows of ``notes`` with that ``block``."""
@@ -87,7 +104,7 @@ class Blocks:
 
     def with_role(self, role: Role) -> Blocks:
         """Just the blocks of one role."""
-        return Blocks(self.table.where(F.col("role") == role.value), self.n_bytes)
+        return replace(self, table=self.table.where(F.col("role") == role.value))
 
 
 def counts_in(replies: pa.Table, keys: np.ndarray, column: str = "counts") -> np.ndarray:
@@ -121,47 +138,77 @@ def _unpack(payload: pa.BinaryScalar) -> pa.Table:
     return pa.ipc.open_stream(payload.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
 
 
-def _requests(
-    keys_of: Callable[[Texts], np.ndarray], buckets: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[Columns]:
+def _ask(keys_of: Callable[[Texts], np.ndarray], buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         for block, role, payload in zip(batch["block"].to_numpy(), batch["role"].to_numpy(), batch["payload"]):
             keys, counts = np.unique(keys_of(Texts.of(_unpack(payload)["text"])), return_counts=True)
-            bucket = (keys >> 32) * buckets >> 32
-            firsts = np.flatnonzero(heads(bucket))
-            offsets = np.append(firsts, len(keys))
-            yield {
-                "block": np.full(len(firsts), block),
-                "role": np.full(len(firsts), role),
-                "bucket": bucket[firsts],
-                "keys": _packed(keys, offsets),
-                "counts": _packed(counts.astype("<u4"), offsets),
-            }
-
-
-def _replies(requests: pa.Table) -> Columns:
-    asked, roles = Texts.of(requests["keys"]), requests["role"].to_numpy()
-    sizes = np.diff(asked.offsets) // 8
-    role = np.repeat(roles, sizes)
-    key = np.unique(asked.data.view("<u8"), return_inverse=True)[1]
-    sent = Texts.of(requests["counts"]).data.view("<u4")
-    totals = np.bincount(key, sent * (role != Role.UNCOUNTED))
-    retained = np.bincount(key, sent * (role == Role.RETAINED))
-    narrowest = np.min_scalar_type(int(totals.max()))
-    once = np.arange(len(requests)) == 0
+            yield _request_rows(block, role, keys, counts.astype("<u4"), buckets)
+
+
+def _pool(buckets: int, requests: pa.Table) -> Columns:
+    asked = _Asked.of(requests)
+    counts = np.bincount(asked.key, asked.count).astype("<u8")
+    return _request_rows(requests["relay"][0].as_py(), asked.role[0], asked.distinct, counts, buckets)
+
+
+def _answer(requests: pa.Table) -> Columns:
+    asked = _Asked.of(requests)
+    totals = np.bincount(asked.key, asked.count * (asked.role != Role.UNCOUNTED))
+    retained = np.bincount(asked.key, asked.count * (asked.role == Role.RETAINED))
+    return asked.replies(totals, retained, [np.count_nonzero(totals), totals.sum(), retained.sum()])
+
+
+def _hand_on(requests: pa.Table, answers: pa.Table) -> Columns:
+    asked = _Asked.of(requests)
+    totals = counts_in(answers, asked.distinct)
+    retained = counts_in(answers, asked.distinct, "retained") if asked.role[0] == Role.SET_ASIDE else totals[:0]
+    return asked.replies(totals, retained, [answers[name].to_numpy().sum() for name in _SUMS])
+
+
+def _request_rows(sender: int, role: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> Columns:
+    """One row for each bucket that owns some of the sorted keys."""
+    bucket = (keys >> 32) * buckets >> 32
+    firsts = np.flatnonzero(heads(bucket))
+    offsets = np.append(firsts, len(keys))
     return {
-        "block": requests["block"],
-        "bucket": requests["bucket"],
-        "width": np.full(len(requests), narrowest.itemsize),
-        "counts": _packed(totals.astype(narrowest)[key], offsets_of(sizes)),
-        "retained": _packed(
-            retained.astype(narrowest)[key[role == Role.SET_ASIDE]], offsets_of(sizes * (roles == Role.SET_ASIDE))
-        ),
-        "n_keys": once * np.count_nonzero(totals),
-        "n_all": once * int(totals.sum()),
-        "n_retained": once * int(retained.sum()),
+        "block": np.full(len(firsts), sender),
+        "role": np.full(len(firsts), role),
+        "bucket": bucket[firsts],
+        "keys": _packed(keys, offsets),
+        "counts": _packed(counts, offsets),
     }
 
 
+@dataclass(frozen=True)
+class _Asked:
+    """The entries of ``requests`` end to end: each one's ``key`` among the ``distinct``, ``count`` and ``role``."""
+
+    requests: pa.Table
+    offsets: np.ndarray
+    distinct: np.ndarray
+    key: np.ndarray
+    count: np.ndarray
+    role: np.ndarray
+
+    @classmethod
+    def of(cls, requests: pa.Table) -> _Asked:
+        keys, counts = Texts.of(requests["keys"]), Texts.of(requests["counts"]).data
+        distinct, key = np.unique(keys.data.view("<u8"), return_inverse=True)
+        role = np.repeat(requests["role"].to_numpy(), np.diff(keys.offsets // 8))
+        return cls(requests, keys.offsets // 8, distinct, key, counts.view(f"<u{len(counts) // len(key)}"), role)
+
+    def replies(self, totals: np.ndarray, retained: np.ndarray, sums: list[float]) -> Columns:
+        """One reply per request, in the narrowest integers that fit. The first also carries the sums."""
+        narrowest, set_aside = np.min_scalar_type(int(totals.max())), self.role == Role.SET_ASIDE
+        once = np.arange(len(self.requests)) == 0
+        return {
+            "block": self.requests["block"],
+            "bucket": self.requests["bucket"],
+            "width": np.full(len(once), narrowest.itemsize),
+            "counts": _packed(totals.astype(narrowest)[self.key], self.offsets),
+            "retained": _packed(retained.astype(narrowest)[self.key[set_aside]], offsets_of(set_aside)[self.offsets]),
+        } | {name: once * int(value) for name, value in zip(_SUMS, sums)}
+
+
 def _packed(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return Texts(numbers.view(np.uint8), offsets * numbers.itemsize).to_arrow()

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from shelfcast.llm import jobs
+from shelfcast.llm import blocks, jobs
 from shelfcast.llm.language_model import FREQUENCY_CLASSES, InterpolatedModel, Interpolation, learn_weights
 from tests.llm.corpora import ascii_lower, bag, frame, odd_texts, prose, tangled, words_of
 
@@ -32,7 +32,9 @@ def estimator(texts, vocabulary):
     return estimate
 
 
-def test_weights_and_scores_equal_those_from_plain_counts(spark):
+@pytest.mark.parametrize("cohort", [blocks.BLOCKS_PER_COHORT, 5], ids=["direct", "through_relays"])
+def test_weights_and_scores_equal_those_from_plain_counts(spark, monkeypatch, cohort):
+    monkeypatch.setattr(blocks, "BLOCKS_PER_COHORT", cohort)
     rows = tangled(1, 80) + odd_texts() * 2 + [(None, "No id"), (1, prose(3, 70_000, vocabulary=3))]
     settings = Interpolation(parts=3, max_steps=3, tolerance=0, block_bytes=3000)
     model = InterpolatedModel.fit(frame(spark, rows), F.col("doc_id") % 4 != 0, settings)
