@@ -100,3 +100,17 @@ def simhash_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's SimHash of four-word shingles, and its group of fingerprints linked within four bits."""
     groups = near_duplicate_groups(read_corpus(spark, input_dir))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+JOBS = (
+    best_fit_packing,
+    repetition_quality,
+    license_scan,
+    line_chunk_dedup,
+    suffix_array_dedup,
+    language_identification,
+    language_model_scores,
+    benchmark_contamination,
+    substring_dedup,
+    simhash_groups,
+)

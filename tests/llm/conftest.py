@@ -1,3 +1,5 @@
+"""Inputs shared by the corpus tests."""
+
 import pytest
 
 from shelfcast.llm.tables import read_corpus
