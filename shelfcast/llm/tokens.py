@@ -2,6 +2,7 @@
 
 import os
 import re
+import struct
 from functools import partial
 
 import numpy as np
@@ -17,7 +18,10 @@ from shelfcast.llm.tasks import Columns, map_chunks, on_all_cores
 from shelfcast.llm.texts import Texts
 
 TOKEN = np.dtype("<u4")
-REMEMBERED_WORDS = 1_200_000
+
+# A worker remembers so many words of up to so many bytes, which takes about 200 MB. Longer ones seldom recur.
+REMEMBERED_WORDS = 1_300_000
+REMEMBERED_BYTES = 32
 
 _LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?]*)")
 _PROBE = "A Word,  then\tMORE words.\nÉté 42 times; isn't it?"
@@ -51,9 +55,10 @@ class WordEncoder(dict):
     """
 
     def __init__(self, plain: TextEncoder):
-        super().__init__({b"": b""})
-        self.plain = plain
-        if self.encode(_PROBE.encode()) != plain.encode(_PROBE.encode()):
+        super().__init__()
+        self.plain, tokenizer = plain, plain.tokenizer
+        probe = " ".join([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())]).encode()
+        if None in (tokenizer.normalizer, tokenizer.pre_tokenizer) or self.encode(probe) != plain.encode(probe):
             raise ValueError("This tokenizer depends on spacing or case, so it cannot be applied word by word.")
 
     def encode(self, text: bytes) -> bytes:
@@ -61,13 +66,28 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
     def __missing__(self, word: bytes) -> bytes:
+        parts = _LATIN_WORD.fullmatch(word.decode(errors="replace"))
+        if not parts:
+            ids = self.plain.encode(word)
+        elif (stem := parts[1].lower()) == parts[0]:
+            ids = self._encode_stem(stem)
+        else:
+            ids = self[stem.encode()] + self[parts[2].encode()]
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        parts = _LATIN_WORD.fullmatch(word.decode(errors="replace"))
-        stem = parts[1].lower().encode() if parts else word
-        self[word] = ids = self.plain.encode(word) if stem == word else self[stem] + self[parts[2].encode()]
+        if len(word) <= REMEMBERED_BYTES:
+            self[word] = ids
         return ids
 
+    def _encode_stem(self, stem: str) -> bytes:
+        """Lower-case letters hold no special token, so they can go straight through the tokenizer's stages."""
+        tokenizer = self.plain.tokenizer
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(
+            stem if stem.isascii() else tokenizer.normalizer.normalize_str(stem)
+        )
+        ids = [token.id for piece, _ in pieces for token in tokenizer.model.tokenize(piece)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
 
 def token_pieces(
     docs: DataFrame, tokenizer_path: str, capacity: int = 2048, *, end_id: int = 0, by_word: bool = False
