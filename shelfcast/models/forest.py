@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 from itertools import count
 
 from pyspark.ml import PipelineModel
@@ -18,7 +18,6 @@ from shelfcast.config import BEST_SELLER_FOREST, FEATURES, ForestSettings
 from shelfcast.functions.values import record
 from shelfcast.models.storage import load_pipeline, save_pipeline
 from shelfcast.session import map_concurrently, shuffle_width
-from shelfcast.sources.scratch import checkpoint
 from shelfcast.sources.tables import require_columns
 
 LABEL = "quantity"
@@ -93,8 +92,7 @@ class DemandForest:
     def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
         """Add the forest's prediction, floored at 0."""
         require_columns(rows.columns, self.features, "The table to score")
-        scored = self._poll_groves(rows) if len(self.groves) > 1 else self.model.transform(rows)
-        return scored.select(*rows.columns, F.col("forest_mean").alias(output))
+        return self.model.transform(rows).select(*rows.columns, F.col("forest_mean").alias(output))
 
     def feature_importance(self, training: DataFrame) -> DataFrame:
         """Per feature: its mean in training, and its share of the squared error that the splits remove."""
@@ -113,16 +111,6 @@ class DemandForest:
         ]
         return training.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
-    def _poll_groves(self, rows: DataFrame) -> DataFrame:
-        """The pipeline's result, but with the groves shipped to the executors at the same time instead of in turn."""
-        assembler, *groves, mean = self.model.stages
-        numbered = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
-        vectors = assembler.transform(numbered).select("_row", "features")
-        votes = map_concurrently(rows.sparkSession, lambda grove: grove.transform(vectors).drop("features"), groves)
-        stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), votes)
-        tally = stacked.groupBy("_row").agg(*[F.max(name).alias(name) for name in stacked.columns if name != "_row"])
-        return mean.transform(numbered.join(tally, "_row"))
-
 
 def _grow_grove(examples: DataFrame, settings: ForestSettings, number: int) -> RandomForestRegressionModel:
     return RandomForestRegressor(

@@ -11,7 +11,6 @@ from pyspark.sql.types import StructField, StructType
 
 from shelfcast.errors import InputError
 from shelfcast.functions.parsing import convert, convert_or_fail, field_text
-from shelfcast.functions.values import named
 from shelfcast.sources import files, schemas
 from shelfcast.sources.records import CsvRecords
 from shelfcast.sources.tables import TABLE_FORMATS, constant_table, require_columns

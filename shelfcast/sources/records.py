@@ -40,7 +40,7 @@ class CsvRecords:
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> CsvRecords:
-        """Survey the files at or in ``path``. Those with one record per line are then read without a shuffle."""
+        """Inspect the files at or in ``path``. Those with one record per line are then read without a shuffle."""
         text = spark.read.text(path, lineSep="\n")
         opening = text.where(_is_filled("value")).select(_without_return("value")).first()
         header_line = opening[0] if opening else ""
