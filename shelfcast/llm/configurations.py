@@ -8,7 +8,6 @@ the capacity alone, not on the number of pieces.
 
 from bisect import bisect_left, insort
 from collections import Counter
-from itertools import pairwise
 
 import numpy as np
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from shelfcast.llm.ranges import portions
 from shelfcast.session import estimated_bytes
-from shelfcast.sources.files import child, write_bytes
+from shelfcast.sources.files import write_bytes
 from shelfcast.sources.scratch import new_folder
 
 Columns = Mapping[str, Any]
@@ -44,7 +44,7 @@ def supply_library(spark: SparkSession) -> None:
                         folders.append((f"{prefix}/{entry.name}", entry))
                     elif entry.name.endswith(".py"):
                         modules.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
-        path = child(new_folder(spark), "shelfcast-tasks.zip")
+        path = f"{new_folder(spark)}.zip"
         write_bytes(spark, path, archive.getvalue())
         spark.sparkContext.addPyFile(path)
         _supplied_contexts.add(spark.sparkContext)
