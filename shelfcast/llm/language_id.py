@@ -21,7 +21,6 @@ from shelfcast.llm.recurrent import PADDING, Network, train
 from shelfcast.llm.tables import id_and_text, text_hash
 from shelfcast.llm.tasks import CHUNK_BYTES, chunks, on_all_cores, supply_library
 from shelfcast.llm.texts import Texts
-from shelfcast.operators.ranking import first_rows
 
 UNDETERMINED = "und"
 WINDOW, MARGIN = 256, 12
@@ -34,8 +33,8 @@ class Training:
 
     Attributes:
         units: The size of the state in each direction.
-        rows_per_language: The most sampled rows with one label, drawn by a hash of the text.
-        max_rows: The most sampled rows in all; the largest languages give way first.
+        rows_per_language: About so many distinct texts are sampled for each label, by their hash.
+        max_rows: The hard bound on the sampled rows in all; the largest languages give way first.
         bytes_per_row: The most bytes of one row, taken at a place drawn from its whole text.
         steps: The number of batches.
         batch: The sequences in a batch.
@@ -139,12 +138,21 @@ def _has_letter(text: Column) -> Column:
 
 
 def _training_sample(labelled: DataFrame, settings: Training) -> pa.Table:
-    data, size = F.col("text").cast("binary"), settings.bytes_per_row
-    start = F.pmod(text_hash(), F.greatest(F.length(data) - size, F.lit(0)) + 1).cast("int")
-    excerpts = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text"))).select(
-        F.col("lang").cast("string"), text_hash().alias("draw"), F.substring(data, start + 1, size).alias("text")
+    """Excerpts of the distinct texts with the lowest hashes in each language.
+
+    A text's ``place`` in its language is estimated from its hash and the language's size. So the scan drops all but
+    the sample, and no language is gathered in one task.
+    """
+    usable = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
+    usable = usable.select(F.col("lang").cast("string"), F.col("text").cast("binary"), text_hash().alias("draw"))
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
+    largest = F.broadcast(sizes.orderBy(F.desc("texts"), "lang").limit(settings.max_rows))
+    place = (F.col("draw") / 2.0**64 + 0.5) * F.col("texts")
+    start = F.pmod("draw", F.greatest(F.length("text") - settings.bytes_per_row, F.lit(0)) + 1).cast("int")
+    drawn = usable.join(largest, "lang").select(
+        place.alias("place"), "lang", F.substring("text", start + 1, settings.bytes_per_row).alias("text")
     )
-    drawn = first_rows(excerpts, ["draw"], settings.rows_per_language, "place", by=["lang"])
+    drawn = drawn.where(F.col("place") <= settings.rows_per_language).distinct()
     return drawn.orderBy("place", "lang").limit(settings.max_rows).select("lang", "text").toArrow()
 
 
