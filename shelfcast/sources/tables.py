@@ -43,8 +43,8 @@ def read_table(spark: SparkSession, path: str, schema: StructType, table_format:
 
 
 def write_record(row: DataFrame, path: str) -> None:
-    """Write a one-row table as a plain file with one indented JSON object, replacing the earlier one."""
-    (text,) = row.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false", "pretty": "true"})).first()
+    """Write a one-row table as a plain file with one JSON object, replacing the earlier one."""
+    (text,) = row.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).first()
     files.write_bytes(row.sparkSession, path, f"{text}\n".encode())
 
 
