@@ -8,23 +8,26 @@ A to Z are read in lower case, so shouting does not change the answer.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.ranges import covered, members, offsets_of, row_sums
+from shelfcast.llm.ranges import covered, members, offsets_of, owners, portions
 from shelfcast.llm.recurrent import PADDING, Network, train
 from shelfcast.llm.tables import id_and_text, text_hash
-from shelfcast.llm.tasks import CHUNK_BYTES, chunks, on_all_cores, supply_library
+from shelfcast.llm.tasks import on_all_cores, supply_library
 from shelfcast.llm.texts import Texts
 
 UNDETERMINED = "und"
 WINDOW, MARGIN = 256, 12
 WINDOWS_AT_ONCE = 512
+BYTES_AT_ONCE = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -92,28 +95,31 @@ class LanguageIdentifier:
         return verdicts.select("doc_id", "verdict.*")
 
     def accepted(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-        """The rows, with all their columns, whose language is determined with at least ``min_score``."""
+        """The rows, with all their columns, whose language is determined with at least ``min_score``.
+
+        If no language was learned there is nothing to judge by, and only the texts without a letter go.
+        """
+        if not self.languages:
+            return docs.where(_has_letter(F.col("text")))
         judged = docs.select(F.struct("*").alias("row"), self._verdict(docs).alias("verdict"))
         sure = (F.col("verdict.lang_pred") != UNDETERMINED) & (F.col("verdict.score") >= min_score)
         return judged.where(sure).select("row.*")
 
-    def label_positions(self, texts: Texts) -> np.ndarray:
-        """The probabilities ``[language, byte]`` for all bytes of the texts."""
-        lengths = np.diff(texts.offsets)
-        counts = -(-lengths // WINDOW)
+    def label_positions(self, texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of windows in order: each window's text, and the probabilities ``[language, position, window]``.
+
+        Positions beyond the end of a text have probability 0 for every language.
+        """
+        counts = -(-np.diff(texts.offsets) // WINDOW)
         symbols, starts = _padded(texts, counts * WINDOW + 2 * MARGIN)
-        firsts = np.repeat(starts, counts) + WINDOW * members(np.zeros_like(counts), counts)
-        slots = WINDOW * offsets_of(counts)
-        real = covered(slots[:-1], slots[:-1] + lengths, slots[-1]).reshape(-1, WINDOW)
-        labelled, done = np.empty((len(self.languages), len(texts.data)), np.float32), 0
+        text = owners(offsets_of(counts))
+        firsts = starts[text] + WINDOW * members(np.zeros_like(counts), counts)
         for start in range(0, len(firsts), WINDOWS_AT_ONCE):
             batch = slice(start, start + WINDOWS_AT_ONCE)
-            windows = sliding_window_view(symbols, WINDOW + 2 * MARGIN)[firsts[batch]]
-            stop = done + np.count_nonzero(real[batch])
-            for row, probabilities in zip(labelled, self.network.probabilities(windows.T)):
-                row[done:stop] = probabilities[MARGIN:-MARGIN].T[real[batch]]
-            done = stop
-        return labelled
+            windows = sliding_window_view(symbols, WINDOW + 2 * MARGIN)[firsts[batch]].T.copy()
+            probabilities = self.network.probabilities(windows)
+            probabilities *= windows != PADDING
+            yield text[batch], probabilities[:, MARGIN:-MARGIN]
 
     def _verdict(self, docs: DataFrame) -> Column:
         supply_library(docs.sparkSession)
@@ -123,12 +129,13 @@ class LanguageIdentifier:
         return F.arrow_udf(self._classify, "lang_pred string, score double").asNondeterministic()(readable)
 
     def _classify(self, column: pa.Array) -> pa.Array:
-        pooled = [np.zeros((1 + len(self.languages), 0))]
-        for chunk in chunks(pa.record_batch({"text": column}), "text", 4 * CHUNK_BYTES):
-            texts = Texts.of(chunk["text"])
-            sums = [row_sums(row, texts.offsets) for row in self.label_positions(texts)]
-            pooled.append(np.stack([np.zeros(len(texts)), *sums]) / np.maximum(np.diff(texts.offsets), 1))
-        scores = np.concatenate(pooled, axis=1)
+        # The first label is "und", which wins only where there was nothing to read.
+        lengths = pc.binary_length(column).fill_null(0).to_numpy()
+        scores = np.zeros((1 + len(self.languages), len(column)))
+        for rows in portions(lengths, BYTES_AT_ONCE):
+            for text, probabilities in self.label_positions(Texts.of(column[rows])):
+                np.add.at(scores[1:].T, rows.start + text, probabilities.sum(axis=1).T)
+        scores /= np.maximum(lengths, 1)
         names = pa.array([UNDETERMINED, *self.languages]).take(scores.argmax(axis=0))
         return pa.StructArray.from_arrays([names, np.minimum(scores.max(axis=0), 1)], ["lang_pred", "score"])
 

@@ -40,8 +40,9 @@ def test_backpropagation_agrees_with_finite_differences():
 
 def test_every_position_of_a_mixed_text_gets_its_own_label(identifier):
     assert identifier.languages == ("down", "up")
-    labels = identifier.label_positions(Texts.of(pa.array([UP * 3 + DOWN * 4, "", DOWN]))).argmax(axis=0)
-    assert (labels == [1] * 360 + [0] * 600).mean() > 0.97
+    ((text, probabilities),) = identifier.label_positions(Texts.of(pa.array([UP * 3 + DOWN * 4, "", DOWN])))
+    labels = probabilities.argmax(axis=0).T[probabilities.any(axis=0).T]
+    assert text.tolist() == [0, 0, 0, 0, 2] and (labels == [1] * 360 + [0] * 600).mean() > 0.97
 
 
 def test_a_very_long_text_is_judged_by_all_of_it(spark, identifier):
@@ -66,8 +67,9 @@ def test_a_tie_goes_to_the_first_language(spark, identifier):
 
 @pytest.mark.parametrize("rows, verdict", [([], ("und", 0)), (EXAMPLES[:1], ("up", 1))])
 def test_fewer_than_two_languages(spark, rows, verdict):
-    identified = LanguageIdentifier.fit(frame(spark, rows, LABELLED), QUICK).identify(frame(spark, [(1, "word")]))
-    assert bag(identified, "lang_pred", "score") == Counter([verdict])
+    identifier, docs = LanguageIdentifier.fit(frame(spark, rows, LABELLED), QUICK), frame(spark, [(1, "a"), (2, "2")])
+    assert bag(identifier.identify(docs), "lang_pred", "score") == Counter([verdict, ("und", 0)])
+    assert bag(identifier.accepted(docs), "doc_id") == Counter([(1,)])
 
 
 def test_training_ignores_ids_and_row_order(spark, identifier):
