@@ -22,8 +22,8 @@ from shelfcast.llm.tables import read_corpus, stored
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows that have a ``lang``, and drop texts in which none reaches one half.
 
-    Texts that are null or have no letter go too, and so does everything if no row has a label to learn from. A row's
-    own label neither decides its fate nor changes. Repeated rows stay or go together.
+    Texts that are null or have no letter go too; if no row has a label to learn from, only those go. A row's own
+    label neither decides its fate nor changes. Repeated rows stay or go together.
     """
     return LanguageIdentifier.fit(docs).accepted(docs, min_score=0.5)
 
