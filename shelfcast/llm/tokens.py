@@ -2,6 +2,7 @@
 
 import os
 import re
+import string
 import struct
 from functools import partial
 
@@ -10,6 +11,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from shelfcast.errors import SetupError
 from shelfcast.llm.ranges import members, offsets_of, owners
@@ -23,7 +25,7 @@ TOKEN = np.dtype("<u4")
 REMEMBERED_WORDS = 1_300_000
 REMEMBERED_BYTES = 32
 
-_LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?]*)")
+_LATIN_WORD = re.compile(f"([A-Za-zÀ-ÖØ-öø-ÿ]+)([{re.escape(string.punctuation)}]*)")
 _PROBE = "A Word,  then\tMORE words.\nÉté 42 times; isn't it?"
 
 
@@ -51,15 +53,19 @@ class WordEncoder(dict):
     """Passes each word to the tokenizer once, and remembers the ids of up to ``REMEMBERED_WORDS`` words.
 
     This gives the ids of :class:`TextEncoder` several times faster, for a tokenizer that drops white space, folds
-    case and keeps punctuation apart from letters.
+    case, keeps accents and splits punctuation from letters. A probe text refuses most others.
     """
 
     def __init__(self, plain: TextEncoder):
         super().__init__()
         self.plain, tokenizer = plain, plain.tokenizer
+        self._stages = (tokenizer.pre_tokenizer or WhitespaceSplit()).pre_tokenize_str, tokenizer.model.tokenize
         probe = " ".join([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())]).encode()
-        if None in (tokenizer.normalizer, tokenizer.pre_tokenizer) or self.encode(probe) != plain.encode(probe):
-            raise ValueError("This tokenizer depends on spacing or case, so it cannot be applied word by word.")
+        if self.encode(probe) != plain.encode(probe):
+            raise ValueError("This tokenizer gives other ids if it is applied word by word.")
+
+    def __reduce__(self) -> tuple:
+        return WordEncoder, (self.plain,)
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as little-endian 32-bit numbers, without added special tokens."""
@@ -80,12 +86,10 @@ class WordEncoder(dict):
         return ids
 
     def _encode_stem(self, stem: str) -> bytes:
-        """Lower-case letters hold no special token, so they can go straight through the tokenizer's stages."""
-        tokenizer = self.plain.tokenizer
-        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(
-            stem if stem.isascii() else tokenizer.normalizer.normalize_str(stem)
-        )
-        ids = [token.id for piece, _ in pieces for token in tokenizer.model.tokenize(piece)]
+        """Lower-case letters need no normalising, and those of ASCII no splitting or recoding either."""
+        split, tokenize = self._stages
+        pieces = [stem] if stem.isascii() else [piece for piece, _ in split(stem)]
+        ids = [token.id for piece in pieces for token in tokenize(piece)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
 
