@@ -25,7 +25,7 @@ from shelfcast.llm.ranges import members, portions
 from shelfcast.llm.tables import constant, stored
 from shelfcast.llm.tasks import Columns, map_groups
 from shelfcast.operators.joins import PIECES_PER_PARTITION, join_dimension
-from shelfcast.session import shuffle_width
+from shelfcast.session import expansion_width, shuffle_width
 
 BITS = 64
 COVERING_RADIUS = 1
@@ -124,7 +124,9 @@ def spanning_links(
         F.ceil(F.count_if("resident") * stride / tile).alias("rows"),
         F.ceil(F.count_if(~F.col("resident")) * stride / tile).alias("columns"),
     )
-    replicas = join_dimension(_at_anchors(fingerprints, fields), stored(crowded.where("columns > 1")), "anchor")
+    # Eight bytes grow into dozens of rows here, so the size of the files would give too few tasks.
+    spread = fingerprints.repartition(expansion_width(fingerprints), "fingerprint")
+    replicas = join_dimension(_at_anchors(spread, fields), stored(crowded.where("columns > 1")), "anchor")
 
     # A resident takes one row of its anchor's grid of tiles and a visitor one column, so each pair meets once.
     rows, columns, resident = F.greatest("rows", F.lit(1)), F.greatest("columns", F.lit(1)), F.col("resident")
