@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.errors import InputError
 from shelfcast.functions.calendar import DayRange, date_literal, month_label, on_days, week_ending
 from shelfcast.functions.values import named
 from shelfcast.operators.joins import fits_broadcast, without_rows
@@ -193,6 +194,8 @@ class SeenRows(_ParquetFolder):
         state = self._manifest.read()
         if state.get("batch") == batch:
             return self._newest(state["side"])
+        if state.get("batch", -1) + 1 != batch:
+            raise InputError(f"{self.path} does not end at the batch before {batch}; use a new output folder.")
         fresh, counts, side = rows.select(self.schema.names).distinct(), {}, 0
         if state:
             counts, side = self._file_away(self._newest(state["side"]), state["counts"]), 1 - state["side"]

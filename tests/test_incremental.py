@@ -77,6 +77,11 @@ def test_a_small_batch_is_compared_with_the_stored_rows_before_they_are_shuffled
     assert re.search(r"BroadcastHashJoin .*LeftSemi", plan)
 
 
+def test_seen_rows_that_do_not_match_the_streams_progress_are_refused(spark, tmp_path):
+    with pytest.raises(InputError, match="does not end at the batch before 3"):
+        SeenRows(spark, str(tmp_path / "seen"), TOTALS, by_month("day")).first_seen(frame(spark, TOTALS, []), 3)
+
+
 def test_merged_deliveries_hold_each_line_once(spark, messy_shop, tmp_path, despite_stops):
     tables = shops.messy_tables()
     delivered = tables.pop("sales_file_lines")
