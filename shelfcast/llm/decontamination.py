@@ -4,7 +4,7 @@ Both sides keep the lowest k-gram fingerprint of every window. Equal windows kee
 fingerprints meets every shared window. Each hit is then extended word by word in both directions, which discards
 chance hits and makes the result exact.
 
-A fingerprint travels with the few words around it, so the documents themselves are never shuffled. A bit set of
+A fingerprint travels with the few words around it, so the join never moves the documents. A bit set of
 fixed size holds back most fingerprints that the benchmark lacks; a larger benchmark only makes it let more through.
 """
 

@@ -1,7 +1,7 @@
 """Finding license texts and notices in documents by patience alignment with templates.
 
 Every whole text is searched for the first mark of each template. The template is aligned with the words around each
-such place, and its coverage is the share of its words that align. Nothing is shuffled.
+such place, and its coverage is the share of its words that align.
 """
 
 from __future__ import annotations

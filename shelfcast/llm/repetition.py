@@ -56,7 +56,7 @@ class Repeats(NamedTuple):
 
 
 def judge_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules()) -> DataFrame:
-    """Measure each document and decide whether it is kept. Nothing is shuffled.
+    """Measure each document and decide whether it is kept, in one pass over the table.
 
     Words are runs of anything but ASCII white space. A null or empty text has zero for every measure and fails the
     base rules. Each row is judged on its whole text alone, whatever its id and however often it occurs; a value
