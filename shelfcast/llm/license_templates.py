@@ -7,8 +7,9 @@ class Template(NamedTuple):
     """One wording of a license.
 
     Attributes:
-        marks: Words of the text, separated by spaces, that set it apart from similar licenses. A match must align
-            them all. The search starts from the first, which should be a rare word.
+        marks: Words of the text, separated by spaces, that set it apart from similar licenses, such as a name or a
+            version. A match must align them all. The search starts from the first, which should be a rare word.
+            Leave it empty where the wording as a whole identifies the license; any word may then be edited.
     """
 
     license: str
@@ -66,12 +67,12 @@ _CREATIVE_COMMONS = {
 }
 
 TEMPLATES = (
-    Template("MIT", "sublicense", _MIT),
+    Template("MIT", "", _MIT),
     Template("MIT", "MIT License", "Released under the MIT License."),
     Template("MIT", "MIT License", "Licensed under the MIT License."),
-    Template("ISC", "hereby fee", _ISC),
-    Template("BSD-2-Clause", "reproduce", _BSD),
-    Template("BSD-3-Clause", "endorse", f"{_BSD} {_BSD_THIRD_CLAUSE}"),
+    Template("ISC", "", _ISC),
+    Template("BSD-2-Clause", "", _BSD),
+    Template("BSD-3-Clause", "", f"{_BSD} {_BSD_THIRD_CLAUSE}"),
     Template("Apache-2.0", "Apache 2", _APACHE),
     Template("Apache-2.0", "Apache 2", "Licensed under the Apache License, Version 2.0."),
     Template("MPL-2.0", "Mozilla 2", _MPL),

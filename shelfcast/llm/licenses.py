@@ -1,12 +1,12 @@
 """Finding license texts and notices in documents by patience alignment with templates.
 
-Every whole text is searched for the first mark of each template. The template is aligned with the words around each
-such place, and its coverage is the share of its words that align.
+Every whole text is searched for each template's *seeds*: words of which any match must hold at least one. The
+template is aligned with the words around each such place, and its coverage is the share of its words that align.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -40,28 +40,37 @@ class Match(NamedTuple):
 
 @dataclass(frozen=True)
 class _Pattern:
-    """A template as word fingerprints, with the words to look at ``before`` and ``after`` its first mark."""
+    """A template as word fingerprints, of which ``needed`` must align, with ``spare`` words to look at on each side."""
 
     license: str
     words: list[int]
+    counts: Counter[int]
     marks: list[int]
-    before: int
-    after: int
+    seeds: list[int]
+    needed: int
+    spare: int
 
     @classmethod
-    def of(cls, template: Template, slack: float) -> _Pattern:
-        words, marks = (_words(pa.array([text])).hashes().tolist() for text in (template.text, template.marks))
-        if not marks or not set(marks) <= set(words):
-            raise ValueError(f"The marks of a template for {template.license} must be words of its text.")
-        place, spare = words.index(marks[0]), round(slack * len(words))
-        return cls(template.license, words, marks, place + spare, len(words) - place + spare)
-
-    def match(self, words: Words, hashes: np.ndarray, text: int, place: int) -> Match | None:
-        """The alignment around a mark, with bytes counted through the batch; none unless all marks align."""
-        low, high = max(place - self.before, words.offsets[text]), min(place + self.after, words.offsets[text + 1])
-        around = hashes[low:high].tolist()
-        pairs = patience_alignment(around, self.words) if set(around).issuperset(self.marks) else []
-        if not {self.words[at] for _, at in pairs}.issuperset(self.marks):
+    def of(cls, template: Template, min_coverage: float, slack: float) -> _Pattern:
+        """The seeds are places in the template: its first mark, or else one more long word than may be missing."""
+        spelled, marked = (_words(pa.array([text])) for text in (template.text, template.marks))
+        words, marks = spelled.hashes().tolist(), marked.hashes().tolist()
+        if not words or not set(marks) <= set(words):
+            raise ValueError(f"A template for {template.license} needs words, and its marks must be among them.")
+        needed = next(count for count in range(1, len(words) + 1) if count / len(words) >= min_coverage)
+        longest_first = np.argsort(spelled.starts - spelled.stops, kind="stable").tolist()
+        seeds = [words.index(marks[0])] if marks else longest_first[: len(words) - needed + 1]
+        return cls(template.license, words, Counter(words), marks, seeds, needed, round(slack * len(words)))
+
+    def match(self, words: Words, hashes: np.ndarray, text: int, first: int) -> Match | None:
+        """The alignment with a text where the template would begin at about the batch's word ``first``, if any."""
+        low = max(first - self.spare, words.offsets[text])
+        around = hashes[low : min(first + len(self.words) + self.spare, words.offsets[text + 1])].tolist()
+        present = self.counts.keys() & around
+        if sum(map(self.counts.get, present)) < self.needed or not present.issuperset(self.marks):
+            return None
+        pairs = patience_alignment(around, self.words)
+        if len(pairs) < self.needed or not {self.words[at] for _, at in pairs}.issuperset(self.marks):
             return None
         start, stop = words.starts[low + pairs[0][0]], words.stops[low + pairs[-1][0]]
         return Match(self.license, len(pairs) / len(self.words), len(pairs), len(self.words) - len(pairs), start, stop)
@@ -79,15 +88,18 @@ def scan_licenses(
 
     Args:
         min_coverage: The share of a template's words that must align.
-        slack: The words that may be inserted on each side of the first mark, as a share of the template's.
+        slack: The words that may be inserted on each side of a seed, as a share of the template's.
 
     Returns:
         Per row: ``doc_id`` and its ``matches``, best first, with the fields of :class:`Match`.
     """
-    by_mark = defaultdict(list)
-    for pattern in (_Pattern.of(template, slack) for template in templates):
-        by_mark[pattern.marks[0]].append(pattern)
-    scan = partial(_scan, dict(by_mark), min_coverage)
+    if not 0 < min_coverage <= 1:
+        raise ValueError("The coverage must be above 0 and at most 1.")
+    by_seed = defaultdict(list)
+    for pattern in (_Pattern.of(template, min_coverage, slack) for template in templates):
+        for seed in pattern.seeds:
+            by_seed[pattern.words[seed]].append((pattern, seed))
+    scan = partial(_scan, dict(by_seed))
     return map_chunks(on_all_cores(id_and_text(docs)), scan, f"doc_id long, matches {_MATCHES}")
 
 
@@ -95,17 +107,17 @@ def _words(column: pa.Array) -> Words:
     return Texts.of(column).lower().words(ALPHANUMERIC)
 
 
-def _scan(by_mark: dict[int, list[_Pattern]], min_coverage: float, docs: pa.RecordBatch) -> Columns:
+def _scan(by_seed: dict[int, list[tuple[_Pattern, int]]], docs: pa.RecordBatch) -> Columns:
     words, text_starts = _words(docs["text"]), Texts.of(docs["text"]).offsets
     hashes = words.hashes()
-    places = np.flatnonzero(pc.is_in(hashes, pa.array(list(by_mark), pa.uint64())))
-    found = [[] for _ in range(len(docs))]
-    for place, text, mark in zip(places.tolist(), owners(words.offsets, places).tolist(), hashes[places].tolist()):
-        for pattern in by_mark[mark]:
-            match, base = pattern.match(words, hashes, text, place), text_starts[text]
-            if match and match.coverage >= min_coverage:
-                found[text].append(match._replace(start=match.start - base, stop=match.stop - base))
-    return {"doc_id": docs["doc_id"], "matches": [_best_apart(matches) for matches in found]}
+    places = np.flatnonzero(pc.is_in(hashes, pa.array(list(by_seed), pa.uint64())))
+    found = [set() for _ in range(len(docs))]
+    for place, text, word in zip(places.tolist(), owners(words.offsets, places).tolist(), hashes[places].tolist()):
+        for pattern, seed in by_seed[word]:
+            if match := pattern.match(words, hashes, text, place - seed):
+                base = text_starts[text]
+                found[text].add(match._replace(start=match.start - base, stop=match.stop - base))
+    return {"doc_id": docs["doc_id"], "matches": [_best_apart(sorted(matches)) for matches in found]}
 
 
 def _best_apart(matches: Iterable[Match]) -> list[Match]:

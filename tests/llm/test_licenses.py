@@ -1,5 +1,6 @@
 """Patience alignment and the license scan. The notices stand in made-up documents."""
 
+import re
 from collections import Counter
 from itertools import combinations, pairwise
 
@@ -65,6 +66,16 @@ def test_an_edited_text_matches_but_a_shuffled_or_renamed_one_does_not(spark):
     assert shuffled == renamed == scattered == []
 
 
+@pytest.mark.parametrize("name", ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"])
+def test_a_full_text_is_found_whichever_words_are_edited(spark, name):
+    words = re.findall(r"\w+", next(template.text for template in TEMPLATES if template.license == name))
+    longest_fifth = sorted(range(len(words)), key=lambda place: -len(words[place]))[: len(words) // 5]
+    edits = [*([place] for place in range(len(words))), longest_fifth]
+    texts = [" ".join("edited" if place in edit else word for place, word in enumerate(words)) for edit in edits]
+    found = matches_in(spark, *(f"{prose(1, 40)} {text} {prose(2, 40)}" for text in texts))
+    assert [[match.license for match in matches] for matches in found] == [[name]] * len(edits)
+
+
 def test_every_notice_of_a_very_long_text_is_listed_and_ties_go_to_the_earlier(spark):
     twice = "All rights reserved. " * 2
     (matches,) = matches_in(spark, f"{twice}{prose(1, 200_000)} Released under the MIT License.")
