@@ -6,12 +6,17 @@ chance hits and makes the result exact.
 
 A fingerprint travels with the few words around it, so the join never moves the documents. A bit set of
 fixed size holds back most fingerprints that the benchmark lacks; a larger benchmark only makes it let more through.
+
+Stock phrases, such as "which of the following is the", would pair every document with every item that has them. So
+items with the same words around a fingerprint are merged into one *excerpt*, and a fingerprint that still has many
+excerpts is split, on both sides, by the windows that chose it. A fingerprint then meets only a few excerpts.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +39,14 @@ _PRINTS = "prints array<struct<fingerprint: long, position: long, before: string
 
 @dataclass(frozen=True)
 class Winnowing:
-    """Any ``window`` words that an item and a document share are found, through fingerprints of ``gram`` words."""
+    """Any ``window`` words that an item and a document share are found, through fingerprints of ``gram`` words.
+
+    A fingerprint with more than ``max_excerpts`` is split. That changes the cost, never the words or items found.
+    """
 
     window: int = 10
     gram: int = 6
+    max_excerpts: int = 8
 
     def __post_init__(self) -> None:
         if min(self.window, self.gram) < 1:
@@ -49,6 +58,14 @@ class Winnowing:
         return found._replace(key=combine(found.key, np.uint64(window)))
 
 
+class Search(NamedTuple):
+    """The ``scanned`` documents, their extended ``hits`` on excerpts, and the ``sources``: each excerpt's items."""
+
+    scanned: DataFrame
+    hits: DataFrame
+    sources: DataFrame
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
     """Mark each word of a document that lies in a window of words from a ``benchmark`` item (``item_id``, ``text``).
 
@@ -61,8 +78,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowi
         Per row: ``doc_id``, ``n_words``, ``n_hit`` (marked words), ``spans`` (the extended hits as sorted word
         ranges, which may overlap), ``item_ids`` (as sorted strings) and ``contaminated``.
     """
-    scanned, hits = _search(docs, benchmark, winnowing)
-    found = hits.groupBy("serial").agg(
+    scanned, hits, sources = _search(docs, benchmark, winnowing)
+    attributed = join_dimension(hits.select("serial", "start", "stop", "excerpt"), sources, "excerpt")
+    found = attributed.groupBy("serial").agg(
         F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
@@ -79,15 +97,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowi
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_contamination` marks nothing."""
-    _, hits = _search(docs, benchmark, winnowing)
+    hits = _search(docs, benchmark, winnowing).hits
     return keyed_rows(docs).join(stored(hits.select("document").distinct()), "document", "left_anti").select("row.*")
 
 
-def _search(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing) -> tuple[DataFrame, DataFrame]:
-    """Every document's ``serial`` number and word count, and the extended hits that span a whole window."""
+def _search(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing) -> Search:
+    """Give every document a ``serial`` number and a word count, and find the hits that span a whole window."""
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
     items = map_chunks(items, partial(_winnow_items, winnowing), f"item_id string, window int, {_PRINTS}")
     item_prints = stored(items.select("item_id", "window", F.inline("prints")).drop("position").distinct())
+    sizes = _excerpts(item_prints).groupBy("fingerprint", F.col("window").alias("split_by")).count()
+    crowded = stored(sizes.where(F.col("count") > winnowing.max_excerpts).drop("count"))
     windows = item_prints.agg(F.collect_set("window")).first()[0] or [winnowing.window]
     sieve = docs.sparkSession.sparkContext.broadcast(_sieve(item_prints))
 
@@ -98,13 +118,43 @@ def _search(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing) -> tupl
     )
     scanned = stored(scanned.withColumn("serial", F.monotonically_increasing_id()))
     doc_prints = scanned.select("serial", document_key(F.col("variant")).alias("document"), F.inline("prints"))
-    hits = join_dimension(doc_prints, item_prints, "fingerprint", "_item", how="inner")
+    if not crowded.isEmpty():
+        doc_prints, item_prints = _split(doc_prints, crowded), stored(_split(item_prints, crowded))
+    hits = join_dimension(doc_prints, _excerpts(item_prints), "fingerprint", "_item", how="inner")
 
     # Both directions begin with the first word of the gram.
     forwards = _common_prefix(F.split("after", " "), F.split("after_item", " "))
     backwards = _common_prefix(F.reverse(F.split("before", " ")), F.reverse(F.split("before_item", " ")))
     extended = hits.withColumns({"start": F.col("position") + 1 - backwards, "stop": F.col("position") + forwards})
-    return scanned, extended.where(F.col("stop") - F.col("start") >= F.col("window"))
+    whole = extended.where(F.col("stop") - F.col("start") >= F.col("window"))
+    return Search(scanned, whole, item_prints.select(_excerpt(), "item_id"))
+
+
+def _excerpt() -> Column:
+    return F.concat_ws("|", "window", "before", "after").alias("excerpt")
+
+
+def _excerpts(item_prints: DataFrame) -> DataFrame:
+    return item_prints.drop("item_id").distinct().select("*", _excerpt())
+
+
+def _split(prints: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Replace each crowded fingerprint by one for every window of ``split_by`` words that chose it."""
+    before, after, window = F.split("before", " "), F.split("after", " "), F.col("split_by")
+
+    def one_window(lead: Column) -> Column:
+        up_to, onwards = F.slice(before, -lead, lead), F.slice(after, 1, window + 1 - lead)
+        return F.struct(
+            F.xxhash64("fingerprint", up_to, onwards).alias("fingerprint"),
+            F.array_join(up_to, " ").alias("before"),
+            F.array_join(onwards, " ").alias("after"),
+        )
+
+    parts = ("fingerprint", "before", "after")
+    shortest_lead = window + 1 - F.size(after)
+    leads = F.filter(F.sequence(F.lit(1), window), lambda lead: lead.between(shortest_lead, F.size(before)))
+    pieces = F.when(window.isNull(), F.array(F.struct(*parts))).otherwise(F.transform(leads, one_window))
+    return join_dimension(prints, crowded, "fingerprint").select(*prints.drop(*parts).columns, F.inline(pieces))
 
 
 def _sieve(prints: DataFrame) -> np.ndarray:

@@ -6,9 +6,10 @@ from hashlib import sha256
 
 import pytest
 
-from shelfcast.llm import jobs
+from shelfcast.llm import decontamination, jobs
 from shelfcast.llm.decontamination import Winnowing, find_contamination, without_contaminated
 from shelfcast.llm.tables import read_corpus
+from shelfcast.operators.joins import join_dimension
 from tests.llm.corpora import ascii_lower, bag, frame, odd_texts, prose, tangled
 
 ITEMS = "item_id long, text string"
@@ -38,7 +39,10 @@ def summary(result):
     return bag(result.selectExpr("doc_id", "n_words", "n_hit", "array_join(item_ids, ',')", "contaminated"), "*")
 
 
-@pytest.mark.parametrize("session, winnowing", [("spark", Winnowing()), ("cluster_like", Winnowing(7, 2))])
+@pytest.mark.parametrize(
+    "session, winnowing",
+    [("spark", Winnowing()), ("cluster_like", Winnowing(7, 2)), ("cluster_like", Winnowing(max_excerpts=0))],
+)
 def test_every_shared_window_is_found_with_or_without_broadcasts(request, session, winnowing):
     spark, texts = request.getfixturevalue(session), tangled(3, 60)
     short = [(200 + length, prose(3, length, 30).upper().replace(" ", ", ")) for length in (1, 2, 5, 9)]
@@ -56,6 +60,25 @@ def test_nine_shared_words_are_clean_and_ten_are_not(spark):
     assert bag(clean, "doc_id", "text") == Counter([(1, " ".join(words[7:16])), (3, None)])
 
 
+def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark, monkeypatch):
+    def around(phrase, seed):
+        return f"{prose(f'{seed} before', 8)} {phrase} {prose(f'{seed} after', 8)}"
+
+    def counting(facts, dimension, key, *arguments, **options):
+        joined = join_dimension(facts, dimension, key, *arguments, **options)
+        if key == "fingerprint":
+            pairs.append(joined.count())
+        return joined
+
+    pairs, phrase, instruction = [], prose("phrase", 9), prose("instruction", 14)
+    items = [(number, around(phrase if number % 3 else instruction, f"item {number}")) for number in range(450)]
+    rows = [(number, around(phrase if number % 3 else instruction, number)) for number in range(450)] + items[:3]
+    monkeypatch.setattr(decontamination, "join_dimension", counting)
+    found = find_contamination(frame(spark, rows), frame(spark, items, ITEMS))
+    assert summary(found) == Counter(contamination(rows, items))
+    assert max(pairs) < 10 * len(rows)
+
+
 def test_empty_tables(spark):
     without_items = find_contamination(frame(spark, [(1, "a b")]), frame(spark, [], ITEMS))
     assert summary(without_items) == Counter([(1, 2, 0, "", False)])
