@@ -37,6 +37,9 @@ FOLLOW_UP_WEEKS = 4
 # Stock of at least this many times the next six weeks' demand proves to be overstock.
 OVERSTOCK_FACTOR = 2
 
+# At most this share of the pairs that sell at a steady rate is taken for phantom stock by chance.
+PHANTOM_CHANCE = 0.0001
+
 DAYS_PER_YEAR = 365
 
 
@@ -201,6 +204,32 @@ def corrected_demand(history: DemandHistory) -> DataFrame:
     )
 
 
+def silent_stock(stock: StockHistory, sales: DataFrame, max_chance: float = PHANTOM_CHANCE) -> DataFrame:
+    """The pairs that end with stock on record, yet have not sold for implausibly long.
+
+    A day is available if it has stock or demand, and the ``silent_days`` are the available ones after the last sale.
+    At a steady rate, the ``selling_days`` could fall on any available days. ``chance`` is an upper bound of the
+    probability that they all miss the silent ones, so a few sales long ago prove little, and an empty shelf nothing.
+    """
+    day, last_day, last_sale, sold = F.col("day"), F.col("last_day"), F.col("last_sale"), F.col("demand") > 0
+    in_stock = F.col("stock") > 0
+    available = F.when(in_stock, F.datediff(last_day, day) + 1).otherwise(sold.cast("int"))
+    silent = F.when(in_stock & (day >= last_sale), available - sold.cast("int"))
+    pairs = (
+        stock.with_sales(sales)
+        .withColumn("last_sale", F.max(F.when(sold, day)).over(Window.partitionBy(*STORE_SKU)))
+        .groupBy(*STORE_SKU, "last_sale")
+        .agg(
+            F.max_by("stock", day).alias("stock_on_hand"),
+            F.count_if(sold).alias("selling_days"),
+            F.sum(available).alias("available_days"),
+            total(silent).alias("silent_days"),
+        )
+        .withColumn("chance", F.pow(1 - ratio("silent_days", "available_days"), "selling_days"))
+    )
+    return pairs.where((F.col("stock_on_hand") > 0) & (F.col("chance") < max_chance))
+
+
 def risk_backtest(stock: StockHistory, history: DemandHistory, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
     """Score every past week with the stock and the demand known then, and count what followed each action."""
     weeks, units, origin, level = history.weeks, F.col("units"), F.col("origin"), F.col("stock_on_hand")

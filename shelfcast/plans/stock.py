@@ -52,6 +52,17 @@ def inventory_turnover(spark: SparkSession, input_dir: str) -> DataFrame:
     return stock.turnover(inputs.stock_history, inputs.sales, inputs.products)
 
 
+@job
+def phantom_stock(spark: SparkSession, input_dir: str, max_chance: float = stock.PHANTOM_CHANCE) -> DataFrame:
+    """List the shelves to recount: stock is on record, yet a product that used to sell there has stopped.
+
+    Stock that exists only on paper is never reordered, and its missing sales pull the forecast down.
+    """
+    inputs = Inputs(spark, input_dir)
+    # Only whether a day has a sale matters, so the repeated lines need not be removed first.
+    return stock.silent_stock(inputs.stock_history, inputs.raw_sales, max_chance)
+
+
 @job
 def risk_score_backtest(spark: SparkSession, input_dir: str, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
     """Replay the risk scoring at every past week, and count the stockouts and overstock that followed each action."""

@@ -419,6 +419,19 @@ STOCK_HISTORY = {
         [("Pantry", "2020-11", 3, 2 / 3, 20, 7, 42, 255.5), ("Pantry", "2020-12", 3, 1 / 3, 20, -1, -6, -36.5)],
     ),
     "lost_sales_estimate": Example(COUNTED, [("A", sunday(4), 2, 3, 2 * 7 / 56, 3.25, 2.5)]),
+    # A stops with stock left and ran out in between. B sold out, C goes on selling, and D sold only once.
+    "phantom_stock": Example(
+        shop(
+            [on_day(sku, number) for sku, days in zip("ABCD", (20, 20, 50, 1)) for number in range(days)]
+            + [on_day("A", 19), on_day("A", 45, -1)],
+            TWO_CATEGORIES,
+            stock_history=[
+                *[reading(entry, sku, 0, 60) for entry, sku in enumerate("ABCD")],
+                *[reading(4, "A", 25, 0), reading(5, "A", 35, 7), reading(6, "B", 19, 0), reading(7, "B", 49, 9)],
+            ],
+        ),
+        [("S1", "A", day(19), 7, 20, 40, 20, 0.5**20)],
+    ),
     "risk_score_backtest": Example(
         shop(
             weekly("A", [4] * 14) + weekly("B", [4] * 14),
