@@ -209,7 +209,7 @@ def silent_stock(stock: StockHistory, sales: DataFrame, max_chance: float = PHAN
 
     A day is available if it has stock or demand, and the ``silent_days`` are the available ones after the last sale.
     At a steady rate, the ``selling_days`` could fall on any available days. ``chance`` is an upper bound of the
-    probability that they all miss the silent ones, so a few sales long ago prove little, and an empty shelf nothing.
+    probability that they all miss the silent ones, so one sale long ago proves little, and an empty shelf nothing.
     """
     day, last_day, last_sale, sold = F.col("day"), F.col("last_day"), F.col("last_sale"), F.col("demand") > 0
     in_stock = F.col("stock") > 0
