@@ -5,15 +5,19 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import SetupError
-from shelfcast.sources.files import child
+from shelfcast.sources.files import child, remove_own_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
+_temporary: ContextVar[list[str]] = ContextVar("temporary_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,6 +37,29 @@ def new_folder(spark: SparkSession) -> str:
     return child(shared_folder(spark), f"tables-{uuid.uuid4().hex}")
 
 
+def table_folder(spark: SparkSession) -> str:
+    """A :func:`new_folder` for an intermediate table. It lasts as long as the enclosing :func:`temporary_tables`."""
+    path = new_folder(spark)
+    _temporary.get([]).append(path)
+    return path
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that are made inside the block when it ends, so write its results out first.
+
+    Tables from before the block, or from jobs that run beside it, stay.
+    """
+    made: list[str] = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for path in made:
+            remove_own_folder(spark, path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, and continue from there."""
     shared_folder(rows.sparkSession)
@@ -41,7 +68,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def measured(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, so that a join sees the table's real size and not an estimate."""
-    path = new_folder(rows.sparkSession)
+    path = table_folder(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

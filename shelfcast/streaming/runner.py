@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import InputError
 from shelfcast.sources import files, schemas
+from shelfcast.sources.scratch import temporary_tables
 from shelfcast.sources.tables import ResultFolder
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -49,10 +50,16 @@ class Feed:
     def follow(self, handle: BatchHandler, folder: ResultFolder) -> None:
         """Hand every batch and its number to ``handle``, and keep the progress in ``folder``.
 
-        After a stop, the unfinished batch comes again with the same rows and number.
+        After a stop, the unfinished batch comes again with the same rows and number. A batch's intermediate tables
+        end with it, so they do not pile up under a stream that keeps running.
         """
+
+        def handle_and_release(rows: DataFrame, batch: int) -> None:
+            with temporary_tables(self.spark):
+                handle(rows, batch)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = self.open().writeStream.foreachBatch(handle).trigger(**trigger)
+        writer = self.open().writeStream.foreachBatch(handle_and_release).trigger(**trigger)
         query = writer.option("checkpointLocation", folder.path("progress")).start()
         try:
             query.awaitTermination()
