@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from shelfcast.errors import InputError
 from shelfcast.session import map_concurrently
 from shelfcast.sources import files
+from shelfcast.sources.tables import require_replaceable
 
 
 class _PipelineWriter(MLWriter):
@@ -25,8 +26,10 @@ class _PipelineWriter(MLWriter):
 
 
 def save_pipeline(model: PipelineModel, path: str) -> None:
-    """Save a fitted pipeline, replacing an earlier one."""
-    _PipelineWriter(model).overwrite().save(path)
+    """Save a fitted pipeline in place of an earlier one. A path that holds anything else is refused."""
+    writer = _PipelineWriter(model)
+    require_replaceable(writer.sparkSession, path, "metadata|stages")
+    writer.overwrite().save(path)
 
 
 def load_pipeline(spark: SparkSession, path: str) -> PipelineModel:

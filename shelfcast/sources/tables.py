@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 
@@ -29,10 +30,14 @@ CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Spark reads a quoted empty field as null unless null has another spelling, so give it one that is not valid text.
 _UNWRITTEN_TEXT = chr(0xFFFF)
 
+# What Spark puts in a table's folder: numbered parts, markers and work folders, and the checksums of these.
+_TABLE_ENTRY = r"\.?(part-\d+-|_).*"
+
 
 def write_table(rows: DataFrame, path: str, table_format: str = "parquet") -> None:
-    """Write a table, replacing whatever an earlier run left at ``path``."""
+    """Write a table in place of an earlier one. A path that holds anything else is refused and left as it is."""
     options = _options(table_format, timestampNTZFormat=CSV_TIME_FORMAT)
+    require_replaceable(rows.sparkSession, path, _TABLE_ENTRY)
     rows.write.mode("overwrite").format(table_format).options(**options).save(path)
 
 
@@ -62,6 +67,13 @@ def require_columns(present: Collection[str], required: Collection[str], source:
         raise InputError(f"{source} lacks required columns: {', '.join(absent)}.")
 
 
+def require_replaceable(spark: SparkSession, path: str, own_entry: str) -> None:
+    """Fail unless the path is free, or a folder in which every name matches the pattern ``own_entry``."""
+    foreign = [name for name in files.list_names(spark, path) if not re.fullmatch(own_entry, name)]
+    if foreign:
+        raise InputError(f"{path} holds {min(foreign)}, which is no earlier output; choose another output folder.")
+
+
 def constant_table(spark: SparkSession, rows: Sequence[Iterable], schema: StructType) -> DataFrame:
     """A table of a few given rows, such as a ledger entry, built without starting a Python worker."""
 

@@ -8,17 +8,19 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from shelfcast.config import NULL_TOKENS
 from shelfcast.errors import InputError, SetupError
+from shelfcast.models.storage import save_pipeline
 from shelfcast.plans.analysis import category_channel_cube
 from shelfcast.plans.demand import clean_sales, prepare_sales
 from shelfcast.plans.ingest import ingest_sales_files, load_exports, load_extracts, strict_sales_load
 from shelfcast.plans.inputs import Inputs
 from shelfcast.sources import schemas, scratch
 from shelfcast.sources.extracts import read_csv_extract, read_input
-from shelfcast.sources.tables import ResultFolder, read_record
+from shelfcast.sources.tables import ResultFolder, read_record, write_table
 from tests import shops
 from tests.comparison import assert_same_rows, defined
 
@@ -236,6 +238,25 @@ def test_prepared_sales_are_used_until_the_extract_changes(spark, tmp_path):
     assert read_from() == {"sales_transactions.parquet"}
 
 
+@pytest.mark.parametrize("kind", ["parquet", "csv", "model"])
+def test_only_an_earlier_output_is_replaced(spark, tmp_path, kind):
+    def save(path):
+        if kind == "model":
+            save_pipeline(PipelineModel([]), str(path))
+        else:
+            write_table(spark.range(1), str(path), kind)
+
+    output, notes = tmp_path / "output", tmp_path / "output" / "notes.txt"
+    save(output)
+    save(output)
+    notes.write_text("mine")
+    before = set(output.rglob("*"))
+    for occupied in (output, notes):
+        with pytest.raises(InputError, match="notes.txt"):
+            save(occupied)
+    assert set(output.rglob("*")) == before and notes.read_text() == "mine"
+
+
 def test_scratch_data_goes_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in ResultFolder(spark).root
 
