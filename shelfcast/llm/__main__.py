@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from shelfcast.llm.jobs import JOBS
 from shelfcast.session import build_session
+from shelfcast.sources.scratch import temporary_tables
 from shelfcast.sources.tables import ResultFolder
 
 
@@ -19,7 +20,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command.add_argument("--output", required=True, help="folder for the result")
         command.set_defaults(job=job)
     options, spark = parser.parse_args(arguments), build_session()
-    ResultFolder(spark, options.output).save(options.name, options.job(spark, options.input)).show(truncate=40)
+    with temporary_tables(spark):
+        result = ResultFolder(spark, options.output).save(options.name, options.job(spark, options.input))
+    result.show(truncate=40)
 
 
 if __name__ == "__main__":

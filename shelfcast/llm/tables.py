@@ -1,13 +1,16 @@
 """Reading documents, telling their rows apart, and keeping intermediate results."""
 
 import json
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.sources.files import child
-from shelfcast.sources.scratch import new_folder
+from shelfcast.sources.files import child, exists, fingerprint, list_names, touch
+from shelfcast.sources.scratch import table_folder, temporary_tables
 
+_FINISHED = "_FINISHED"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows can hold megabytes, so row groups are small and their size is checked from the first row on.
 _SCRATCH_FORMAT = {
@@ -23,6 +26,12 @@ def read_corpus(spark: SparkSession, input_dir: str, name: str = "documents") ->
     return spark.read.parquet(child(input_dir, f"{name}.parquet"))
 
 
+def corpus_version(spark: SparkSession, input_dir: str) -> str:
+    """A folder name that changes when a file of the documents or the benchmark is added, removed or rewritten."""
+    tables = (child(input_dir, f"{name}.parquet") for name in ("documents", "benchmark"))
+    return "_".join(["corpus", *(fingerprint(spark, table) for table in tables)])
+
+
 def id_and_text(docs: DataFrame, **more: Column) -> DataFrame:
     """Just ``doc_id`` as a long, ``text`` as a string, and the named expressions."""
     extras = [value.alias(name) for name, value in more.items()]
@@ -59,17 +68,33 @@ def constant(values: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), data_type)
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared checkpoint folder and continue from there.
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write the rows to an unused path, by default in the shared checkpoint folder, and continue from there.
 
     The table outlasts any executor, so the shuffle files that led to it are released at once, and numbers
     drawn from the partitioning stay fixed.
     """
     spark = rows.sparkSession
-    path, before = new_folder(spark), spark.conf.get(_DROP_SHUFFLE_FILES)
+    path, before = path or table_folder(spark), spark.conf.get(_DROP_SHUFFLE_FILES)
     spark.conf.set(_DROP_SHUFFLE_FILES, True)
     try:
         rows.write.options(**_SCRATCH_FORMAT).parquet(path)
     finally:
         spark.conf.set(_DROP_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier call finished in ``folder``; failing that, what ``compute`` returns, stored there.
+
+    Each attempt has a subfolder of its own and marks it last, so a stopped one is neither read nor overwritten.
+    The intermediate tables of ``compute`` are removed once its result is written.
+    """
+    attempts = [child(folder, name) for name in sorted(list_names(spark, folder))]
+    path = next((attempt for attempt in attempts if exists(spark, child(attempt, _FINISHED))), None)
+    if path is None:
+        path = child(folder, f"attempt-{uuid.uuid4().hex}")
+        with temporary_tables(spark):
+            stored(compute(), path)
+        touch(spark, child(path, _FINISHED))
+    return spark.read.parquet(path)
