@@ -6,6 +6,7 @@ columns that a stage does not name pass through, long texts are handled whole, a
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from shelfcast.llm.language_id import LanguageIdentifier
 from shelfcast.llm.line_dedup import without_repeated_chunks
 from shelfcast.llm.packing import pack_pieces
 from shelfcast.llm.simhash import without_near_duplicates
-from shelfcast.llm.tables import read_corpus, stored
+from shelfcast.llm.tables import corpus_version, read_corpus, stored_once
+from shelfcast.sources.files import child
+from shelfcast.sources.scratch import table_folder
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +65,16 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, with a Parquet table in ``spark.checkpoint.dir`` after each."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each leaves one Parquet table, which the next one reads.
+
+    Args:
+        work_dir: Keeps these tables, so that a run on the same input files continues after the last stage that an
+            earlier one finished. Use a new one after changing a stage or the tokenizer. Without it, the tables go
+            to ``spark.checkpoint.dir`` and every run starts from the beginning.
+    """
+    folder = child(work_dir, corpus_version(spark, sf_dir)) if work_dir else table_folder(spark)
     docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for number, (name, stage) in enumerate(STAGES, start=1):
+        docs = stored_once(spark, child(folder, f"{number}-{name}"), partial(stage, spark, docs, sf_dir))
     return docs
