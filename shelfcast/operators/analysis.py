@@ -196,7 +196,7 @@ def abc_classes(sales: DataFrame, products: DataFrame) -> DataFrame:
     abc_class = F.when(revenue <= 0, "C")
     for name, limit in ABC_LIMITS.items():
         abc_class = abc_class.when((F.col("running_total") - revenue) * 100 < F.col("group_total") * limit, name)
-    return running_totals(revenues, [revenue.desc(), "sku_id"], floor_at_zero(revenue)).select(
+    return running_totals(revenues, [-revenue, "sku_id"], floor_at_zero(revenue)).select(
         "sku_id",
         "revenue",
         F.col("position").alias("revenue_rank"),

@@ -5,10 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.values import as_column
-from shelfcast.operators.joins import join_dimension
+from shelfcast.functions.values import as_column, named
+from shelfcast.operators.joins import PIECES_PER_PARTITION, join_dimension
+from shelfcast.session import shuffle_width
 from shelfcast.sources.scratch import checkpoint, measured
 
+# With so many sampled rows between two cut points, the sizes of the slices vary by about a fifth.
+SAMPLED_PER_SLICE = 25
+
 
 def first_rows(
     rows: DataFrame, ascending: Sequence[Column | str], limit: int, position: str, by: Sequence[str] = ()
@@ -24,8 +28,7 @@ def first_rows(
     if by:
         numbered = rows.withColumn(position, F.row_number().over(Window.partitionBy(*by).orderBy(*ascending)))
         return numbered.where(F.col(position) <= limit)
-    keys = [as_column(key).alias(f"key_{place}") for place, key in enumerate(ascending)]
-    entries = F.sort_array(F.collect_list(F.struct(*keys, F.struct(*rows.columns).alias("row"))))
+    entries = F.sort_array(F.collect_list(F.struct(*_sort_keys(ascending), F.struct(*rows.columns).alias("row"))))
     leaders = rows.orderBy(*ascending).limit(limit).agg(entries.alias("entries"))
     return leaders.select(F.posexplode("entries")).select("col.row.*", (F.col("pos") + 1).alias(position))
 
@@ -33,11 +36,11 @@ def first_rows(
 def row_numbers(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each group, or of the table, from 1 in ``position``, with one shuffle of the rows.
 
-    The rows are sorted into slices as for :func:`running_totals`. Their serial numbers within a slice then only
-    need shifting, by an amount that is worked out per slice and group.
+    The rows are sorted into slices of about equal size, so a large group spans many. Their serial numbers within a
+    slice then only need shifting, by an amount that is worked out per slice and group.
     """
     in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    part = F.struct((F.struct(*by) if by else F.lit(0)).alias("group"), F.spark_partition_id().alias("slice"))
+    part = _part(by, F.spark_partition_id())
     sliced = checkpoint(in_order.withColumns({"_part": part, "_serial": F.monotonically_increasing_id()}))
     parts = sliced.groupBy("_part").agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
     through = F.sum("_rows").over(Window.partitionBy("_part.group").orderBy("_part.slice"))
@@ -46,41 +49,34 @@ def row_numbers(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str
 
 
 def running_totals(
-    rows: DataFrame, order: Sequence[Column | str], amount: Column | None = None, by: Sequence[str] = ()
+    rows: DataFrame, ascending: Sequence[Column | str], amount: Column | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Number the rows of each group, or of the table, and add up an amount along them.
+    """Number the rows of each group, or of the table, and add up an amount along them, with one shuffle of the rows.
 
-    Adds ``position`` (from 1), ``running_total`` (up to and including the row) and ``group_total``.
+    Adds ``position`` (from 1), ``running_total`` (up to and including the row) and ``group_total``. To sort by a
+    number descending, negate it.
 
     The rows are cut into slices of about equal size along the sort order, so a large group spans many. Each
-    slice is numbered on its own and then shifted by the totals of the slices before it. The cut points come
-    from a sample, which is why the slices are checkpointed: both steps must see the same ones.
+    slice is numbered on its own and then shifted by the totals of the slices before it.
     """
-    sliced = checkpoint(
-        rows.repartitionByRange(*by, *order).withColumns(
-            {
-                "_group": F.struct(*by) if by else F.lit(0),
-                "_slice": F.spark_partition_id(),
-                "_amount": F.lit(1) if amount is None else amount,
-            }
-        )
+    sliced = _with_slices(measured(rows), F.struct(*_sort_keys([*by, *ascending]))).withColumns(
+        {"_part": _part(by, F.col("_slice")), "_amount": F.lit(1) if amount is None else amount}
     )
-    slices_in_order = Window.partitionBy("_group").orderBy("_slice")
+    slices_in_order = Window.partitionBy("_part.group").orderBy("_part.slice")
     earlier_slices = slices_in_order.rowsBetween(Window.unboundedPreceding, -1)
     all_slices = slices_in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (
-        sliced.groupBy("_group", "_slice")
+        sliced.groupBy("_part")
         .agg(F.count("*").alias("_rows"), F.sum("_amount").alias("_amount"))
         .select(
-            "_group",
-            "_slice",
+            "_part",
             F.coalesce(F.sum("_rows").over(earlier_slices), F.lit(0)).alias("_rows_before"),
             F.coalesce(F.sum("_amount").over(earlier_slices), F.lit(0)).alias("_amount_before"),
             F.sum("_amount").over(slices_in_order).alias("_amount_through"),
             F.sum("_amount").over(all_slices).alias("group_total"),
         )
     )
-    in_slice = Window.partitionBy("_group", "_slice").orderBy(*order)
+    in_slice = Window.partitionBy("_part").orderBy(*ascending)
     so_far = F.sum("_amount").over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
     whole = F.sum("_amount").over(in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     numbered = sliced.withColumns({"_row": F.row_number().over(in_slice), "_so_far": so_far, "_whole": whole})
@@ -89,9 +85,36 @@ def running_totals(
     running = F.when(F.col("_so_far") == F.col("_whole"), F.col("_amount_through")).otherwise(
         F.col("_amount_before") + F.col("_so_far")
     )
-    return numbered.join(offsets, ["_group", "_slice"]).select(
-        *rows.columns,
+    return numbered.join(offsets, "_part").select(
+        *map(named, rows.columns),
         (F.col("_rows_before") + F.col("_row")).alias("position"),
         running.alias("running_total"),
         "group_total",
     )
+
+
+def _with_slices(stored: DataFrame, key: Column) -> DataFrame:
+    """Add ``_slice``: how many cut points lie at or below the row's key, found by binary search.
+
+    The cut points come from a sample whose size depends only on the width of a shuffle. They are stored, so every
+    step, and every task that is run again, sees the same ones.
+    """
+    slices = PIECES_PER_PARTITION * shuffle_width(stored.sparkSession)
+    wanted = SAMPLED_PER_SLICE * slices
+    sample = stored.select(key.alias("key")).sample(wanted / max(stored.count(), wanted), seed=0).limit(2 * wanted)
+    every_nth = F.filter(F.sort_array(F.collect_list("key")), lambda _, place: place % SAMPLED_PER_SLICE == 0)
+    cuts, passed = measured(sample.agg(every_nth.alias("cuts"))).scalar(), F.col("_slice")
+    sliced = stored.withColumns({"_key": key, "_slice": F.lit(0)})
+    for power in reversed(range((2 * slices).bit_length())):
+        further = passed + 2**power
+        reached = F.get(cuts, further - 1) <= F.col("_key")
+        sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(passed))
+    return sliced.drop("_key")
+
+
+def _sort_keys(ascending: Sequence[Column | str]) -> list[Column]:
+    return [as_column(key).alias(f"key_{place}") for place, key in enumerate(ascending)]
+
+
+def _part(by: Sequence[str], slice_number: Column) -> Column:
+    return F.struct((F.struct(*by) if by else F.lit(0)).alias("group"), slice_number.alias("slice"))

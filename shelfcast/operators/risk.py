@@ -119,7 +119,7 @@ def rank_by_impact(risk: DataFrame) -> DataFrame:
     action, at_risk, locked = F.col("action"), F.col("sales_at_risk"), F.col("capital_locked")
     impact = F.when(action == REORDER, at_risk).when(action == MARKDOWN, locked).otherwise(at_risk + locked)
     open_actions = risk.where(action != HEALTHY).select("sku_id", "action", floor_at_zero(impact).alias("impact"))
-    ranked = running_totals(open_actions, [F.desc("impact"), "sku_id"], F.col("impact"), by=["action"])
+    ranked = running_totals(open_actions, [-F.col("impact"), "sku_id"], F.col("impact"), by=["action"])
     return ranked.select(
         *open_actions.columns,
         F.col("position").alias("impact_rank"),

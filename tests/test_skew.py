@@ -1,5 +1,7 @@
 """Joins and rankings give exact results and even partitions when one key dominates."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -57,10 +59,19 @@ def test_running_totals_equal_those_of_one_sorted_pass(wide, by):
             "group_total": F.sum("amount").over(group),
         }
     )
-    assert_same_rows(ranking.running_totals(rows, order, F.col("amount"), by), expected)
+    assert_same_rows(ranking.running_totals(rows, [-F.col("amount"), "id"], F.col("amount"), by), expected)
     assert_same_rows(ranking.row_numbers(rows, order, by), expected.drop("running_total", "group_total"))
 
 
+@pytest.mark.parametrize("by", [(), ("key",)])
+def test_running_totals_shuffle_the_rows_once_and_evenly(wide, by, capsys):
+    totals = ranking.running_totals(skewed(wide), ["id"], F.col("amount"), by)
+    totals.explain("formatted")
+    assert len(re.findall(r"Exchange\nInput .*\bid#", capsys.readouterr().out)) == 1
+    placed = totals.withColumn("task", F.spark_partition_id()).toPandas()
+    assert placed.task.value_counts(normalize=True).max() < 3 / 16
+
+
 def test_a_long_list_of_first_rows_is_cut_per_group(wide):
     leaders = ranking.first_rows(skewed(wide), ["id"], 2000, "place", by=["key"]).where("key = 7").collect()
     assert sorted((row.place, row.id) for row in leaders)[:3] == [(1, 0), (2, 3), (3, 6)] and len(leaders) == 2000
@@ -74,7 +85,7 @@ def test_a_running_total_of_doubles_ends_exactly_on_the_group_total(wide):
 
 def test_results_are_the_same_after_every_shuffle_output_is_lost(wide):
     joined = joins.join_dimension(skewed(wide), wide.range(1000).toDF("key"), "key")
-    ranked = ranking.running_totals(joined, [F.desc("amount"), "id"], F.col("amount"))
+    ranked = ranking.running_totals(joined, [-F.col("amount"), "id"], F.col("amount"))
     before = ranked.collect()
     environment = wide._jvm.org.apache.spark.SparkEnv.get()
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
