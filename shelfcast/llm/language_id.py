@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from shelfcast.llm.ranges import covered, members, offsets_of, owners, portions
 from shelfcast.llm.recurrent import PADDING, Network, train
 from shelfcast.llm.tables import id_and_text, text_hash
-from shelfcast.llm.tasks import on_all_cores, supply_library
+from shelfcast.llm.tasks import on_all_cores
 from shelfcast.llm.texts import Texts
+from shelfcast.workers import supply_library
 
 UNDETERMINED = "und"
 WINDOW, MARGIN = 256, 12

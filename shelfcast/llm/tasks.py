@@ -3,24 +3,19 @@
 The functions passed in return their result as a dictionary of columns, which is cast to the declared schema.
 """
 
-import io
-import threading
 from collections.abc import Callable, Iterator, Mapping
-from importlib import resources
 from typing import Any
-from weakref import WeakSet
-from zipfile import ZIP_DEFLATED, ZipFile
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcast.llm.ranges import portions
 from shelfcast.session import estimated_bytes
-from shelfcast.sources.files import write_bytes
-from shelfcast.sources.scratch import new_folder
+from shelfcast.workers import supply_library
 
 Columns = Mapping[str, Any]
 
@@ -28,27 +23,6 @@ CHUNK_BYTES = 512 * 1024
 # Spark gives a scan no more than one task for so many bytes, which leaves cores idle on a small table.
 _SMALLEST_SPLIT = 4 * 1024 * 1024
 
-_supplied_contexts, _supply_lock = WeakSet(), threading.Lock()
-
-
-def supply_library(spark: SparkSession) -> None:
-    """Send this library to the executors, once per application, so that it need not be installed on them."""
-    with _supply_lock:
-        if spark.sparkContext in _supplied_contexts:
-            return
-        archive, folders = io.BytesIO(), [("shelfcast", resources.files("shelfcast"))]
-        with ZipFile(archive, "w", ZIP_DEFLATED) as modules:
-            for prefix, folder in folders:
-                for entry in folder.iterdir():
-                    if entry.is_dir():
-                        folders.append((f"{prefix}/{entry.name}", entry))
-                    elif entry.name.endswith(".py"):
-                        modules.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
-        path = f"{new_folder(spark)}.zip"
-        write_bytes(spark, path, archive.getvalue())
-        spark.sparkContext.addPyFile(path)
-        _supplied_contexts.add(spark.sparkContext)
-
 
 def map_chunks(
     rows: DataFrame,
@@ -89,6 +63,12 @@ def map_cogroups(
     return paired.applyInArrow(lambda ours, theirs: pa.table(work(ours, theirs), schema=result), schema)
 
 
+def map_columns(work: Callable[..., pa.Array], data_type: str, *columns: Column | str) -> Column:
+    """Apply ``work``, which has type hints, to batches of the columns. It returns one value for each row."""
+    supply_library(SparkSession.active())
+    return F.arrow_udf(work, data_type)(*columns)
+
+
 def chunks(batch: pa.RecordBatch, column: str, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows that exceed ``chunk_bytes`` in ``column`` by less than their last row."""
     return (batch[rows] for rows in portions(pc.binary_length(batch[column]).fill_null(0).to_numpy(), chunk_bytes))
