@@ -1,14 +1,19 @@
 """The corpus operators as jobs over a folder that holds ``documents.parquet`` and ``benchmark.parquet``.
 
-Each job runs with the production settings and reports on every document. Texts and token ids are reduced to
+Each job runs with the production settings and covers every document. Texts and token ids are reduced to
 digests, so that two runs can be compared cheaply; call the operator itself to get them in full.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.byte_bpe import decode_ids, encode_texts
 from shelfcast.llm.byte_dedup import remove_repeated_bytes
+from shelfcast.llm.byte_ranks import Vocabulary
 from shelfcast.llm.decontamination import find_contamination
+from shelfcast.llm.divergence import audit_sources
+from shelfcast.llm.frames import frames_sha256
+from shelfcast.llm.infilling import fill_in_middle, frame_documents, restore
 from shelfcast.llm.language_id import LanguageIdentifier
 from shelfcast.llm.language_model import InterpolatedModel
 from shelfcast.llm.licenses import scan_licenses
@@ -17,10 +22,11 @@ from shelfcast.llm.packing import pack_pieces
 from shelfcast.llm.passage_dedup import remove_repeated_passages
 from shelfcast.llm.repetition import judge_repetition
 from shelfcast.llm.simhash import near_duplicate_groups
-from shelfcast.llm.tables import in_fold, read_corpus
+from shelfcast.llm.tables import in_fold, read_corpus, stored
 from shelfcast.llm.tokens import token_pieces, tokenizer_file
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -102,6 +108,35 @@ def simhash_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def byte_bpe_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's byte-level BPE ids, and the bytes that they decode to."""
+    vocabulary = Vocabulary.load(tokenizer_file(BYTE_RANKS, tokenizer_dir))
+    return encode_texts(read_corpus(spark, input_dir), vocabulary).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(decode_ids("token_ids", vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def fill_in_middle_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document as a fill-in-the-middle example, for half of them, and the text that is restored from it."""
+    return fill_in_middle(stored(frame_documents(read_corpus(spark, input_dir)))).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        frames_sha256("frames").alias("output_sha256"),
+        frames_sha256(restore("frames", "form")).alias("restored_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How far each source lies from the others of its language, and the 200 terms that it over-uses most."""
+    return audit_sources(read_corpus(spark, input_dir))
+
+
 JOBS = (
     best_fit_packing,
     repetition_quality,
@@ -113,4 +148,7 @@ JOBS = (
     benchmark_contamination,
     substring_dedup,
     simhash_groups,
+    byte_bpe_round_trip,
+    fill_in_middle_round_trip,
+    source_divergence,
 )
