@@ -18,6 +18,10 @@ JOB_OPTIONS = {
     "sku": {"help": "show only this product"},
     "size": {"type": int, "help": "rows to draw"},
     "seed": {"type": int, "help": "seed of the draw"},
+    "table": {"help": "the input that the files belong to, such as sku_master"},
+    "required": {"nargs": "+", "help": "the columns that every file must have"},
+    "budget": {"type": float, "help": "the money to spend"},
+    "gap_minutes": {"type": int, "help": "a pause of this length ends a trip"},
     "files_per_batch": {"type": int, "help": "read at most this many new files in one batch"},
     "interval": {"help": "keep running and look for new files this often, such as '5 minutes'"},
 }

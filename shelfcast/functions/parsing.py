@@ -6,8 +6,12 @@ from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, Ti
 
 from shelfcast.config import NULL_TOKENS
 
-# One RFC 4180 field. The quantifiers never backtrack, so a field of any length is matched in one pass.
-CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+# One RFC 4180 field, and a quoted one up to its closing quote. The quantifiers never backtrack, so a field of any
+# length is matched in one pass.
+OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
+CSV_FIELD = rf'(?:{OPEN_FIELD}"|[^",]*+)'
+# The same, where a field that does not begin with a quote may hold any.
+LENIENT_CSV_FIELD = rf'(?:{OPEN_FIELD}"|(?!")[^,]*+)'
 
 # The only spellings that a delivered sales line may use.
 PLAIN_TIME = r"(?!0000)\d{4}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
@@ -15,13 +19,21 @@ PLAIN_WHOLE_NUMBER = r"[+-]?\d++(?:\.0++)?"
 PLAIN_NUMBER = r"[+-]?\d++(?:\.\d++)?"
 
 
-def split_record(line: Column, max_fields: int) -> Column:
-    """The unquoted fields of a one-line CSV record; null if it has too many or its quoting is broken."""
+def split_record(line: Column, max_fields: int, field: str = CSV_FIELD, empty_as_null: bool = False) -> Column:
+    """The unquoted fields of a CSV record; null if it has too many or its quoting is broken.
+
+    With ``empty_as_null`` an empty field is null unless it is quoted.
+    """
+
+    def value(text: Column) -> Column:
+        return F.when(text != "", _unquote(text)) if empty_as_null else _unquote(text)
+
     plain_fields = F.split(line, ",")
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({CSV_FIELD})"), 1)
-    well_formed = line.rlike(rf"\A{CSV_FIELD}(?:,{CSV_FIELD}){{0,{max_fields - 1}}}\z")
-    return F.when(~line.contains('"'), F.when(F.size(plain_fields) <= max_fields, plain_fields)).when(
-        well_formed, F.transform(quoted_fields, _unquote)
+    plain_values = F.transform(plain_fields, value) if empty_as_null else plain_fields
+    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({field})"), 1)
+    well_formed = line.rlike(rf"\A{field}(?:,{field}){{0,{max_fields - 1}}}\z")
+    return F.when(~line.contains('"'), F.when(F.size(plain_fields) <= max_fields, plain_values)).when(
+        well_formed, F.transform(quoted_fields, value)
     )
 
 

@@ -1,5 +1,6 @@
 """Getting extracts and delivered files into typed tables."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,8 @@ from shelfcast.operators.joins import union_all
 from shelfcast.plans.inputs import Inputs
 from shelfcast.session import map_concurrently, run_concurrently
 from shelfcast.sources import files
-from shelfcast.sources.extracts import read_csv_with_faults, read_input
-from shelfcast.sources.schemas import EXTRACTS
+from shelfcast.sources.extracts import read_csv_extract, read_csv_with_faults, read_input
+from shelfcast.sources.schemas import EXTRACTS, INPUTS
 from shelfcast.sources.scratch import checkpoint, measured
 from shelfcast.sources.tables import ResultFolder
 
@@ -63,6 +64,30 @@ def load_exports(
     return refused.withColumn("accepted", F.lit(False)).unionByName(accepted, allowMissingColumns=True)
 
 
+@job
+def load_drifting_files(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    table: str = "sku_master",
+    schema: StructType | None = None,
+    required: Sequence[str] | None = None,
+) -> DataFrame:
+    """Load a folder of CSV files whose layout has changed over time into one typed table.
+
+    Each file is read by its own header and line ends, and a quote inside an unquoted field is text. Columns that a
+    file lacks are null, and undeclared ones pass through as text. The job stops before it writes anything, naming the
+    file, if one lacks a ``required`` column: by default the first of the schema. Without ``schema``, ``table`` must
+    name one of the inputs.
+    """
+    if schema is None and table not in INPUTS:
+        raise InputError(f"Declare a schema for {table}, or choose one of {', '.join(INPUTS)}.")
+    schema = schema or INPUTS[table]
+    required = schema.names[:1] if required is None else required
+    rows = read_csv_extract(spark, input_dir, schema, required=required, bare_quotes=True)
+    return ResultFolder(spark, output_dir).save(f"{table}.parquet", rows)
+
+
 @job
 def ingest_sales_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse delivered sales lines into typed rows, and quarantine the unreadable ones with their fault."""

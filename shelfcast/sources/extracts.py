@@ -1,7 +1,7 @@
 """Reading the chain's raw extracts from Parquet or headed CSV."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from itertools import compress
 
@@ -11,8 +11,9 @@ from pyspark.sql.types import StructField, StructType
 
 from shelfcast.errors import InputError
 from shelfcast.functions.parsing import convert, convert_or_fail, field_text
+from shelfcast.operators.joins import union_all
 from shelfcast.sources import files, schemas
-from shelfcast.sources.records import CsvRecords
+from shelfcast.sources.records import CsvRecords, Quoting, field_named, read_records
 from shelfcast.sources.tables import TABLE_FORMATS, constant_table, require_columns
 
 # What a till export calls a column, where that differs from the table.
@@ -61,45 +62,56 @@ def read_parquet_extract(spark: SparkSession, path: str, schema: StructType) ->
 
 
 def read_csv_extract(
-    spark: SparkSession, path: str, schema: StructType | None = None, *, strict: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    *,
+    strict: bool = True,
+    required: Collection[str] | None = None,
+    bare_quotes: bool = False,
 ) -> DataFrame:
-    """Read headed CSV, matching columns by name. Undeclared columns follow the declared ones, as text.
+    """Read headed CSV, matching each file's columns by name. Undeclared columns follow the declared ones, as text.
 
     A record that breaks the rules of :mod:`.records` stops the job, with a message that names its file.
 
     Args:
-        schema: The columns that must be there, with their types. Without one, columns of numbers are recognised.
+        schema: The declared columns with their types. Without one, columns of numbers are recognised.
         strict: Whether an unreadable value stops the job rather than becoming null.
+        required: The columns that every file must have, by default all declared ones. Others are null where absent.
+        bare_quotes: Whether a quote inside an unquoted field is text rather than a fault.
     """
-    records = CsvRecords.read(spark, path)
-    complaint = F.concat(F.lit("Cannot read "), "file", F.lit(": "), records.fault)
-    # As a generator, the check runs once per record whatever columns are used and whatever filters follow.
-    checked = F.explode(F.array(F.coalesce(records.fields, F.raise_error(complaint))))
-    rows = records.rows.select(checked.alias("fields"))
-    schema = _inferred_schema(rows, records.header) if schema is None else schema
-    names = _column_names(records.header, schema)
-    require_columns(names, _required(schema), path)
+    declared, parts = schema or StructType(), []
+    for records in read_records(spark, path, Quoting(bare_quotes)):
+        names = _column_names(records.header, declared)
+        require_columns(names, _required(declared) if required is None else required, records.files[0])
+        parts.append((records.sound_fields(), names))
+    every_name = list(dict.fromkeys(name for _, names in parts for name in names))
+    rows = union_all([_reordered(fields, names, every_name) for fields, names in parts])
+    schema = _inferred_schema(rows, every_name) if schema is None else schema
 
     def typed(field: StructField) -> Column:
-        text = _text_of(field, names)
+        text = _text_of(field, every_name)
         return convert_or_fail(text, field.dataType, field.name) if strict else convert(text, field.dataType)
 
-    extras = [StructField(name, schemas.TEXT) for name in names if name not in schema.names]
-    return rows.select([typed(field).alias(field.name) for field in [*schema, *extras]])
+    fields = [*schema, *(StructField(name, schemas.TEXT) for name in every_name if name not in schema.names)]
+    return rows.select(list(map(typed, fields))).toDF(*_told_apart([field.name for field in fields], str.lower))
 
 
 def read_csv_with_faults(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Like :func:`read_csv_extract`, but without stopping: each record has its ``file`` and any ``fault``."""
-    records = CsvRecords.read(spark, path)
-    names = _column_names(records.header, schema)
-    if not set(_required(schema)) <= set(names):
-        refusal = [path, MISSING_COLUMNS, *[None] * len(schema)]
-        return constant_table(spark, [refusal], StructType([*FAULTS, *schema]))
-    texts = [_text_of(field, names) for field in schema]
-    values = [convert(text, field.dataType).alias(field.name) for text, field in zip(texts, schema)]
-    unreadable = reduce(operator.or_, [text.isNotNull() & value.isNull() for text, value in zip(texts, values)])
-    fault = F.when(F.col("fields").isNull(), records.fault).when(unreadable, UNREADABLE_VALUE)
-    return records.rows.withColumn("fields", records.fields).select("file", fault.alias("fault"), *values)
+
+    def judged(records: CsvRecords) -> DataFrame:
+        names = _column_names(records.header, schema)
+        if not set(_required(schema)) <= set(names):
+            refusals = [[file, MISSING_COLUMNS, *[None] * len(schema)] for file in records.files]
+            return constant_table(spark, refusals, StructType([*FAULTS, *schema]))
+        texts = [_text_of(field, names) for field in schema]
+        values = [convert(text, field.dataType).alias(field.name) for text, field in zip(texts, schema)]
+        unreadable = reduce(operator.or_, [text.isNotNull() & value.isNull() for text, value in zip(texts, values)])
+        fault = F.when(F.col("fields").isNull(), records.fault()).when(unreadable, UNREADABLE_VALUE)
+        return records.rows.withColumn("fields", records.fields()).select("file", fault.alias("fault"), *values)
+
+    return union_all(list(map(judged, read_records(spark, path))))
 
 
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,20 +123,28 @@ def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
 def _column_names(header: Sequence[str], schema: StructType) -> list[str]:
     """The header with aliases resolved, and with a place appended to each name that is empty or repeated."""
     aliases = {alias: name for alias, name in HEADER_ALIASES.items() if name in schema.names and name not in header}
-    return [
-        aliases.get(name, name) if name and name not in header[:place] else f"{name}_{place}"
-        for place, name in enumerate(header)
-    ]
+    return _told_apart([aliases.get(name, name) for name in header], str)
+
+
+def _told_apart(names: Sequence[str], spelling: Callable[[str], str]) -> list[str]:
+    """Append its place to each name that is empty or spelled like an earlier one. To Spark, case is no difference."""
+    spelled = list(map(spelling, names))
+    return [name if name and spelled[at] not in spelled[:at] else f"{name}_{at}" for at, name in enumerate(names)]
+
+
+def _reordered(rows: DataFrame, names: Sequence[str], wanted: Sequence[str]) -> DataFrame:
+    """Put the ``fields`` of files with the columns ``names`` in the order ``wanted``, with null for those they lack."""
+    if names == wanted[: len(names)]:
+        return rows
+    return rows.select(F.array(*[field_named(name, names) for name in wanted]).alias("fields"))
 
 
 def _text_of(field: StructField, names: Sequence[str]) -> Column:
-    text = F.get("fields", names.index(field.name)) if field.name in names else F.lit(None).cast(schemas.TEXT)
-    return field_text(text, field.dataType)
+    return field_text(field_named(field.name, names), field.dataType)
 
 
-def _inferred_schema(rows: DataFrame, header: Sequence[str]) -> StructType:
+def _inferred_schema(rows: DataFrame, names: Sequence[str]) -> StructType:
     """For each column, the narrowest type of number that reads all its values, or else text."""
-    names = _column_names(header, StructType())
     fields = [StructField(name, kind) for name in names for kind in (schemas.DOUBLE, schemas.LONG, schemas.INT)]
     texts = [_text_of(field, names) for field in fields]
     fits = [F.count(convert(text, field.dataType)) == F.count(text) for text, field in zip(texts, fields)]

@@ -63,6 +63,15 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
+def read_opening(spark: SparkSession, path: str, size: int) -> bytes:
+    """Up to ``size`` bytes from the start of a file, unpacked if its name says that it is compressed."""
+    file_system, location = _locate(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
+    codec, packed = codecs.getCodec(location), file_system.open(location)
+    with closing(packed), closing(packed if codec is None else codec.createInputStream(packed)) as stream:
+        return bytes(stream.readNBytes(size))
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that this run has named and made itself. Never pass a path that came from outside."""
     file_system, location = _locate(spark, path)

@@ -1,147 +1,239 @@
 """Cutting headed CSV files into records by RFC 4180, with the same rules for files of every size.
 
-A record ends at LF or CRLF, also mixed in one file, unless a quote is open; a quoted line break stays as written.
-Lines that are empty or hold only spaces are no records, and a byte order mark is skipped. A record may lack its
-last fields. Broken quoting, surplus fields and a header that differs from the other files' are faults.
+A record ends at LF, CRLF or a bare CR, also mixed in one file, unless a quote is open; a quoted line break stays as
+written. Lines that are empty or hold only spaces are no records, and a byte order mark is skipped. Each file has its
+own header, on one line. A record may lack its last fields; broken quoting and surplus fields are faults.
 
 Spark's own CSV reader either loses records that span lines or reads each file in one task, and it passes over broken
-quoting. Here every file is split at line ends. Whether a line continues a record follows from the number of quotes
-before it, which is added up per split first.
+quoting. Here every file is split at line ends. For each line, and then for each split, it is worked out whether a quote
+is open after it, both if one was open before it and if none was. Chaining these tells which lines continue a record.
 """
 
 from __future__ import annotations
 
 import csv
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.functions.parsing import CSV_FIELD, split_record
+from shelfcast.functions.parsing import CSV_FIELD, LENIENT_CSV_FIELD, OPEN_FIELD, split_record
+from shelfcast.functions.values import record
+from shelfcast.operators.joins import union_all
+from shelfcast.session import map_concurrently
+from shelfcast.sources import files
 from shelfcast.sources.scratch import measured
 
 BROKEN_QUOTING = "broken_quoting"
 SURPLUS_FIELDS = "surplus_fields"
-DIFFERENT_HEADER = "different_header"
 
-_WELL_QUOTED = rf"\A{CSV_FIELD}(?:,{CSV_FIELD})*+\z"
+# So many bytes at the start of a file show which line end it mostly uses.
+OPENING_BYTES = 16 * 1024
+
 _FILE = "_metadata.file_path"
 
 
 @dataclass(frozen=True)
-class CsvRecords:
-    """The column names of one or more files, and as ``rows`` each data ``record`` with its ``file``.
+class Quoting:
+    """With ``bare_quotes``, a quote inside a field that does not begin with one is text, as in ``12" pan``."""
 
-    A file's first record is among the rows only if it is a ``stray_header``, which names other columns.
-    """
+    bare_quotes: bool = False
+
+    @property
+    def field(self) -> str:
+        """The pattern of one field."""
+        return LENIENT_CSV_FIELD if self.bare_quotes else CSV_FIELD
+
+    def is_sound(self, text: Column) -> Column:
+        """Whether the text is a whole record."""
+        return text.rlike(rf"\A{self.field}(?:,{self.field})*+\z")
+
+    def effects(self, line: Column) -> dict[str, Column]:
+        """Whether a line ends inside a quoted field if it starts outside one (``opens``), and if inside (``stays``)."""
+        quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+        could_change = quotes > 0 if self.bare_quotes else quotes % 2 == 1
+        return {
+            "opens": could_change & line.rlike(rf"\A(?:{self.field},)*+{OPEN_FIELD}\z"),
+            "stays": ~(could_change & self.is_sound(F.concat(F.lit('"'), line))),
+        }
+
+
+@dataclass(frozen=True)
+class CsvRecords:
+    """The ``files`` that have one ``header``, and as ``rows`` each of their data ``record`` with its ``file``."""
 
     header: list[str]
+    files: list[str]
     rows: DataFrame
+    quoting: Quoting
 
-    @classmethod
-    def read(cls, spark: SparkSession, path: str) -> CsvRecords:
-        """Inspect the files at or in ``path``. Those with one record per line are then read without a shuffle."""
-        text = spark.read.text(path, lineSep="\n")
-        opening = text.where(_is_filled("value")).select(_without_return("value")).first()
-        header_line = opening[0] if opening else ""
-        header = next(csv.reader([header_line]), [])
-
-        is_header = _without_return("line") == header_line
-        splits = measured(
-            _numbered(text)
-            .groupBy("file", "split")
-            .agg(
-                F.count_if(_toggles_quote("line")).alias("toggles"),
-                F.count_if(is_header).alias("headers"),
-                F.min_by(is_header, F.when(_is_filled("line"), F.col("place"))).alias("opens_with_header"),
-            )
-        ).withColumn("filled_split", F.when(F.col("opens_with_header").isNotNull(), F.col("split")))
-        simple = (F.sum("toggles") == 0) & (F.sum("headers") == 1) & F.min_by("opens_with_header", "filled_split")
-        intricate = _file_names(splits.groupBy("file").agg(simple.alias("simple")).where("NOT simple"))
-
-        rows = text.where(~F.col(_FILE).isin(intricate) & _is_filled("value")).select(
-            F.col(_FILE).alias("file"), _without_return("value").alias("record"), F.lit(False).alias("stray_header")
-        )
-        rows = rows.where(F.col("record") != header_line)
-        if intricate:
-            assembled = _assemble(_numbered(text.where(F.col(_FILE).isin(intricate))), splits)
-            names_columns = split_record(F.col("record"), max(len(header), 1)).eqNullSafe(F.lit(header))
-            rows = rows.union(assembled.where(~(F.col("comes_first") & names_columns)))
-        return cls(header, rows)
+    def fields(self, empty_as_null: bool = False) -> Column:
+        """A row's unquoted fields; null if it has a fault. ``empty_as_null`` keeps only ``""`` as empty text."""
+        return split_record(F.col("record"), max(len(self.header), 1), self.quoting.field, empty_as_null)
 
-    @property
-    def fields(self) -> Column:
-        """A row's unquoted fields; null if it has a fault."""
-        return F.when(~F.col("stray_header"), split_record(F.col("record"), max(len(self.header), 1)))
-
-    @property
     def fault(self) -> Column:
         """What is wrong with a row whose ``fields`` are null."""
-        malformed = F.when(F.col("record").rlike(_WELL_QUOTED), SURPLUS_FIELDS).otherwise(BROKEN_QUOTING)
-        return F.when(F.col("stray_header"), DIFFERENT_HEADER).otherwise(malformed)
+        return F.when(self.quoting.is_sound(F.col("record")), SURPLUS_FIELDS).otherwise(BROKEN_QUOTING)
 
+    def sound_fields(self, empty_as_null: bool = False) -> DataFrame:
+        """Every row's ``fields``. A fault stops the job with a message that names the file."""
+        complaint = F.concat(F.lit("Cannot read "), "file", F.lit(": "), self.fault())
+        # As a generator, the check runs once per record whatever columns are used and whatever filters follow.
+        checked = F.explode(F.array(F.coalesce(self.fields(empty_as_null), F.raise_error(complaint))))
+        return self.rows.select(checked.alias("fields"))
 
-def _assemble(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """Each ``record`` of the lines, with its ``file`` and whether it ``comes_first`` there."""
-    in_file, in_split = Window.partitionBy("file"), Window.partitionBy("file", "split").orderBy("place")
-    context = splits.select(
-        "file",
-        "split",
-        (F.sum("toggles").over(in_file.orderBy("split")) - F.col("toggles")).alias("toggles_before"),
-        (F.sum("toggles").over(in_file) % 2 == 1).alias("never_closes"),
-        F.min("filled_split").over(in_file).eqNullSafe(F.col("split")).alias("opens_file"),
+
+def read_records(spark: SparkSession, path: str, quoting: Quoting = Quoting()) -> list[CsvRecords]:
+    """The records of the files at or in ``path``, by header. If all files are blank, there is one empty header.
+
+    Files that have the first one's header and one record per line are read without a shuffle.
+    """
+    text = spark.read.text(path).select(*_source(), F.col("value").alias("line")).where(_is_filled())
+    usual_header = (text.select("line").first() or [""])[0]
+    place = F.struct("split", F.monotonically_increasing_id())
+    one_header = F.count_if(F.col("line") == usual_header) == 1
+    # One row per file is no more than Spark itself holds to plan the scan.
+    inspected = (
+        text.withColumns({"place": place, **quoting.effects(F.col("line"))})
+        .groupBy("file")
+        .agg(F.min_by("line", "place").alias("header"), (one_header & ~F.bool_or("opens")).alias("simple"))
+        .collect()
     )
-    first_filled = _is_filled("line") & (F.count_if(_is_filled("line")).over(in_split) == 1)
-    lines = measured(
-        lines.join(context, ["file", "split"]).withColumns(
-            {
-                "toggles": F.col("toggles_before") + F.count_if(_toggles_quote("line")).over(in_split),
-                "comes_first": F.col("opens_file") & first_filled,
-            }
+    intricate = [row.file for row in inspected if row.header != usual_header or not row.simple]
+    rows = text.where(~F.col("file").isin(intricate) & (F.col("line") != usual_header))
+    rows = rows.select("file", F.col("line").alias("record"))
+    if intricate:
+        rows = rows.union(_assemble(_lines_with_ends(spark, path, intricate), quoting))
+
+    layouts = defaultdict(list)
+    for file, header, _ in sorted(inspected) or [(path, "", True)]:
+        layouts[tuple(next(csv.reader([header[: csv.field_size_limit()]])))].append(file)
+    return [
+        CsvRecords(list(header), names, rows.where(F.col("file").isin(names)) if len(layouts) > 1 else rows, quoting)
+        for header, names in layouts.items()
+    ]
+
+
+def field_named(name: str, header: Sequence[str]) -> Column:
+    """The text that a row's ``fields`` have for a column; null if the header lacks it."""
+    return F.get("fields", header.index(name)) if name in header else F.lit(None).cast("string")
+
+
+def _lines_with_ends(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """Each ``line`` with the CR or LF that is its ``end``; a CRLF ends a line and then an empty one.
+
+    Spark drops the line ends that it splits at. So it is given one of the two, and the other is split at here. Either
+    gives the same lines; the file's more frequent one keeps the pieces short.
+    """
+
+    def usual_end(name: str) -> str:
+        opening = files.read_opening(spark, unquote(name), OPENING_BYTES)
+        return "\r" if opening.count(b"\r") > 2 * opening.count(b"\n") else "\n"
+
+    def read(end: str) -> DataFrame:
+        other, part = "\r\n".replace(end, ""), F.col("part")
+        chosen = [name for name in names if ends[name] == end]
+        text = spark.read.text(path, lineSep=end).where(F.col(_FILE).isin(chosen))
+        parts = F.explode(F.split(F.replace("value", F.lit(other), F.lit(other + end)), end))
+        return text.select(*_source(), parts.alias("part")).select(
+            "file",
+            "split",
+            F.monotonically_increasing_id().alias("place"),
+            F.replace(part, F.lit(other)).alias("line"),
+            F.when(part.endswith(other), other).otherwise(end).alias("end"),
         )
-    )
-    ends_open = F.col("toggles") % 2 == 1
-    starts_open = ends_open != _toggles_quote("line")
+
+    ends = dict(zip(names, map_concurrently(spark, usual_end, names)))
+    return union_all([read(end) for end in sorted(set(ends.values()))])
+
+
+def _assemble(lines: DataFrame, quoting: Quoting) -> DataFrame:
+    """Each ``record`` of the lines, but for the headers, with its ``file``."""
+    lines = lines.withColumns(quoting.effects(F.col("line")))
+    in_split, starts_open = Window.partitionBy("file", "split").orderBy("place"), F.col("starts_open")
+    is_header = F.col("has_header") & (F.count_if(_is_filled()).over(in_split) == 1)
+    lines = lines.join(_split_contexts(lines), ["file", "split"]).withColumn("is_header", is_header)
+    lines = _chained(lines, in_split, F.col("split_starts_open"))
 
     # A stray quote would gather the rest of its file into one record, so each line is first checked on its own.
-    closed_off = F.concat_ws("", F.when(starts_open, '"'), _without_return("line"), F.when(ends_open, '"'))
-    spanning = starts_open | ends_open
-    strays = lines.where(spanning & (F.col("never_closes") | ~closed_off.rlike(_WELL_QUOTED)))
-    broken = F.col("file").isin(_file_names(strays))
+    spanning = starts_open | F.col("ends_open")
+    closed_off = F.concat_ws("", F.when(starts_open, '"'), "line", F.when(F.col("ends_open"), '"'))
+    number = F.col("spans_before") + F.count_if(~starts_open & F.col("opens")).over(in_split)
+    lines = measured(
+        lines.select(
+            *("file", "split", "place", "is_header"),
+            F.concat_ws("", "line", F.when(F.col("ends_open"), F.col("end"))).alias("line"),
+            F.when(spanning, number).alias("span"),
+            (spanning & (F.col("never_closes") | ~quoting.is_sound(closed_off))).alias("stray"),
+        )
+    )
+    strays = lines.where("stray").select("file", F.lit('"').alias("record")).distinct()
+    sound = lines.where(~F.col("file").isin([row.file for row in strays.collect()]))
 
-    whole = lines.where(~broken & ~spanning & _is_filled("line")).select("file", "line", "comes_first")
+    whole = sound.where(F.col("span").isNull() & _is_filled()).select("file", "line", "is_header")
     pieces = F.sort_array(F.collect_list(F.struct("split", "place", "line")))
     joined = (
-        lines.where(~broken & spanning)
-        .groupBy("file", F.ceil(F.col("toggles") / 2).alias("number"))
-        .agg(F.array_join(pieces["line"], "\n").alias("line"), F.max("comes_first"))
-        .drop("number")
+        sound.where(F.col("span").isNotNull())
+        .groupBy("file", "span")
+        .agg(F.array_join(pieces["line"], ""), F.max("is_header"))
+        .drop("span")
     )
-    lone_quotes = splits.where(broken).select("file", F.lit('"'), F.lit(False)).distinct()
-    return whole.union(joined).union(lone_quotes).select("file", _without_return("line").alias("record"), "comes_first")
+    return strays.union(whole.union(joined).where("NOT is_header").drop("is_header"))
 
 
-def _numbered(text: DataFrame) -> DataFrame:
-    return text.select(
-        F.col(_FILE).alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line"),
-    )
+def _split_contexts(lines: DataFrame) -> DataFrame:
+    """What the lines of a split need to know about the rest of their file."""
 
+    def passed(starts_open: bool) -> Column:
+        def step(state: Column, line: Column) -> Column:
+            spans = state["spans"] + (~state["open"] & line["opens"]).cast("int")
+            return record(open=F.when(state["open"], line["stays"]).otherwise(line["opens"]), spans=spans)
 
-def _file_names(rows: DataFrame) -> list[str]:
-    """No more names than Spark itself holds to plan the scan."""
-    return [row.file for row in rows.select("file").distinct().collect()]
+        return F.aggregate("changes", record(open=starts_open, spans=0), step)
 
+    change = F.when(F.col("opens") | ~F.col("stays"), F.struct("place", "opens", "stays"))
+    splits = (
+        lines.groupBy("file", "split")
+        .agg(F.sort_array(F.collect_list(change)).alias("changes"), F.bool_or(_is_filled()).alias("filled"))
+        .withColumns({"from_outside": passed(False), "from_inside": passed(True)})
+        .withColumns({"opens": F.col("from_outside.open"), "stays": F.col("from_inside.open")})
+    )
+    file = Window.partitionBy("file")
+    spans = F.when(F.col("starts_open"), F.col("from_inside.spans")).otherwise(F.col("from_outside.spans"))
+    return _chained(splits, file.orderBy("split"), F.lit(False)).select(
+        "file",
+        "split",
+        F.col("starts_open").alias("split_starts_open"),
+        (F.sum(spans).over(file.orderBy("split")) - spans).alias("spans_before"),
+        F.max_by("ends_open", "split").over(file).alias("never_closes"),
+        F.min(F.when(F.col("filled"), F.col("split"))).over(file).eqNullSafe(F.col("split")).alias("has_header"),
+    )
+
+
+def _chained(rows: DataFrame, in_order: WindowSpec, first_starts_open: Column) -> DataFrame:
+    """Add ``starts_open`` and ``ends_open`` to lines or splits that have ``opens`` and ``stays``.
 
-def _is_filled(line: str) -> Column:
-    return ~F.ltrim(line).isin("", "\r")
+    A row keeps the state, flips it, or sets it whatever it was. So the state is the one last set, flipped as often as
+    it has been since.
+    """
+    opens, stays, flips_so_far = F.col("opens"), F.col("stays"), F.col("flips_so_far")
+    flips = (opens & ~stays).cast("int")
+    setting = F.when(opens == stays, opens.cast("int") - flips_so_far)
+    last_set = F.last(setting, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    state = F.coalesce(last_set, first_starts_open.cast("int")) + flips_so_far - flips
+    return (
+        rows.withColumn("flips_so_far", F.sum(flips).over(in_order))
+        .withColumn("starts_open", state % 2 == 1)
+        .withColumn("ends_open", F.when(F.col("starts_open"), stays).otherwise(opens))
+    )
 
 
-def _toggles_quote(line: str) -> Column:
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+def _source() -> list[Column]:
+    return [F.col(_FILE).alias("file"), F.col("_metadata.file_block_start").alias("split")]
 
 
-def _without_return(line: str) -> Column:
-    return F.when(F.col(line).endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(F.col(line))
+def _is_filled() -> Column:
+    return F.ltrim("line") != ""

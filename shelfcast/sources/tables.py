@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType, StringType, StructField, StructType
 
 from shelfcast.errors import InputError
+from shelfcast.functions.parsing import convert_or_fail, field_text
+from shelfcast.functions.values import named
+from shelfcast.operators.joins import union_all
 from shelfcast.sources import files, scratch
+from shelfcast.sources.records import field_named, read_records
 
 TABLE_FORMATS = ("parquet", "csv")
 
@@ -41,10 +45,24 @@ def write_table(rows: DataFrame, path: str, table_format: str = "parquet") -> No
     rows.write.mode("overwrite").format(table_format).options(**options).save(path)
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType, table_format: str = "parquet") -> DataFrame:
-    """Read what :func:`write_table` wrote. Empty text and text such as ``NA`` stay what they were."""
-    options = _options(table_format, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue=_UNWRITTEN_TEXT)
-    return spark.read.schema(schema).format(table_format).options(**options).load(path)
+def read_table(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    table_format: str = "parquet",
+    required: Collection[str] | None = None,
+) -> DataFrame:
+    """Read the columns of ``schema`` that a saved table has. It must have the ``required`` ones, by default all.
+
+    CSV is read by name and by the rules of :mod:`.records`, so it may have passed through another tool, and a large
+    file is shared among tasks. Empty text and text such as ``NA`` stay what they were.
+    """
+    required = schema.names if required is None else required
+    if _is_csv(table_format):
+        return _read_saved_csv(spark, path, schema, required)
+    rows = spark.read.parquet(path)
+    require_columns(rows.columns, required, path)
+    return rows.select([named(field.name).cast(field.dataType) for field in schema if field.name in rows.columns])
 
 
 def write_record(row: DataFrame, path: str) -> None:
@@ -104,7 +122,9 @@ class ResultFolder:
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return its stored rows, so that using them does not compute them again."""
         write_table(rows, self.path(name), self.table_format)
-        return self.load(name, rows.schema)
+        # Each of these files is the work of one task and has uniform line ends, so Spark's own reader suits them.
+        options = _options(self.table_format, multiLine=True, mode="FAILFAST", nullValue=_UNWRITTEN_TEXT)
+        return self.spark.read.schema(rows.schema).format(self.table_format).options(**options).load(self.path(name))
 
     def load(self, name: str, schema: StructType) -> DataFrame:
         """Read a stored table with a declared schema."""
@@ -113,14 +133,8 @@ class ResultFolder:
     def load_by_name(self, name: str, schema: StructType, required: Collection[str]) -> DataFrame:
         """Read a stored table in whichever format it has, with those columns of ``schema`` that it has."""
         path = self._existing(name, *(f"{name}.{suffix}" for suffix in TABLE_FORMATS))
-        if any(entry.endswith(".parquet") for entry in files.list_names(self.spark, path)):
-            rows = self.spark.read.parquet(path)
-        else:
-            header = self.spark.read.options(**CSV_DIALECT, multiLine=True).csv(path).columns
-            fields = [schema[title] if title in schema.names else StructField(title, StringType()) for title in header]
-            rows = read_table(self.spark, path, StructType(fields), "csv")
-        require_columns(rows.columns, required, path)
-        return rows.select([title for title in schema.names if title in rows.columns])
+        is_parquet = any(entry.endswith(".parquet") for entry in files.list_names(self.spark, path))
+        return read_table(self.spark, path, schema, "parquet" if is_parquet else "csv", required)
 
     def save_record(self, name: str, row: DataFrame) -> DataFrame:
         """Replace a JSON record and return it as stored."""
@@ -138,7 +152,27 @@ class ResultFolder:
         raise InputError(f"{self.root} holds no {spellings[0]}; run the job that writes it first.")
 
 
-def _options(table_format: str, **csv_options: str | bool) -> dict[str, str | bool]:
+def _read_saved_csv(spark: SparkSession, path: str, schema: StructType, required: Collection[str]) -> DataFrame:
+    def value(field: StructField, header: Sequence[str]) -> Column:
+        text, kind = field_named(field.name, header), field.dataType
+        # The second reading takes what other tools write: a missing number as NA, or a whole one as 2.0.
+        typed = F.coalesce(text.try_cast(kind), convert_or_fail(field_text(text, kind), kind, field.name))
+        return (text if isinstance(kind, StringType) else typed).alias(field.name)
+
+    layouts, tables = read_records(spark, path), []
+    present = [field for field in schema if any(field.name in records.header for records in layouts)]
+    for records in layouts:
+        require_columns(records.header, required, records.files[0])
+        rows = records.sound_fields(empty_as_null=True)
+        tables.append(rows.select([value(field, records.header) for field in present]))
+    return union_all(tables)
+
+
+def _is_csv(table_format: str) -> bool:
     if table_format not in TABLE_FORMATS:
         raise InputError(f"Unknown table format {table_format!r}; choose one of {', '.join(TABLE_FORMATS)}.")
-    return {**CSV_DIALECT, **csv_options} if table_format == "csv" else {}
+    return table_format == "csv"
+
+
+def _options(table_format: str, **csv_options: str | bool) -> dict[str, str | bool]:
+    return {**CSV_DIALECT, **csv_options} if _is_csv(table_format) else {}

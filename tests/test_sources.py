@@ -40,11 +40,10 @@ def test_csv_columns_match_by_name_and_extra_ones_pass_through(spark, tmp_path):
     assert tuple(rows.first()) == (None, " A ", 5, 2, None, "07")
 
 
-def test_files_of_one_extract_that_disagree_on_the_column_order_are_refused(spark, tmp_path):
+def test_files_of_one_extract_may_differ_in_their_column_order(spark, tmp_path):
     csv_file(tmp_path, ",".join(INVENTORY.names) + "\nS1,A,1,2,3\n", "a.csv")
     csv_file(tmp_path, "sku_id,store_id,stock_on_hand,reorder_point,safety_stock\nA,S1,1,2,3\n", "b.csv")
-    with pytest.raises(PySparkException, match="different_header"):
-        read_csv_extract(spark, str(tmp_path), INVENTORY).select("sku_id").collect()
+    assert read_csv_extract(spark, str(tmp_path), INVENTORY).collect() == [("S1", "A", 1, 2, 3)] * 2
 
 
 def test_extra_sales_columns_tell_lines_apart_but_do_not_leak_into_analyses(spark, tmp_path):
@@ -78,8 +77,9 @@ def any_split(request, spark):
             ["x\r\ny", 'a\n\n  \nid,note\n"b",' + "\nlong" * 30, "\r", None, "note"],
         ),
         ("id,note\n1,x\nid,note\n", ["x", "note"]),
+        ("id,note\r1,x\r\r2,y", ["x", "y"]),
     ],
-    ids=["line_ends", "quoted_breaks", "record_like_the_header"],
+    ids=["line_ends", "quoted_breaks", "record_like_the_header", "bare_returns"],
 )
 def test_records_are_the_same_however_the_file_is_split(any_split, tmp_path, text, expected):
     rows = read_csv_extract(any_split, csv_file(tmp_path, text), NOTES)
