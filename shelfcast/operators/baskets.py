@@ -3,44 +3,85 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.values import ratio
-from shelfcast.operators.joins import join_dimension
+from shelfcast.functions.values import or_zero, ratio
+from shelfcast.operators.joins import join_dimension, join_in_tiles, union_all
+from shelfcast.operators.ranking import first_rows
 from shelfcast.sources.scratch import measured
 
+# A basket with more products is large, and is cut into parts of about this size.
+LARGE_BASKET = 256
 
-def bought_together(sales: DataFrame, min_baskets: int = 3) -> DataFrame:
+PAIR = ("sku_a", "sku_b")
+
+
+def bought_together(sales: DataFrame, min_baskets: int = 3, large_basket: int = LARGE_BASKET) -> DataFrame:
     """Each pair of products that shares at least ``min_baskets`` receipts, with its confidence and lift.
 
-    Every receipt counts, yet the pairs of the largest ``min_baskets - 1`` are never listed: a pair that qualifies
-    also occurs on another receipt, and is then looked up in those few. So a placeholder receipt number that holds a
-    large share of all lines costs no more than its products. Products on too few receipts are not paired either.
+    Every receipt counts, yet a product is *spared* the pairing on the ``min_baskets - 1`` largest of its large ones.
+    Two products that qualify still meet on the smallest receipt that they share, and are then looked up on the spared
+    ones. So placeholder receipt numbers with thousands of products cost about as much as their lines, and a large
+    basket that does remain is paired by many tasks. ``large_basket`` changes the cost only.
     """
     lines = sales.where(F.col("quantity") > 0).select("receipt_id", "sku_id")
     items = measured(lines.dropna().distinct())
-    sizes = measured(items.groupBy("receipt_id").count())
-    largest = [row.receipt_id for row in sizes.orderBy(F.desc("count"), "receipt_id").take(min_baskets - 1)]
-
-    on_largest = F.array(*[F.bool_or(F.col("receipt_id") == receipt) for receipt in largest]).cast("array<boolean>")
-    products = items.groupBy("sku_id").agg(F.count("*").alias("baskets"), on_largest.alias("on_largest"))
-    frequent = measured(products.where(F.col("baskets") >= min_baskets))
-    paired = join_dimension(items.where(~F.col("receipt_id").isin(largest)), frequent, "sku_id", how="inner")
-
-    def side(suffix: str) -> DataFrame:
-        return paired.toDF("receipt_id", f"sku_{suffix}", f"baskets_{suffix}", f"on_largest_{suffix}")
-
-    looked_up = [F.col("on_largest_a")[place] & F.col("on_largest_b")[place] for place in range(len(largest))]
-    both = sum((F.bool_or(found).cast("long") for found in looked_up), F.count("*"))
-    pairs = (
-        side("a")
-        .join(side("b"), "receipt_id")
-        .where(F.col("sku_a") < F.col("sku_b"))
-        .groupBy("sku_a", "sku_b")
-        .agg(both.alias("baskets_both"), F.max("baskets_a").alias("baskets_a"), F.max("baskets_b").alias("baskets_b"))
+    sizes = measured(items.groupBy("receipt_id").agg(F.count("*").alias("size")))
+    frequent = measured(items.groupBy("sku_id").agg(F.count("*").alias("baskets")).where(f"baskets >= {min_baskets}"))
+    receipts, largest = sizes.agg(F.count("*"), or_zero(F.max("size"))).first()
+    items = join_dimension(items, frequent, "sku_id", how="inner")
+    if largest > large_basket:
+        sized = join_dimension(items, measured(sizes.where(F.col("size") > large_basket)), "receipt_id")
+        pairs = _pairs_with_large_baskets(measured(sized), min_baskets, large_basket)
+    else:
+        pairs = _count_pairs(items.withColumns({"spared": F.lit(0), "tiles": F.lit(1)}))
+    return pairs.where(F.col("baskets_both") >= min_baskets).select(
+        *PAIR,
+        *("baskets_both", "baskets_a", "baskets_b"),
+        ratio("baskets_both", "baskets_a").alias("confidence_a"),
+        ratio("baskets_both", "baskets_b").alias("confidence_b"),
+        (ratio("baskets_both", "baskets_a") * receipts / F.col("baskets_b")).alias("lift"),
     )
-    return pairs.where(F.col("baskets_both") >= min_baskets).withColumns(
-        {
-            "confidence_a": ratio("baskets_both", "baskets_a"),
-            "confidence_b": ratio("baskets_both", "baskets_b"),
-            "lift": ratio("baskets_both", "baskets_a") * sizes.count() / F.col("baskets_b"),
-        }
+
+
+def _pairs_with_large_baskets(items: DataFrame, min_baskets: int, part_size: int) -> DataFrame:
+    """The exact counts of at least the pairs that qualify. Only the items of large baskets have a ``size``."""
+    on_large = items.where(F.col("size").isNotNull())
+    spared = first_rows(on_large, [-F.col("size"), "receipt_id"], min_baskets - 1, "place", by=["sku_id"])
+    spared = measured(spared.groupBy("sku_id").agg(F.collect_list("receipt_id").alias("receipts")))
+    receipts = F.coalesce("receipts", F.array())
+    paired = join_dimension(items, spared, "sku_id").where(~F.array_contains(receipts, F.col("receipt_id")))
+    paired = measured(paired.withColumn("spared", F.size(receipts)).drop("receipts"))
+    tiles = paired.dropna(subset="size").groupBy("receipt_id").agg(F.ceil(F.count("*") / part_size).alias("tiles"))
+    met = _count_pairs(join_dimension(paired, measured(tiles), "receipt_id").fillna({"tiles": 1}))
+    candidates = measured(met.where(F.col("baskets_both") + F.col("spared") >= min_baskets))
+
+    def spared_by(own: str, other: str) -> DataFrame:
+        asking = join_dimension(candidates.select(*PAIR), spared.withColumnRenamed("sku_id", own), own, how="inner")
+        asked = asking.withColumn("receipt_id", F.explode("receipts"))
+        return asked.select(*PAIR, F.struct("receipt_id", F.col(other).alias("sku_id")).alias("item"))
+
+    present = on_large.select(F.struct("receipt_id", "sku_id").alias("item"))
+    asked = measured(union_all([spared_by(*PAIR), spared_by(*reversed(PAIR))]))
+    found = join_dimension(asked, present, "item", how="inner")
+    more = found.groupBy(*PAIR).agg(F.count_distinct("item.receipt_id").alias("more"))
+    return candidates.join(more, list(PAIR), "left").withColumn("baskets_both", F.col("baskets_both") + or_zero("more"))
+
+
+def _count_pairs(items: DataFrame) -> DataFrame:
+    """Per pair: ``baskets_both`` among these items, each product's baskets, and how many the two were ``spared``."""
+
+    def side(name: str) -> DataFrame:
+        own = items.select("receipt_id", "tiles", "sku_id", "baskets", "spared")
+        return own.toDF("receipt_id", "tiles", f"sku_{name}", f"baskets_{name}", f"spared_{name}")
+
+    tiles = F.col("tiles")
+    return (
+        join_in_tiles(side("a"), side("b"), ["receipt_id"], (tiles, tiles), PAIR)
+        .where(F.col("sku_a") < F.col("sku_b"))
+        .groupBy(*PAIR)
+        .agg(
+            F.count("*").alias("baskets_both"),
+            F.max("baskets_a").alias("baskets_a"),
+            F.max("baskets_b").alias("baskets_b"),
+            F.max(F.col("spared_a") + F.col("spared_b")).alias("spared"),
+        )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from shelfcast.functions.values import named
-from shelfcast.session import broadcast_limit, estimated_bytes, shuffle_width
+from shelfcast.session import broadcast_limit, estimated_bytes, expansion_width, shuffle_width
 from shelfcast.sources.scratch import measured
 
 # A hot key is cut into pieces of a quarter of a partition, so that hashing spreads the pieces evenly.
@@ -71,6 +71,24 @@ def join_dimension(
     return spread.join(copied, matching, how).drop("_key", "_salt", "_copy")
 
 
+def join_in_tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tiles: tuple[Column, Column], by: tuple[str, str]
+) -> DataFrame:
+    """Pair the rows of equal keys, where both sides can have many, without giving one task all of a key's pairs.
+
+    A key's left rows are dealt into ``tiles[0]`` parts by their column ``by[0]``, and its right rows likewise. Each
+    two parts meet in a tile of their own. Both numbers must follow from the key, and be known on both sides.
+    """
+    width, names = expansion_width(left), ("_left_part", "_right_part")
+
+    def placed(rows: DataFrame, own: int) -> DataFrame:
+        part, others = F.pmod(F.xxhash64(by[own]), tiles[own]), F.sequence(F.lit(0), tiles[1 - own].cast("long") - 1)
+        copied = rows.withColumn(names[own], part).withColumn(names[1 - own], F.explode(others))
+        return copied.repartition(width, *keys, *names)
+
+    return placed(left, 0).join(placed(right, 1), [*keys, *names]).drop(*names)
+
+
 def key_sample(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A stored sample that shows the hot values of all the keys, so that several joins share one scan for them."""
     wanted = SAMPLED_PER_PIECE * PIECES_PER_PARTITION * shuffle_width(rows.sparkSession)
