@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import ALL
 from shelfcast.functions.calendar import month_label, month_start, week_ending
-from shelfcast.functions.values import combined_line_totals, line_totals, or_unknown
+from shelfcast.functions.values import combined_line_totals, line_totals, or_unknown, record
 from shelfcast.operators.demand import dated_lines
-from shelfcast.operators.joins import union_all
 from shelfcast.operators.reporting import COUNTED_IDS
 
 
@@ -22,19 +21,26 @@ def weekly_line_totals(sales: DataFrame) -> DataFrame:
     return dated_lines(sales).groupBy("sku_id", week_ending(F.col("sold_at")).alias("week")).agg(*line_totals())
 
 
-def period_members(raw_sales: DataFrame) -> DataFrame:
-    """The product, store and customer ids that occur in each ``month``, and under a null month those of all time."""
-
-    def members(kind: str, column: str) -> DataFrame:
-        month = month_start(F.col("sold_at")).alias("month")
-        ids = raw_sales.where(F.col(column).isNotNull()).select(month, F.col(column).alias("member")).distinct()
-        return ids.select(_month_and_all_time(), F.lit(kind).alias("kind"), "member")
-
-    return union_all([members(kind, column) for kind, column in COUNTED_IDS.items()])
+def new_members(raw_sales: DataFrame) -> DataFrame:
+    """For each batch of a stream: the ids of each ``kind`` that are new to a ``month``, or to all time (a null month).
+
+    The state store keeps the times of the first and the last batch that had an id, which are equal only in the first.
+    Unlike dropping duplicates, this aggregation merges an id's mentions within each task, so a hot one is not shuffled.
+    """
+    ids = F.inline(F.array(*[record(kind=kind, member=F.col(column)) for kind, column in COUNTED_IDS.items()]))
+    return (
+        raw_sales.select(month_start(F.col("sold_at")).alias("month"), ids)
+        .where(F.col("member").isNotNull())
+        .select(_month_and_all_time(), "kind", "member", F.current_timestamp().alias("batch_time"))
+        .groupBy("month", "kind", "member")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
-def period_kpis(new_sales: DataFrame, new_members: DataFrame) -> DataFrame:
-    """The sales figures per ``period``, given the lines and the :func:`period_members` that are new."""
+def period_kpis(new_sales: DataFrame, members: DataFrame) -> DataFrame:
+    """The sales figures per ``period``, given a batch's new lines and its :func:`new_members`."""
     period = F.coalesce(month_label(F.col("month")), F.lit(ALL)).alias("period")
     volumes = (
         new_sales.groupBy(month_start(F.col("sold_at")).alias("month"))
@@ -44,7 +50,7 @@ def period_kpis(new_sales: DataFrame, new_members: DataFrame) -> DataFrame:
         .agg(*combined_line_totals())
         .withColumnRenamed("line_count", "transactions")
     )
-    ids = new_members.groupBy(period).agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in COUNTED_IDS])
+    ids = members.groupBy(period).agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in COUNTED_IDS])
     return volumes.join(ids, "period", "left").fillna(0)
 
 

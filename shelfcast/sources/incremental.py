@@ -44,7 +44,7 @@ class Partitioning:
         return F.coalesce(self.name_of(F.col(self.column)).cast("string"), F.lit(UNDATED_PARTITION)).alias(PARTITION)
 
     def names_in(self, rows: DataFrame) -> list[str]:
-        """The partitions that the rows fall in. The calendar, or the number of buckets, bounds them."""
+        """The partitions that the rows fall in. The calendar bounds them."""
         return sorted(row[PARTITION] for row in rows.select(self.name).distinct().collect())
 
     def days_of(self, rows: DataFrame) -> tuple[list[str], Column]:
@@ -72,11 +72,6 @@ def by_week(column: str) -> Partitioning:
     return Partitioning(column, week_ending)
 
 
-def by_bucket(column: str, buckets: int) -> Partitioning:
-    """A fixed number of partitions, chosen by a hash of the column."""
-    return Partitioning(column, lambda value: F.pmod(F.hash(value), F.lit(buckets)))
-
-
 @dataclass(frozen=True)
 class Manifest:
     """A small record that is written to two files in turn, so that a stop can damage only the newer one."""
@@ -102,6 +97,12 @@ class Manifest:
         return files.child(self.folder, f"{revision % 2}.json")
 
 
+def require_next_batch(state: Mapping[str, Any], batch: int, path: str) -> None:
+    """Fail unless a table's manifest ends at the batch before this one, and so matches the stream's progress."""
+    if state.get("batch", -1) + 1 != batch:
+        raise InputError(f"{path} does not end at the batch before {batch}; use a new output folder.")
+
+
 @dataclass(frozen=True)
 class _ParquetFolder:
     spark: SparkSession
@@ -191,22 +192,39 @@ class SeenRows(_ParquetFolder):
 
     def first_seen(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store and return the distinct rows that no earlier batch had. A repeated batch gets the same answer."""
-        state = self._manifest.read()
+        return self._store(rows.select(self.schema.names).distinct(), batch, only_unknown=True)
+
+    def remember(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store and return the rows without comparing them with earlier ones, for a use in which repeats do no harm."""
+        return self._store(rows.select(self.schema.names), batch, only_unknown=False)
+
+    def seen_before(self, rows: DataFrame, days_after: int = 0) -> DataFrame:
+        """What the batches before the latest had for at least the days of ``rows`` and so many days after each."""
+        day = F.col(self.partitioning.column)
+        days = rows.select(day.cast("date")).distinct()
+        reach = days.select(F.explode(F.sequence(day, F.date_add(day, days_after))).alias(self.partitioning.column))
+        return self._on_days_of(reach, self._manifest.read().get("counts", {}))
+
+    def _store(self, fresh: DataFrame, batch: int, only_unknown: bool) -> DataFrame:
+        state, counts, side = self._manifest.read(), {}, 0
         if state.get("batch") == batch:
             return self._newest(state["side"])
-        if state.get("batch", -1) + 1 != batch:
-            raise InputError(f"{self.path} does not end at the batch before {batch}; use a new output folder.")
-        fresh, counts, side = rows.select(self.schema.names).distinct(), {}, 0
+        require_next_batch(state, batch, self.path)
         if state:
             counts, side = self._file_away(self._newest(state["side"]), state["counts"]), 1 - state["side"]
-            fresh = self._unknown(measured(fresh), counts)
+            fresh = self._unknown(measured(fresh), counts) if only_unknown else fresh
         fresh.write.parquet(self._newest_folder(side), "overwrite")
         self._manifest.write(batch=batch, side=side, counts=counts)
         return self._newest(side)
 
-    def _unknown(self, rows: DataFrame, counts: Mapping[str, int]) -> DataFrame:
+    def _on_days_of(self, rows: DataFrame, counts: Mapping[str, int]) -> DataFrame:
+        if not counts:
+            return self._read_runs({})
         partitions, same_days = self.partitioning.days_of(rows)
-        known = self._read_runs({name: _runs_after(counts.get(name, 0)) for name in partitions}).where(same_days)
+        return self._read_runs({name: _runs_after(counts.get(name, 0)) for name in partitions}).where(same_days)
+
+    def _unknown(self, rows: DataFrame, counts: Mapping[str, int]) -> DataFrame:
+        known = self._on_days_of(rows, counts)
         row_hash = F.xxhash64(*self.schema.names)
         hashes = rows.select(row_hash.alias("_hash"))
         if fits_broadcast(hashes):

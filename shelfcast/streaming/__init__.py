@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
-No line is ever too late, and a repeat is recognised however long after the original it comes. A state store
-would have to hold every line ever seen for that. The lines seen so far are kept in a Parquet table instead, and
-as a repeat has the same time as its original, each batch is compared only with the days that it touches.
+No row is ever too late, so nothing expires, and yet a batch does not pay for the history before it. What is looked up
+by time, such as the lines seen so far, lies in Parquet, and a batch reads only the days that it touches. What is looked
+up by key, such as ids and stock histories, lies in Spark's state store, and a batch loads only its own keys.
 """

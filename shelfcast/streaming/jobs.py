@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from shelfcast.catalog import job
 from shelfcast.config import DEFAULT_POLICY, HISTORY_WEEKS, RiskPolicy
 from shelfcast.functions.calendar import WeekRange
-from shelfcast.operators import cleaning, demand, enrichment, increments, lines, risk
-from shelfcast.operators.stock import latest_readings
+from shelfcast.operators import cleaning, demand, enrichment, increments, lines, returns, risk
+from shelfcast.operators.joins import union_all
+from shelfcast.operators.stock import is_complete
 from shelfcast.plans.demand import MASTERS
 from shelfcast.plans.inputs import Inputs
 from shelfcast.session import run_concurrently
-from shelfcast.sources.incremental import AppendTable, KeyedTable, SeenRows, by_bucket, by_month, by_week
+from shelfcast.sources.changes import ChangeTable
+from shelfcast.sources.incremental import AppendTable, KeyedTable, SeenRows, by_month, by_week
 from shelfcast.sources.schemas import (
     DATE,
     DOUBLE,
@@ -28,24 +30,26 @@ from shelfcast.sources.schemas import (
     SALES_FIELDS,
     SALES_KPIS,
     TEXT,
+    TIME,
     TOTAL_MONEY,
     schema_of,
 )
-from shelfcast.sources.scratch import checkpoint
+from shelfcast.sources.scratch import checkpoint, measured
 from shelfcast.sources.tables import ResultFolder, constant_table
+from shelfcast.streaming import episodes
 from shelfcast.streaming.runner import Feed
 
 DAILY_TOTALS = schema_of(sale_day=DATE, store_id=TEXT, line_count=LONG, units=LONG, revenue=TOTAL_MONEY)
 WEEKLY_UNITS = schema_of(sku_id=TEXT, week=DATE, line_count=LONG, units=LONG)
-PERIOD_MEMBERS = schema_of(month=DATE, kind=TEXT, member=TEXT)
 PERIOD_KPIS = schema_of(*schema_of(period=TEXT), *SALES_KPIS)
 ALERTS = schema_of(
     sku_id=TEXT, as_of_week=DATE, stock_on_hand=LONG, avg_weekly_demand=DOUBLE, weeks_cover=DOUBLE, stockout_risk=DOUBLE
 )
-STOCK_LEVELS = schema_of(store_id=TEXT, sku_id=TEXT, stock_date=DATE, entry_id=LONG, stock_on_hand=LONG)
 
-# Stores report on their own, so a batch of readings rewrites only the buckets of the stores in it.
-STORE_BUCKETS = 32
+# In these three, the columns after the key are in the order in which they decide which of a key's rows counts.
+STOCK_LEVELS = schema_of(store_id=TEXT, sku_id=TEXT, stock_date=DATE, entry_id=LONG, stock_on_hand=LONG)
+PAIR_EPISODES = schema_of(store_id=TEXT, sku_id=TEXT, batch=LONG, episodes=episodes.EPISODES)
+MATCHED_RETURNS = schema_of(*SALES, purchased_at=TIME, purchase_receipt_id=LONG)
 
 
 @job
@@ -134,18 +138,13 @@ def stream_sales_kpis(
     """
     folder = ResultFolder(spark, output_dir).subfolder("stream_sales_kpis")
     seen = _seen_sales(folder)
-    members = SeenRows(spark, folder.path("seen_ids"), PERIOD_MEMBERS, by_month("month"))
     figures = KeyedTable(spark, folder.path("sales_kpis"), PERIOD_KPIS, keys=("period",))
 
-    def handle(raw_sales: DataFrame, batch: int) -> None:
-        new_sales, new_members = run_concurrently(
-            spark,
-            lambda: seen.first_seen(raw_sales, batch),
-            lambda: members.first_seen(increments.period_members(raw_sales), batch),
-        )
-        figures.add(increments.period_kpis(new_sales, new_members), batch)
+    def handle(raw_sales: DataFrame, new_members: DataFrame, batch: int) -> None:
+        figures.add(increments.period_kpis(seen.first_seen(raw_sales, batch), new_members), batch)
 
-    Feed(spark, input_dir, "sales_transactions", files_per_batch, interval).follow(handle, folder)
+    feed = Feed(spark, input_dir, "sales_transactions", files_per_batch, interval)
+    feed.follow_with_state(increments.new_members, handle, folder)
     return figures.read()
 
 
@@ -190,18 +189,82 @@ def stream_stock_levels(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep each store's current stock up to date from its readings, without letting late ones overwrite newer ones."""
+    """Keep each store's current stock up to date from its readings, without letting late ones overwrite newer ones.
+
+    A batch writes one row for each pair that it has, and does not read the others.
+    """
     folder = ResultFolder(spark, output_dir).subfolder("stream_stock_levels")
-    by_store = by_bucket("store_id", STORE_BUCKETS)
-    levels = KeyedTable(spark, folder.path("stock_levels"), STOCK_LEVELS, by_store, keys=risk.STORE_SKU)
+    levels = ChangeTable(spark, folder.path("stock_levels"), STOCK_LEVELS, risk.STORE_SKU)
 
     def handle(readings: DataFrame, batch: int) -> None:
-        levels.merge(latest_readings(readings), batch, lambda stored, new: latest_readings(stored.unionByName(new)))
+        levels.upsert(readings.where(is_complete()), batch)
 
     Feed(spark, input_dir, "stock_history", files_per_batch, interval).follow(handle, folder)
     return levels.read()
 
 
+@job
+def stream_stockout_episodes(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Keep a live record of when each product ran out in each store, and when it came back.
+
+    An episode is an unbroken run of days that close with stock of 0 or less. Late readings and corrections always
+    count, and replace the episodes of their pair.
+    """
+    folder = ResultFolder(spark, output_dir).subfolder("stream_stockout_episodes")
+    pairs = ChangeTable(spark, folder.path("stockout_episodes"), PAIR_EPISODES, risk.STORE_SKU)
+
+    def handle(changed: DataFrame, batch: int) -> None:
+        pairs.upsert(changed.withColumn("batch", F.lit(batch).cast(LONG)), batch)
+
+    feed = Feed(spark, input_dir, "stock_history", files_per_batch, interval)
+    feed.follow_state(episodes.changed_episodes, handle, folder)
+    return episodes.episode_rows(pairs.read())
+
+
+@job
+def stream_return_matches(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Keep a live list that traces each return to the purchase it reverses, and shows those that none explains.
+
+    The match is the customer's latest purchase of the product in the 90 days up to the return, however late it
+    arrives. A new return fetches each day's last purchase from the state store, and a new purchase is offered to the
+    stored returns that follow it. A match can only move to a later purchase, so the table keeps the latest offered.
+    """
+    folder = ResultFolder(spark, output_dir).subfolder("stream_return_matches")
+    seen_returns = SeenRows(spark, folder.path("seen_returns"), SALES, by_week("sold_at"))
+    purchases = SeenRows(spark, folder.path("purchases"), returns.PURCHASES, by_week("sold_at"))
+    matches = ChangeTable(spark, folder.path("return_matches"), MATCHED_RETURNS, SALES.names)
+
+    def handle(raw_sales: DataFrame, last_purchases: DataFrame, batch: int) -> None:
+        new_returns, new_purchases = run_concurrently(
+            spark,
+            lambda: seen_returns.first_seen(returns.return_lines(raw_sales), batch),
+            lambda: purchases.remember(returns.purchase_lines(raw_sales), batch),
+        )
+        waiting, offered = new_returns, new_purchases
+        if batch > 0:
+            following = seen_returns.seen_before(new_purchases, returns.RETURN_DAYS)
+            hidden = purchases.seen_before(returns.bought_again_that_day(new_returns, last_purchases))
+            waiting = measured(new_returns.union(returns.of_same_buyers(following, new_purchases)))
+            offered = union_all([new_purchases, last_purchases, hidden])
+        matches.upsert(returns.match_returns(waiting, offered), batch)
+
+    feed = Feed(spark, input_dir, "sales_transactions", files_per_batch, interval)
+    feed.follow_with_state(returns.last_purchases_in_reach, handle, folder)
+    return returns.return_report(matches.read())
+
+
 def _seen_sales(folder: ResultFolder) -> SeenRows:
     return SeenRows(folder.spark, folder.path("seen_sales"), SALES, by_week("posted_at"))
 

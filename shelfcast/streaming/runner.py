@@ -1,16 +1,28 @@
 """Following an input folder batch by batch."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError
+from shelfcast.session import session_with
 from shelfcast.sources import files, schemas
-from shelfcast.sources.scratch import temporary_tables
+from shelfcast.sources.scratch import table_folder, temporary_tables
 from shelfcast.sources.tables import ResultFolder
 
 BatchHandler = Callable[[DataFrame, int], None]
+PairHandler = Callable[[DataFrame, DataFrame, int], None]
+Transformation = Callable[[DataFrame], DataFrame]
+
+# Unless the session says otherwise, state lies on disk rather than on the heap, and a batch saves only its changes.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 # A large backlog is worked off in steps, so that a stop does not cost all of the work done on it.
 BATCH_LIMIT = ("maxBytesPerTrigger", 2**40)
@@ -53,13 +65,42 @@ class Feed:
         After a stop, the unfinished batch comes again with the same rows and number. A batch's intermediate tables
         end with it, so they do not pile up under a stream that keeps running.
         """
+        self._run(self.open(), handle, folder)
+
+    def follow_state(self, stateful: Transformation, handle: BatchHandler, folder: ResultFolder) -> None:
+        """Like :meth:`follow`, for the rows that a ``stateful`` transformation of the feed updates in each batch.
+
+        The state is part of the progress, and keeps the number of shuffle partitions that its first run had.
+        """
+
+        def handle_stored(updates: DataFrame, batch: int) -> None:
+            # Computing these rows is what advances the state, so it happens exactly once, whatever the handler does.
+            path = table_folder(self.spark)
+            updates.write.parquet(path)
+            handle(self.spark.read.schema(updates.schema).parquet(path), batch)
+
+        with_store = replace(self, spark=session_with(self.spark, STATE_STORE | self.spark.conf.getAll))
+        self._run(stateful(with_store.open()), handle_stored, folder)
+
+    def follow_with_state(self, stateful: Transformation, handle: PairHandler, folder: ResultFolder) -> None:
+        """Like :meth:`follow_state`, but ``handle`` gets the batch's own rows first, and then the updates."""
+
+        def both(rows: DataFrame) -> DataFrame:
+            updates = stateful(rows).select(F.struct("*").alias("update"))
+            return updates.unionByName(rows.select(F.struct("*").alias("row")), allowMissingColumns=True)
+
+        def handle_apart(mixed: DataFrame, batch: int) -> None:
+            handle(*(mixed.where(F.col(part).isNotNull()).select(f"{part}.*") for part in ("row", "update")), batch)
+
+        self.follow_state(both, handle_apart, folder)
 
+    def _run(self, stream: DataFrame, handle: BatchHandler, folder: ResultFolder) -> None:
         def handle_and_release(rows: DataFrame, batch: int) -> None:
             with temporary_tables(self.spark):
                 handle(rows, batch)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = self.open().writeStream.foreachBatch(handle_and_release).trigger(**trigger)
+        writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_release).trigger(**trigger)
         query = writer.option("checkpointLocation", folder.path("progress")).start()
         try:
             query.awaitTermination()

@@ -1,6 +1,8 @@
 """Small input folders. Every row here, including the deliberately corrupted text, is made up for the tests."""
 
+import os
 import random
+import time
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -83,10 +85,12 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 
 def deliver(folder: Path | str, name: str, rows: Iterable[Mapping]) -> None:
-    """Add one more file to an input."""
+    """Add one more file to an input. It is dated after the others even if the clock has not moved on."""
     path = Path(folder, f"{name}.parquet")
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, INPUTS[name]), path / f"part-{len(list(path.iterdir()))}.parquet")
+    number = len(list(path.iterdir()))
+    pq.write_table(arrow_table(rows, INPUTS[name]), path / f"part-{number}.parquet")
+    os.utime(path / f"part-{number}.parquet", (time.time() + number,) * 2)
 
 
 def sale(sku: str | None, week: int, quantity: int | None = 1, **changes) -> dict:

@@ -23,6 +23,8 @@ STREAMS = {
     jobs.stream_sales_kpis: "sales_transactions",
     jobs.stream_reorder_alerts: "sales_transactions",
     jobs.stream_stock_levels: "stock_history",
+    jobs.stream_stockout_episodes: "stock_history",
+    jobs.stream_return_matches: "sales_transactions",
 }
 
 
