@@ -4,9 +4,11 @@ Stock changes on few days, so days are never listed one by one. A pair's history
 or a sale, which also stands for the quiet days after it. The calendar bounds the rows of a pair.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -42,18 +44,15 @@ PHANTOM_CHANCE = 0.0001
 
 DAYS_PER_YEAR = 365
 
+# The last day of each age band but the open-ended oldest.
+AGE_LIMITS = (30, 90, 180)
+
 
 def is_complete() -> Column:
     """Whether a reading has all its values."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in STOCK_READINGS.names))
 
 
-def latest_readings(readings: DataFrame) -> DataFrame:
-    """Each pair's complete reading with the latest ``stock_date``, and of those the one recorded last."""
-    latest = F.max(F.struct("stock_date", "entry_id", "stock_on_hand")).alias("latest")
-    return readings.where(is_complete()).groupBy(*STORE_SKU).agg(latest).select(*STORE_SKU, "latest.*")
-
-
 @dataclass(frozen=True)
 class StockHistory:
     """Stock readings. A pair is tracked from its first complete reading to the last day of anyone's."""
@@ -163,6 +162,35 @@ def turnover(stock: StockHistory, sales: DataFrame, products: DataFrame) -> Data
     )
 
 
+def ageing(stock: StockHistory, products: DataFrame, limits: Sequence[int] = AGE_LIMITS) -> DataFrame:
+    """Per pair that ends with stock: its units by age, and what those in the oldest band cost.
+
+    Every rise is a delivery, every fall takes the oldest units, and negative stock counts as none. The units left are
+    thus the ones delivered last, and are found by counting deliveries back from the end, without replaying the falls.
+    """
+    level, in_order, age, left = floor_at_zero("stock"), _by_day(*STORE_SKU), F.col("age"), F.col("left")
+    newer_first = Window.partitionBy(*STORE_SKU).orderBy(F.desc("day"))
+    since = newer_first.rowsBetween(Window.unboundedPreceding, -1)
+    unexplained = F.first(level).over(newer_first) - or_zero(F.sum("received").over(since))
+    lots = (
+        _closing_stock(stock.readings.where(is_complete()))
+        .withColumn("received", floor_at_zero(level - F.lag(level, default=0).over(in_order)))
+        .withColumn("left", F.least("received", unexplained))
+        .withColumn("age", F.datediff(date_literal(stock.days.last), "day"))
+        .where(left > 0)
+    )
+    oldest = f"units_over_{limits[-1]}"
+    bands = {f"units_{low + 1}_{high}": age.between(low + 1, high) for low, high in pairwise([-1, *limits])}
+    pairs = lots.groupBy(*STORE_SKU).agg(
+        F.sum(left).alias("stock_on_hand"),
+        *[total(F.when(inside, left)).alias(name) for name, inside in {**bands, oldest: age > limits[-1]}.items()],
+        F.min("day").alias("oldest_received"),
+        ratio(F.sum(left.cast("double") * age), F.sum(left)).alias("mean_age_days"),
+    )
+    priced = pairs.join(products.select("sku_id", "cost_price"), "sku_id", "left")
+    return priced.select(*pairs.columns, (F.col(oldest) * or_zero("cost_price")).alias("aged_value"))
+
+
 def weekly_losses(stock: StockHistory, sales: DataFrame, weeks: WeekRange) -> DataFrame:
     """Per product, a map ``losses`` from each week with an out day to its ``out_store_days`` and ``lost_units``.
 

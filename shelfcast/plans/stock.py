@@ -52,6 +52,16 @@ def inventory_turnover(spark: SparkSession, input_dir: str) -> DataFrame:
     return stock.turnover(inputs.stock_history, inputs.sales, inputs.products)
 
 
+@job
+def stock_ageing(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show how long each store's current stock has lain there, and the capital in units older than half a year.
+
+    Units leave in the order in which they came. Ages are counted up to the last day of the stock ledger.
+    """
+    inputs = Inputs(spark, input_dir)
+    return stock.ageing(inputs.stock_history, inputs.products)
+
+
 @job
 def phantom_stock(spark: SparkSession, input_dir: str, max_chance: float = stock.PHANTOM_CHANCE) -> DataFrame:
     """List the shelves to recount: stock is on record, yet a product that used to sell there has stopped.
