@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.catalog import job
 from shelfcast.config import AVERAGE_WEEKS, DEFAULT_POLICY, RiskPolicy
-from shelfcast.operators import replenishment, risk
+from shelfcast.operators import budgeting, demand, reorder_replay, replenishment, risk
 from shelfcast.plans.inputs import Inputs
 from shelfcast.sources.tables import ResultFolder
 
@@ -80,6 +80,45 @@ def replenishment_orders(
     return ResultFolder(spark, output_dir, table_format).save("replenishment_orders", orders)
 
 
+@job
+def budgeted_orders(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    table_format: str = "parquet",
+    budget: float | None = None,
+) -> DataFrame:
+    """Save the orders that secure the most expected revenue over the whole stocked range within a ``budget``.
+
+    By default the budget is half of what ``replenishment_orders`` would spend.
+    """
+    inputs = Inputs(spark, input_dir)
+    history = inputs.recent_history().checkpointed()
+    if budget is None:
+        budget = budgeting.half_the_cost(replenishment.replenishment_orders(inputs.inventory, history))
+    orders = budgeting.orders_within(risk.score_risk(inputs.inventory, risk.demand_outlook(history)), budget)
+    return ResultFolder(spark, output_dir, table_format).save("budgeted_orders", orders)
+
+
+@job
+def reorder_policy_simulation(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    table_format: str = "parquet",
+    policy: RiskPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Replay ordering by the 'Reorder Now' rule through the history, and total each product's losses, orders and stock.
+
+    Saves the week-by-week course as ``reorder_course``.
+    """
+    inputs = Inputs(spark, input_dir)
+    demand.require_weeks(inputs.weeks, reorder_replay.MIN_WEEKS)
+    stocked = inputs.products.join(risk.inventory_position(inputs.inventory), "sku_id")
+    course = reorder_replay.weekly_course(inputs.history(stocked), policy)
+    return reorder_replay.outcomes(ResultFolder(spark, output_dir, table_format).save("reorder_course", course))
+
+
 @job
 def safety_stock_targets(spark: SparkSession, input_dir: str) -> DataFrame:
     """Size each product's safety stock and reorder point from its forecast error, beside the levels now in use."""

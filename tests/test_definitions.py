@@ -6,6 +6,7 @@ import pytest
 
 from shelfcast.catalog import all_jobs
 from shelfcast.definitions import definition_texts, sql_definition
+from shelfcast.errors import InputError
 from tests import shops
 from tests.comparison import assert_same_rows, defined
 
@@ -21,6 +22,9 @@ CASES = [
     *[("three_weeks", name) for name in WEEKLY_JOBS],
 ]
 
+# These have too few weeks for the job, which must say so.
+REFUSED = {(shop, "reorder_policy_simulation") for shop in ("without_sales", "three_weeks")}
+
 
 @pytest.fixture(scope="module")
 def folders(small_chain, messy_shop, tmp_path_factory):
@@ -48,4 +52,8 @@ def outcomes(request, spark, cluster_like, folders):
 
 @pytest.mark.parametrize(("shop", "name"), CASES)
 def test_job_matches_its_definition(outcomes, folders, shop, name):
-    assert_same_rows(outcomes[shop, name].result(), defined(folders[shop], name))
+    if (shop, name) in REFUSED:
+        with pytest.raises(InputError, match="needs at least 10 weeks"):
+            outcomes[shop, name].result()
+    else:
+        assert_same_rows(outcomes[shop, name].result(), defined(folders[shop], name))

@@ -443,6 +443,26 @@ STOCK_HISTORY = {
         ),
         [(sunday(7), REORDER, 1, 80, 1, 1, 0), (sunday(7), MARKDOWN, 1, 0, 0, 0, 1)],
     ),
+    # A keeps 2 of its first 5 units, and the 1, 3, 4 and 2 that came 180, 90, 31 and 30 days before the end.
+    "stock_ageing": Example(
+        shop(
+            [],
+            [product("A")],
+            stock_history=[
+                *[reading(10, "A", 19, 5), reading(11, "A", 20, 6), reading(12, "A", 110, 9)],
+                *[reading(13, "A", 169, 13), reading(14, "A", 170, 15), reading(15, "A", 200, 12)],
+                *[reading(1, "B", 0, 9), reading(2, "B", 5, -4), reading(3, "B", 10, 3)],
+                *[reading(4, "C", 0, 9), reading(5, "C", 5, 0)],
+            ],
+        ),
+        [("S1", "A", 12, 2, 7, 1, 2, day(19), 996 / 12, 12), ("S1", "B", 3, 0, 0, 0, 3, day(10), 190, 0)],
+    ),
+    # Stock opens at 6 * 4 - 10 and falls to 10 and 6. The 8 ordered then come three weeks later, after a week that
+    # loses 2 and, with a position of exactly twice the mean, orders 6 more.
+    "reorder_policy_simulation": Example(
+        shop(weekly("A", [4] * 13), TWO_CATEGORIES, inventory_snapshot=[stock("A", 99, safety_stock=-10)]),
+        [("A", 14, 20, 2, 2, 14, (10 + 6 + 2 + 0 + 4) / 5, 4, 20)],
+    ),
 }
 
 EXAMPLES = QUALITY | ANALYSIS | PROMOTIONS | FORECASTS | INVENTORY | STOCK_HISTORY
