@@ -1,6 +1,7 @@
 """The shape of each product's demand, and the smoothing forecasts that suit sparse or drifting series."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,11 +105,13 @@ def croston_forecast(weekly: DataFrame, products: DataFrame, weeks: WeekRange, a
     )
 
 
-def smoothing_forecast(weekly: DataFrame, products: DataFrame, weeks: WeekRange) -> DataFrame:
+def smoothing_forecast(
+    weekly: DataFrame, products: DataFrame, weeks: WeekRange, keys: Sequence[str] = ("sku_id",)
+) -> DataFrame:
     """Exponential smoothing with, for each product, the smallest weight that minimises its one-week-ahead error.
 
     Only weeks with sales are visited. In a run of empty weeks the level decays geometrically and is itself the
-    error, so the whole run is one step.
+    error, so the whole run is one step. With other ``keys``, the series need not be products.
     """
 
     def fit(weight: Column) -> Column:
@@ -129,21 +132,21 @@ def smoothing_forecast(weekly: DataFrame, products: DataFrame, weeks: WeekRange)
         start = record(week=1.0, level=0.0, error=0.0)
         return F.aggregate(F.coalesce("sales", F.array()), start, update, lambda end: skip_to(end, weeks.count + 1))
 
-    series = products.join(_sales_in_order(weekly, weeks), "sku_id", "left")
+    series = products.join(_sales_in_order(weekly, weeks, keys), list(keys), "left")
     weights = [record(alpha=alpha, kept=1 - alpha, log_kept=math.log(1 - alpha)) for alpha in SMOOTHING_WEIGHTS]
-    fitted = series.select("sku_id", F.transform(F.array(*weights), fit).alias("fits"))
+    fitted = series.select(*keys, F.transform(F.array(*weights), fit).alias("fits"))
     lowest = F.array_min("fits.error")
     best = F.get(F.filter("fits", lambda fit: fit["error"] <= lowest * (1 + ERROR_TOLERANCE)), 0)
     return fitted.withColumn("best", best).select(
-        "sku_id",
+        *keys,
         "best.alpha",
         F.col("best.error").alias("squared_error"),
         floor_at_zero(HORIZON_WEEKS * F.col("best.level")).alias("forecast_6w_units"),
     )
 
 
-def _sales_in_order(weekly: DataFrame, weeks: WeekRange) -> DataFrame:
+def _sales_in_order(weekly: DataFrame, weeks: WeekRange, keys: Sequence[str] = ("sku_id",)) -> DataFrame:
     """Per product, the array ``sales`` of its ``week`` numbers (from 1) and their quantities (``size``)."""
     sale = record(week=(weeks.index_of(F.col("date")) + 1).cast("double"), size=F.col("quantity").cast("double"))
-    spread = weekly.repartition(expansion_width(weekly), "sku_id")
-    return spread.groupBy("sku_id").agg(F.sort_array(F.collect_list(sale)).alias("sales"))
+    spread = weekly.repartition(expansion_width(weekly), *keys)
+    return spread.groupBy(*keys).agg(F.sort_array(F.collect_list(sale)).alias("sales"))

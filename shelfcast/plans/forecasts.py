@@ -6,7 +6,17 @@ from pyspark.sql import functions as F
 from shelfcast.catalog import job
 from shelfcast.config import HISTORY_WEEKS, HOLDOUT_WEEKS
 from shelfcast.models.linear import LinearDemandModel
-from shelfcast.operators import demand, evaluation, features, forecasting, new_products, patterns, scoreboard, seasonal
+from shelfcast.operators import (
+    demand,
+    evaluation,
+    features,
+    forecasting,
+    hierarchy,
+    new_products,
+    patterns,
+    scoreboard,
+    seasonal,
+)
 from shelfcast.plans.inputs import Inputs
 from shelfcast.sources.scratch import checkpoint
 from shelfcast.sources.tables import ResultFolder
@@ -37,6 +47,20 @@ def smoothing_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     return patterns.smoothing_forecast(demand.weekly_units(inputs.sales), inputs.products, inputs.weeks)
 
 
+@job
+def coherent_forecast(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
+    """Save one six-week plan for products, categories and the chain that adds up from level to level.
+
+    Every level is first forecast by exponential smoothing on its own history. The plan is the non-negative one that
+    stays closest to all these forecasts, and moves those most that have erred most.
+    """
+    inputs = Inputs(spark, input_dir)
+    base = hierarchy.base_forecasts(demand.weekly_units(inputs.sales), inputs.products, inputs.weeks)
+    return ResultFolder(spark, output_dir, table_format).save("coherent_forecast", hierarchy.reconcile(base))
+
+
 @job
 def linear_recursive_forecast(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save one linear model for the whole range, and forecast six weeks with it as a cheap challenger."""
