@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.catalog import job
 from shelfcast.functions.calendar import month_label
 from shelfcast.functions.values import line_totals, or_unknown
-from shelfcast.operators import cleaning, demand, enrichment, features, patterns
+from shelfcast.operators import cleaning, demand, enrichment, features, level_shifts, patterns
 from shelfcast.plans.inputs import Inputs
 from shelfcast.sources.prepared import extract_state, write_prepared_sales
 from shelfcast.sources.tables import ResultFolder
@@ -77,6 +77,15 @@ def demand_spikes(spark: SparkSession, input_dir: str) -> DataFrame:
     return patterns.demand_spikes(Inputs(spark, input_dir).history())
 
 
+@job
+def demand_level_shifts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find the weeks at which each product's demand moved to a lasting new level, and so how much history applies.
+
+    Gives one row per product and stretch of at least four weeks at one level, beside the level before it.
+    """
+    return level_shifts.demand_segments(Inputs(spark, input_dir).history())
+
+
 @job
 def demand_intermittency(spark: SparkSession, input_dir: str) -> DataFrame:
     """Class each product by how sparse and how variable its demand is, to show which can be forecast."""
