@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.catalog import job
 from shelfcast.config import NO_PROMO
-from shelfcast.operators import quality
+from shelfcast.operators import quality, similarity
 from shelfcast.operators.joins import union_all
 from shelfcast.plans.inputs import Inputs
 
@@ -37,6 +37,15 @@ def sku_id_repairs(spark: SparkSession, input_dir: str) -> DataFrame:
     return quality.sku_id_repairs(inputs.sales, inputs.products)
 
 
+@job
+def similar_product_names(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find and group products whose names are at most two edits apart, as candidates for double listings.
+
+    A double listing splits one product's demand and stock. Case and the amount of white space are ignored.
+    """
+    return similarity.similar_names(Inputs(spark, input_dir).products)
+
+
 @job
 def master_data_faults(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the product and inventory records that would silently distort forecasts and risk scores."""
