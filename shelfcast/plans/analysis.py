@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.catalog import job
-from shelfcast.operators import analysis, baskets
+from shelfcast.config import HOLDOUT_WEEKS
+from shelfcast.models import assortment
+from shelfcast.operators import analysis, baskets, demand, trips
 from shelfcast.plans.inputs import Inputs
 
 
@@ -60,3 +62,26 @@ def sku_abc_classes(spark: SparkSession, input_dir: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the products that share three or more receipts, to show what else a stockout or markdown touches."""
     return baskets.bought_together(Inputs(spark, input_dir).raw_sales)
+
+
+@job
+def shopping_trips(spark: SparkSession, input_dir: str, gap_minutes: int = trips.GAP_MINUTES) -> DataFrame:
+    """Group each customer's sales lines into shopping trips, which a pause of half an hour ends.
+
+    One visit often leaves several receipts, so trips show how often customers come and what a visit is worth.
+    """
+    return trips.shopping_trips(Inputs(spark, input_dir).sales, gap_minutes)
+
+
+@job
+def store_range_gaps(
+    spark: SparkSession, input_dir: str, settings: assortment.RangeSettings = assortment.RangeSettings()
+) -> DataFrame:
+    """Suggest 50 products for each store that it has never sold, going by what stores with a similar range sell.
+
+    The last nine weeks are held out of the training, and ``sold_later`` shows the suggestions that then did sell.
+    """
+    inputs = Inputs(spark, input_dir)
+    demand.require_weeks(inputs.weeks, HOLDOUT_WEEKS + 1)
+    ranges = assortment.store_ranges(inputs.sales, inputs.products, inputs.stores, inputs.weeks.tail(HOLDOUT_WEEKS))
+    return assortment.range_gaps(ranges, settings)
