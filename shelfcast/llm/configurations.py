@@ -1,114 +1,177 @@
 """Bin packing on a histogram of lengths: the configuration linear program, and its rounding.
 
 A *configuration* says how many pieces of each length share one sequence. The program asks for the fewest
-sequences, in fractions, that cover the histogram. It has too many configurations to list, so multiplicative weights
-price the lengths and a knapsack finds the configurations that are worth most at those prices. The work depends on
-the capacity alone, not on the number of pieces.
+sequences, in fractions, that cover the histogram. It has too many configurations to list, so it is solved by
+multiplicative weights (Garg and Könemann, 1998): every length has a price, a knapsack finds the configurations that
+are worth most, and using one lowers the prices of its lengths by the share of their demand that it covers.
+
+Any prices also prove a lower bound: the worth of the whole demand, divided by the most that one sequence can be worth.
+The solver stops once its solution is that close to a bound. The work depends on the number of different lengths, not on
+the number of pieces.
 """
 
+import logging
+import math
 from bisect import bisect_left, insort
 from collections import Counter
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
 # Pairs of a length and its number of pieces.
 Configuration = tuple[tuple[int, int], ...]
 
-PHASES = 6
-# The share of its weight that a length loses each time another part of its demand is covered.
-STEP = 0.0002
-# Prices are whole numbers of this fraction of a token, so that equally good configurations tie exactly.
-_PRICE_UNIT = 2**24
-_NEGLIGIBLE = 1e-9
+# The solver stops when it has proved that it needs at most this share, or one sequence, more than the optimum.
+GAP = 0.001
+
+# The next cover's step, as a multiple of the gap that is left.
+STEP_PER_GAP = 2
+FIRST_PARTS = 2
+
+# The first prices grow a little faster than the lengths, as long pieces are the harder ones to place.
+FIRST_EXPONENT = 1.05
+
+# No cover is begun with more parts than this over all lengths, which would take over a minute.
+MAX_PARTS = 2**18
+
+_NEGLIGIBLE = 1e-12
+
+_log = logging.getLogger(__name__)
+
+
+class Solution(NamedTuple):
+    """Fractional ``sequences`` that cover the demand exactly, and a number that no packing can go below."""
+
+    sequences: Counter[Configuration]
+    lower_bound: float
 
+    def is_within(self, gap: float) -> bool:
+        """Whether it exceeds the bound by at most that share, or by at most one sequence."""
+        return self.sequences.total() - self.lower_bound <= max(gap * self.lower_bound, 1)
 
-def plan_sequences(demand: np.ndarray, phases: int = PHASES) -> Counter[Configuration]:
+
+def plan_sequences(demand: np.ndarray, gap: float = GAP) -> Counter[Configuration]:
     """How many sequences to fill in each configuration so that they hold exactly ``demand[length]`` pieces.
 
-    The capacity is the last index of ``demand``. The fractional solution is rounded down, which leaves less than
-    one sequence per configuration; those pieces are placed by best fit.
+    The capacity is the last index of ``demand``. The fractional solution is rounded down and, where that saves
+    sequences, its largest fractions up again; best fit places the pieces that are left. If the solver could not prove
+    ``gap``, the bound that it did prove is logged, and the plan is at least no worse than best fit alone.
     """
-    plan, left = round_down(solve_fractional(demand, phases), demand)
-    return best_fit(plan, left)
+    solution = solve_fractional(demand, gap)
+    whole, left = round_down(solution.sequences, demand)
+    plan = min(best_fit(*round_up(solution.sequences, whole, left)), best_fit(whole, left), key=Counter.total)
+    if not solution.is_within(gap):
+        plan = min(plan, best_fit(Counter(), demand.tolist()), key=Counter.total)
+        _log.warning("Packed into %d sequences; at least %d are needed.", plan.total(), solution.lower_bound)
+    return plan
 
 
-def solve_fractional(demand: np.ndarray, phases: int = PHASES) -> Counter[Configuration]:
-    """An approximate solution of the configuration program that covers every demand exactly.
+def solve_fractional(demand: np.ndarray, gap: float = GAP) -> Solution:
+    """Cover the demand again and again, until the best cover is within ``gap`` of the best bound.
 
-    Each phase covers one more of ``phases`` equal parts of every demand. A length's price is its size times its
-    weight. Lengths that run ahead, because they fit in the gaps of others, thus become cheap and stop displacing
-    those that are hard to place. The best configuration around a lagging length is used until one of its prices
-    changes.
+    Each cover starts from the prices that the one before paid, and works in twice as many parts.
+    """
+    lengths = np.arange(len(demand))
+    prices, parts, step = np.where(demand > 0, lengths**FIRST_EXPONENT, 0), FIRST_PARTS, STEP_PER_GAP * gap
+    best, lower_bound = None, demand @ (lengths / lengths[-1])
+    while True:
+        cover, prices = _cover(demand, prices, parts, step)
+        best = cover.sequences if best is None else min(best, cover.sequences, key=Counter.total)
+        lower_bound, parts = max(lower_bound, cover.lower_bound), 2 * parts
+        solution = Solution(best, lower_bound)
+        if solution.is_within(gap) or parts * np.count_nonzero(demand) > MAX_PARTS:
+            return solution
+        step = STEP_PER_GAP * (best.total() / lower_bound - 1)
+
+
+def _cover(demand: np.ndarray, first_prices: np.ndarray, parts: int, step: float) -> tuple[Solution, np.ndarray]:
+    """Cover the demand once. Also returns the mean price, as a share of its sequence, at which each length went.
+
+    A configuration is used for at most one of ``parts`` equal parts of a length's demand at a time. Each part covered
+    multiplies that length's price by ``exp(-step)``, so lengths that lag behind become relatively dear.
     """
-    capacity, solution = len(demand) - 1, Counter()
-    part = (demand / phases).tolist()
-    parts_done, part_left = np.where(demand > 0, 0, phases).tolist(), list(part)
-    weights = [round(_PRICE_UNIT * (1 - STEP) ** done) for done in range(phases)] + [0]
-    for phase in range(phases):
-        prices = [length * weights[done] for length, done in enumerate(parts_done)]
-        knapsack = Knapsack(prices, tolerance=_PRICE_UNIT / 2)
-        for length in range(capacity, 0, -1):
-            while parts_done[length] == phase:
-                pieces = tuple(sorted(Counter([length, *knapsack.fill(capacity - length)]).items(), reverse=True))
-                amount = min(part_left[size] / count for size, count in pieces)
-                solution[pieces] += amount
-                for size, count in pieces:
-                    part_left[size] -= amount * count
-                    if part_left[size] <= _NEGLIGIBLE * part[size]:
-                        parts_done[size], part_left[size] = parts_done[size] + 1, part[size]
-                        knapsack.prices[size] = size * weights[parts_done[size]]
-    return solution
+    prices, paid, wanted, left = first_prices.copy(), np.zeros(len(demand)), demand.tolist(), demand.tolist()
+    sequences, lower_bound = Counter(), 0.0
+    while prices.any():
+        prices /= prices.max()
+        knapsack = Knapsack(prices)
+        lower_bound = max(lower_bound, demand @ prices / knapsack.best[-1])
+        for pieces, worth in knapsack.nearly_best(math.exp(-step / 2)):
+            amount = min(min(left[length], wanted[length] / parts) / count for length, count in pieces)
+            sequences[pieces] += amount
+            for length, count in pieces:
+                share = amount * count / wanted[length]
+                paid[length] += share * prices[length] / worth
+                left[length] -= amount * count
+                unfinished = left[length] > _NEGLIGIBLE * wanted[length]
+                prices[length] = max(prices[length] * math.exp(-step * parts * share), _NEGLIGIBLE) * unfinished
+    if paid.any():
+        lower_bound = max(lower_bound, demand @ paid / Knapsack(paid).best[-1])
+    return Solution(sequences, lower_bound), paid
 
 
 class Knapsack:
-    """Most valuable fillings, to within ``tolerance``, by dynamic programming over the room; prices only fall.
+    """The ``best`` worth of every room, by dynamic programming. A length whose price is 0 is not on offer.
 
-    After a price has fallen, the table's entries are upper bounds. It is built again only when the filling that it
-    suggests falls short of its bound by more than the tolerance.
+    The caller may lower the prices afterwards, and the table's entries are then upper bounds.
     """
 
-    def __init__(self, prices: list[int], tolerance: float = 0):
-        self.prices, self._tolerance = np.array(prices, np.int64), tolerance
-        self._best = self._table()
+    def __init__(self, prices: np.ndarray):
+        self.prices, self.best = prices, np.zeros(len(prices))
+        # A length is skipped if shorter ones fill its room at least as well.
+        while length := int((prices > self.best).argmax()):
+            worth = prices[length]
+            while length < len(prices):
+                np.maximum(self.best[length:], self.best[:-length] + worth, out=self.best[length:])
+                length, worth = 2 * length, 2 * worth
 
     def fill(self, room: int) -> list[int]:
-        """The lengths in a filling. Long pieces are preferred, which saves short ones for gaps."""
-        pieces = self._follow(room)
-        if self.prices[pieces].sum() < self._best[room] - self._tolerance:
-            self._best = self._table()
-            pieces = self._follow(room)
-        return pieces
-
-    def _table(self) -> np.ndarray:
-        """The value of every room. A length is skipped if shorter ones fill its room at least as well."""
-        best = np.zeros_like(self.prices)
-        while size := int((self.prices > best).argmax()):
-            value = self.prices[size]
-            while size < len(best):
-                np.maximum(best[size:], best[:-size] + value, out=best[size:])
-                size, value = 2 * size, 2 * value
-        return best
-
-    def _follow(self, room: int) -> list[int]:
+        """The lengths of a filling, which is a best one as long as no price has fallen."""
         pieces = []
-        while room:
-            rest = int((self.prices[room:0:-1] + self._best[:room]).argmax())
-            if self.prices[room - rest]:
-                pieces.append(room - rest)
+        while self.best[room] and (offered := self.prices[room:0:-1]).any():
+            rest = int(((offered + self.best[:room]) * (offered > 0)).argmax())
+            pieces.append(room - rest)
             room = rest
         return pieces
 
+    def nearly_best(self, share: float) -> Iterator[tuple[Configuration, float]]:
+        """Whole sequences, each with its worth, for as long as they reach ``share`` of the best at the falling prices.
+
+        One table thus serves many: the best sequence around each length follows from it.
+        """
+        capacity, needed = len(self.best) - 1, self.best[-1] * share * (1 - _NEGLIGIBLE)
+        for length in np.flatnonzero((self.prices > 0) & (self.prices + self.best[::-1] >= needed))[::-1].tolist():
+            while self.prices[length] and self.prices[length] + self.best[capacity - length] >= needed:
+                pieces = [length, *self.fill(capacity - length)]
+                if (worth := self.prices[pieces].sum()) < needed:
+                    break
+                yield tuple(sorted(Counter(pieces).items(), reverse=True)), worth
+
 
 def round_down(solution: Counter[Configuration], demand: np.ndarray) -> tuple[Counter[Configuration], list[int]]:
     """The whole sequences of a fractional solution, and the demand that they leave."""
     plan, left = Counter(), demand.tolist()
     for pieces, amount in solution.items():
-        plan[pieces] = min(int(amount + _NEGLIGIBLE), *(left[size] // count for size, count in pieces))
+        plan[pieces] = min(int(round(amount, 6)), *(left[size] // count for size, count in pieces))
         for size, count in pieces:
             left[size] -= plan[pieces] * count
     return +plan, left
 
 
+def round_up(
+    solution: Counter[Configuration], whole: Counter[Configuration], left: list[int]
+) -> tuple[Counter[Configuration], list[int]]:
+    """Add a sequence for each fraction that :func:`round_down` cut off, largest first, while its pieces are left."""
+    plan, left = whole.copy(), list(left)
+    for pieces, _ in (solution - whole).most_common():
+        if all(left[size] >= count for size, count in pieces):
+            plan[pieces] += 1
+            for size, count in pieces:
+                left[size] -= count
+    return plan, left
+
+
 def best_fit(plan: Counter[Configuration], left: list[int]) -> Counter[Configuration]:
     """Add the left-over pieces, longest first, each to the fullest sequence that has room, or to a new one."""
     capacity = len(left) - 1

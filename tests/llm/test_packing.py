@@ -2,23 +2,26 @@
 
 import math
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import combinations, pairwise, product
 from zlib import crc32
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shelfcast.llm import jobs, tokens
-from shelfcast.llm.configurations import Knapsack, best_fit, filled, plan_sequences, round_down, solve_fractional
+from shelfcast.llm import configurations, jobs, tokens
+from shelfcast.llm.configurations import GAP, Knapsack, best_fit, filled, plan_sequences, round_down, solve_fractional
 from shelfcast.llm.packing import assemble_sequences, pack_pieces
 from shelfcast.llm.tokens import TOKEN, TextEncoder, WordEncoder, token_pieces, tokenizer_file
 from tests.llm.corpora import bag, frame, odd_texts, prose
 
 FRAGMENTS = [*"aZÉßİΣ語😀7.,!?'<|> \t\n\xa0\x1c\u0301\u030c", "J", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
+# Pieces by length, for which filling each sequence as far as possible is far from the best.
+AWKWARD = {441: 6000, 740: 6000, 813: 5000, 1231: 9000, 1237: 4000}
+
 
 @pytest.fixture(scope="module")
 def tokenizer():
@@ -50,12 +53,26 @@ def assert_gapless(rows, capacity):
     return len(ends)
 
 
+def histogram(counts):
+    return np.bincount(list(counts), list(counts.values()), minlength=2049).astype(np.int64)
+
+
+def exact_optimum(counts):
+    """The program's value, as the best corner of its dual over all configurations."""
+    lengths, demand = np.array(list(counts)), np.array(list(counts.values()))
+    usable = np.array(list(product(*(range(2048 // length + 1) for length in lengths))))
+    full = usable[(usable @ lengths <= 2048) & (usable @ lengths > 2048 - lengths.min())]
+    planes, heights = np.vstack([full, -np.eye(len(lengths))]), np.append(np.ones(len(full)), np.zeros(len(lengths)))
+    chosen = np.array(list(combinations(range(len(planes)), len(lengths))))
+    chosen = chosen[np.abs(np.linalg.det(planes[chosen])) > 0.5]
+    corners = np.linalg.solve(planes[chosen], heights[chosen][..., None])[..., 0]
+    return (corners[(corners @ planes.T <= heights + 1e-9).all(axis=1)] @ demand).max()
+
+
 @settings(deadline=None)
-@given(st.lists(st.integers(0, 50), min_size=1, max_size=12), st.data())
-def test_a_knapsack_filling_is_optimal_also_after_a_price_has_fallen(prices, data):
-    knapsack = Knapsack([0, *prices])
-    knapsack.prices[data.draw(st.integers(1, len(prices)))] //= 3
-    best = [0]
+@given(st.lists(st.integers(0, 50), min_size=1, max_size=12))
+def test_a_knapsack_filling_is_optimal(prices):
+    knapsack, best = Knapsack(np.array([0, *prices], float)), [0]
     for room in range(1, len(prices) + 1):
         best.append(max(knapsack.prices[length] + best[room - length] for length in range(1, room + 1)))
         pieces = knapsack.fill(room)
@@ -63,17 +80,52 @@ def test_a_knapsack_filling_is_optimal_also_after_a_price_has_fallen(prices, dat
 
 
 @settings(deadline=None)
+@given(st.lists(st.integers(1, 50), min_size=1, max_size=12))
+def test_the_sequences_on_offer_stay_nearly_optimal_while_prices_fall(prices):
+    knapsack, offers = Knapsack(np.array([0, *prices], float)), 0
+    for offers, (pieces, worth) in enumerate(knapsack.nearly_best(0.75), start=1):
+        assert filled(pieces) <= len(prices) and worth >= 0.749 * Knapsack(knapsack.prices).best[-1]
+        knapsack.prices[pieces[-1][0]] *= 0.5
+    assert offers
+
+
+@settings(deadline=None, max_examples=50)
 @given(st.lists(st.sampled_from([0, 0, 1, 2, 7, 1000, 10**12]), min_size=1, max_size=20))
 def test_a_plan_holds_exactly_the_histogram(counts):
     demand = np.array([0, *counts])
-    assert held(solve_fractional(demand), len(counts)) == pytest.approx(demand)
+    assert held(solve_fractional(demand).sequences, len(counts)) == pytest.approx(demand)
     assert held(plan_sequences(demand), len(counts)).tolist() == demand.tolist()
 
 
+@settings(deadline=None, max_examples=40, derandomize=True)
+@given(st.dictionaries(st.integers(350, 2048), st.integers(1000, 10**6), min_size=1, max_size=3))
+def test_the_exact_optimum_lies_between_the_bound_and_a_solution_within_the_gap(counts):
+    solution, optimum = solve_fractional(histogram(counts)), exact_optimum(counts)
+    assert solution.is_within(GAP)
+    assert solution.lower_bound - 1e-3 <= optimum <= solution.sequences.total() + 1e-3
+
+
+@settings(deadline=None, max_examples=40, derandomize=True)
+@given(st.dictionaries(st.integers(1, 1500), st.integers(1000, 10_000), min_size=2, max_size=6))
+@example(AWKWARD)
+def test_best_fit_never_beats_the_plan_by_more_than_the_gap(counts):
+    demand = histogram(counts)
+    assert plan_sequences(demand).total() <= (1 + GAP) * best_fit(Counter(), demand.tolist()).total() + 1
+
+
+def test_it_is_the_update_of_the_prices_that_closes_the_gap(monkeypatch, caplog):
+    demand = histogram({267: 7000, 437: 2000, 643: 1000, 684: 5000})
+    solved = plan_sequences(demand).total()
+    assert not caplog.text and best_fit(Counter(), demand.tolist()).total() > 1.05 * solved
+    monkeypatch.setattr(configurations, "STEP_PER_GAP", 0)
+    monkeypatch.setattr(configurations, "MAX_PARTS", 2**12)
+    assert plan_sequences(demand).total() > 1.02 * solved and "at least" in caplog.text
+
+
 def test_the_program_finds_the_optimum_where_best_fit_decreasing_wastes_two_ninths():
     demand = np.bincount([51, 27, 26, 23, 23], minlength=101) * 6000
     assert best_fit(Counter(), demand.tolist()).total() == 11_000
-    assert round_down(solve_fractional(demand), demand)[0].total() == plan_sequences(demand).total() == 9000
+    assert round_down(solve_fractional(demand).sequences, demand)[0].total() == plan_sequences(demand).total() == 9000
 
 
 def test_typical_lengths_are_packed_to_within_a_thousandth_of_their_volume():
