@@ -1,20 +1,24 @@
 """The license texts and notices that the scan knows by default, under their SPDX identifiers."""
 
+from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a license.
+    """One wording of a license. ``marks`` and ``unless`` are lists of phrases with commas between them.
 
     Attributes:
-        marks: Words of the text, separated by spaces, that set it apart from similar licenses, such as a name or a
-            version. A match must align them all. The search starts from the first, which should be a rare word.
-            Leave it empty where the wording as a whole identifies the license; any word may then be edited.
+        marks: Phrases of the text that set it apart from similar licenses, such as a name or a version. A match must
+            have each word for word, with nothing inserted. The search starts from the first word of the first, which
+            should be rare. Leave it empty where the wording as a whole identifies the license.
+        unless: Phrases that rule a match out if they stand in it or close by, because they make it another license.
     """
 
     license: str
     marks: str
     text: str
+    unless: str = ""
 
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -32,7 +36,10 @@ conditions and the following disclaimer. Redistributions in binary form must rep
 list of conditions and the following disclaimer in the documentation and/or other materials provided with the
 distribution."""
 
-_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse
+_BSD_ADVERTISING = """All advertising materials mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by the copyright holder."""
+
+_BSD_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse
 or promote products derived from this software without specific prior written permission."""
 
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
@@ -44,52 +51,97 @@ under the License."""
 _MPL = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
 not distributed with this file, You can obtain one at"""
 
-_GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}
-General Public License as published by the Free Software Foundation, either version {version} of the License, or (at
-your option) any later version."""
-
-_GNU_NOTICE = "Licensed under the GNU {kind} General Public License, version {version}."
-_GNU_LICENSES = {
-    "GPL-2.0": ("", "2"),
-    "GPL-3.0": ("", "3"),
-    "LGPL-2.1": ("Lesser", "2.1"),
-    "LGPL-3.0": ("Lesser", "3"),
-    "AGPL-3.0": ("Affero", "3"),
-}
+_GNU_GRANT = "is free software: you can redistribute it and/or modify it under the terms of the"
+_GNU_PUBLISHER = "as published by the Free Software Foundation"
+_LATER = "or later, any later, or newer, or higher, or above"
+# A GNU license ends with a sample header, which follows this placeholder and grants nothing.
+_SAMPLE_HEADER = "name of author"
+
+# Identifier, name, version and the date in the license's title.
+_GNU_LICENSES = (
+    ("GPL-1.0", "GNU General Public License", "1", "February 1989"),
+    ("GPL-2.0", "GNU General Public License", "2", "June 1991"),
+    ("GPL-3.0", "GNU General Public License", "3", "29 June 2007"),
+    ("LGPL-2.0", "GNU Library General Public License", "2", "June 1991"),
+    ("LGPL-2.0", "GNU Lesser General Public License", "2", "June 1991"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
+)
 
-_CREATIVE_COMMONS = {
-    "BY": "Attribution",
-    "BY-SA": "Attribution-ShareAlike",
-    "BY-ND": "Attribution-NoDerivatives",
-    "BY-NC": "Attribution-NonCommercial",
-    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
-    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+# The conditions that a Creative Commons license can add to attribution, with their usual spellings.
+_CC_CONDITIONS = {
+    "NC": ("NonCommercial", "Non-Commercial"),
+    "ND": ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"),
+    "SA": ("ShareAlike", "Share Alike"),
 }
-
-TEMPLATES = (
-    Template("MIT", "", _MIT),
+_CC_COMBINATIONS = ((), ("SA",), ("ND",), ("NC",), ("NC", "SA"), ("NC", "ND"))
+_CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+# Other licenses name these in their definitions.
+_DEFINITION = "means the Creative Commons"
+
+# A permissive text into which one of these has been written is no longer that license.
+_RESTRICTED = ", ".join(_CC_CONDITIONS["NC"])
+
+
+def _exactly(name: str, phrase: str, unless: str = "") -> Template:
+    return Template(name, phrase, phrase, unless)
+
+
+def _gnu_templates() -> Iterator[Template]:
+    for identifier, name, number, date in _GNU_LICENSES:
+        only, later, version = f"{identifier}-only", f"{identifier}-or-later", f"version {number}"
+        header, marks, letters = f"{_GNU_GRANT} {name} {_GNU_PUBLISHER}", f"{name}, {version}", identifier.split("-")[0]
+        choice = "or (at your option) any later version"
+        open_header = f"{header}, either {version} of the License, {choice}."
+        yield Template(later, f"{marks}, later", open_header, _SAMPLE_HEADER)
+        yield Template(only, marks, f"{header}, {version} of the License.", _LATER)
+        yield Template(only, marks, f"{_GNU_GRANT} {name} {version} {_GNU_PUBLISHER}.", _LATER)
+        yield _exactly(only, f"{name} {version} {date}")
+        yield _exactly(only, f"SPDX-License-Identifier: {identifier}", _LATER)
+        yield from (_exactly(only, only), _exactly(later, later))
+        titles = (f"{name} {version}", f"{name} v{number}", f"{letters}v{number}", f"{letters} v{number}", identifier)
+        for lead, title in product(("under", "under the", "under the terms of the"), titles):
+            yield Template(only, f"{title}, under", f"{lead} {title}.", _LATER)
+            for ending in ("or later", "or any later version", choice):
+                yield Template(later, f"{title}, under, or, later", f"{lead} {title} {ending}.")
+
+
+def _creative_commons_templates() -> Iterator[Template]:
+    for conditions, version in product(_CC_COMBINATIONS, _CC_VERSIONS):
+        identifier = "-".join(["CC", "BY", *conditions, version])
+        others = ", ".join(words for code in _CC_CONDITIONS if code not in conditions for words in _CC_CONDITIONS[code])
+        unless = f"{others}, {_DEFINITION}"
+        yield _exactly(identifier, identifier, unless)
+        for spelled in product(*map(_CC_CONDITIONS.get, conditions)):
+            yield _exactly(identifier, " ".join(["Creative Commons Attribution", *spelled, version]), unless)
+
+
+_WORDINGS = (
+    Template("MIT", "", _MIT, _RESTRICTED),
     Template("MIT", "MIT License", "Released under the MIT License."),
     Template("MIT", "MIT License", "Licensed under the MIT License."),
-    Template("ISC", "", _ISC),
-    Template("BSD-2-Clause", "", _BSD),
-    Template("BSD-3-Clause", "", f"{_BSD} {_BSD_THIRD_CLAUSE}"),
-    Template("Apache-2.0", "Apache 2", _APACHE),
-    Template("Apache-2.0", "Apache 2", "Licensed under the Apache License, Version 2.0."),
-    Template("MPL-2.0", "Mozilla 2", _MPL),
+    Template("JSON", "Good not Evil", f"{_MIT} The Software shall be used for Good, not Evil."),
+    Template("ISC", "", _ISC, _RESTRICTED),
+    Template("BSD-2-Clause", "", _BSD, f"{_RESTRICTED}, advertising materials"),
+    Template("BSD-3-Clause", "", f"{_BSD} {_BSD_ENDORSEMENT}", f"{_RESTRICTED}, advertising materials"),
+    Template("BSD-4-Clause", "advertising materials", f"{_BSD} {_BSD_ADVERTISING} {_BSD_ENDORSEMENT}", _RESTRICTED),
+    Template("Apache-2.0", "Apache License, 2.0", _APACHE),
+    Template("Apache-2.0", "Apache License, 2.0", "Licensed under the Apache License, Version 2.0."),
+    _exactly("Apache-2.0", "Apache License Version 2.0 January 2004"),
+    Template("MPL-2.0", "Mozilla Public License, 2.0", _MPL),
+    _exactly("MPL-2.0", "Mozilla Public License Version 2.0"),
+    _exactly("MPL-1.1", "Mozilla Public License Version 1.1"),
+    _exactly("GFDL-1.2-only", "GNU Free Documentation License Version 1.2 November 2002"),
+    _exactly("GFDL-1.3-only", "GNU Free Documentation License Version 1.3 3 November 2008"),
     Template("Unlicense", "unencumbered", "This is free and unencumbered software released into the public domain."),
     Template("CC0-1.0", "CC0", "CC0 1.0 Universal"),
     Template("LicenseRef-All-Rights-Reserved", "reserved", "All rights reserved."),
-    *(
-        Template(name + scope, f"GNU {kind} {version}", wording.format(kind=kind, version=version))
-        for name, (kind, version) in _GNU_LICENSES.items()
-        for scope, wording in (("-or-later", _GNU), ("-only", _GNU_NOTICE))
-    ),
-    *(
-        Template(f"CC-{terms}-4.0", f"{title} 4", wording.format(title))
-        for terms, words in _CREATIVE_COMMONS.items()
-        for title, wording in (
-            (f"CC {terms}", "Licensed under {} 4.0."),
-            (f"Commons {words}", "Licensed under a Creative {} 4.0 International License."),
-        )
-    ),
+    *_gnu_templates(),
+    *_creative_commons_templates(),
+)
+
+TEMPLATES = (
+    *_WORDINGS,
+    *(_exactly(name, f"SPDX-License-Identifier: {name}") for name in sorted({known.license for known in _WORDINGS})),
 )

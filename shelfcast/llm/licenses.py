@@ -1,7 +1,9 @@
 """Finding license texts and notices in documents by patience alignment with templates.
 
 Every whole text is searched for each template's *seeds*: words of which any match must hold at least one. The
-template is aligned with the words around each such place, and its coverage is the share of its words that align.
+template is aligned with the words around each such place, and its coverage is the share that align of its own
+words and those inserted among them. The variants of a license differ in a word or two, which no coverage tells apart.
+So a name or version must also stand in the text unbroken, and an unknown variant is not taken for a freer known one.
 """
 
 from __future__ import annotations
@@ -9,7 +11,8 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,56 +27,94 @@ from shelfcast.llm.tables import id_and_text
 from shelfcast.llm.tasks import Columns, map_chunks, on_all_cores
 from shelfcast.llm.texts import ALPHANUMERIC, Texts, Words
 
-_MATCHES = "array<struct<license: string, coverage: double, n_aligned: int, n_missing: int, start: long, stop: long>>"
+_MATCHES = (
+    "array<struct<license: string, coverage: double, n_aligned: int, n_missing: int, n_inserted: int, "
+    "start: long, stop: long>>"
+)
+
+# A phrase rules a match out from up to so many words before or after it.
+CONTEXT_WORDS = 10
 
 
 class Match(NamedTuple):
-    """A template found in the bytes from ``start`` up to ``stop`` of a text."""
+    """A template found in the bytes from ``start`` up to ``stop`` of a text.
+
+    A word that stands in for a missing one does not count as inserted too.
+    """
 
     license: str
     coverage: float
     n_aligned: int
     n_missing: int
+    n_inserted: int
     start: int
     stop: int
 
+    @property
+    def support(self) -> int:
+        """The words that speak for the match, less those against it."""
+        return self.n_aligned - self.n_missing - self.n_inserted
+
 
 @dataclass(frozen=True)
 class _Pattern:
-    """A template as word fingerprints, of which ``needed`` must align, with ``spare`` words to look at on each side."""
+    """A template as word fingerprints, with ``spare`` words to look at on each side. Marks and seeds are places."""
 
     license: str
     words: list[int]
     counts: Counter[int]
-    marks: list[int]
+    marks: list[range]
+    marked_words: set[int]
+    unless: list[list[int]]
     seeds: list[int]
-    needed: int
+    min_coverage: float
     spare: int
 
     @classmethod
     def of(cls, template: Template, min_coverage: float, slack: float) -> _Pattern:
-        """The seeds are places in the template: its first mark, or else one more long word than may be missing."""
-        spelled, marked = (_words(pa.array([text])) for text in (template.text, template.marks))
-        words, marks = spelled.hashes().tolist(), marked.hashes().tolist()
-        if not words or not set(marks) <= set(words):
+        """The seed is the start of the first mark, or else there is one more long word than may be missing."""
+        spelled = _words(pa.array([template.text]))
+        words = spelled.hashes().tolist()
+        marks = [_place_of(phrase, words) for phrase in _phrases(template.marks)]
+        if not words or not all(marks):
             raise ValueError(f"A template for {template.license} needs words, and its marks must be among them.")
         needed = next(count for count in range(1, len(words) + 1) if count / len(words) >= min_coverage)
         longest_first = np.argsort(spelled.starts - spelled.stops, kind="stable").tolist()
-        seeds = [words.index(marks[0])] if marks else longest_first[: len(words) - needed + 1]
-        return cls(template.license, words, Counter(words), marks, seeds, needed, round(slack * len(words)))
+        return cls(
+            license=template.license,
+            words=words,
+            counts=Counter(words),
+            marks=marks,
+            marked_words={words[place] for mark in marks for place in mark},
+            unless=_phrases(template.unless),
+            seeds=[marks[0].start] if marks else longest_first[: len(words) - needed + 1],
+            min_coverage=min_coverage,
+            spare=round(slack * len(words)),
+        )
 
     def match(self, words: Words, hashes: np.ndarray, text: int, first: int) -> Match | None:
         """The alignment with a text where the template would begin at about the batch's word ``first``, if any."""
-        low = max(first - self.spare, words.offsets[text])
-        around = hashes[low : min(first + len(self.words) + self.spare, words.offsets[text + 1])].tolist()
+        opening, closing, size = words.offsets[text], words.offsets[text + 1], len(self.words)
+        low = max(first - self.spare, opening)
+        around = hashes[low : min(first + size + self.spare, closing)].tolist()
         present = self.counts.keys() & around
-        if sum(map(self.counts.get, present)) < self.needed or not present.issuperset(self.marks):
+        if not present >= self.marked_words or sum(map(self.counts.get, present)) / size < self.min_coverage:
             return None
+
         pairs = patience_alignment(around, self.words)
-        if len(pairs) < self.needed or not {self.words[at] for _, at in pairs}.issuperset(self.marks):
+        shifts = {place: at - place for at, place in pairs}
+        inserted = sum(max(later - earlier, 0) for earlier, later in pairwise(shifts.values()))
+        coverage = len(pairs) / (size + inserted)
+        intact = all(mark.start in shifts and len(set(map(shifts.get, mark))) == 1 for mark in self.marks)
+        if coverage < self.min_coverage or not intact:
             return None
-        start, stop = words.starts[low + pairs[0][0]], words.stops[low + pairs[-1][0]]
-        return Match(self.license, len(pairs) / len(self.words), len(pairs), len(self.words) - len(pairs), start, stop)
+
+        head, tail = low + pairs[0][0], low + pairs[-1][0]
+        context = hashes[max(head - CONTEXT_WORDS, opening) : min(tail + 1 + CONTEXT_WORDS, closing)].tolist()
+        if any(_place_of(phrase, context) for phrase in self.unless):
+            return None
+        start, stop = words.starts[head], words.stops[tail]
+        return Match(self.license, coverage, len(pairs), size - len(pairs), inserted, start, stop)
 
 
 def scan_licenses(
@@ -81,13 +122,13 @@ def scan_licenses(
 ) -> DataFrame:
     """List the licenses that each document states.
 
-    Case, ASCII punctuation and line breaks are ignored. Matches are ranked by aligned less missing words; a tie goes
+    Case, ASCII punctuation and line breaks are ignored. Matches are ranked by their ``support``; a tie goes
     to the earlier match and then to the name that sorts first. A match that overlaps a better one is dropped. A null
     or empty text has no matches. Each row is scanned whole and on its own, whatever its id and however often it
-    occurs. An empty table gives no rows.
+    occurs. Other columns are neither read nor returned. An empty table gives no rows.
 
     Args:
-        min_coverage: The share of a template's words that must align.
+        min_coverage: The share that must align of a template's words and those inserted among them.
         slack: The words that may be inserted on each side of a seed, as a share of the template's.
 
     Returns:
@@ -107,6 +148,18 @@ def _words(column: pa.Array) -> Words:
     return Texts.of(column).lower().words(ALPHANUMERIC)
 
 
+@cache
+def _phrases(listed: str) -> list[list[int]]:
+    words = _words(pa.array(listed.split(",")))
+    hashes = words.hashes().tolist()
+    return [hashes[start:stop] for start, stop in pairwise(words.offsets) if start < stop]
+
+
+def _place_of(phrase: list[int], words: list[int]) -> range | None:
+    starts = (start for start, word in enumerate(words) if word == phrase[0])
+    return next((range(at, at + len(phrase)) for at in starts if words[at : at + len(phrase)] == phrase), None)
+
+
 def _scan(by_seed: dict[int, list[tuple[_Pattern, int]]], docs: pa.RecordBatch) -> Columns:
     words, text_starts = _words(docs["text"]), Texts.of(docs["text"]).offsets
     hashes = words.hashes()
@@ -121,7 +174,7 @@ def _scan(by_seed: dict[int, list[tuple[_Pattern, int]]], docs: pa.RecordBatch)
 
 
 def _best_apart(matches: Iterable[Match]) -> list[Match]:
-    ranked = sorted(matches, key=lambda match: (match.n_missing - match.n_aligned, match.start, match.license))
+    ranked = sorted(matches, key=lambda match: (-match.support, match.start, match.license))
     kept, taken = [], bytearray(max((match.stop for match in ranked), default=0))
     for match in ranked:
         if not any(taken[match.start : match.stop]):

@@ -1,14 +1,16 @@
 """Patience alignment and the license scan. The notices stand in made-up documents."""
 
+import random
 import re
 from collections import Counter
 from itertools import combinations, pairwise
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfcast.llm import jobs
+from shelfcast.llm import jobs, licenses
 from shelfcast.llm.alignment import longest_increasing, patience_alignment
 from shelfcast.llm.license_templates import TEMPLATES, Template
 from shelfcast.llm.licenses import scan_licenses
@@ -22,6 +24,35 @@ NOTICES = {
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
 }
 
+HEADER = (
+    "This library is free software; you can redistribute it and/or modify it under the terms of the GNU {} General "
+    "Public License as published by the Free Software Foundation; {}."
+)
+ANY_LATER = "either version {} of the License, or (at your option) any later version"
+VARIANTS = {
+    "Licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+    "Licensed under a Creative Commons Attribution-Non-Commercial 4.0 International License.": "CC-BY-NC-4.0",
+    "Licensed under a Creative Commons Attribution-NoDerivs 4.0 International License.": "CC-BY-ND-4.0",
+    "Licensed under a Creative Commons Attribution-Share Alike 4.0 International License.": "CC-BY-SA-4.0",
+    "Licensed under CC BY-SA 3.0.": "CC-BY-SA-3.0",
+    "Licensed under CC BY 4.0, for non-commercial use only.": "",
+    "Licensed under the GNU General Public License, version 3 or later.": "GPL-3.0-or-later",
+    "Licensed under the GNU General Public License, version 3. Later, we went home.": "GPL-3.0-only",
+    "Distributed under the terms of the GNU General Public License v2.0 or later.": "GPL-2.0-or-later",
+    "Released under the AGPLv3.": "AGPL-3.0-only",
+    HEADER.format("", "version 3 of the License"): "GPL-3.0-only",
+    HEADER.format("", ANY_LATER.format(3)): "GPL-3.0-or-later",
+    HEADER.format("Lesser", ANY_LATER.format(2)): "LGPL-2.0-or-later",
+    HEADER.format("Lesser", ANY_LATER.format(2.1)): "LGPL-2.1-or-later",
+    HEADER.format("Affero", ANY_LATER.format(2)): "",
+    "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": "LGPL-3.0-only",
+    'Mozilla Public License Version 2.0. "Secondary License" means either the GNU General Public License, Version 2.0, '
+    "the GNU Lesser General Public License, Version 2.1, the GNU Affero General Public License, Version 3.0": "MPL-2.0",
+    "SPDX-License-Identifier: MIT": "MIT",
+    "SPDX-License-Identifier: MIT AND GPL-3.0-or-later": "GPL-3.0-or-later MIT",
+    TEMPLATES[0].text.replace("without restriction", "for non-commercial purposes"): "",
+}
+
 
 def matches_in(spark, *texts):
     return [row.matches for row in scan_licenses(frame(spark, list(enumerate(texts)))).orderBy("doc_id").collect()]
@@ -76,6 +107,42 @@ def test_a_full_text_is_found_whichever_words_are_edited(spark, name):
     assert [[match.license for match in matches] for matches in found] == [[name]] * len(edits)
 
 
+def test_the_variants_of_a_license_are_told_apart(spark):
+    found = matches_in(spark, *(f"{prose(1, 20)}\n{text}\n{prose(2, 20)}" for text in VARIANTS))
+    names = [" ".join(sorted({match.license for match in matches})) for matches in found]
+    assert dict(zip(VARIANTS, names)) == VARIANTS
+
+
+def test_no_further_condition_known_or_not_leaves_the_freer_license(spark):
+    conditions = ["NC", "Non-Commercial", "NoDerivs", "Share Alike", "NichtKommerziell", "Pas de Modification"]
+    wordings = ["Licensed under a Creative Commons Attribution-{} 4.0 International License.", "under CC BY-{} 3.0"]
+    found = matches_in(spark, *(wording.format(condition) for wording in wordings for condition in conditions))
+    assert not {match.license for matches in found for match in matches} & {"CC-BY-4.0", "CC-BY-3.0"}
+
+
+def test_inserted_words_lower_the_coverage(spark):
+    words = re.findall(r"\w+", TEMPLATES[0].text)
+    ((match,),) = matches_in(spark, " ".join([*words[:30], prose(1, 9), *words[30:]]))
+    assert (match.n_missing, match.n_inserted, match.coverage) == (0, 9, len(words) / (len(words) + 9))
+
+
+def test_the_seeds_find_what_aligning_every_template_everywhere_finds(spark):
+    draw, patterns = random.Random(1), [licenses._Pattern.of(template, 0.8, 0.3) for template in TEMPLATES]
+
+    def edited(template):
+        kept = (draw.choices([word, "", "edit", f"{word} more"], [22, 1, 1, 1])[0] for word in template.text.split())
+        return f"{prose(draw.random(), 5)} {' '.join(kept)} {prose(draw.random(), 5)}"
+
+    def unseeded(text):
+        words = licenses._words(pa.array([text]))
+        hashes, tried = words.hashes(), ((one, at) for one in patterns for at in range(1 - len(one.words), len(words)))
+        return licenses._best_apart(sorted({one.match(words, hashes, 0, first) for one, first in tried} - {None}))
+
+    texts = [edited(template) for template in [*TEMPLATES[:17] * 2, *draw.sample(TEMPLATES, 30)]]
+    found = [[tuple(match) for match in matches] for matches in matches_in(spark, *texts)]
+    assert found == list(map(unseeded, texts)) and sum(map(bool, found)) > 40
+
+
 def test_every_notice_of_a_very_long_text_is_listed_and_ties_go_to_the_earlier(spark):
     twice = "All rights reserved. " * 2
     (matches,) = matches_in(spark, f"{twice}{prose(1, 200_000)} Released under the MIT License.")
