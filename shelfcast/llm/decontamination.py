@@ -10,6 +10,7 @@ fixed size holds back most fingerprints that the benchmark lacks; a larger bench
 Stock phrases, such as "which of the following is the", would pair every document with every item that has them. So
 items with the same words around a fingerprint are merged into one *excerpt*, and a fingerprint that still has many
 excerpts is split, on both sides, by the windows that chose it. A fingerprint then meets only a few excerpts.
+A hit carries only the name of its excerpt's list of items, and documents with the same lists are one *class*.
 """
 
 from __future__ import annotations
@@ -72,18 +73,24 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowi
     Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case. An item shorter
     than a window is one window. A null or empty text has no words, on either side. An item without an id marks words
     but is not listed, and items that share an id are listed once. Each row is searched whole and on its own, whatever
-    its id and however often it occurs. Without items nothing is marked; an empty table of documents gives no rows.
+    its id and however often it occurs. Other columns are neither read nor returned. Without items nothing is marked;
+    an empty table of documents gives no rows.
 
     Returns:
         Per row: ``doc_id``, ``n_words``, ``n_hit`` (marked words), ``spans`` (the extended hits as sorted word
-        ranges, which may overlap), ``item_ids`` (as sorted strings) and ``contaminated``.
+        ranges, which may overlap), ``item_ids`` (as sorted strings), their number ``n_items``, ``items_sha256`` (of
+        the ids with commas between them) and ``contaminated``.
     """
     scanned, hits, sources = _search(docs, benchmark, winnowing)
-    attributed = join_dimension(hits.select("serial", "start", "stop", "excerpt"), sources, "excerpt")
+    lists = sources.groupBy("excerpt").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    lists = stored(lists.withColumn("item_list", _name_of("item_ids")))
+    attributed = join_dimension(hits.select("serial", "start", "stop", "excerpt"), lists.drop("item_ids"), "excerpt")
     found = attributed.groupBy("serial").agg(
         F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.sort_array(F.collect_set("item_list")).alias("item_lists"),
     )
+    found = stored(found.withColumn("item_class", _name_of("item_lists")))
+    found = join_dimension(found.drop("item_lists"), _items_by_class(found, lists), "item_class")
     spans = F.coalesce("spans", F.array())
     return scanned.join(found, "serial", "left").select(
         "doc_id",
@@ -91,6 +98,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowi
         _union_length(spans).alias("n_hit"),
         spans.alias("spans"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
+        F.coalesce("n_items", F.lit(0)).alias("n_items"),
+        F.coalesce("items_sha256", F.sha2(F.lit(""), 256)).alias("items_sha256"),
         F.col("spans").isNotNull().alias("contaminated"),
     )
 
@@ -130,6 +139,19 @@ def _search(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing) -> Sear
     return Search(scanned, whole, item_prints.select(_excerpt(), "item_id"))
 
 
+def _items_by_class(found: DataFrame, lists: DataFrame) -> DataFrame:
+    """Merge the lists of items once for all the documents that have hit the same ones."""
+    classes = found.select("item_class", F.explode("item_lists").alias("item_list")).distinct()
+    listed = join_dimension(classes, stored(lists.drop("excerpt").dropDuplicates(["item_list"])), "item_list")
+    merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids"))))
+    summary = {"n_items": F.size("item_ids").cast("long"), "items_sha256": F.sha2(F.array_join("item_ids", ","), 256)}
+    return stored(listed.groupBy("item_class").agg(merged.alias("item_ids")).withColumns(summary))
+
+
+def _name_of(values: str) -> Column:
+    return F.sha2(F.to_json(values), 256)
+
+
 def _excerpt() -> Column:
     return F.concat_ws("|", "window", "before", "after").alias("excerpt")
 

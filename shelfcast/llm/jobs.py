@@ -86,14 +86,7 @@ def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
     """The words of each document that lie in ten words of a benchmark item, and the items that they come from."""
     found = find_contamination(read_corpus(spark, input_dir), read_corpus(spark, input_dir, "benchmark"))
-    return found.select(
-        "doc_id",
-        "n_words",
-        "n_hit",
-        F.size("item_ids").cast("long").alias("n_items"),
-        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
-        "contaminated",
-    )
+    return found.select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
 
 
 def substring_dedup(spark: SparkSession, input_dir: str) -> DataFrame:

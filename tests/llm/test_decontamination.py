@@ -66,8 +66,7 @@ def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark, monk
 
     def counting(facts, dimension, key, *arguments, **options):
         joined = join_dimension(facts, dimension, key, *arguments, **options)
-        if key == "fingerprint":
-            pairs.append(joined.count())
+        pairs.append(joined.count())
         return joined
 
     pairs, phrase, instruction = [], prose("phrase", 9), prose("instruction", 14)
@@ -77,6 +76,8 @@ def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark, monk
     found = find_contamination(frame(spark, rows), frame(spark, items, ITEMS))
     assert summary(found) == Counter(contamination(rows, items))
     assert max(pairs) < 10 * len(rows)
+    digests = "n_items = size(item_ids) AND items_sha256 = sha2(array_join(item_ids, ','), 256)"
+    assert found.where(digests).count() == len(rows)
 
 
 def test_empty_tables(spark):
