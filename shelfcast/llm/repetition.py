@@ -60,7 +60,8 @@ def judge_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules()
 
     Words are runs of anything but ASCII white space. A null or empty text has zero for every measure and fails the
     base rules. Each row is judged on its whole text alone, whatever its id and however often it occurs; a value
-    equal to a limit passes. An empty table gives no rows.
+    equal to a limit passes. Other columns are neither read nor returned, and an empty table gives no rows. A task holds
+    one long text at a time, at up to about 170 bytes for each of its words.
 
     Returns:
         Per row: ``doc_id``; ``n_words`` and their code points, ``word_chars``; ``n_symbols`` (of ``#*$%&|<>``);
@@ -78,9 +79,14 @@ def judge_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules()
 
 def maximal_repeats(codes: np.ndarray, offsets: np.ndarray, min_length: int) -> Repeats:
     """The maximal repeats of at least ``min_length`` words inside each text of a batch of word codes."""
-    text = owners(offsets)
+    text, length, starts, reach = _occurrences(codes, offsets, min_length)
+    return Repeats(text, length, covered(starts, starts + reach, len(codes)))
+
+
+def _occurrences(codes: np.ndarray, offsets: np.ndarray, min_length: int) -> tuple[np.ndarray, ...]:
+    """Each maximal repeat's text and length; then each word at which one starts, and the longest that starts there."""
     # Each text gets an alphabet of its own, so one suffix array serves the batch and no match leaves its text.
-    symbols = text * len(codes) + codes
+    symbols = owners(offsets) * len(codes) + codes
     order, lcp = suffix_array(symbols)
     low, high, depth, _ = lcp_intervals(lcp, min_length)
     changes = offsets_of(heads(np.append(symbols, -1)[order - 1]))
@@ -88,15 +94,14 @@ def maximal_repeats(codes: np.ndarray, offsets: np.ndarray, min_length: int) ->
     # Nested intervals hold a suffix many times; the deepest of them reaches furthest.
     rows = np.flatnonzero(covered(low[maximal], high[maximal], len(codes)))
     reach = np.maximum(lcp[rows], np.append(lcp, 0)[rows + 1])
-    return Repeats(text[order[low[maximal]]], depth[maximal], covered(order[rows], order[rows] + reach, len(codes)))
+    return owners(offsets, order[low[maximal]]), depth[maximal], order[rows], reach
 
 
 def _measure(min_repeat: int, docs: pa.RecordBatch) -> Columns:
     texts = Texts.of(docs["text"])
     words = texts.words()
-    spelled = words.to_arrow()
-    characters = pc.utf8_length(spelled.view(pa.large_string())).to_numpy()
-    repeats = maximal_repeats(spelled.dictionary_encode().indices.to_numpy(), words.offsets, min_repeat)
+    characters, codes = _characters_and_codes(words.to_arrow())
+    repeats = maximal_repeats(codes, words.offsets, min_repeat)
     longest = np.zeros(len(texts), np.int64)
     np.maximum.at(longest, repeats.text, repeats.length)
     return {
@@ -113,6 +118,10 @@ def _measure(min_repeat: int, docs: pa.RecordBatch) -> Columns:
     }
 
 
+def _characters_and_codes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return pc.utf8_length(words.view(pa.large_string())).to_numpy(), words.dictionary_encode().indices.to_numpy()
+
+
 def _duplicate_lines(texts: Texts, words: Words) -> np.ndarray:
     lines = texts.words(NOT_NEWLINE)
     lines = lines.only(np.searchsorted(words.starts, lines.starts) < np.searchsorted(words.starts, lines.stops))

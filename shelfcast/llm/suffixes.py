@@ -1,5 +1,7 @@
 """Suffix arrays by prefix doubling, common prefix lengths, and the intervals that they form."""
 
+from array import array
+from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -7,6 +9,8 @@ import numpy as np
 
 from shelfcast.llm.ranges import heads
 
+_SYMBOLS_AT_ONCE = 2**18
+
 
 class Refinement(NamedTuple):
     """Suffixes in the ``order`` of their first ``width`` symbols; those that agree so far have the same ``rank``."""
@@ -51,18 +55,16 @@ def refinements(keys: np.ndarray, width: int = 1) -> Iterator[Refinement]:
 
 
 def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes in sorted order, and how many symbols each shares with the one before it."""
-    steps = [step._replace(rank=step.rank.astype(np.int32)) for step in refinements(symbols)]
-    order = steps.pop().order
-    rows = np.flatnonzero(~heads(symbols[order]))
-    above, below = order[rows - 1], order[rows]
-    for width, _, rank in reversed(steps):
-        agreeing = np.flatnonzero(rank[above] == rank[below])
-        above[agreeing] += width
-        below[agreeing] += width
-    lcp = np.zeros(len(symbols), np.int64)
-    lcp[rows] = below - order[rows]
-    return order, lcp
+    """The suffixes of symbols that are not negative, sorted, and how many each shares with the one before it.
+
+    If the same symbol precedes two neighbours, they share one less than the two suffixes that start there. So only the
+    others are compared, which takes at most ``n log n`` steps in all (Kärkkäinen, Manzini and Puglisi, 2009).
+    """
+    order, ended = deque(refinements(symbols), maxlen=1).pop().order, np.append(symbols, -1)
+    rows = np.flatnonzero(heads(ended[order - 1]) & ~heads(symbols[order]))
+    shared_up_to = np.arange(len(symbols))
+    shared_up_to[order[rows]] += _common_lengths(ended, order[rows - 1], order[rows])
+    return order, np.maximum.accumulate(shared_up_to)[order] - order
 
 
 def lcp_intervals(lcp: np.ndarray, min_depth: int = 1) -> Intervals:
@@ -70,13 +72,28 @@ def lcp_intervals(lcp: np.ndarray, min_depth: int = 1) -> Intervals:
     lcp = np.append(lcp, 0)
     deep = np.where(lcp >= min_depth, lcp, 0)
     steps = np.flatnonzero(heads(deep))
-    closed, stack = [], [(0, 0)]
-    for row, depth in zip(steps.tolist(), deep[steps].tolist()):
+    # A periodic text nests an interval for every period, so they are kept as plain numbers rather than as objects.
+    closed, lows, depths = array("i"), array("i", [0]), array("i", [0])
+    for row, depth in zip(steps.data, deep[steps].data):
         low = row - 1
-        while stack[-1][1] > depth:
-            low, ended = stack.pop()
-            closed.append((low, row, ended))
-        if stack[-1][1] < depth:
-            stack.append((low, depth))
-    low, high, depth = np.array(closed, np.int64).reshape(-1, 3).T
+        while depths[-1] > depth:
+            low = lows.pop()
+            closed.extend((low, row, depths.pop()))
+        if depths[-1] < depth:
+            lows.append(low)
+            depths.append(depth)
+    low, high, depth = np.frombuffer(closed, np.intc).reshape(-1, 3).T
     return Intervals(low, high, depth, np.maximum(lcp[low], lcp[high]))
+
+
+def _common_lengths(ended: np.ndarray, above: np.ndarray, below: np.ndarray) -> np.ndarray:
+    """How far each two suffixes agree. Those that still do are compared in ever longer stretches."""
+    lengths, agreeing, width = np.zeros(len(above), np.int64), np.arange(len(above)), 1
+    while len(agreeing):
+        width = min(2 * width, _SYMBOLS_AT_ONCE // len(agreeing) + 1)
+        ahead = lengths[agreeing, None] + np.arange(width)
+        ours, theirs = (ended.take(start[agreeing, None] + ahead, mode="clip") for start in (above, below))
+        equal = np.logical_and.accumulate(ours == theirs, axis=1)
+        lengths[agreeing] += equal.sum(axis=1)
+        agreeing = agreeing[equal[:, -1]]
+    return lengths

@@ -1,13 +1,15 @@
 """The repetition rules against counting every window."""
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfcast.llm import jobs
+from shelfcast.llm import jobs, repetition
 from shelfcast.llm.repetition import RepetitionRules, judge_repetition, maximal_repeats
 from tests.llm.corpora import bag, frame, odd_texts, prose, tangled, words_of
 
@@ -41,6 +43,16 @@ def test_odd_rows_are_measured_like_any_other(spark):
     assert judge_repetition(frame(spark, [])).collect() == []
 
 
+def test_memory_per_word_is_bounded_on_a_periodic_text():
+    n_words = 2**17
+    batch = pa.record_batch({"doc_id": [1], "text": ["again " * n_words]})
+    tracemalloc.start()
+    longest = repetition._measure(5, batch)["longest_repeat"]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert longest.tolist() == [n_words - 1] and peak < 170 * n_words
+
+
 def test_each_limit_passes_at_its_value_and_fails_beyond(spark):
     def text(repeat, others):
         return " ".join([repeat, *(f"{number:03}" for number in range(others)), repeat])
