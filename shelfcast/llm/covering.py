@@ -20,7 +20,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.components import merge_trees
 from shelfcast.llm.ranges import members, portions
 from shelfcast.llm.tables import constant, stored
 from shelfcast.llm.tasks import Columns, map_groups
@@ -170,6 +169,16 @@ def _compare(max_distance: int, shard: pa.Table) -> Columns:
     for batch in portions(high - low, PAIRS_AT_ONCE):
         ours, theirs = np.repeat(residents[batch], high[batch] - low[batch]), visitors[members(low[batch], high[batch])]
         close = np.bitwise_count((prints[ours] ^ prints[theirs]).view(np.uint64)) <= max_distance
-        roots = merge_trees(roots, node[ours[close]], node[theirs[close]])
+        roots = _merge_trees(roots, node[ours[close]], node[theirs[close]])
     linked = np.flatnonzero(roots != np.arange(len(values)))
     return {"node": values[linked], "other": values[roots[linked]]}
+
+
+def _merge_trees(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each node's root, the smallest node of its tree, once ``left[i]`` is linked with ``right[i]`` too."""
+    while len(apart := np.flatnonzero(roots[left] != roots[right])):
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(jumped := roots[roots], roots):
+            roots = jumped
+    return roots

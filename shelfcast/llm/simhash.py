@@ -1,7 +1,7 @@
 """Grouping near copies by SimHash (Charikar, 2002).
 
 Documents with one fingerprint are a single node before any comparison, so a million copies cost as much as one.
-``covering`` links the nodes and ``components`` closes the links.
+``covering`` links the nodes and ``connected_components`` closes the links.
 """
 
 from functools import partial
@@ -13,12 +13,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.components import connected_components, to_roots
 from shelfcast.llm.covering import spanning_links
 from shelfcast.llm.ranges import members, offsets_of, owners
 from shelfcast.llm.tables import document_key, id_and_text, keyed_rows, stored, text_hash
 from shelfcast.llm.tasks import Columns, map_chunks, on_all_cores
 from shelfcast.llm.texts import Texts
+from shelfcast.operators.components import connected_components, to_roots
 from shelfcast.operators.joins import join_dimension
 
 HASH_SEED = 42
@@ -33,7 +33,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_distance: int =
     it is set in over half of the XXH64 hashes of the whole text's shingles, so a tie gives 0. A text with fewer words
     than ``shingle`` is one shingle. A null or wordless text has the fingerprint zero and links like any other. Every
     row is listed, repeated or not. Null ids count as the largest, so ``component_id`` is null only if no member has
-    an id. An empty table gives no rows.
+    an id. Other columns are neither read nor returned. An empty table gives no rows.
 
     Returns:
         Per row: ``doc_id``, ``fingerprint`` (the 64 bits as a long) and ``component_id`` (its group's smallest id).
@@ -86,7 +86,7 @@ def _with_leaders(docs: DataFrame, shingle: int, max_distance: int) -> DataFrame
     """Each row's ``fingerprint``, its ``document`` key, and the smallest key in its group as ``leader``."""
     texts = on_all_cores(id_and_text(docs, variant=text_hash()))
     prints = stored(map_chunks(texts, partial(_fingerprints, shingle), "doc_id long, variant long, fingerprint long"))
-    roots = connected_components(spanning_links(stored(prints.select("fingerprint").distinct()), max_distance))
+    roots = connected_components(spanning_links(stored(prints.select("fingerprint").distinct()), max_distance), stored)
     rooted = stored(to_roots(prints.withColumn("root", F.col("fingerprint")), "root", roots))
     rooted = rooted.withColumn("document", document_key(F.col("variant")))
     return join_dimension(rooted, stored(rooted.groupBy("root").agg(F.min("document").alias("leader"))), "root")

@@ -7,10 +7,10 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from shelfcast.llm import jobs
-from shelfcast.llm.components import connected_components
 from shelfcast.llm.covering import choose_fields, spanning_links, split_fields
 from shelfcast.llm.simhash import near_duplicate_groups, without_near_duplicates
 from shelfcast.llm.tables import stored
+from shelfcast.operators.components import connected_components
 from tests.llm.corpora import ascii_lower, bag, frame, odd_texts, prose, words_of
 
 
