@@ -90,7 +90,7 @@ class LanguageIdentifier:
 
         Only the text counts, and all of it. A text that is null or has no letter gets ``und`` and 0, as does every
         text if no language was learned. A tie goes to the language that sorts first. Repeated rows get the same
-        answer each, and an empty table gives no rows.
+        answer each, and an empty table gives no rows. Other columns are neither read nor returned.
         """
         verdicts = on_all_cores(id_and_text(docs)).select("doc_id", self._verdict(docs).alias("verdict"))
         return verdicts.select("doc_id", "verdict.*")

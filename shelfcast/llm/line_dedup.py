@@ -40,7 +40,8 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     Before means in a document with a smaller ``doc_id``, or higher up in the same one. Only chunks with at least
     two lines that are not blank are removed. Lines end at ``\\n``. A null text stays null and has no lines; an empty
     one has one. Rows without an id come last, and rows that share an id follow the order of their text hashes.
-    Repeated rows are one document and get the same result. An empty table gives no rows.
+    Repeated rows are one document and get the same result. A long text is chunked whole, within its row. Other columns
+    are neither read nor returned, and an empty table gives no rows.
 
     Returns:
         Per row: ``doc_id``, ``n_lines``, ``n_chunks``, ``n_removed_chunks``, ``n_removed_lines`` and the ``text``

@@ -1,8 +1,10 @@
 """Reading documents, telling their rows apart, and keeping intermediate results."""
 
 import json
+import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,10 @@ _SCRATCH_FORMAT = {
     "parquet.page.size.row.check.min": 1,
 }
 
+# For each session with writes under way: their number, and the value that the setting had before the first.
+_writes: dict[SparkSession, tuple[int, str]] = {}
+_writes_lock = threading.Lock()
+
 
 def read_corpus(spark: SparkSession, input_dir: str, name: str = "documents") -> DataFrame:
     """The table ``<name>.parquet`` of a folder."""
@@ -75,12 +81,9 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     drawn from the partitioning stay fixed.
     """
     spark = rows.sparkSession
-    path, before = path or table_folder(spark), spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, True)
-    try:
+    path = path or table_folder(spark)
+    with _dropping_shuffle_files(spark):
         rows.write.options(**_SCRATCH_FORMAT).parquet(path)
-    finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -98,3 +101,21 @@ def stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFram
             stored(compute(), path)
         touch(spark, child(path, _FINISHED))
     return spark.read.parquet(path)
+
+
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """The setting belongs to the whole session, so of writes that overlap only the last to end restores it."""
+    with _writes_lock:
+        under_way, before = _writes.get(spark, (0, spark.conf.get(_DROP_SHUFFLE_FILES)))
+        _writes[spark] = under_way + 1, before
+        spark.conf.set(_DROP_SHUFFLE_FILES, True)
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            under_way, before = _writes.pop(spark)
+            if under_way > 1:
+                _writes[spark] = under_way - 1, before
+            else:
+                spark.conf.set(_DROP_SHUFFLE_FILES, before)

@@ -6,11 +6,12 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.llm import jobs
-from shelfcast.llm.language_id import LanguageIdentifier, Training
-from shelfcast.llm.recurrent import PADDING, Network
-from shelfcast.llm.tables import read_corpus
+from shelfcast.llm.language_id import MARGIN, LanguageIdentifier, Training
+from shelfcast.llm.recurrent import PADDING, SYMBOLS, Network
+from shelfcast.llm.tables import in_fold, read_corpus
 from shelfcast.llm.texts import Texts
 from tests.llm.corpora import SCHEMA, bag, frame
 
@@ -45,6 +46,35 @@ def test_every_position_of_a_mixed_text_gets_its_own_label(identifier):
     assert text.tolist() == [0, 0, 0, 0, 2] and (labels == [1] * 360 + [0] * 600).mean() > 0.97
 
 
+def plain_pass(network, symbols):
+    """The probabilities of one sequence by the textbook equations, one symbol and direction at a time."""
+    logits = np.tile(network.bias.ravel(), (len(symbols), 1)).astype(float)
+    for direction, places in enumerate((range(len(symbols)), reversed(range(len(symbols))))):
+        state = np.zeros(network.inputs.shape[-1])
+        for place in places:
+            fed, recalled = network.inputs[:, direction * SYMBOLS + symbols[place]], state @ network.recurrent
+            update, reset = 1 / (1 + np.exp(-2 * (fed[:2] + recalled[:2, direction])))
+            state = update * state + (1 - update) * np.tanh(fed[2] + reset * recalled[2, direction])
+            logits[place] += network.outputs[direction] @ state
+    return np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)
+
+
+def test_the_network_equals_a_plain_loop_and_its_windows_come_close_to_one_pass_over_the_text(spark, identifier):
+    text = UP * 5 + DOWN * 2 + UP
+    symbols = np.array([*[PADDING] * MARGIN, *text.encode(), *[PADDING] * MARGIN])
+    expected = plain_pass(identifier.network, symbols)
+    assert identifier.network.probabilities(symbols[:, None])[..., 0].T == pytest.approx(expected, abs=1e-4)
+    score = identifier.identify(frame(spark, [(1, text)])).first().score
+    assert score == pytest.approx(expected[MARGIN:-MARGIN].mean(axis=0).max(), abs=0.005)
+
+
+def test_held_out_labels_change_no_prediction(spark, small_chain, tmp_path):
+    relabelled = F.when(in_fold(3, 1), "made up").otherwise(F.col("lang"))
+    read_corpus(spark, small_chain).withColumn("lang", relabelled).write.parquet(f"{tmp_path}/documents.parquet")
+    original, changed = (jobs.language_identification(spark, folder) for folder in (small_chain, str(tmp_path)))
+    assert bag(changed, "*") == bag(original, "*")
+
+
 def test_a_very_long_text_is_judged_by_all_of_it(spark, identifier):
     row = identifier.identify(frame(spark, [(1, UP * 2000 + DOWN * 6000)])).first()
     assert (row.lang_pred, row.score) == ("down", pytest.approx(0.75, abs=0.02))

@@ -1,20 +1,42 @@
 """The jobs that shuffle give the same result when shuffle outputs vanish, as they do with a lost executor."""
 
 from collections import Counter
+from contextlib import ExitStack
 
 import pytest
 
-from shelfcast.llm import jobs
+import corpus_pipeline
+from shelfcast.llm import jobs, tables
 
+SHUFFLING_JOBS = [
+    jobs.best_fit_packing,
+    jobs.line_chunk_dedup,
+    jobs.suffix_array_dedup,
+    jobs.language_model_scores,
+    jobs.benchmark_contamination,
+    jobs.substring_dedup,
+    jobs.simhash_groups,
+    jobs.byte_bpe_round_trip,
+    jobs.source_divergence,
+    corpus_pipeline.run,
+]
 
-@pytest.mark.parametrize(
-    "job",
-    [jobs.best_fit_packing, jobs.line_chunk_dedup, jobs.benchmark_contamination, jobs.substring_dedup],
-    ids=lambda job: job.__name__,
-)
+
+@pytest.mark.parametrize("job", SHUFFLING_JOBS, ids=lambda job: job.__name__)
 def test_recomputed_stages_give_the_same_rows(cluster_like, small_chain, job):
     result = job(cluster_like, small_chain)
     before = Counter(result.collect())
     environment = cluster_like._jvm.org.apache.spark.SparkEnv.get()
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     assert Counter(result.collect()) == before
+
+
+def test_writes_that_overlap_leave_the_sessions_cleanup_setting_as_it_was(spark):
+    session, setting = spark.newSession(), tables._DROP_SHUFFLE_FILES
+    session.conf.set(setting, False)
+    with ExitStack() as first, ExitStack() as second:
+        for write in (first, second):
+            write.enter_context(tables._dropping_shuffle_files(session))
+        first.close()
+        assert session.conf.get(setting) == "true"
+    assert session.conf.get(setting) == "false"
