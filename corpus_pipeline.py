@@ -40,17 +40,27 @@ def strip_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each SimHash group. Texts without words form one group."""
+    """Keep the row with the smallest id of each SimHash group. Texts without words form one group.
+
+    A tie goes to the smaller text hash, and of repeated rows one stays. Texts are compared as the stage before left
+    them, so a near copy that has lost lines there may no longer be close to its original.
+    """
     return without_near_duplicates(docs, shingle=4, max_distance=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that has ten consecutive words, or all words, of a benchmark item. Texts without words stay."""
+    """Drop every row that has ten consecutive words, or all words, of a benchmark item.
+
+    Texts without words stay. Repeated rows stay or go together.
+    """
     return without_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its token ids and its place in a sequence. A null text is one end token."""
+    """One row per piece, with its token ids and its place in a sequence.
+
+    A null text is one end token. Each of repeated rows is packed, and equally long pieces are placed in any order.
+    """
     return pack_pieces(checksummed_pieces(docs)).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "token_ids"
     )
