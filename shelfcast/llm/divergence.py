@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.values import or_zero
+from shelfcast.functions.values import exact, or_zero
 from shelfcast.llm.pointer_sort import sort_words
 from shelfcast.llm.ranges import heads, owners, row_sums
 from shelfcast.llm.tables import stored
@@ -64,7 +64,9 @@ def count_terms(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     texts = _as_strings(docs, *GROUP, "text")
     schema = "term string, lang string, source string, count long, documents long"
     by_shard = map_batches(on_all_cores(texts), partial(_count_batches, shard_bytes), schema)
-    return by_shard.groupBy("term", *GROUP).agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
+    # The shards have merged nearly all that a task can, so their rows are shuffled without another attempt at that.
+    merging = by_shard.repartition("term", *GROUP).groupBy("term", *GROUP)
+    return merging.agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
 
 
 def audit_sources(docs: DataFrame, audit: Audit = Audit()) -> DataFrame:
@@ -211,8 +213,10 @@ def _divergence(p: np.ndarray, q: np.ndarray) -> np.ndarray:
 
 
 def _share(count: Column, total: str) -> Column:
-    """Null without kept terms. The product is a decimal, as nine billion occurrences would overflow 64 bits."""
-    return 1 + _quotient((count + 1).cast("decimal(20,0)") * SCALE, F.nullifzero(F.col(total) + F.col("terms")))
+    """Null without kept terms. Decimals are slow, and are needed only beyond about nine billion occurrences."""
+    divisor = F.nullifzero(F.col(total) + F.col("terms"))
+    in_64_bits, in_decimals = (_quotient(units * SCALE, divisor) for units in (count + 1, exact(count + 1)))
+    return 1 + F.when(count < 2**63 // SCALE, in_64_bits).otherwise(in_decimals)
 
 
 def _quotient(dividend: Column, divisor: Column) -> Column:
