@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import base64
-import struct
 import sys
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
@@ -20,9 +20,8 @@ from shelfcast.llm.tokens import TOKEN
 # The split pattern that belongs to the byte-level vocabularies of about 50,000 ranks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A worker remembers the ids of so many pieces of up to so many characters, which takes about 50 MB.
-REMEMBERED_PIECES = 250_000
-REMEMBERED_LENGTH = 24
+# Pieces are handed over for merging in one string, with this between them, unless one of them holds it.
+_SEPARATOR = "\0"
 
 _SINGLE_BYTES = {bytes([value]): value for value in range(256)}
 _SURROGATES = range(0xD800, 0xE000)
@@ -53,12 +52,17 @@ class Vocabulary:
     def pieces(self, text: str) -> list[str]:
         """The matches of the pattern, from left to right."""
         if text.isascii() or self._disputed.isdisjoint(text):
-            return self.pattern.findall(text)
+            return self.pattern.findall(text, concurrent=False)
         return [text[match.start() : match.end()] for match in self.pattern.finditer(text.translate(self._masking))]
 
-    def encode(self, pieces: Iterable[str]) -> bytes:
-        """The ids of the pieces as little-endian 32-bit numbers."""
-        return b"".join(map(self._merged.__getitem__, pieces))
+    def encode(self, pieces: Sequence[str]) -> bytes:
+        """Merge each piece on its own, lowest rank first, and give the ids as little-endian 32-bit numbers."""
+        joined = _SEPARATOR.join(pieces)
+        if joined.count(_SEPARATOR) < len(pieces):
+            ids = self._separated.encode_to_numpy(joined)
+        else:
+            ids = [token for piece in pieces for token in self._whole.encode_ordinary(piece)]
+        return np.asarray(ids, TOKEN).tobytes()
 
     def decode(self, encoded: Texts) -> Texts:
         """Each row's tokens laid end to end. A single token need not be valid UTF-8, so the bytes are left raw."""
@@ -69,8 +73,12 @@ class Vocabulary:
         return Texts(spelled.data, spelled.offsets[encoded.offsets // TOKEN.itemsize])
 
     @cached_property
-    def _merged(self) -> _MergedPieces:
-        return _MergedPieces(_encoding(r"(?s).+", self.ranks))
+    def _separated(self) -> tiktoken.Encoding:
+        return _encoding(f"[^{_SEPARATOR}]+", self.ranks)
+
+    @cached_property
+    def _whole(self) -> tiktoken.Encoding:
+        return _encoding("(?s).+", self.ranks)
 
     @cached_property
     def _tokens(self) -> pa.Array:
@@ -89,23 +97,6 @@ class Vocabulary:
         return Vocabulary, (self.ranks, self.pattern, self.stand_ins)
 
 
-class _MergedPieces(dict):
-    """The ids of each piece. It is merged, lowest rank first, when it is first asked for."""
-
-    def __init__(self, whole_pieces: tiktoken.Encoding):
-        super().__init__()
-        self._merge = whole_pieces.encode_ordinary
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self._merge(piece)
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(piece) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_PIECES:
-                self.clear()
-            self[piece] = packed
-        return packed
-
-
 @cache
 def _stand_ins(pattern: str) -> dict[str, str]:
     """For each character that ``regex`` and tiktoken class differently, one that both class as tiktoken does that one.

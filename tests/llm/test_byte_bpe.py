@@ -11,13 +11,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from shelfcast.llm import byte_bpe, byte_ranks, jobs
+from shelfcast.llm import byte_bpe, jobs
 from shelfcast.llm.byte_bpe import Chunking, decode_ids, encode_texts
 from shelfcast.llm.byte_ranks import Vocabulary
 from shelfcast.llm.tokens import TOKEN, tokenizer_file
 from tests.llm.corpora import bag, frame, odd_texts, prose
 
-FRAGMENTS = [*"''lrves  \n\t\xa0\x1c7!é語😀", "'ll", "'re", " word", "   ", "12345", "<|endoftext|>"]
+FRAGMENTS = [*"''lrves  \n\t\xa0\x1c\x007!é語😀", "'ll", "'re", " word", "   ", "12345", "<|endoftext|>"]
 # A pattern that cuts numbers into threes, so that a chunk which starts inside a long number stays out of step.
 GROUPED_DIGITS = r"[^\r\n\p{L}\p{N}]?\p{L}+|\p{N}{1,3}| ?[^\s\p{L}\p{N}]+[\r\n]*|\s*[\r\n]+|\s+(?!\S)|\s+"
 
@@ -98,12 +98,6 @@ def test_part_of_a_character_decodes_to_its_raw_bytes_and_foreign_ids_are_refuse
             decoded(foreign)
 
 
-def test_remembered_pieces_are_bounded(monkeypatch, ids_of):
-    monkeypatch.setattr(byte_ranks, "REMEMBERED_PIECES", 20)
-    vocabulary, text = Vocabulary.load(tokenizer_file(jobs.BYTE_RANKS)), prose(1, 300)
-    assert vocabulary.encode(vocabulary.pieces(text)) == ids_of(text) and len(vocabulary._merged) <= 20
-
-
 def test_unfit_settings_are_refused(tmp_path):
     (tmp_path / "ranks").write_text("YQ== 0\n")
     with pytest.raises(ValueError, match="single byte"):
