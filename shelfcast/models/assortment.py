@@ -21,7 +21,7 @@ from shelfcast.session import run_concurrently
 from shelfcast.sources.scratch import measured
 
 # The factorisation gets a block for so many pairs. Its result depends on the blocks, so the cluster does not set them.
-PAIRS_PER_BLOCK = 2_000_000
+PAIRS_PER_BLOCK = 500_000
 
 # A task scores about so many products against so many stores at a time.
 TILE_PRODUCTS, TILE_STORES = 1024, 256

@@ -48,8 +48,7 @@ class Dashboard:
 
     def forecast(self, category: str = ALL) -> DataFrame:
         """The forecast rows under a filter."""
-        saved = self.results.load_by_name("forecast", schemas.HYBRID_FORECAST, FORECAST_ESSENTIALS)
-        return views.forecast_for_category(saved, self.risk(), category)
+        return views.forecast_for_category(self._forecast, self.risk(), category)
 
     def categories(self) -> DataFrame:
         """The choices of the category filter, in order."""
@@ -84,6 +83,10 @@ class Dashboard:
             "timelines": reporting.demand_timeline(actuals, forecast),
         }
 
+    @cached_property
+    def _forecast(self) -> DataFrame:
+        return self.results.load_by_name("forecast", schemas.HYBRID_FORECAST, FORECAST_ESSENTIALS)
+
     @cached_property
     def _risk(self) -> DataFrame:
         return views.fill_labels(self.results.load_by_name("risk_scores", schemas.RISK, ["sku_id"]))
@@ -139,8 +142,8 @@ def action_counts(spark: SparkSession, input_dir: str, output_dir: str | None =
 def priority_actions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the 100 most urgent products, overall and under each category filter, from a risk table saved as CSV."""
     results = _own_folder(spark, output_dir, "priority_actions", "csv")
-    results.save("risk_scores", Inputs(spark, input_dir).risk())
-    return views.worklist(views.in_every_view(Dashboard(results).risk()), by=VIEW)
+    read_back = results.save("risk_scores", Inputs(spark, input_dir).risk())
+    return views.worklist(views.in_every_view(views.fill_labels(read_back)), by=VIEW)
 
 
 @job
