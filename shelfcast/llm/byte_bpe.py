@@ -16,15 +16,15 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from shelfcast.llm.byte_ranks import Vocabulary
-from shelfcast.llm.ranges import offsets_of, portions
+from shelfcast.llm.ranges import offsets_of
 from shelfcast.llm.tables import id_and_text, stored
-from shelfcast.llm.tasks import CHUNK_BYTES, Columns, map_chunks, map_columns, on_all_cores
+from shelfcast.llm.tasks import Columns, map_chunks, on_all_cores
 from shelfcast.llm.texts import Texts
 from shelfcast.llm.tokens import TOKEN
 from shelfcast.operators.joins import union_all
@@ -92,18 +92,15 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, chunking: Chunking = C
     return union_all(encoded).select("doc_id", F.col("ids").alias("token_ids"), n_tokens.alias("n_tokens"))
 
 
-def decode_ids(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The bytes that ids stand for. Null ids give no bytes; an id that the vocabulary lacks stops the job.
+def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Replace each row's ``token_ids`` by the bytes that they stand for, as ``decoded``.
 
-    The result is binary, as a stretch of ids can begin or end inside a character.
+    These are binary, as a stretch of ids can begin or end inside a character. Null ids give no bytes, and an id that
+    the vocabulary lacks stops the job. All other columns pass through, but for one that is itself called ``decoded``.
     """
-    shared = SparkSession.active().sparkContext.broadcast(vocabulary)
-
-    def decode(column: pa.Array) -> pa.Array:
-        parts = portions(pc.binary_length(column).fill_null(0).to_numpy(), CHUNK_BYTES)
-        return pa.concat_arrays([shared.value.decode(Texts.of(column[rows])).to_arrow() for rows in parts])
-
-    return map_columns(decode, "binary", token_ids)
+    shared, rows = encoded.sparkSession.sparkContext.broadcast(vocabulary), encoded.drop("decoded")
+    schema = StructType([*rows.drop("token_ids").schema, StructField("decoded", BinaryType())])
+    return map_chunks(rows, partial(_decode, shared), schema.toDDL(), column="token_ids")
 
 
 def _split_chunks(texts: DataFrame, vocabulary: Broadcast, chunking: Chunking) -> DataFrame:
@@ -137,6 +134,11 @@ def _encode_whole(vocabulary: Broadcast, docs: pa.RecordBatch) -> Columns:
     return {"doc_id": docs["doc_id"], "ids": [encode(pieces(text)) for text in docs["text"].to_pylist()]}
 
 
+def _decode(vocabulary: Broadcast, rows: pa.RecordBatch) -> Columns:
+    decoded = vocabulary.value.decode(Texts.of(rows["token_ids"])).to_arrow()
+    return {name: rows[name] for name in rows.schema.names if name != "token_ids"} | {"decoded": decoded}
+
+
 def _cut(chunking: Chunking, docs: pa.RecordBatch) -> Columns:
     texts = enumerate(docs["text"].to_pylist())
     rows, starts, chunks = zip(*((row, *chunk) for row, text in texts for chunk in chunking.cut(text)))

@@ -104,12 +104,8 @@ def simhash_groups(spark: SparkSession, input_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's byte-level BPE ids, and the bytes that they decode to."""
     vocabulary = Vocabulary.load(tokenizer_file(BYTE_RANKS, tokenizer_dir))
-    return encode_texts(read_corpus(spark, input_dir), vocabulary).select(
-        "doc_id",
-        "n_tokens",
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decode_ids("token_ids", vocabulary), 256).alias("decoded_sha256"),
-    )
+    encoded = encode_texts(read_corpus(spark, input_dir), vocabulary).withColumn("ids_sha256", F.sha2("token_ids", 256))
+    return decode_ids(encoded, vocabulary).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def fill_in_middle_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:

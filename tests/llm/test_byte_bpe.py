@@ -10,6 +10,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from shelfcast.llm import byte_bpe, jobs
 from shelfcast.llm.byte_bpe import Chunking, decode_ids, encode_texts
@@ -45,7 +46,8 @@ def jumbled(count):
 
 def assert_round_trip(spark, rows, vocabulary, chunking):
     encoded, ids_of = encode_texts(frame(spark, rows), vocabulary, chunking), whole_text_encoder(vocabulary)
-    assert bag(encoded, "doc_id", "token_ids", "n_tokens", decode_ids("token_ids", vocabulary)) == Counter(
+    decoded = decode_ids(encoded.selectExpr("*", "token_ids AS ids", "'earlier' AS decoded"), vocabulary)
+    assert bag(decoded, "doc_id", "ids", "n_tokens", "decoded") == Counter(
         (doc_id, ids_of(text), len(ids_of(text)) // 4, (text or "").encode()) for doc_id, text in rows
     )
 
@@ -84,12 +86,12 @@ def test_ordinary_prose_is_stitched_at_the_first_attempt(spark, vocabulary, monk
 def test_bytes_that_are_no_text_are_replaced_and_an_empty_table_gives_no_rows(spark, vocabulary, ids_of):
     damaged = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
     assert encode_texts(damaged, vocabulary).first().token_ids == ids_of("a\ufffdb")
-    assert encode_texts(frame(spark, []), vocabulary).select(decode_ids("token_ids", vocabulary)).collect() == []
+    assert decode_ids(encode_texts(frame(spark, []), vocabulary), vocabulary).collect() == []
 
 
 def test_part_of_a_character_decodes_to_its_raw_bytes_and_foreign_ids_are_refused(spark, vocabulary, ids_of):
     def decoded(ids):
-        return spark.createDataFrame([(ids,)], "ids binary").select(decode_ids("ids", vocabulary)).collect()[0][0]
+        return decode_ids(spark.range(1).select(F.lit(ids).cast("binary").alias("token_ids")), vocabulary).first()[0]
 
     ids = ids_of("𝔘")
     assert len(ids) > 4 and decoded(ids[:4]) + decoded(ids[4:]) + decoded(None) == "𝔘".encode()
