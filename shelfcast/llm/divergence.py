@@ -7,6 +7,7 @@ A source gives all the terms that it never uses the same share, its *floor*. So
 sources are first taken to be at their floors on every term, and that is corrected for the terms that either uses.
 """
 
+import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,6 +30,7 @@ from shelfcast.operators.ranking import first_rows
 
 # ASCII letters, and every character beyond ASCII.
 LETTERS = byte_class(string.ascii_letters.encode() + bytes(range(0x80, 0x100)))
+_GAP = re.compile(rb"[^A-Za-z\x80-\xff]")
 
 # Shares are whole numbers of this fraction of 1. Their squares, and the sums of those, fit in 64 bits.
 SCALE = 10**9
@@ -59,7 +61,7 @@ def count_terms(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """For each ``lang``, ``source`` and ``term`` that occurs there: its ``count`` and its number of ``documents``.
 
     Terms are runs of ASCII letters and characters beyond ASCII, with A to Z in lower case. A null text, language or
-    source is the empty string. A shard holds about ``shard_bytes``, or one longer text, and takes some 20 times that.
+    source is the empty string. A shard holds about ``shard_bytes`` of one or more texts; that changes no count.
     """
     texts = _as_strings(docs, *GROUP, "text")
     schema = "term string, lang string, source string, count long, documents long"
@@ -103,9 +105,24 @@ def _as_strings(docs: DataFrame, *names: str) -> DataFrame:
 
 def _count_batches(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
+        is_long = pc.binary_length(batch["text"]).to_numpy() > shard_bytes
+        yield from (_count_long_text(batch.slice(row, 1), shard_bytes) for row in np.flatnonzero(is_long))
         # A shard then has few groups, and within a run of equal words each group's pointers lie together.
-        by_group = batch.sort_by([(name, "ascending") for name in GROUP])
-        yield from map(_count_shard, chunks(by_group, "text", shard_bytes))
+        by_group = pc.sort_indices(batch, [(name, "ascending") for name in GROUP]).to_numpy()
+        yield from map(_count_shard, chunks(batch.take(by_group[~is_long[by_group]]), "text", shard_bytes))
+
+
+def _count_long_text(doc: pa.RecordBatch, shard_bytes: int) -> Columns:
+    """Count one text in several shards, which are cut between words. It is still one document."""
+    data, start, merged = Texts.of(doc["text"]).data, 0, []
+    while start < len(data):
+        gap = _GAP.search(data.data, start + shard_bytes)
+        stop = gap.start() if gap else len(data)
+        shard = doc.drop_columns("text").append_column("text", Texts(data, np.array([start, stop])).to_arrow())
+        both = pa.concat_tables([*merged, pa.table(_count_shard(shard))])
+        totals = both.group_by(["term", *GROUP], use_threads=False).aggregate([("count", "sum"), ("documents", "max")])
+        merged, start = [totals.rename_columns({"count_sum": "count", "documents_max": "documents"})], stop
+    return {name: merged[0][name].combine_chunks() for name in merged[0].schema.names}
 
 
 def _count_shard(docs: pa.RecordBatch) -> Columns:
@@ -173,7 +190,8 @@ def _source_pairs(shares: DataFrame, groups: DataFrame, audit: Audit) -> DataFra
     tile = F.col("member") % tiles
 
     def in_cells(rows: DataFrame, term_slice: Column, *columns: Column | str) -> DataFrame:
-        copies = rows.withColumn("slice", term_slice).withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        sliced = rows.where(F.col("members") > 1).withColumn("slice", term_slice)
+        copies = sliced.withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
         low, high = F.least(tile, "other").alias("low"), F.greatest(tile, "other").alias("high")
         return copies.select(F.struct("slice", low, high, "lang").alias("cell"), *columns)
 

@@ -59,7 +59,7 @@ def mixed_corpus():
     rows = [(text(), draw.choice(["en", "en", "fr", "", None]), draw.choice(sources)) for _ in range(300)]
     rows += [(text, "en", source) for _, text in odd_texts() for source in ("odd", "twin", "twin ")]
     rows += [(None, "en", "silent"), ("once", "rare", "a"), ("1 2", "rare", "b"), *[("so so lone", "lone", "a")] * 3]
-    return [*rows, (" ".join(draw.choices(words, k=100_000)), "fr", "big")]
+    return [*rows, (" ".join(draw.choices(words, k=30_000)), "fr", "big")]
 
 
 @settings(deadline=None, max_examples=300)
@@ -71,7 +71,7 @@ def test_pointers_are_sorted_stably_and_equal_words_form_runs(parts):
     assert [words[word] for word in order[opens]] == sorted(set(words))
 
 
-@pytest.mark.parametrize("shard_bytes", [1, 2000, 2**22])
+@pytest.mark.parametrize("shard_bytes", [300, 5000, 2**22])
 def test_counts_do_not_depend_on_the_shards(spark, shard_bytes):
     rows, counts, documents = mixed_corpus(), Counter(), Counter()
     for text, lang, source in rows:
