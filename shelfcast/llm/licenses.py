@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 
 from shelfcast.llm.alignment import patience_alignment
 from shelfcast.llm.license_templates import TEMPLATES, Template
-from shelfcast.llm.ranges import owners
 from shelfcast.llm.tables import id_and_text
 from shelfcast.llm.tasks import Columns, map_chunks, on_all_cores
 from shelfcast.llm.texts import ALPHANUMERIC, Texts, Words
@@ -164,13 +163,20 @@ def _scan(by_seed: dict[int, list[tuple[_Pattern, int]]], docs: pa.RecordBatch)
     words, text_starts = _words(docs["text"]), Texts.of(docs["text"]).offsets
     hashes = words.hashes()
     places = np.flatnonzero(pc.is_in(hashes, pa.array(list(by_seed), pa.uint64())))
-    found = [set() for _ in range(len(docs))]
-    for place, text, word in zip(places.tolist(), owners(words.offsets, places).tolist(), hashes[places].tolist()):
-        for pattern, seed in by_seed[word]:
-            if match := pattern.match(words, hashes, text, place - seed):
-                base = text_starts[text]
-                found[text].add(match._replace(start=match.start - base, stop=match.stop - base))
-    return {"doc_id": docs["doc_id"], "matches": [_best_apart(sorted(matches)) for matches in found]}
+    matches, seeds_before = [[] for _ in range(len(docs))], np.searchsorted(places, words.offsets)
+    for text in np.flatnonzero(np.diff(seeds_before)):
+        own, base = places[seeds_before[text] : seeds_before[text + 1]], text_starts[text]
+        vocabulary = set(np.unique(hashes[words.offsets[text] : words.offsets[text + 1]]).tolist())
+        found = {
+            pattern.match(words, hashes, text, place - seed)
+            for word in vocabulary & by_seed.keys()
+            for pattern, seed in by_seed[word]
+            if pattern.marked_words <= vocabulary
+            for place in own[hashes[own] == word].tolist()
+        }
+        located = (match._replace(start=match.start - base, stop=match.stop - base) for match in found - {None})
+        matches[text] = _best_apart(sorted(located))
+    return {"doc_id": docs["doc_id"], "matches": matches}
 
 
 def _best_apart(matches: Iterable[Match]) -> list[Match]:
