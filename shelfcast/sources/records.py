@@ -93,23 +93,30 @@ def read_records(spark: SparkSession, path: str, quoting: Quoting = Quoting()) -
     """
     text = spark.read.text(path).select(*_source(), F.col("value").alias("line")).where(_is_filled())
     usual_header = (text.select("line").first() or [""])[0]
-    place = F.struct("split", F.monotonically_increasing_id())
-    one_header = F.count_if(F.col("line") == usual_header) == 1
+    is_usual = F.col("line") == usual_header
+    simple = F.min_by("opens_as_usual", "split") & (F.sum("headers") == 1) & ~F.bool_or("spans_lines")
     # One row per file is no more than Spark itself holds to plan the scan.
     inspected = (
-        text.withColumns({"place": place, **quoting.effects(F.col("line"))})
+        text.withColumn("place", F.monotonically_increasing_id())
+        .groupBy("file", "split")
+        .agg(
+            F.min_by(is_usual, "place").alias("opens_as_usual"),
+            F.count_if(is_usual).alias("headers"),
+            F.bool_or(quoting.effects(F.col("line"))["opens"]).alias("spans_lines"),
+        )
         .groupBy("file")
-        .agg(F.min_by("line", "place").alias("header"), (one_header & ~F.bool_or("opens")).alias("simple"))
+        .agg(simple.alias("simple"))
         .collect()
     )
-    intricate = [row.file for row in inspected if row.header != usual_header or not row.simple]
-    rows = text.where(~F.col("file").isin(intricate) & (F.col("line") != usual_header))
-    rows = rows.select("file", F.col("line").alias("record"))
+    headers = {row.file: usual_header for row in inspected}
+    intricate = [row.file for row in inspected if not row.simple]
+    rows = text.where(~F.col("file").isin(intricate) & ~is_usual).select("file", F.col("line").alias("record"))
     if intricate:
-        rows = rows.union(_assemble(_lines_with_ends(spark, path, intricate), quoting))
+        own_headers, assembled = _assemble(_lines_with_ends(spark, path, intricate), quoting)
+        headers, rows = headers | own_headers, rows.union(assembled)
 
     layouts = defaultdict(list)
-    for file, header, _ in sorted(inspected) or [(path, "", True)]:
+    for file, header in sorted(headers.items()) or [(path, "")]:
         layouts[tuple(next(csv.reader([header[: csv.field_size_limit()]])))].append(file)
     return [
         CsvRecords(list(header), names, rows.where(F.col("file").isin(names)) if len(layouts) > 1 else rows, quoting)
@@ -150,11 +157,11 @@ def _lines_with_ends(spark: SparkSession, path: str, names: Sequence[str]) -> Da
     return union_all([read(end) for end in sorted(set(ends.values()))])
 
 
-def _assemble(lines: DataFrame, quoting: Quoting) -> DataFrame:
-    """Each ``record`` of the lines, but for the headers, with its ``file``."""
+def _assemble(lines: DataFrame, quoting: Quoting) -> tuple[dict[str, str], DataFrame]:
+    """Each file's header line; and each other ``record`` with its ``file``."""
     lines = lines.withColumns(quoting.effects(F.col("line")))
     in_split, starts_open = Window.partitionBy("file", "split").orderBy("place"), F.col("starts_open")
-    is_header = F.col("has_header") & (F.count_if(_is_filled()).over(in_split) == 1)
+    is_header = F.col("has_header") & _is_filled() & (F.count_if(_is_filled()).over(in_split) == 1)
     lines = lines.join(_split_contexts(lines), ["file", "split"]).withColumn("is_header", is_header)
     lines = _chained(lines, in_split, F.col("split_starts_open"))
 
@@ -170,8 +177,10 @@ def _assemble(lines: DataFrame, quoting: Quoting) -> DataFrame:
             (spanning & (F.col("never_closes") | ~quoting.is_sound(closed_off))).alias("stray"),
         )
     )
-    strays = lines.where("stray").select("file", F.lit('"').alias("record")).distinct()
-    sound = lines.where(~F.col("file").isin([row.file for row in strays.collect()]))
+    header = F.max(F.when(F.col("is_header"), F.col("line"))).alias("header")
+    verdicts = lines.where("is_header OR stray").groupBy("file").agg(header, F.max("stray").alias("broken")).collect()
+    broken = F.col("file").isin([row.file for row in verdicts if row.broken])
+    sound, lone_quotes = lines.where(~broken), lines.where(broken & F.col("is_header")).select("file", F.lit('"'))
 
     whole = sound.where(F.col("span").isNull() & _is_filled()).select("file", "line", "is_header")
     pieces = F.sort_array(F.collect_list(F.struct("split", "place", "line")))
@@ -181,7 +190,8 @@ def _assemble(lines: DataFrame, quoting: Quoting) -> DataFrame:
         .agg(F.array_join(pieces["line"], ""), F.max("is_header"))
         .drop("span")
     )
-    return strays.union(whole.union(joined).where("NOT is_header").drop("is_header"))
+    records = whole.union(joined).where("NOT is_header").select("file", F.col("line").alias("record"))
+    return {row.file: row.header for row in verdicts}, records.union(lone_quotes)
 
 
 def _split_contexts(lines: DataFrame) -> DataFrame:
