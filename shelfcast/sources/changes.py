@@ -1,8 +1,8 @@
 """A keyed table for changes that fall on keys all over it, where rewriting the partitions touched would rewrite all."""
 
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import count
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +13,11 @@ from shelfcast.sources import files
 from shelfcast.sources.incremental import RUNS_PER_MERGE, Manifest, require_next_batch
 from shelfcast.sources.tables import constant_table
 
+_RUN_PREFIX = "run="
+
 
 class _Run(NamedTuple):
-    folder: int
+    folder: str
     rows: int
 
 
@@ -27,18 +29,25 @@ class ChangeTable:
     older one, so a table of ``n`` rows has about ``log n`` runs, and a row is rewritten about as often. Null is a key
     like any other, and sorts below every value.
 
-    A run goes to a folder that the manifest does not name, so a stopped batch has changed nothing. Folders are used
-    again, and a superseded row never wins, so other tools may read all of them and apply the same rule.
+    Every run gets a new folder, and counts once the manifest names it, so a stopped batch has changed nothing. A
+    superseded row never wins, so other tools may read all the folders and apply the same rule. Merged runs are removed
+    one batch later if this object wrote them; those of an earlier start stay, and :meth:`superseded` lists them.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
+    _own_folders: set[str] = field(default_factory=set, init=False)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._merged([_Run(*run) for run in self._manifest.read().get("runs", [])])
+        return self._merged(self._runs())
+
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer needs. They can be expired while no job is writing."""
+        unused = set(files.list_names(self.spark, self.path)) - {run.folder for run in self._runs()}
+        return [files.child(self.path, name) for name in sorted(unused) if name.startswith(_RUN_PREFIX)]
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert the rows whose key is new, and let the others replace a lesser one. A repeated batch is ignored."""
@@ -46,12 +55,15 @@ class ChangeTable:
         if state.get("batch") == batch:
             return
         require_next_batch(state, batch, self.path)
-        runs = [_Run(*run) for run in state.get("runs", [])]
-        written = self._write(self._greatest(rows), runs)
+        runs = self._runs()
+        for folder in self._own_folders - {run.folder for run in runs}:
+            files.remove_own_folder(self.spark, files.child(self.path, folder))
+            self._own_folders.remove(folder)
+        written = self._write(self._greatest(rows))
         runs += [written] if written.rows else []
         for first in range(len(runs) - RUNS_PER_MERGE + 1):
             if runs[first].rows <= sum(run.rows for run in runs[first + 1 :]):
-                runs[first:] = [self._write(self._merged(runs[first:]), runs)]
+                runs[first:] = [self._write(self._merged(runs[first:]))]
                 break
         self._manifest.write(batch=batch, runs=runs)
 
@@ -59,6 +71,9 @@ class ChangeTable:
     def _manifest(self) -> Manifest:
         return Manifest(self.spark, f"{self.path}.manifest")
 
+    def _runs(self) -> list[_Run]:
+        return [_Run(*run) for run in self._manifest.read().get("runs", [])]
+
     def _greatest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*[name for name in self.schema.names if name not in self.keys])
         winners = rows.groupBy(*self.keys).agg(F.max(values).alias("_values"))
@@ -70,13 +85,11 @@ class ChangeTable:
         rows = self._scan([run.folder for run in runs])
         return rows if len(runs) == 1 else self._greatest(rows)
 
-    def _write(self, rows: DataFrame, in_use: Sequence[_Run]) -> _Run:
-        folder = next(number for number in count() if all(run.folder != number for run in in_use))
-        rows.write.parquet(self._folder(folder), "overwrite")
+    def _write(self, rows: DataFrame) -> _Run:
+        folder = f"{_RUN_PREFIX}{uuid.uuid4()}"
+        self._own_folders.add(folder)
+        rows.write.parquet(files.child(self.path, folder))
         return _Run(folder, self._scan([folder]).count())
 
-    def _scan(self, folders: Sequence[int]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, folders))
-
-    def _folder(self, number: int) -> str:
-        return files.child(self.path, f"run={number}")
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*[files.child(self.path, folder) for folder in folders])

@@ -91,8 +91,10 @@ def despite_stops(monkeypatch):
 
     def stopping_the_first_time(write):
         def attempt(session, path, *content):
-            if (path, *content) not in attempted:
-                attempted.add((path, *content))
+            # A manifest that names new folders at each attempt is still the same one.
+            step = path, *(re.sub(rb"run=[\w-]+", b"", text) for text in content)
+            if step not in attempted:
+                attempted.add(step)
                 if content:
                     write(session, path, content[0][:9])
                 raise InterruptedError("stopped by the test")
@@ -109,7 +111,7 @@ def despite_stops(monkeypatch):
                 try:
                     return job()
                 except (InterruptedError, StreamingQueryException):
-                    if len(attempted) == stops:
+                    if len(attempted) == stops or stops > 200:
                         raise
 
     yield run

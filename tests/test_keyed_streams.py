@@ -159,6 +159,16 @@ def test_a_change_table_keeps_the_greatest_row_of_each_key_in_few_runs(spark, tm
     assert len(table.read().collect()) == len(expected) and dict(table.read().collect()) == expected
     assert dict(spark.read.parquet(table.path).groupBy("key").max("value").collect()) == expected
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 4
-    assert len(list((tmp_path / "table").iterdir())) < batch
+    table.upsert(shops.frame(spark, schema, []), 10)
+    assert len(table.superseded()) <= 1
     with pytest.raises(InputError, match="does not end at the batch before 12"):
         table.upsert(shops.frame(spark, schema, []), 12)
+
+
+def test_a_change_table_lists_the_merged_runs_of_earlier_starts_but_does_not_remove_them(spark, tmp_path):
+    schema = schema_of(key=LONG, value=LONG)
+    for batch in range(5):
+        table = ChangeTable(spark, str(tmp_path / "table"), schema, ["key"])
+        table.upsert(shops.frame(spark, schema, [(batch, 0)]), batch)
+    assert len(files_in(table.superseded())) == 4
+    assert not files_in(table.superseded()) & {Path(file.removeprefix("file:")) for file in table.read().inputFiles()}
