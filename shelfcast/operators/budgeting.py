@@ -6,13 +6,15 @@ products alike, every unit whose yield exceeds one threshold: the Lagrange multi
 money asked for at each yield finds that threshold, and only the units that lie right at it need sorting.
 """
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError
-from shelfcast.functions.values import floor_at_zero, or_zero, ratio, total
+from shelfcast.functions.values import floor_at_zero, or_zero, ratio, record, total
+from shelfcast.operators.joins import with_all_groups
 from shelfcast.operators.ranking import running_totals
 from shelfcast.session import expansion_width
 from shelfcast.sources.scratch import measured
@@ -32,6 +34,9 @@ GRADES = 32
 SHARE = "decimal(28,20)"
 WHOLE_BUDGET = Decimal("1.00000000001")
 
+# At a yield of 1, a unit is expected to bring its cost back within the forecast's six weeks.
+FRONTIER_YIELDS = (0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 1, 1.25, 1.5, 1.75, 2, 3)
+
 
 def half_the_cost(orders: DataFrame) -> float:
     """Half the total ``order_cost``, and at least 0."""
@@ -46,10 +51,7 @@ def orders_within(risk: DataFrame, budget: float) -> DataFrame:
     """
     if not budget >= 0:
         raise InputError(f"The budget must be 0 or more, not {budget}.")
-    priced = risk.where((F.col("forecast_6w_units") > 0) & (F.col("unit_price") > 0) & (F.col("cost_price") > 0))
-    stock = floor_at_zero("stock_on_hand").alias("usable_stock")
-    products = measured(priced.select("sku_id", stock, "forecast_6w_units", "unit_price", "cost_price"))
-
+    products = _orderable(risk)
     affordable = products.where(F.col("cost_price") <= budget * float(WHOLE_BUDGET))
     log_yield = F.log("unit_price") - F.log("cost_price") + F.log("chance")
     share = F.least(ratio(F.col("units") * F.col("cost_price"), F.lit(budget)), F.lit(2)).cast(SHARE)
@@ -67,6 +69,28 @@ def orders_within(risk: DataFrame, budget: float) -> DataFrame:
     )
 
 
+def frontier(risk: DataFrame, yields: Sequence[float] = FRONTIER_YIELDS) -> DataFrame:
+    """For each ``min_yield``: the ``budget`` that buys every unit with a higher yield, and what that would secure.
+
+    That budget can be spent in no better way, and a little more of it earns at most ``min_yield`` times itself.
+    """
+    units, cost, gain = F.col("units"), F.col("cost_price"), F.col("unit_price") * F.col("chance")
+    steps = F.array(*[record(min_yield=float(lowest)) for lowest in yields])
+    totals = (
+        sale_chances(_orderable(risk))
+        .select("*", F.inline(steps))
+        .where(gain > F.col("min_yield") * cost)
+        .groupBy("min_yield")
+        .agg(
+            F.count_if(F.col("level") - units == F.col("usable_stock")).alias("skus"),
+            F.sum(units).alias("order_units"),
+            F.sum(units * cost).alias("budget"),
+            F.sum(units * gain).alias("expected_gain"),
+        )
+    )
+    return with_all_groups(totals, steps)
+
+
 def sale_chances(products: DataFrame) -> DataFrame:
     """Lots of ``units`` that would raise a product's ``usable_stock`` to ``level``, with their ``chance`` of selling.
 
@@ -94,6 +118,12 @@ def sale_chances(products: DataFrame) -> DataFrame:
     )
 
 
+def _orderable(risk: DataFrame) -> DataFrame:
+    priced = risk.where((F.col("forecast_6w_units") > 0) & (F.col("unit_price") > 0) & (F.col("cost_price") > 0))
+    stock = floor_at_zero("stock_on_hand").alias("usable_stock")
+    return measured(priced.select("sku_id", stock, "forecast_6w_units", "unit_price", "cost_price"))
+
+
 def _best_lots(lots: DataFrame, budget: float) -> DataFrame:
     """The lots that the budget buys; the last may have fewer ``units`` than it offers."""
     left = WHOLE_BUDGET

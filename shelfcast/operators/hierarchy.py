@@ -10,7 +10,8 @@ stopped: passes are repeated until one stops no further product, which takes a h
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.config import ALL
+from shelfcast.config import ALL, HORIZON_WEEKS
+from shelfcast.functions.accuracy import rmse, wape
 from shelfcast.functions.calendar import WeekRange
 from shelfcast.functions.values import floor_at_zero, or_unknown, record, total
 from shelfcast.operators.joins import join_dimension
@@ -67,6 +68,32 @@ def reconcile(base: DataFrame) -> DataFrame:
     return nodes.drop("variance").join(totals, list(NODE), "left").fillna({"forecast_6w_units": 0})
 
 
+def backtest(weekly: DataFrame, products: DataFrame, weeks: WeekRange) -> DataFrame:
+    """Forecast the last six weeks from those before, and give each ``depth`` its errors under three methods.
+
+    They are each node's ``own`` forecast, the sum of its products' (``bottom_up``), and the ``coherent`` plan.
+    """
+    known, held_out = weeks.drop_last(HORIZON_WEEKS), weeks.tail(HORIZON_WEEKS).contains(F.col("date"))
+    plan = measured(reconcile(base_forecasts(weekly.where(~held_out), products, known)))
+    sold = weekly.where(held_out).groupBy("sku_id").agg(F.sum("quantity").alias("actual"))
+    from_products = (
+        plan.where(F.col("depth") == PRODUCT)
+        .join(sold, "sku_id", "left")
+        .select(_node_and_ancestors(), "actual", "base_units")
+        .groupBy(*NODE)
+        .agg(total("actual").alias("actual"), F.sum("base_units").alias("summed_units"))
+    )
+    methods = {"own": "base_units", "bottom_up": "summed_units", "coherent": "forecast_6w_units"}
+    each = F.inline(F.array(*[record(method=name, units=F.col(column)) for name, column in methods.items()]))
+    actual, units = F.col("actual"), F.col("units")
+    return (
+        plan.join(from_products, list(NODE))
+        .select("depth", actual, each)
+        .groupBy("depth", "method")
+        .agg(F.count("*").alias("nodes"), wape(actual, units).alias("wape"), rmse(actual, units).alias("rmse"))
+    )
+
+
 def _node(depth: int) -> Column:
     category, sku = (F.col(name) if depth >= level else ALL for level, name in enumerate(NODE[1:], CATEGORY))
     return record(depth=depth, category=category, sku_id=sku)

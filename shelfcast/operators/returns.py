@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import week_ending
+from shelfcast.functions.values import money_total, or_unknown, ratio
 from shelfcast.operators.joins import join_dimension
 from shelfcast.sources.schemas import LONG, TEXT, TIME, schema_of
 from shelfcast.sources.scratch import measured
 
 RETURN_DAYS = 90
 
+MATCHED, UNMATCHED, UNTRACEABLE = "matched", "unmatched", "untraceable"
+
 BUYER_SKU = ("customer_id", "sku_id")
 PURCHASES = schema_of(customer_id=TEXT, sku_id=TEXT, sold_at=TIME, receipt_id=LONG)
 
@@ -67,18 +70,34 @@ def match_returns(returns: DataFrame, purchases: DataFrame) -> DataFrame:
 
 def return_report(matched: DataFrame) -> DataFrame:
     """The rows of :func:`match_returns` with their ``status``: ``matched``, ``unmatched`` or ``untraceable``."""
-    outcome = F.when(F.col("purchased_at").isNull(), "unmatched").otherwise("matched")
     return matched.select(
         "receipt_id",
         *BUYER_SKU,
         F.col("sold_at").alias("returned_at"),
         F.abs("quantity").alias("returned_units"),
-        F.when(_is_traceable(), outcome).otherwise("untraceable").alias("status"),
+        _status().alias("status"),
         "purchase_receipt_id",
         "purchased_at",
     )
 
 
+def returns_by_store(matched: DataFrame) -> DataFrame:
+    """Per store: its returns by status, the refunds that no purchase explains, and how soon the others came back.
+
+    ``unmatched_share`` is taken of the traceable returns. Returns without a store count under ``Unknown``.
+    """
+    status, days = _status(), F.datediff(F.col("sold_at").cast("date"), F.col("purchased_at").cast("date"))
+    return (
+        matched.groupBy(or_unknown("store_id").alias("store_id"))
+        .agg(
+            *[F.count_if(status == name).alias(name) for name in (MATCHED, UNMATCHED, UNTRACEABLE)],
+            money_total(F.when(status == UNMATCHED, -F.col("total_value"))).alias("unmatched_refunds"),
+            F.avg(days).alias("mean_days_to_return"),
+        )
+        .withColumn("unmatched_share", ratio(UNMATCHED, F.col(MATCHED) + F.col(UNMATCHED)))
+    )
+
+
 def last_purchases_in_reach(sales: DataFrame) -> DataFrame:
     """The last purchase of each day, for at least the customers, products and days that a return could refer to.
 
@@ -110,5 +129,9 @@ def _is_traceable() -> Column:
     return F.col("sold_at").isNotNull() & F.col("customer_id").isNotNull() & F.col("sku_id").isNotNull()
 
 
+def _status() -> Column:
+    return F.when(~_is_traceable(), UNTRACEABLE).when(F.col("purchased_at").isNull(), UNMATCHED).otherwise(MATCHED)
+
+
 def _purchase() -> Column:
     return F.struct("sold_at", "receipt_id").alias("purchase")

@@ -74,6 +74,18 @@ class StockHistory:
             F.col("stock").alias("stock_on_hand"),
         )
 
+    def episodes(self) -> DataFrame:
+        """Each unbroken run of days without stock: ``out_from``, and ``restocked_on`` unless it still lasts."""
+        in_order, empty = _by_day(*STORE_SKU), F.col("stock") <= 0
+        return (
+            _closing_stock(self.readings.where(is_complete()))
+            .withColumn("turns", empty != F.lag(empty, default=False).over(in_order))
+            .where("turns")
+            .withColumn("restocked_on", F.lead("day").over(in_order))
+            .where(empty)
+            .select(*STORE_SKU, F.col("day").alias("out_from"), "restocked_on")
+        )
+
     def with_sales(self, sales: DataFrame) -> DataFrame:
         """Each tracked ``day`` with a reading or a sale, and the ``last_day`` before the pair's next such one.
 
@@ -191,6 +203,27 @@ def ageing(stock: StockHistory, products: DataFrame, limits: Sequence[int] = AGE
     return priced.select(*pairs.columns, (F.col(oldest) * or_zero("cost_price")).alias("aged_value"))
 
 
+def stockout_durations(stock: StockHistory, products: DataFrame) -> DataFrame:
+    """Per category and number of ``days_out``: the Kaplan-Meier estimate of the share of stockouts that last longer.
+
+    A stockout that is ``still_open`` cannot be given a length, yet leaving it out would drop just the longest. It is
+    ``at_risk`` of ending on each day that has been seen, and then leaves the count. Unlisted products are ``Unknown``.
+    """
+    ended = F.col("restocked_on").isNotNull()
+    days_out = F.datediff(F.coalesce("restocked_on", date_literal(stock.days.last)), "out_from").alias("days_out")
+    category, longer = Window.partitionBy("category"), F.desc("days_out")
+    return (
+        stock.episodes()
+        .groupBy("sku_id", days_out)
+        .agg(F.count_if(ended).alias("restocked"), F.count_if(~ended).alias("still_open"))
+        .join(products.select("sku_id", "category"), "sku_id", "left")
+        .groupBy(or_unknown("category").alias("category"), "days_out")
+        .agg(F.sum("restocked").alias("restocked"), F.sum("still_open").alias("still_open"))
+        .withColumn("at_risk", F.sum(F.col("restocked") + F.col("still_open")).over(category.orderBy(longer)))
+        .withColumn("share_still_out", F.product(1 - ratio("restocked", "at_risk")).over(category.orderBy("days_out")))
+    )
+
+
 def weekly_losses(stock: StockHistory, sales: DataFrame, weeks: WeekRange) -> DataFrame:
     """Per product, a map ``losses`` from each week with an out day to its ``out_store_days`` and ``lost_units``.
 

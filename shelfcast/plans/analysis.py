@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.catalog import job
 from shelfcast.config import HOLDOUT_WEEKS
 from shelfcast.models import assortment
-from shelfcast.operators import analysis, baskets, demand, trips
+from shelfcast.operators import analysis, baskets, demand, returns, trips
 from shelfcast.plans.inputs import Inputs
+from shelfcast.sources.schemas import SALES
+from shelfcast.sources.scratch import measured
 
 
 @job
@@ -73,6 +75,15 @@ def shopping_trips(spark: SparkSession, input_dir: str, gap_minutes: int = trips
     return trips.shopping_trips(Inputs(spark, input_dir).sales, gap_minutes)
 
 
+@job
+def unexplained_returns(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Compare the stores by the refunds that they gave for goods which the customer had not bought within 90 days."""
+    raw_sales = Inputs(spark, input_dir).raw_sales
+    # A repeated purchase changes no match, so only the returns, which are few, need their repeats removed.
+    given_back = returns.return_lines(raw_sales).distinct().select(SALES.names)
+    return returns.returns_by_store(returns.match_returns(measured(given_back), returns.purchase_lines(raw_sales)))
+
+
 @job
 def store_range_gaps(
     spark: SparkSession, input_dir: str, settings: assortment.RangeSettings = assortment.RangeSettings()

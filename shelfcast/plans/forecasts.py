@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.catalog import job
-from shelfcast.config import HISTORY_WEEKS, HOLDOUT_WEEKS
+from shelfcast.config import HISTORY_WEEKS, HOLDOUT_WEEKS, HORIZON_WEEKS
 from shelfcast.models.linear import LinearDemandModel
 from shelfcast.operators import (
     demand,
@@ -61,6 +61,14 @@ def coherent_forecast(
     return ResultFolder(spark, output_dir, table_format).save("coherent_forecast", hierarchy.reconcile(base))
 
 
+@job
+def coherent_forecast_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Test on the last six weeks whether the coherent plan beats each level's own forecast and the products' sum."""
+    inputs = Inputs(spark, input_dir)
+    demand.require_weeks(inputs.weeks, HORIZON_WEEKS + 1)
+    return hierarchy.backtest(checkpoint(demand.weekly_units(inputs.sales)), inputs.products, inputs.weeks)
+
+
 @job
 def linear_recursive_forecast(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save one linear model for the whole range, and forecast six weeks with it as a cheap challenger."""

@@ -100,6 +100,12 @@ def budgeted_orders(
     return ResultFolder(spark, output_dir, table_format).save("budgeted_orders", orders)
 
 
+@job
+def budget_frontier(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show what purchasing budgets of different sizes would secure, and what their last money earns, to choose one."""
+    return budgeting.frontier(Inputs(spark, input_dir).risk())
+
+
 @job
 def reorder_policy_simulation(
     spark: SparkSession,

@@ -38,6 +38,13 @@ def lost_sales_estimate(spark: SparkSession, input_dir: str, output_dir: str | N
     return ResultFolder(spark, output_dir).save("corrected_demand", corrected).where(F.col("out_store_days") > 0)
 
 
+@job
+def stockout_durations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show per category how long shelves stay empty once they have run out, counting those that still are."""
+    inputs = Inputs(spark, input_dir)
+    return stock.stockout_durations(inputs.stock_history, inputs.products)
+
+
 @job
 def stock_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Set each store's stock against its sales month by month, to reveal deliveries and units that went missing."""

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from shelfcast.errors import InputError
-from shelfcast.operators.budgeting import orders_within, sale_chances
+from shelfcast.operators.budgeting import frontier, orders_within, sale_chances
 from shelfcast.plans.inventory import budgeted_orders
 from tests.comparison import defined
 from tests.shops import frame
@@ -62,6 +62,13 @@ def test_a_huge_forecast_is_not_listed_unit_by_unit(spark):
     assert (row.order_units, row.expected_gain) == (5_000_000, pytest.approx(15_000_000))
 
 
+def test_a_budget_on_the_frontier_secures_exactly_the_most_that_it_can(spark):
+    products = random_products(25)
+    points = frontier(frame(spark, RISK, products), [0.5, 1, 3, 100]).orderBy("min_yield").collect()
+    assert points[0].budget > points[1].budget > points[2].budget > 0 and points[3] == (100, 0, 0, 0, 0)
+    assert all(point.expected_gain == pytest.approx(best_gain(products, int(point.budget))) for point in points)
+
+
 def test_a_negative_budget_is_refused(spark):
     with pytest.raises(InputError, match="budget must be 0 or more"):
         orders_within(frame(spark, RISK, []), -1)

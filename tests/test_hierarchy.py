@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from shelfcast.operators.hierarchy import reconcile
-from shelfcast.plans.forecasts import coherent_forecast
+from shelfcast.plans.forecasts import coherent_forecast, coherent_forecast_backtest
 from tests import shops
 from tests.comparison import defined
 
@@ -71,5 +71,25 @@ def test_the_job_forecasts_every_node_and_meets_the_conditions_of_the_minimum(sp
     assert slopes.min() > -1e-12 and np.abs(slopes[leaves > 0]).max() < 1e-12
 
 
+def test_the_backtest_scores_the_plan_that_the_earlier_weeks_give(spark, tmp_path):
+    draw, products = random.Random(2), [shops.product(sku, category=sku[0]) for sku in ("A1", "A2", "B1", "B2", "B3")]
+    weeks = [[shops.sale(row["sku_id"], week, draw.randrange(week + 3)) for row in products[:4]] for week in range(20)]
+    whole, earlier = (
+        shops.write_inputs(tmp_path / str(count), sales_transactions=sum(weeks[:count], []), sku_master=products)
+        for count in (20, 14)
+    )
+    rows = sorted(coherent_forecast(spark, earlier).collect())
+    sums, base, _, plan = dense(rows)
+    actual = sums @ [*np.sum([[line["quantity"] for line in week] for week in weeks[14:]], axis=0), 0]
+    errors = {"own": base - actual, "bottom_up": sums @ base[3:] - actual, "coherent": plan - actual}
+
+    scores = coherent_forecast_backtest(spark, whole).collect()
+    assert len(scores) == 9
+    for depth, method, *figures in scores:
+        level = np.array([row.depth == depth for row in rows])
+        error, sold = errors[method][level], actual[level].sum()
+        assert figures == pytest.approx([len(error), 100 * abs(error).sum() / sold, np.mean(error**2) ** 0.5])
+
+
 def test_an_empty_range_leaves_only_the_chain(spark, tmp_path):
     assert coherent_forecast(spark, shops.write_inputs(tmp_path)).collect() == [(0, "All", "All", 0, 0, 0)]

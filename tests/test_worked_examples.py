@@ -216,6 +216,26 @@ ANALYSIS = {
             ("E", -90, 5, 1, "C"),
         ],
     ),
+    "unexplained_returns": Example(
+        shop(
+            [
+                on_day("A", 0, customer_id="C1", store_id="S2"),
+                *[on_day("A", number, -1, customer_id="C1") for number in (10, 10, 90, 91)],
+                on_day("A", 10, -3),
+            ]
+        ),
+        [("S1", 2, 1, 1, 10, 50, 1 / 3)],
+    ),
+    "shopping_trips": Example(
+        shop(
+            [
+                sale("A", 0, customer_id="C1", receipt_id=at, sold_at=datetime(2021, 1, 1) + timedelta(minutes=at))
+                for at in (-40, -11, 18, 48, 3000)
+            ]
+        ),
+        [(1, 3, True, None), (2, 1, False, 0), (3, 1, False, 2)],
+        columns=("trip_no", "line_count", "several_receipts", "days_since_previous"),
+    ),
     "products_bought_together": Example(
         shop(
             [sale(sku, receipt) for receipt, basket in enumerate(["ABCDE", "ABCD", "AAB", "AD", "C"]) for sku in basket]
@@ -457,6 +477,17 @@ STOCK_HISTORY = {
         ),
         [("S1", "A", 12, 2, 7, 1, 2, day(19), 996 / 12, 12), ("S1", "B", 3, 0, 0, 0, 3, day(10), 190, 0)],
     ),
+    # Stockouts of 2, 2 and 5 days, and one that was still open after 3.
+    "stockout_durations": Example(
+        shop(
+            [],
+            stock_history=[
+                *[reading(on, "A", on, units) for on, units in ((0, 0), (1, -1), (2, 4), (3, 0), (5, 1), (7, 0))],
+                *[reading(8, "A", 5, 0, "S2"), reading(9, "A", 10, 2, "S2")],
+            ],
+        ),
+        [("Pantry", 2, 2, 0, 4, 0.5), ("Pantry", 3, 0, 1, 2, 0.5), ("Pantry", 5, 1, 0, 1, 0)],
+    ),
     # Stock opens at 6 * 4 - 10 and falls to 10 and 6. The 8 ordered then come three weeks later, after a week that
     # loses 2 and, with a position of exactly twice the mean, orders 6 more.
     "reorder_policy_simulation": Example(
