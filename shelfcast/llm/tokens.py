@@ -8,6 +8,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -21,11 +22,16 @@ from shelfcast.llm.texts import Texts
 
 TOKEN = np.dtype("<u4")
 
-# A worker remembers so many words of up to so many bytes, which takes about 200 MB. Longer ones seldom recur.
+# A worker remembers up to so many words, and so many bytes of them and their ids. Beyond that it starts afresh.
 REMEMBERED_WORDS = 1_300_000
-REMEMBERED_BYTES = 32
+REMEMBERED_BYTES = 64 * 1024 * 1024
 
-_LATIN_WORD = re.compile(f"([A-Za-zÀ-ÖØ-öø-ÿ]+)([{re.escape(string.punctuation)}]*)")
+# The more text is encoded at a time, the fewer of its words are distinct.
+BYTES_AT_ONCE = 4 * 1024 * 1024
+
+_LATIN_STEM = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_LOWER_STEM = re.compile("[a-zß-öø-ÿ]+")
+_NOTHING = pa.array([], pa.large_binary())
 _PROBE = "A Word,  then\tMORE words.\nÉté 42 times; isn't it?"
 
 
@@ -48,8 +54,12 @@ class TextEncoder:
         (encoding,) = self.tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
         return np.array(encoding.ids, TOKEN).tobytes()
 
+    def encode_all(self, texts: Texts) -> Texts:
+        """The ids of each text."""
+        return Texts.of(pa.array(map(self.encode, texts.to_arrow().to_pylist()), pa.large_binary()))
+
 
-class WordEncoder(dict):
+class WordEncoder:
     """Passes each word to the tokenizer once, and remembers the ids of up to ``REMEMBERED_WORDS`` words.
 
     This gives the ids of :class:`TextEncoder` several times faster, for a tokenizer that drops white space, folds
@@ -57,33 +67,52 @@ class WordEncoder(dict):
     """
 
     def __init__(self, plain: TextEncoder):
-        super().__init__()
+        self._words = self._ids = _NOTHING
         self.plain, tokenizer = plain, plain.tokenizer
         self._stages = (tokenizer.pre_tokenizer or WhitespaceSplit()).pre_tokenize_str, tokenizer.model.tokenize
         probe = " ".join([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())]).encode()
         if self.encode(probe) != plain.encode(probe):
             raise ValueError("This tokenizer gives other ids if it is applied word by word.")
 
+    def __len__(self) -> int:
+        return len(self._words)
+
     def __reduce__(self) -> tuple:
         return WordEncoder, (self.plain,)
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as little-endian 32-bit numbers, without added special tokens."""
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        parts = _LATIN_WORD.fullmatch(word.decode(errors="replace"))
-        if not parts:
-            ids = self.plain.encode(word)
-        elif (stem := parts[1].lower()) == parts[0]:
-            ids = self._encode_stem(stem)
-        else:
-            ids = self[stem.encode()] + self[parts[2].encode()]
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= REMEMBERED_BYTES:
-            self[word] = ids
-        return ids
+        return self.encode_all(Texts.of(pa.array([text]))).data.tobytes()
+
+    def encode_all(self, texts: Texts) -> Texts:
+        """The ids of each text. A Latin word is looked up in lower case, and apart from the punctuation after it."""
+        split = pc.ascii_split_whitespace(texts.to_arrow().view(pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        trimmed = pc.ascii_rtrim(words.dictionary, string.punctuation)
+        latin = pc.if_else(pc.match_substring_regex(trimmed, _LATIN_STEM), trimmed, None)
+        stems, spelled = pc.coalesce(pc.utf8_lower(latin), words.dictionary), Texts.of(words.dictionary)
+        tails = Texts.cut(spelled.data, spelled.offsets[:-1] + pc.binary_length(stems).to_numpy(), spelled.offsets[1:])
+        found = self._look_up(pa.concat_arrays([stems.view(pa.large_binary()), tails.to_arrow()]))
+        whole = pc.binary_join_element_wise(found[: len(stems)], found[len(stems) :], pa.scalar(b"", found.type))
+        ids = Texts.of(whole.take(words.indices))
+        return Texts(ids.data, ids.offsets[split.offsets.to_numpy()])
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        distinct = words.dictionary_encode()
+        asked = pc.index_in(self._words, distinct.dictionary)
+        row = np.full(len(distinct.dictionary), -1)
+        row[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
+        new = distinct.dictionary.filter(row < 0)
+        row[row < 0] = len(self) + np.arange(len(new))
+        self._ids = ids = pa.concat_arrays([self._ids, pa.array(map(self._encode_word, new.to_pylist()), new.type)])
+        self._words = pa.concat_arrays([self._words, new])
+        if len(self) > REMEMBERED_WORDS or self._words.nbytes + ids.nbytes > REMEMBERED_BYTES:
+            self._words = self._ids = _NOTHING
+        return ids.take(row[distinct.indices.to_numpy()])
+
+    def _encode_word(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        return self._encode_stem(text) if _LOWER_STEM.fullmatch(text) else self.plain.encode(word)
 
     def _encode_stem(self, stem: str) -> bytes:
         """Lower-case letters need no normalising, and those of ASCII no splitting or recoding either."""
@@ -116,15 +145,18 @@ def token_pieces(
     # A worker unpacks a broadcast once, so the words that it has learned serve all its tasks.
     encoder = docs.sparkSession.sparkContext.broadcast(WordEncoder(plain) if by_word else plain)
     schema = "doc_id long, piece int, start long, length long, token_ids binary"
-    return map_chunks(on_all_cores(id_and_text(docs)), partial(_pieces, encoder, capacity, end_id), schema)
+    cut = partial(_pieces, encoder, capacity, end_id)
+    return map_chunks(on_all_cores(id_and_text(docs)), cut, schema, chunk_bytes=BYTES_AT_ONCE)
 
 
 def _pieces(encoder: Broadcast, capacity: int, end_id: int, docs: pa.RecordBatch) -> Columns:
     # A task has one core, so the tokenizer's own thread pool would only add hand-overs.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    end = np.array(end_id, TOKEN).tobytes()
-    encoded = [encoder.value.encode(text or b"") + end for text in docs["text"].cast(pa.large_binary()).to_pylist()]
-    offsets = offsets_of([len(ids) // TOKEN.itemsize for ids in encoded])
+    encoded = encoder.value.encode_all(Texts.of(docs["text"]))
+    # Arrow would otherwise hold on to each outgrown copy of the remembered words.
+    pa.default_memory_pool().release_unused()
+    text_ends = encoded.offsets // TOKEN.itemsize
+    ids, offsets = np.insert(encoded.data.view(TOKEN), text_ends[1:], end_id), text_ends + np.arange(len(text_ends))
     counts = -(-np.diff(offsets) // capacity)
     doc, piece = owners(offsets_of(counts)), members(np.zeros_like(counts), counts)
     borders = np.append(offsets[doc] + piece * capacity, offsets[-1])
@@ -133,5 +165,5 @@ def _pieces(encoder: Broadcast, capacity: int, end_id: int, docs: pa.RecordBatch
         "piece": piece,
         "start": piece * capacity,
         "length": np.diff(borders),
-        "token_ids": Texts(np.frombuffer(b"".join(encoded), np.uint8), borders * TOKEN.itemsize).to_arrow(),
+        "token_ids": Texts(ids.view(np.uint8), borders * TOKEN.itemsize).to_arrow(),
     }
