@@ -11,10 +11,6 @@ from pyspark.sql import SparkSession
 from shelfcast.sources.files import write_bytes
 from shelfcast.sources.scratch import new_folder
 
-# NumPy asks for huge pages for every large array. A task's arrays are too short-lived to gain by them, and on a busy
-# or virtual machine the kernel can take seconds to supply them. ``spark.executorEnv`` overrides this.
-WORKER_ENVIRONMENT = {"NUMPY_MADVISE_HUGEPAGE": "0"}
-
 _supplied_contexts, _supply_lock = WeakSet(), threading.Lock()
 
 
@@ -23,8 +19,6 @@ def supply_library(spark: SparkSession) -> None:
     with _supply_lock:
         if spark.sparkContext in _supplied_contexts:
             return
-        for name, value in WORKER_ENVIRONMENT.items():
-            spark.sparkContext.environment.setdefault(name, value)
         archive, folders = io.BytesIO(), [("shelfcast", resources.files("shelfcast"))]
         with ZipFile(archive, "w", ZIP_DEFLATED) as modules:
             for prefix, folder in folders:
