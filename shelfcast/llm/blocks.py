@@ -32,6 +32,8 @@ from shelfcast.session import shuffle_width
 BLOCK_BYTES = 4 * 1024 * 1024
 KEYS_PER_BUCKET = 400_000
 BLOCKS_PER_COHORT = 2048
+# However narrow the session's shuffles are, a task gets the blocks, or the keys, of no more text than this.
+TEXT_PER_TASK = 256 * 1024 * 1024
 
 _REQUESTS = "block long, role int, bucket long, keys binary, counts binary"
 _SUMS = ("n_keys", "n_all", "n_retained")
@@ -69,6 +71,11 @@ class Blocks:
         table = stored(packed.withColumn("block", F.monotonically_increasing_id()))
         return cls(table.drop("n_bytes"), *table.agg(F.count("*"), total("n_bytes")).first())
 
+    @property
+    def n_tasks(self) -> int:
+        """The fewest tasks among which work on all the blocks is shared."""
+        return math.ceil(self.n_bytes / TEXT_PER_TASK)
+
     def count(self, keys_of: Callable[[Texts], np.ndarray], bytes_per_key: float) -> DataFrame:
         """How often each block's keys occur in all blocks that are not ``UNCOUNTED``.
 
@@ -85,14 +92,15 @@ class Blocks:
         ranges = math.ceil(buckets / cohorts)
         requests = map_batches(self.table, partial(_ask, keys_of, ranges), _REQUESTS)
         if cohorts == 1:
-            return stored(map_groups(requests, "bucket", _answer, _REPLIES))
+            return stored(map_groups(requests, "bucket", _answer, _REPLIES, self.n_tasks))
 
         # A relay serves the blocks of one cohort and role for one range of keys.
         cohort = F.pmod(F.xxhash64("block"), F.lit(cohorts)) * len(Role) + F.col("role")
         requests = stored(requests).withColumn("relay", cohort * ranges + F.col("bucket"))
-        pooled = map_groups(requests, "relay", partial(_pool, buckets), _REQUESTS)
-        answers = stored(map_groups(pooled, "bucket", _answer, _REPLIES)).withColumnRenamed("block", "relay")
-        return stored(map_cogroups(requests, answers, "relay", _hand_on, _REPLIES))
+        pooled = map_groups(requests, "relay", partial(_pool, buckets), _REQUESTS, self.n_tasks)
+        answers = stored(map_groups(pooled, "bucket", _answer, _REPLIES, self.n_tasks))
+        by_relay = answers.withColumnRenamed("block", "relay")
+        return stored(map_cogroups(requests, by_relay, "relay", _hand_on, _REPLIES, self.n_tasks))
 
     def revisit(self, notes: DataFrame, work: Callable[[int, pa.Table, pa.Table], Columns], schema: str) -> DataFrame:
         """Apply ``work`` to each block's number, its documents, and the rows of ``notes`` with that ``block``."""
@@ -100,7 +108,7 @@ class Blocks:
         def opened(block: pa.Table, own_notes: pa.Table) -> Columns:
             return work(block["block"][0].as_py(), _unpack(block["payload"][0]), own_notes)
 
-        return map_cogroups(self.table, notes, "block", opened, schema)
+        return map_cogroups(self.table, notes, "block", opened, schema, self.n_tasks)
 
     def with_role(self, role: Role) -> Blocks:
         """Just the blocks of one role."""

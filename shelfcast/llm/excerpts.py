@@ -120,6 +120,7 @@ class RepeatSearch:
             "shard",
             self._first_windows,
             "block long, start long, stop long",
+            blocks.n_tasks,
         )
         sent = excerpts.select("block", "start", (F.col("start") + F.col("n_windows")).alias("stop"))
         notes = sent.withColumn("is_first", F.lit(False)).union(stored(firsts).withColumn("is_first", F.lit(True)))

@@ -8,13 +8,13 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcast.llm.ranges import portions
-from shelfcast.session import estimated_bytes
+from shelfcast.session import estimated_bytes, shuffle_width
 from shelfcast.workers import supply_library
 
 Columns = Mapping[str, Any]
@@ -48,18 +48,28 @@ def map_batches(
     return rows.mapInArrow(lambda batches: (pa.record_batch(out, schema=result) for out in work(batches)), schema)
 
 
-def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
-    """Apply ``work`` to the rows of each key. The caller chooses keys whose rows fit in memory."""
+def map_groups(
+    rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], schema: str, min_tasks: int = 1
+) -> DataFrame:
+    """Apply ``work`` to the rows of each key. The caller chooses keys whose rows fit in memory.
+
+    The shuffle has the session's width, or ``min_tasks`` partitions if that is more.
+    """
     result = _prepare(rows, schema)
-    return rows.groupBy(key).applyInArrow(lambda group: pa.table(work(group), schema=result), schema)
+    return _grouped(rows, key, min_tasks).applyInArrow(lambda group: pa.table(work(group), schema=result), schema)
 
 
 def map_cogroups(
-    left: DataFrame, right: DataFrame, key: str, work: Callable[[pa.Table, pa.Table], Columns], schema: str
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    work: Callable[[pa.Table, pa.Table], Columns],
+    schema: str,
+    min_tasks: int = 1,
 ) -> DataFrame:
-    """Apply ``work`` to the rows that two tables have for each key; one side may be empty."""
+    """Like :func:`map_groups` for the rows that two tables have for each key; one side may be empty."""
     result = _prepare(left, schema)
-    paired = left.groupBy(key).cogroup(right.groupBy(key))
+    paired = _grouped(left, key, min_tasks).cogroup(_grouped(right, key, min_tasks))
     return paired.applyInArrow(lambda ours, theirs: pa.table(work(ours, theirs), schema=result), schema)
 
 
@@ -82,6 +92,10 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(min(cores, size // CHUNK_BYTES + 1))
 
 
+def _grouped(rows: DataFrame, key: str, min_tasks: int) -> GroupedData:
+    return (rows.repartition(min_tasks, key) if min_tasks > shuffle_width(rows.sparkSession) else rows).groupBy(key)
+
+
 def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
     supply_library(rows.sparkSession)
     return to_arrow_schema(StructType.fromDDL(schema))

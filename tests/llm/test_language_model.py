@@ -69,6 +69,21 @@ def test_weights_and_scores_equal_those_from_plain_counts(spark, monkeypatch, co
         assert sum(model.weights[bucket] @ estimates for bucket, estimates in outcomes) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("cohort", [blocks.BLOCKS_PER_COHORT, 5], ids=["direct", "through_relays"])
+def test_a_corpus_too_large_for_the_sessions_shuffle_width_gets_more_tasks(cluster_like, monkeypatch, cohort):
+    def scores():
+        settings = Interpolation(order=1, max_steps=1, block_bytes=3000)
+        return InterpolatedModel.fit(frame(cluster_like, rows), F.col("doc_id") % 4 != 0, settings).scores()
+
+    rows = tangled(1, 80)
+    expected = dict(scores().select("doc_id", "score").collect())
+    monkeypatch.setattr(blocks, "BLOCKS_PER_COHORT", cohort)
+    monkeypatch.setattr(blocks, "TEXT_PER_TASK", sum(len(text) for _, text in rows) // 7)
+    wider = scores()
+    assert wider.rdd.getNumPartitions() >= 7
+    assert dict(wider.select("doc_id", "score").collect()) == pytest.approx(expected)
+
+
 def test_expectation_maximisation_recovers_a_known_mixture(spark):
     bucket = FREQUENCY_CLASSES + 5
     outcomes = [(bucket, 0.9, 0.1, 34_000), (bucket, 0.1, 0.9, 66_000)]
