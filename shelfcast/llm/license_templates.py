@@ -6,19 +6,21 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a license. ``marks`` and ``unless`` are lists of phrases with commas between them.
+    """One wording of a license. All but its name and text are lists of phrases with commas between them.
 
     Attributes:
         marks: Phrases of the text that set it apart from similar licenses, such as a name or a version. A match must
             have each word for word, with nothing inserted. The search starts from the first word of the first, which
             should be rare. Leave it empty where the wording as a whole identifies the license.
         unless: Phrases that rule a match out if they stand in it or close by, because they make it another license.
+        unless_then: Phrases that do so only from inside or behind it, as one in front belongs to another notice.
     """
 
     license: str
     marks: str
     text: str
     unless: str = ""
+    unless_then: str = ""
 
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -51,6 +53,8 @@ under the License."""
 _MPL = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
 not distributed with this file, You can obtain one at"""
 
+_LEADS = ("under", "under the", "under the terms of the")
+
 _GNU_GRANT = "is free software: you can redistribute it and/or modify it under the terms of the"
 _GNU_PUBLISHER = "as published by the Free Software Foundation"
 _LATER = "or later, any later, or newer, or higher, or above"
@@ -81,11 +85,23 @@ _CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 _DEFINITION = "means the Creative Commons"
 
 # A permissive text into which one of these has been written is no longer that license.
-_RESTRICTED = ", ".join(_CC_CONDITIONS["NC"])
+_LIMITED_USES = product(("personal", "private", "research", "academic", "educational"), ("use only", "purposes only"))
+_FURTHER_LIMITS = ", ".join(["Commons Clause", "no commercial", "not for commercial", *map(" ".join, _LIMITED_USES)])
+_RESTRICTED = ", ".join([*_CC_CONDITIONS["NC"], _FURTHER_LIMITS])
+
+# The short names by which a one-line notice refers to a license.
+_SHORT_NAMES = {
+    "MIT": ("MIT",),
+    "ISC": ("ISC",),
+    "BSD-2-Clause": ("BSD 2-Clause", "2-Clause BSD", "Simplified BSD"),
+    "BSD-3-Clause": ("BSD 3-Clause", "3-Clause BSD", "Modified BSD"),
+    "Apache-2.0": ("Apache 2.0",),
+    "MPL-2.0": ("MPL 2.0",),
+}
 
 
-def _exactly(name: str, phrase: str, unless: str = "") -> Template:
-    return Template(name, phrase, phrase, unless)
+def _exactly(name: str, phrase: str, unless: str = "", unless_then: str = "") -> Template:
+    return Template(name, phrase, phrase, unless, unless_then)
 
 
 def _gnu_templates() -> Iterator[Template]:
@@ -95,14 +111,14 @@ def _gnu_templates() -> Iterator[Template]:
         choice = "or (at your option) any later version"
         open_header = f"{header}, either {version} of the License, {choice}."
         yield Template(later, f"{marks}, later", open_header, _SAMPLE_HEADER)
-        yield Template(only, marks, f"{header}, {version} of the License.", _LATER)
-        yield Template(only, marks, f"{_GNU_GRANT} {name} {version} {_GNU_PUBLISHER}.", _LATER)
+        yield Template(only, marks, f"{header}, {version} of the License.", unless_then=_LATER)
+        yield Template(only, marks, f"{_GNU_GRANT} {name} {version} {_GNU_PUBLISHER}.", unless_then=_LATER)
         yield _exactly(only, f"{name} {version} {date}")
-        yield _exactly(only, f"SPDX-License-Identifier: {identifier}", _LATER)
+        yield _exactly(only, f"SPDX-License-Identifier: {identifier}", unless_then=_LATER)
         yield from (_exactly(only, only), _exactly(later, later))
         titles = (f"{name} {version}", f"{name} v{number}", f"{letters}v{number}", f"{letters} v{number}", identifier)
-        for lead, title in product(("under", "under the", "under the terms of the"), titles):
-            yield Template(only, f"{title}, under", f"{lead} {title}.", _LATER)
+        for lead, title in product(_LEADS, titles):
+            yield Template(only, f"{title}, under", f"{lead} {title}.", unless_then=_LATER)
             for ending in ("or later", "or any later version", choice):
                 yield Template(later, f"{title}, under, or, later", f"{lead} {title} {ending}.")
 
@@ -111,23 +127,29 @@ def _creative_commons_templates() -> Iterator[Template]:
     for conditions, version in product(_CC_COMBINATIONS, _CC_VERSIONS):
         identifier = "-".join(["CC", "BY", *conditions, version])
         others = ", ".join(words for code in _CC_CONDITIONS if code not in conditions for words in _CC_CONDITIONS[code])
-        unless = f"{others}, {_DEFINITION}"
+        unless = ", ".join([others, _DEFINITION, "" if "NC" in conditions else _FURTHER_LIMITS])
         yield _exactly(identifier, identifier, unless)
         for spelled in product(*map(_CC_CONDITIONS.get, conditions)):
             yield _exactly(identifier, " ".join(["Creative Commons Attribution", *spelled, version]), unless)
 
 
+def _short_notices() -> Iterator[Template]:
+    for identifier, names in _SHORT_NAMES.items():
+        for name, lead, noun in product(names, _LEADS, ("License", "Licence")):
+            yield Template(identifier, f"{name} {noun}, under", f"{lead} {name} {noun}.", _RESTRICTED)
+
+
 _WORDINGS = (
     Template("MIT", "", _MIT, _RESTRICTED),
-    Template("MIT", "MIT License", "Released under the MIT License."),
-    Template("MIT", "MIT License", "Licensed under the MIT License."),
+    Template("MIT", "MIT License", "Released under the MIT License.", _RESTRICTED),
+    Template("MIT", "MIT License", "Licensed under the MIT License.", _RESTRICTED),
     Template("JSON", "Good not Evil", f"{_MIT} The Software shall be used for Good, not Evil."),
     Template("ISC", "", _ISC, _RESTRICTED),
     Template("BSD-2-Clause", "", _BSD, f"{_RESTRICTED}, advertising materials"),
     Template("BSD-3-Clause", "", f"{_BSD} {_BSD_ENDORSEMENT}", f"{_RESTRICTED}, advertising materials"),
     Template("BSD-4-Clause", "advertising materials", f"{_BSD} {_BSD_ADVERTISING} {_BSD_ENDORSEMENT}", _RESTRICTED),
-    Template("Apache-2.0", "Apache License, 2.0", _APACHE),
-    Template("Apache-2.0", "Apache License, 2.0", "Licensed under the Apache License, Version 2.0."),
+    Template("Apache-2.0", "Apache License, 2.0", _APACHE, _RESTRICTED),
+    Template("Apache-2.0", "Apache License, 2.0", "Licensed under the Apache License, Version 2.0.", _RESTRICTED),
     _exactly("Apache-2.0", "Apache License Version 2.0 January 2004"),
     Template("MPL-2.0", "Mozilla Public License, 2.0", _MPL),
     _exactly("MPL-2.0", "Mozilla Public License Version 2.0"),
@@ -139,6 +161,7 @@ _WORDINGS = (
     Template("LicenseRef-All-Rights-Reserved", "reserved", "All rights reserved."),
     *_gnu_templates(),
     *_creative_commons_templates(),
+    *_short_notices(),
 )
 
 TEMPLATES = (

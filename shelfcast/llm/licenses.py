@@ -8,6 +8,7 @@ So a name or version must also stand in the text unbroken, and an unknown varian
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -34,6 +35,13 @@ _MATCHES = (
 # A phrase rules a match out from up to so many words before or after it.
 CONTEXT_WORDS = 10
 
+# The words that deny a notice if they lead straight up to it, and those that may stand in between. A notice that
+# opens a line is denied only through such a linking word, as the line before may be about anything.
+_DENIALS = r"not|never|nor|no\s+longer|formerly|previously|cannot|[a-z]+n(?:'|’)t"
+_LINKS = "be|been|licensed|licenced|released|distributed|published|available|covered|by|under|the|terms|of|a|an"
+_DENIED = re.compile(rf"\b(?:{_DENIALS})(?: +|(?:\s+(?:{_LINKS}))+\s+)\Z".encode())
+_DENIAL_BYTES = 80
+
 
 class Match(NamedTuple):
     """A template found in the bytes from ``start`` up to ``stop`` of a text.
@@ -65,6 +73,7 @@ class _Pattern:
     marks: list[range]
     marked_words: set[int]
     unless: list[list[int]]
+    unless_then: list[list[int]]
     seeds: list[int]
     min_coverage: float
     spare: int
@@ -86,6 +95,7 @@ class _Pattern:
             marks=marks,
             marked_words={words[place] for mark in marks for place in mark},
             unless=_phrases(template.unless),
+            unless_then=_phrases(template.unless_then),
             seeds=[marks[0].start] if marks else longest_first[: len(words) - needed + 1],
             min_coverage=min_coverage,
             spare=round(slack * len(words)),
@@ -109,10 +119,15 @@ class _Pattern:
             return None
 
         head, tail = low + pairs[0][0], low + pairs[-1][0]
-        context = hashes[max(head - CONTEXT_WORDS, opening) : min(tail + 1 + CONTEXT_WORDS, closing)].tolist()
-        if any(_place_of(phrase, context) for phrase in self.unless):
-            return None
+        onwards = hashes[head : min(tail + 1 + CONTEXT_WORDS, closing)].tolist()
+        context = hashes[max(head - CONTEXT_WORDS, opening) : head].tolist() + onwards
+        for phrases, stretch in ((self.unless, context), (self.unless_then, onwards)):
+            if any(_place_of(phrase, stretch) for phrase in phrases):
+                return None
         start, stop = words.starts[head], words.stops[tail]
+        lead_in = words.starts[max(np.searchsorted(words.starts, start - _DENIAL_BYTES), opening)]
+        if _DENIED.search(words.data[lead_in:start].tobytes()):
+            return None
         return Match(self.license, coverage, len(pairs), size - len(pairs), inserted, start, stop)
 
 
@@ -122,9 +137,10 @@ def scan_licenses(
     """List the licenses that each document states.
 
     Case, ASCII punctuation and line breaks are ignored. Matches are ranked by their ``support``; a tie goes
-    to the earlier match and then to the name that sorts first. A match that overlaps a better one is dropped. A null
-    or empty text has no matches. Each row is scanned whole and on its own, whatever its id and however often it
-    occurs. Other columns are neither read nor returned. An empty table gives no rows.
+    to the earlier match and then to the name that sorts first. A match that overlaps a better one is dropped, and so is
+    one that the text denies, as in "no longer released under". A null or empty text has no matches. Each row is scanned
+    whole and on its own, whatever its id and however often it occurs. Other columns are neither read nor returned. An
+    empty table gives no rows.
 
     Args:
         min_coverage: The share that must align of a template's words and those inserted among them.

@@ -51,6 +51,21 @@ VARIANTS = {
     "SPDX-License-Identifier: MIT": "MIT",
     "SPDX-License-Identifier: MIT AND GPL-3.0-or-later": "GPL-3.0-or-later MIT",
     TEMPLATES[0].text.replace("without restriction", "for non-commercial purposes"): "",
+    "Released under the MIT License for non-commercial use only.": "",
+    "Licensed under the Apache License, Version 2.0, with the Commons Clause.": "",
+    "Licensed under CC BY 4.0, for research purposes only.": "",
+    "Licensed under CC BY-NC 4.0, so not for commercial use.": "CC-BY-NC-4.0",
+    "Available under the terms of the MIT Licence.": "MIT",
+    "Distributed under the BSD 3-Clause License.": "BSD-3-Clause",
+    "Distributed under the BSD 3-Clause No Nuclear License.": "",
+    "Published under the Apache-2.0 license.": "Apache-2.0",
+    "This file is not released under the MIT License. All rights reserved.": "LicenseRef-All-Rights-Reserved",
+    "It isn’t licensed under the MIT License but under the GPLv3.": "GPL-3.0-only",
+    "The data is no longer\navailable under a Creative Commons Attribution 4.0 license.": "",
+    "Formerly under the GPLv2 or later, now under the AGPLv3.": "AGPL-3.0-only",
+    "Believe it or not. Released under the MIT License.": "MIT",
+    "Ready or not\nReleased under the MIT License.": "MIT",
+    "A knot released under the MIT License.": "MIT",
 }
 
 
