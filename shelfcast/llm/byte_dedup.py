@@ -31,8 +31,8 @@ def remove_repeated_bytes(
     Earlier means in a document with a smaller ``doc_id``, or further left in the same one. Strings never cross
     documents, may overlap, and are judged on the input. A null text is empty, and an empty table gives no rows.
     Rows without an id come last. Rows that share an id follow the order of their text hashes, and of repeated
-    rows one counts as the first. A text of any length is searched whole, so one task must hold the longest. Other
-    columns are neither read nor returned.
+    rows one counts as the first. A text of any length is searched whole, so one task must hold the longest, with
+    up to about 15 bytes of working arrays for each of its bytes. Other columns are neither read nor returned.
 
     Args:
         max_group: The most excerpts of one prefix in a shard; it bounds memory and does not affect the result.

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.blocks import BLOCK_BYTES, Blocks, counts_in
 from shelfcast.llm.hashing import Minimizers, minimizers
-from shelfcast.llm.ranges import covered, heads, owners, runs
+from shelfcast.llm.ranges import covered, heads, owners, portions, runs
 from shelfcast.llm.tables import id_and_text, stored, text_hash
 from shelfcast.llm.tasks import Columns, map_chunks, map_groups
 from shelfcast.llm.texts import Texts
@@ -36,6 +36,8 @@ from shelfcast.operators.joins import join_dimension, union_all
 
 # The average shard is this share of the largest group, which leaves room for a few large groups in one shard.
 _SHARD_FILL = 0.25
+# Text like "zzz" has an excerpt for every symbol, so a block is winnowed in sections, about so many to its usual size.
+_SECTIONS = 16
 _ORIGIN = ("rank", "variant", "block", "start")
 _EXCERPTS = "key long, content binary, rank long, variant long, block long, start long, anchor int, n_windows int"
 
@@ -141,12 +143,13 @@ class RepeatSearch:
         return union_all([*settled, pending])
 
     def _keys(self, texts: Texts) -> np.ndarray:
-        symbols = self.symbols(texts)
-        return minimizers(symbols.values, symbols.offsets, self.prefix, self.window).key
+        """The keys of the excerpts. Two of a run of equal ones are enough to show that it is shared."""
+        sections = (found.key for _, _, found in self._sections(self.symbols(texts), self.prefix))
+        return np.concatenate([keys[(opens := heads(keys)) | np.roll(opens, 1)] for keys in sections])
 
     def _shared_excerpts(self, block: int, docs: pa.Table, replies: pa.Table) -> Columns:
         symbols = self.symbols(Texts.of(docs["text"]))
-        found = minimizers(symbols.values, symbols.offsets, self.prefix, self.window)
+        found, n_windows = self._originals(symbols, self.prefix)
         shared = counts_in(replies, found.key) > 1
         origins = {
             "rank": docs["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy(),
@@ -154,22 +157,43 @@ class RepeatSearch:
             "block": np.full(len(docs), block),
             "start": symbols.offsets,
         }
-        return self._excerpts(symbols, found.only(shared), origins)
+        return self._excerpts(symbols, found.only(shared), n_windows[shared], origins)
 
     def _cut_again(self, prefix: int, excerpts: pa.RecordBatch) -> Columns:
         symbols = self.symbols(Texts.of(excerpts["content"]))
-        found = minimizers(symbols.values, symbols.offsets, prefix, self.window)
-        return self._excerpts(symbols, found, {name: excerpts[name].to_numpy() for name in _ORIGIN})
-
-    def _excerpts(self, symbols: Symbols, found: Minimizers, origins: Columns) -> Columns:
-        # An echo's windows follow on from those of the excerpt that it repeats, and are just counted with them.
-        original = ~_echoes(symbols.values, found)
-        n_windows = np.add.reduceat(found.stop - found.start - self.window + 1, np.flatnonzero(original))
-        found = found.only(original)
+        origins = {name: excerpts[name].to_numpy() for name in _ORIGIN}
+        return self._excerpts(symbols, *self._originals(symbols, prefix), origins)
+
+    @property
+    def _section(self) -> int:
+        return math.ceil(self.block_bytes / _SECTIONS)
+
+    def _sections(self, symbols: Symbols, prefix: int) -> Iterator[tuple[int, np.ndarray, Minimizers]]:
+        """Each section's start, its symbols and its excerpts. Every window starts in exactly one section."""
+        for start in range(0, max(len(symbols.values) - self.window + 1, 1), self._section):
+            values = symbols.values[start : start + self._section + self.window - 1]
+            offsets = np.unique(np.clip(symbols.offsets - start, 0, len(values)))
+            yield start, values, minimizers(values, offsets, prefix, self.window)
+
+    def _originals(self, symbols: Symbols, prefix: int) -> tuple[Minimizers, np.ndarray]:
+        """The excerpts that are no echoes, and the number of windows that each stands for."""
+        parts = []
+        for start, values, found in self._sections(symbols, prefix):
+            # An echo's windows follow on from those of the excerpt that it repeats, and are just counted with them.
+            original = np.flatnonzero(~_echoes(values, found))
+            n_windows = np.add.reduceat(found.stop - found.start - self.window + 1, original)
+            *places, key = found.only(original)
+            parts.append((*(start + place for place in places), key, n_windows))
+        *found, n_windows = map(np.concatenate, zip(*parts))
+        return Minimizers(*found), n_windows
+
+    def _excerpts(self, symbols: Symbols, found: Minimizers, n_windows: np.ndarray, origins: Columns) -> Columns:
         source = owners(symbols.offsets, found.start)
+        groups = list(portions(found.stop - found.start, self._section)) or [slice(0)]
+        contents = [symbols.spell(found.start[rows], found.stop[rows]).to_arrow() for rows in groups]
         return {name: origins[name][source] for name in _ORIGIN} | {
             "key": found.key.view(np.int64),
-            "content": symbols.spell(found.start, found.stop).to_arrow(),
+            "content": pa.concat_arrays(contents),
             "start": origins["start"][source] + found.start - symbols.offsets[source],
             "anchor": found.anchor - found.start,
             "n_windows": n_windows,

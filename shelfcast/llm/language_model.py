@@ -88,7 +88,8 @@ class InterpolatedModel:
 
         Tokens are the runs of anything but ASCII white space, with A to Z in lower case, and then one end token.
         A null or empty text is just the end token. Every row counts, repeated or not, with or without an id. A text
-        is read whole, so one task must hold the longest. Other columns are read only by ``training``, and not returned.
+        is read whole, so one task must hold the longest, with about 20 bytes of working arrays for each byte of prose,
+        and up to 60 for one-letter words. Other columns are read only by ``training``, and not returned.
         """
         deleted = F.pmod(text_hash(), F.lit(settings.parts)) == 0
         counted = F.when(deleted, Role.SET_ASIDE.value).otherwise(Role.RETAINED.value)

@@ -34,7 +34,8 @@ def remove_repeated_passages(
     Words are runs of anything but ASCII white space, compared as they are. Passages are judged on the input, and
     the first document to have one keeps all its occurrences. A null text has no words, and an empty table gives no
     rows. Rows without an id come last. Rows that share an id follow the order of their text hashes, and of
-    repeated rows one counts as the first. A text of any length is searched whole, so one task must hold the longest.
+    repeated rows one counts as the first. A text of any length is searched whole, so one task must hold the longest,
+    with about 20 bytes of working arrays for each byte of prose, and up to 40 for one-letter words.
     Other columns are neither read nor returned.
 
     Args:

@@ -1,10 +1,12 @@
 """Byte and passage de-duplication against searches that try every window."""
 
 import os
+import tracemalloc
 from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,8 +14,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import jobs
 from shelfcast.llm.byte_dedup import bounded_lcp, burrows_wheeler, remove_repeated_bytes
-from shelfcast.llm.excerpts import RepeatSearch
+from shelfcast.llm.excerpts import RepeatSearch, byte_symbols
 from shelfcast.llm.passage_dedup import NO_NODE, Subtrees, remove_repeated_passages
+from shelfcast.llm.texts import Texts
 from tests.llm.corpora import bag, frame, odd_texts, prose, tangled, words_of
 
 
@@ -106,6 +109,19 @@ def test_megabytes_of_one_repeated_word_stay_cheap(spark):
     assert bag(remove_repeated_passages(docs), "doc_id", "n_removed") == Counter([(1, 0), (2, 50), (3, 0)])
 
 
+def test_winnowing_one_repeated_byte_takes_little_more_memory_than_the_text():
+    texts = Texts.of(pa.array(["z" * 300_000]))
+    search = RepeatSearch(byte_symbols, None, window=100, prefix=33, max_group=8, block_bytes=16_000)
+    search._keys(texts)
+    tracemalloc.start()
+    try:
+        keys, (found, n_windows) = search._keys(texts), search._originals(byte_symbols(texts), search.prefix)
+        assert tracemalloc.get_traced_memory()[1] < 3 * len(texts.data)
+    finally:
+        tracemalloc.stop()
+    assert set(keys) == set(found.key) and n_windows.sum() == len(texts.data) - 99
+
+
 @pytest.mark.parametrize("remove, size", [(remove_repeated_bytes, 239), (remove_repeated_passages, 60)])
 def test_one_of_repeated_rows_is_first_and_rows_without_an_id_are_last(spark, remove, size):
     text = " ".join(map(str, range(100, 160)))
