@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.catalog import job
 from shelfcast.functions.calendar import month_label
 from shelfcast.functions.values import line_totals, or_unknown
-from shelfcast.operators import cleaning, demand, enrichment, features, level_shifts, patterns
+from shelfcast.operators import cleaning, demand, enrichment, features, level_planning, level_shifts, patterns
 from shelfcast.plans.inputs import Inputs
 from shelfcast.sources.prepared import extract_state, write_prepared_sales
 from shelfcast.sources.tables import ResultFolder
@@ -86,6 +86,13 @@ def demand_level_shifts(spark: SparkSession, input_dir: str) -> DataFrame:
     return level_shifts.demand_segments(Inputs(spark, input_dir).history())
 
 
+@job
+def level_shift_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Test whether the level since a product's last shift forecasts six weeks better than the moving average."""
+    inputs = Inputs(spark, input_dir)
+    return level_planning.backtest(inputs.history(inputs.products.select("sku_id")))
+
+
 @job
 def demand_intermittency(spark: SparkSession, input_dir: str) -> DataFrame:
     """Class each product by how sparse and how variable its demand is, to show which can be forecast."""

@@ -4,7 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.catalog import job
 from shelfcast.config import AVERAGE_WEEKS, DEFAULT_POLICY, RiskPolicy
-from shelfcast.operators import budgeting, demand, reorder_replay, replenishment, risk
+from shelfcast.operators import (
+    budgeting,
+    demand,
+    double_listings,
+    level_planning,
+    reorder_replay,
+    replenishment,
+    risk,
+    similarity,
+)
 from shelfcast.plans.inputs import Inputs
 from shelfcast.sources.tables import ResultFolder
 
@@ -54,6 +63,22 @@ def impact_ranked_actions(spark: SparkSession, input_dir: str, policy: RiskPolic
     return risk.rank_by_impact(Inputs(spark, input_dir).risk(policy))
 
 
+@job
+def level_shift_risk(spark: SparkSession, input_dir: str, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Rescore the stocked products whose demand shifted in the last 13 weeks, as if the new level were to last."""
+    inputs = Inputs(spark, input_dir)
+    return level_planning.shifted_risk(inputs.history(), inputs.inventory, policy)
+
+
+@job
+def double_listing_risk(spark: SparkSession, input_dir: str, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Show which actions would change if products with nearly the same name shared their stock and demand."""
+    inputs = Inputs(spark, input_dir)
+    inventory = double_listings.with_unstocked(inputs.inventory, inputs.products)
+    scores = risk.score_risk(inventory, risk.demand_outlook(inputs.recent_history()), policy)
+    return double_listings.pooled_actions(scores, similarity.similar_names(inputs.products), policy)
+
+
 @job
 def risk_threshold_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how the action counts and sales at risk would change with another cover target or risk threshold."""
