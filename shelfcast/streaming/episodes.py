@@ -1,19 +1,19 @@
 """Stockout episodes from a stream of stock readings, with each pair's closing stocks in Spark's state store.
 
-A late reading can create, split, merge, move or erase any episode of its pair, so the state holds the pair's closing
-stock of every day with a reading; the calendar bounds that. A batch loads only the state of the pairs that it has,
-and passes on only those whose episodes have changed.
+A late reading can create, split, merge, move or erase any episode of its pair, so the state holds all the closing stocks
+that the pair's batches have brought, corrected ones included. A batch loads only the state of the pairs that it has,
+and their episodes are worked out for thousands of pairs at a time.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType
 
 from shelfcast.operators.risk import STORE_SKU
@@ -30,14 +30,12 @@ BATCHES_AT_ONCE = 100
 
 
 def changed_episodes(readings: DataFrame) -> DataFrame:
-    """For each batch of a stream: the pairs whose ``episodes`` it changes, each with all that it has now."""
+    """For each batch of a stream: those of its pairs that have ever run out, with all ``episodes`` they have now."""
     supply_library(readings.sparkSession)
     complete = readings.where(is_complete()).withColumn("day", F.unix_date("stock_date")).drop("stock_date")
     packed = complete.mapInArrow(_pack, "store_id string, sku_id string, days binary")
-    output = schema_of(store_id=TEXT, sku_id=TEXT, episodes=EPISODES)
-    return packed.groupBy(*STORE_SKU).applyInPandasWithState(
-        _update, output, "days binary", "update", GroupStateTimeout.NoTimeout
-    )
+    histories = packed.groupBy(*STORE_SKU).agg(F.collect_list("days").alias("days"))
+    return histories.mapInArrow(_find_episodes, schema_of(store_id=TEXT, sku_id=TEXT, episodes=EPISODES))
 
 
 def episode_rows(pairs: DataFrame) -> DataFrame:
@@ -51,16 +49,6 @@ def episode_rows(pairs: DataFrame) -> DataFrame:
     )
 
 
-def episodes_of(days: np.ndarray) -> list[dict]:
-    """The unbroken runs without stock in a pair's closing readings, which are in time order."""
-    stock, dates = days["stock_on_hand"], [*days["day"].tolist(), None]
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], stock <= 0, [False]])))
-    return [
-        {"out_from": dates[start], "restocked_on": dates[stop], "lowest_stock": int(stock[start:stop].min())}
-        for start, stop in edges.reshape(-1, 2)
-    ]
-
-
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per pair with its closing ``days``, so that a pair with very many readings sends few of them on."""
     while portion := list(islice(batches, BATCHES_AT_ONCE)):
@@ -76,15 +64,30 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield table.select(STORE_SKU).take(closing[firsts]).append_column("days", days)
 
 
-def _update(pair: tuple[str, str], portions: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    known = days = state.get[0] if state.exists else b""
-    for portion in portions:
-        readings = np.frombuffer(b"".join([days, *portion["days"]]), READING)
-        days = readings[_closing(readings, np.zeros(len(readings), np.int64))].tobytes()
-    state.update((days,))
-    before, after = (episodes_of(np.frombuffer(packed, READING)) for packed in (known, days))
-    if after != before:
-        yield pd.DataFrame([(*pair, after)], columns=[*STORE_SKU, "episodes"])
+def _find_episodes(histories: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, histories):
+        days = pc.binary_join(batch["days"].cast(pa.list_(pa.binary())), b"")
+        pair = np.repeat(np.arange(len(batch)), pc.binary_length(days).to_numpy() // READING.itemsize)
+        readings = np.frombuffer(days.buffers()[2], READING, len(pair))
+        # Corrected readings count here, so that a pair which has lost its last episode is passed on without any.
+        ran_out = np.unique(pair[readings["stock_on_hand"] <= 0])
+        closing = _closing(readings, pair)
+        owners, episodes = _empty_runs(readings[closing], pair[closing])
+        offsets = np.append(np.searchsorted(owners, ran_out), len(owners)).astype(np.int32)
+        lists = pa.ListArray.from_arrays(offsets, episodes)
+        yield batch.select(STORE_SKU).take(ran_out).append_column("episodes", lists)
+
+
+def _empty_runs(days: np.ndarray, pair: np.ndarray) -> tuple[np.ndarray, pa.StructArray]:
+    """The pair and the episode of each unbroken run without stock, from closing readings in order of pair and day."""
+    stock, day = days["stock_on_hand"], days["day"]
+    empty, has_next = stock <= 0, np.append(np.diff(pair) == 0, False)
+    stays_empty = empty & has_next & np.roll(empty, -1)
+    firsts, lasts = np.flatnonzero(empty & ~np.roll(stays_empty, 1)), np.flatnonzero(empty & ~stays_empty)
+    restocked_on = pa.array(np.roll(day, -1)[lasts], mask=~has_next[lasts])
+    # The stock between two runs is positive, so the lowest before the next run is the lowest of this one.
+    lowest = np.minimum.reduceat(stock, firsts)
+    return pair[firsts], pa.StructArray.from_arrays([day[firsts], restocked_on, lowest], EPISODES.elementType.names)
 
 
 def _closing(readings: np.ndarray, pair: np.ndarray) -> np.ndarray:
