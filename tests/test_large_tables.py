@@ -2,8 +2,12 @@
 
 import pytest
 
+from shelfcast.config import ForestSettings
+from shelfcast.models import category_forests, examples
+from shelfcast.operators import features
 from shelfcast.streaming import episodes
 from shelfcast.streaming.runner import Feed
+from tests import shops
 
 pytestmark = pytest.mark.usefixtures("scalable_plans_only")
 
@@ -16,3 +20,24 @@ def plan_of(rows, capsys):
 def test_episodes_are_found_without_a_python_call_per_pair(spark, messy_shop, capsys):
     plan = plan_of(episodes.changed_episodes(Feed(spark, messy_shop, "stock_history").open()), capsys)
     assert "StateStoreSave" in plan and "InPandas" not in plan
+
+
+def examples_in(forest):
+    return max(tree.rootNode().impurityStats().rawCount() for tree in forest.groves[0]._java_obj.trees())
+
+
+def test_merged_examples_keep_the_number_and_the_total_of_all_rows(spark):
+    rows = spark.range(1000).selectExpr("id AS quantity", "id % 10 AS near", "7 AS constant")
+    merged = examples.merged_examples(rows, "quantity", {"near": [0.0, 9.0], "constant": [7.0, 8.0]})
+    assert sorted(map(tuple, merged.collect())) == [(497, 500, 0, 7), (502, 500, 9, 7)]
+
+
+def test_the_categories_of_a_large_range_train_on_merged_rows(spark, monkeypatch):
+    monkeypatch.setattr(category_forests, "MERGE_FROM_ROWS", 1000)
+    series = {f"{name}{n}": [units] * 20 for name, units in (("A", 5), ("B", 70)) for n in range(50)}
+    training = features.training_weeks(shops.history_of(spark, **series))
+    training = training.withColumn("category", training.sku_id.substr(1, 1))
+    fitted = category_forests.CategoryForests.fit(training, ForestSettings(trees=3, max_depth=2, groves=1))
+    predicted = fitted.predict(training).select("category", "training_rows", "predicted")
+    assert set(map(tuple, predicted.collect())) == {("A", 550, 5), ("B", 550, 70)}
+    assert max(map(examples_in, fitted.forests.values())) < 55
