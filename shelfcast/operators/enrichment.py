@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import weekday_name
 from shelfcast.functions.values import named
-from shelfcast.operators.joins import fits_broadcast, join_dimension, key_sample, with_suffix
+from shelfcast.operators.joins import Cleaning, fits_broadcast, join_dimension, key_sample, with_suffix
 
 
 def with_calendar(sales: DataFrame) -> DataFrame:
@@ -17,12 +17,18 @@ def with_calendar(sales: DataFrame) -> DataFrame:
 
 
 def enrich_sales(
-    sales: DataFrame, products: DataFrame, stores: DataFrame, customers: DataFrame, key_source: DataFrame | None = None
+    sales: DataFrame,
+    products: DataFrame,
+    stores: DataFrame,
+    customers: DataFrame,
+    key_source: DataFrame | None = None,
+    clean: Cleaning | None = None,
 ) -> DataFrame:
     """Add the columns of the three masters and of the calendar. A null or unknown id just gives nulls.
 
     A name that is already taken gets a suffix: the master's price becomes ``unit_price_sku``, and beside the
-    store's city the customer's becomes ``city_cust``. ``key_source`` is that of :func:`.joins.join_dimension`.
+    store's city the customer's becomes ``city_cust``. ``key_source`` and ``clean`` are those of
+    :func:`.joins.join_dimension`: raw lines can lose their repeats in the shuffle of the first join.
     """
     masters = [
         (products, "sku_id", "_sku"),
@@ -34,11 +40,16 @@ def enrich_sales(
         dimensions[key] = with_suffix(master, columns, key, suffix)
         columns += [name for name in dimensions[key].columns if name != key]
 
-    # The customers add the fewest bytes and go first, so that product and store names pass through no shuffle.
-    merged, key_source = sales, sales if key_source is None else key_source
+    key_source = sales if key_source is None else key_source
     salted = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
     if len(salted) > 1:
         key_source = key_sample(key_source, salted)
-    for key in ("customer_id", "sku_id", "store_id"):
+    # Broadcast masters go last and the customers, who add the fewest bytes, first, so that few columns are shuffled.
+    first, *others = sorted(("customer_id", "sku_id", "store_id"), key=lambda key: key not in salted)
+    merged = join_dimension(sales, dimensions[first], first, key_source=key_source, clean=clean)
+    for key in others:
         merged = join_dimension(merged, dimensions[key], key, key_source=key_source)
+    if "sku_id" in salted:
+        # A task now has whole products. With their lines side by side, a file stores their columns next to free.
+        merged = merged.sortWithinPartitions("sku_id", "sold_at")
     return with_calendar(merged.select([named(name) for name in columns]))

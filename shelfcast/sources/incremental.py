@@ -194,6 +194,13 @@ class SeenRows(_ParquetFolder):
         """Store and return the distinct rows that no earlier batch had. A repeated batch gets the same answer."""
         return self._store(rows.select(self.schema.names).distinct(), batch, only_unknown=True)
 
+    def unseen(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Like :meth:`first_seen`, for a caller that removes a batch's own repeats itself, so some may be left.
+
+        The first batch, which holds the whole backlog, has nothing to be compared with and is stored without a shuffle.
+        """
+        return self.first_seen(rows, batch) if batch else self.remember(rows, batch)
+
     def remember(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store and return the rows without comparing them with earlier ones, for a use in which repeats do no harm."""
         return self._store(rows.select(self.schema.names), batch, only_unknown=False)

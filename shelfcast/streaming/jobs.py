@@ -93,13 +93,13 @@ def stream_merged_sales(
     masters = list(map(Inputs(spark, input_dir).table, MASTERS))
     seen = _seen_sales(folder)
 
-    def enrich(distinct_sales: DataFrame) -> DataFrame:
-        return enrichment.enrich_sales(cleaning.fill_promo(distinct_sales), *masters)
+    def enrich(new_sales: DataFrame) -> DataFrame:
+        return enrichment.enrich_sales(new_sales, *masters, clean=cleaning.clean_sales)
 
     merged = AppendTable(spark, folder.path("merged_sales"), enrich(constant_table(spark, [], SALES)).schema)
 
     def handle(raw_sales: DataFrame, batch: int) -> None:
-        merged.append(enrich(seen.first_seen(raw_sales, batch)), batch)
+        merged.append(enrich(seen.unseen(raw_sales, batch)), batch)
 
     Feed(spark, input_dir, "sales_transactions", files_per_batch, interval).follow(handle, folder)
     return merged.read()

@@ -4,10 +4,11 @@ import pytest
 
 from shelfcast.config import ForestSettings
 from shelfcast.models import category_forests, examples
-from shelfcast.operators import features
-from shelfcast.streaming import episodes
+from shelfcast.operators import features, grouping
+from shelfcast.streaming import episodes, jobs
 from shelfcast.streaming.runner import Feed
 from tests import shops
+from tests.comparison import assert_same_rows, defined
 
 pytestmark = pytest.mark.usefixtures("scalable_plans_only")
 
@@ -41,3 +42,28 @@ def test_the_categories_of_a_large_range_train_on_merged_rows(spark, monkeypatch
     predicted = fitted.predict(training).select("category", "training_rows", "predicted")
     assert set(map(tuple, predicted.collect())) == {("A", 550, 5), ("B", 550, 70)}
     assert max(map(examples_in, fitted.forests.values())) < 55
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Every table counts as large, and a task takes 100 rows."""
+    for name, value in {"SMALL_BYTES": 0, "ROWS_PER_TASK": 100, "SAMPLED_PER_TASK": 100}.items():
+        monkeypatch.setattr(grouping, name, value)
+
+
+@pytest.fixture(scope="module")
+def busy_shop(tmp_path_factory):
+    """The messy shop, with 300 more copies of one line and 300 more readings of one shelf."""
+    tables = shops.messy_tables(12, 1200)
+    tables["sales_transactions"] = [*tables["sales_transactions"], *[shops.sale("P000", 3)] * 300]
+    readings = [shops.reading(10**7 + n, "P000", n % 50, n % 7 - 1) for n in range(300)]
+    tables["stock_history"] = [*tables["stock_history"], *readings]
+    return shops.write_inputs(tmp_path_factory.mktemp("busy"), **tables)
+
+
+def test_a_backlog_of_sales_is_shuffled_only_for_its_joins(cluster_like, busy_shop, small_tasks, monkeypatch, capsys):
+    frame = type(cluster_like.range(0))
+    monkeypatch.setattr(frame, "write", property(lambda rows, write=frame.write.fget: rows.explain() or write(rows)))
+    assert_same_rows(jobs.stream_merged_sales(cluster_like, busy_shop), defined(busy_shop, "stream_merged_sales"))
+    plans = capsys.readouterr().out
+    assert "Exchange hashpartitioning(customer_id" in plans and "Exchange hashpartitioning(sold_at" not in plans
