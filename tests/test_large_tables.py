@@ -5,6 +5,7 @@ import pytest
 from shelfcast.config import ForestSettings
 from shelfcast.models import category_forests, examples
 from shelfcast.operators import features, grouping
+from shelfcast.plans import stock
 from shelfcast.streaming import episodes, jobs
 from shelfcast.streaming.runner import Feed
 from tests import shops
@@ -67,3 +68,10 @@ def test_a_backlog_of_sales_is_shuffled_only_for_its_joins(cluster_like, busy_sh
     assert_same_rows(jobs.stream_merged_sales(cluster_like, busy_shop), defined(busy_shop, "stream_merged_sales"))
     plans = capsys.readouterr().out
     assert "Exchange hashpartitioning(customer_id" in plans and "Exchange hashpartitioning(sold_at" not in plans
+
+
+def test_turnover_shuffles_the_days_once_for_window_and_master(cluster_like, busy_shop, small_tasks, capsys):
+    turnover = stock.inventory_turnover(cluster_like, busy_shop)
+    plan = plan_of(turnover, capsys)
+    assert plan[: plan.index("Union")].count("Exchange") == 2 and "_salt" not in plan
+    assert_same_rows(turnover, defined(busy_shop, "inventory_turnover"))
