@@ -8,7 +8,7 @@ from shelfcast.functions.calendar import month_label
 from shelfcast.functions.values import line_totals, or_unknown
 from shelfcast.operators import cleaning, demand, enrichment, features, level_planning, level_shifts, patterns
 from shelfcast.plans.inputs import Inputs
-from shelfcast.sources.prepared import extract_state, write_prepared_sales
+from shelfcast.sources.prepared import extract_state, read_prepared_sales, write_prepared_sales
 from shelfcast.sources.tables import ResultFolder
 
 MASTERS = ("sku_master", "store_master", "customer_master")
@@ -38,8 +38,9 @@ def merged_sales(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, table_format: str = "parquet"
 ) -> DataFrame:
     """Save every clean sales line with its product, store, customer and calendar attributes."""
-    inputs = Inputs(spark, input_dir)
-    merged = enrichment.enrich_sales(inputs.sales_with_extras, *map(inputs.table, MASTERS), key_source=inputs.raw_sales)
+    inputs, prepared = Inputs(spark, input_dir), read_prepared_sales(spark, input_dir)
+    sales, clean = (inputs.raw_sales, cleaning.clean_sales) if prepared is None else (prepared, None)
+    merged = enrichment.enrich_sales(sales, *map(inputs.table, MASTERS), clean=clean)
     return ResultFolder(spark, output_dir, table_format).save("merged_sales", merged)
 
 

@@ -5,7 +5,8 @@ import pytest
 from shelfcast.config import ForestSettings
 from shelfcast.models import category_forests, examples
 from shelfcast.operators import features, grouping
-from shelfcast.plans import stock
+from shelfcast.plans import demand, stock
+from shelfcast.sources.tables import ResultFolder
 from shelfcast.streaming import episodes, jobs
 from shelfcast.streaming.runner import Feed
 from tests import shops
@@ -75,3 +76,10 @@ def test_turnover_shuffles_the_days_once_for_window_and_master(cluster_like, bus
     plan = plan_of(turnover, capsys)
     assert plan[: plan.index("Union")].count("Exchange") == 2 and "_salt" not in plan
     assert_same_rows(turnover, defined(busy_shop, "inventory_turnover"))
+
+
+def test_merged_sales_lose_their_repeats_in_the_shuffle_of_a_join(cluster_like, busy_shop, small_tasks, monkeypatch):
+    monkeypatch.setattr(ResultFolder, "save", lambda folder, name, rows: rows)
+    merged = demand.merged_sales(cluster_like, busy_shop)
+    assert "Exchange hashpartitioning(sold_at" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(merged, defined(busy_shop, "merged_sales"))
