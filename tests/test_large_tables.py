@@ -4,6 +4,8 @@ import pytest
 
 from shelfcast.config import ForestSettings
 from shelfcast.models import category_forests, examples
+from shelfcast.models.forest import DemandForest
+from shelfcast.models.validation import score_holdout
 from shelfcast.operators import features, grouping
 from shelfcast.plans import demand, stock
 from shelfcast.sources.tables import ResultFolder
@@ -83,3 +85,15 @@ def test_merged_sales_lose_their_repeats_in_the_shuffle_of_a_join(cluster_like,
     merged = demand.merged_sales(cluster_like, busy_shop)
     assert "Exchange hashpartitioning(sold_at" not in merged._jdf.queryExecution().executedPlan().toString()
     assert_same_rows(merged, defined(busy_shop, "merged_sales"))
+
+
+def test_a_large_range_learns_a_cycle_from_merged_rows_whatever_the_partitioning(spark, monkeypatch):
+    monkeypatch.setattr("shelfcast.models.forest.MERGE_FROM_ROWS", 1000)
+    series = {f"P{n}": [(10, 50, 20)[(week + n) % 3] for week in range(40)] for n in range(90)}
+    history, settings = shops.history_of(spark, **series), ForestSettings(trees=9, max_depth=5, groves=1)
+    training = features.training_weeks(history)
+    forest, again = (DemandForest.fit(rows, settings) for rows in (training, training.repartition(5, "month")))
+    scored = score_holdout(history, forest.predict)
+    assert max(abs(row.predicted - row.actual) for row in scored.collect()) < 3
+    assert_same_rows(score_holdout(history, again.predict), scored)
+    assert examples_in(forest) < 90 * 31 / 10
