@@ -1,5 +1,6 @@
 """What a job asks of Python, of one task and of the shuffle stays bounded on large tables. All rows are made up."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.config import ForestSettings
@@ -97,3 +98,9 @@ def test_a_large_range_learns_a_cycle_from_merged_rows_whatever_the_partitioning
     assert max(abs(row.predicted - row.actual) for row in scored.collect()) < 3
     assert_same_rows(score_holdout(history, again.predict), scored)
     assert examples_in(forest) < 90 * 31 / 10
+
+
+def test_a_products_merged_lines_lie_together_for_the_steps_that_sum_them(cluster_like, busy_shop, tmp_path):
+    demand.merged_sales(cluster_like, busy_shop, str(tmp_path))
+    parts = [pq.read_table(part)["sku_id"].drop_null().to_pylist() for part in tmp_path.glob("merged_sales/part-*")]
+    assert parts and all(ids == sorted(ids) for ids in parts)
