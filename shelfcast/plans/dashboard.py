@@ -20,6 +20,7 @@ from shelfcast.plans.inputs import Inputs
 from shelfcast.plans.reports import kpi_summary
 from shelfcast.session import map_concurrently, run_concurrently
 from shelfcast.sources import schemas
+from shelfcast.sources.scratch import measured
 from shelfcast.sources.tables import ResultFolder
 
 SUMMARY_TILES = ("revenue", "units", "stockout_risk_skus", "capital_locked")
@@ -83,6 +84,12 @@ class Dashboard:
             "timelines": reporting.demand_timeline(actuals, forecast),
         }
 
+    def load_once(self) -> None:
+        """Keep just the columns that the panels show in scratch tables, so that no panel parses the files again."""
+        risk, forecast = self._risk, self._forecast.select(*FORECAST_ESSENTIALS)
+        shown = risk.select([name for name in risk.columns if name in views.WORKLIST_COLUMNS])
+        self._risk, self._forecast = map_concurrently(self.results.spark, measured, [shown, forecast])
+
     @cached_property
     def _forecast(self) -> DataFrame:
         return self.results.load_by_name("forecast", schemas.HYBRID_FORECAST, FORECAST_ESSENTIALS)
@@ -100,6 +107,7 @@ def dashboard_panels(spark: SparkSession, input_dir: str, plan_dir: str, output_
     them. If one is missing, the job fails before it writes anything.
     """
     dashboard = Dashboard(ResultFolder(spark, plan_dir))
+    dashboard.load_once()
     panels = dashboard.panels(Inputs(spark, input_dir).usable_sales)
     results = _own_folder(spark, output_dir, "panels")
     saved = map_concurrently(spark, lambda name: results.save(name, panels[name]), panels)

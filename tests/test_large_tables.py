@@ -9,6 +9,7 @@ from shelfcast.models.forest import DemandForest
 from shelfcast.models.validation import score_holdout
 from shelfcast.operators import features, grouping
 from shelfcast.plans import demand, stock
+from shelfcast.plans.dashboard import Dashboard
 from shelfcast.sources.tables import ResultFolder
 from shelfcast.streaming import episodes, jobs
 from shelfcast.streaming.runner import Feed
@@ -104,3 +105,13 @@ def test_a_products_merged_lines_lie_together_for_the_steps_that_sum_them(cluste
     demand.merged_sales(cluster_like, busy_shop, str(tmp_path))
     parts = [pq.read_table(part)["sku_id"].drop_null().to_pylist() for part in tmp_path.glob("merged_sales/part-*")]
     assert parts and all(ids == sorted(ids) for ids in parts)
+
+
+def test_no_panel_parses_the_plans_files_again(spark, tmp_path):
+    (tmp_path / "risk_scores.csv").write_text("sku_id,category\nA,Toys\nB,\n")
+    (tmp_path / "forecast.csv").write_text("sku_id,forecast_week,forecast_units\nA,2021-06-06,2\nB,2021-06-06,3\n")
+    dashboard = Dashboard(ResultFolder(spark, str(tmp_path)))
+    dashboard.load_once()
+    unlabelled = dashboard.forecast("Unknown")
+    assert not any(file.endswith(".csv") for file in unlabelled.inputFiles())
+    assert [(row.sku_id, row.forecast_units) for row in unlabelled.collect()] == [("B", 3)]
