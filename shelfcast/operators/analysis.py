@@ -25,6 +25,7 @@ from shelfcast.functions.values import (
     record,
     total,
 )
+from shelfcast.operators.grouping import Spread
 from shelfcast.operators.ranking import running_totals
 
 ANONYMOUS = "Anonymous"
@@ -35,11 +36,12 @@ CUBE_DIMENSIONS = ("month", "category", "channel")
 ABC_LIMITS = {"A": 80, "B": 95}
 
 
-def category_channel_cube(sales_with_category: DataFrame) -> DataFrame:
+def category_channel_cube(sales_with_category: DataFrame, tasks: int | None = None) -> DataFrame:
     """Lines, distinct receipts, units and revenue by month, category and channel, with every subtotal.
 
     A distinct count in a cube would copy every line eight times. Instead, each receipt marks one of its cells
     per subtotal that it belongs to. The marks can simply be added up, so only the finished cells are cubed.
+    Marking sorts the cells three times, so for a large table the receipts are dealt out to ``tasks`` tasks.
     """
     channel = F.coalesce(F.nullif(F.lower(F.trim("channel")), F.lit("")), F.lit(UNKNOWN_CHANNEL))
     receipt_cells = sales_with_category.groupBy(
@@ -54,7 +56,9 @@ def category_channel_cube(sales_with_category: DataFrame) -> DataFrame:
         for level, kept in enumerate(product((True, False), repeat=len(CUBE_DIMENSIONS)))
     }
     totals = (
-        receipt_cells.withColumns(marks)
+        Spread(["receipt_id"], tasks)
+        .placed(receipt_cells)
+        .withColumns(marks)
         .groupBy(*CUBE_DIMENSIONS)
         .agg(*combined_line_totals(), *[F.count_if(name).alias(name) for name in marks])
         .withColumn("month", or_unknown(month_label(F.col("month"))))

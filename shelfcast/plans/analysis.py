@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.catalog import job
 from shelfcast.config import HOLDOUT_WEEKS
 from shelfcast.models import assortment
-from shelfcast.operators import analysis, baskets, demand, returns, trips
+from shelfcast.operators import analysis, baskets, cleaning, demand, returns, trips
 from shelfcast.plans.inputs import Inputs
 from shelfcast.sources.schemas import SALES
 from shelfcast.sources.scratch import measured
@@ -15,7 +15,8 @@ from shelfcast.sources.scratch import measured
 def category_channel_cube(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give revenue, units and receipts by month, category and channel, with every subtotal."""
     inputs = Inputs(spark, input_dir)
-    return analysis.category_channel_cube(inputs.with_category(inputs.sales))
+    tasks = cleaning.sales_spread(inputs.raw_sales).tasks
+    return analysis.category_channel_cube(inputs.with_category(inputs.sales), tasks)
 
 
 @job

@@ -1,5 +1,7 @@
 """What a job asks of Python, of one task and of the shuffle stays bounded on large tables. All rows are made up."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -8,7 +10,7 @@ from shelfcast.models import category_forests, examples
 from shelfcast.models.forest import DemandForest
 from shelfcast.models.validation import score_holdout
 from shelfcast.operators import features, grouping
-from shelfcast.plans import demand, stock
+from shelfcast.plans import analysis, demand, stock
 from shelfcast.plans.dashboard import Dashboard
 from shelfcast.sources.tables import ResultFolder
 from shelfcast.streaming import episodes, jobs
@@ -115,3 +117,14 @@ def test_no_panel_parses_the_plans_files_again(spark, tmp_path):
     unlabelled = dashboard.forecast("Unknown")
     assert not any(file.endswith(".csv") for file in unlabelled.inputFiles())
     assert [(row.sku_id, row.forecast_units) for row in unlabelled.collect()] == [("B", 3)]
+
+
+def tasks_by(column, plan):
+    """The tasks of each shuffle that deals rows out by the column."""
+    return [int(tasks) for tasks in re.findall(rf"hashpartitioning\({column}#.*?(\d+)\), REPARTITION_BY_NUM", plan)]
+
+
+def test_the_cube_marks_receipts_in_as_many_tasks_as_the_sales_need(spark, busy_shop, small_tasks, capsys):
+    cube = analysis.category_channel_cube(spark, busy_shop)
+    assert min(tasks_by("receipt_id", plan_of(cube, capsys))) >= 15
+    assert_same_rows(cube, defined(busy_shop, "category_channel_cube"))
