@@ -1,5 +1,6 @@
 """Working out which rows of the weekly demand table a load of new postings changes."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -12,6 +13,9 @@ from shelfcast.functions.values import or_zero, total
 from shelfcast.operators.demand import dated_lines, day_range, demand_history
 from shelfcast.operators.features import HISTORY_FEATURES, weekly_features
 
+# A task builds, sorts and writes at most about the first number of demand rows, and is not started for under the second.
+MOST_ROWS_PER_TASK, FEWEST_ROWS_PER_TASK = 2_000_000, 200_000
+
 
 def posted_by(day: date) -> Column:
     """Whether a line was posted by the end of a day."""
@@ -91,7 +95,9 @@ def changed_demand_rows(
             F.date_add(F.max(in_this_load), HISTORY_WEEKS * 7).alias("altered_to"),
         )
     )
-    history = demand_history(weekly, products.select("sku_id").join(revisions, "sku_id", "left"), context)
+    row_count, cores = products.count() * context.count, products.sparkSession.sparkContext.defaultParallelism
+    width = max(math.ceil(row_count / MOST_ROWS_PER_TASK), min(row_count // FEWEST_ROWS_PER_TASK, cores), 1)
+    history = demand_history(weekly, products.select("sku_id").join(revisions, "sku_id", "left"), context, width)
     rows = weekly_features(history, weeks.drop_first(first_change))
     changed = rows.where(~settled.contains(week) | week.between(F.col("altered_from"), F.col("altered_to")))
     last_load = or_zero(F.try_element_at("loads", week)).alias("last_load")

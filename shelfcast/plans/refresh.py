@@ -99,7 +99,9 @@ class WeeklyDemandStore:
     def __init__(self, results: ResultFolder) -> None:
         self.spark = spark = results.spark
         months = by_month("date")
-        self.table = KeyedTable(spark, results.path("current_demand"), DEMAND_SCHEMA, months, keys=("sku_id", "date"))
+        self.table = KeyedTable(
+            spark, results.path("current_demand"), DEMAND_SCHEMA, months, rebalance=False, keys=("sku_id", "date")
+        )
         self.sources = AppendTable(spark, results.path("loaded_files"), LOADED_FILES_SCHEMA)
         self.units = AppendTable(spark, results.path("loaded_units"), LOAD_UNITS_SCHEMA, months)
         self.ledger = AppendTable(spark, results.path("applied_loads"), APPLIED_LOADS_SCHEMA)

@@ -109,6 +109,8 @@ class _ParquetFolder:
     path: str
     schema: StructType
     partitioning: Partitioning | None = None
+    # Rows that come in evenly filled tasks need no shuffle; each task then writes a file per partition.
+    rebalance: bool = True
 
     @property
     def _manifest(self) -> Manifest:
@@ -122,8 +124,10 @@ class _ParquetFolder:
         rows = rows.select([named(field.name).cast(field.dataType) for field in self.schema])
         if not self.partitioning:
             return rows
-        # Rebalancing gives a small partition one file and splits a large one among many tasks.
-        rows = rows.withColumn(PARTITION, self.partitioning.name).hint("rebalance", PARTITION)
+        rows = rows.withColumn(PARTITION, self.partitioning.name)
+        if self.rebalance:
+            # Rebalancing gives a small partition one file and splits a large one among many tasks.
+            rows = rows.hint("rebalance", PARTITION)
         return rows.sortWithinPartitions(PARTITION, self.partitioning.column)
 
     def _write(self, rows: DataFrame, path: str) -> None:

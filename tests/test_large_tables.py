@@ -10,7 +10,7 @@ from shelfcast.models import category_forests, examples
 from shelfcast.models.forest import DemandForest
 from shelfcast.models.validation import score_holdout
 from shelfcast.operators import features, grouping
-from shelfcast.plans import analysis, demand, stock
+from shelfcast.plans import analysis, demand, refresh, stock
 from shelfcast.plans.dashboard import Dashboard
 from shelfcast.sources.tables import ResultFolder
 from shelfcast.streaming import episodes, jobs
@@ -128,3 +128,12 @@ def test_the_cube_marks_receipts_in_as_many_tasks_as_the_sales_need(spark, busy_
     cube = analysis.category_channel_cube(spark, busy_shop)
     assert min(tasks_by("receipt_id", plan_of(cube, capsys))) >= 15
     assert_same_rows(cube, defined(busy_shop, "category_channel_cube"))
+
+
+def test_the_stored_demand_table_is_written_without_shuffling_its_weeks(spark, tmp_path, capsys):
+    table = refresh.WeeklyDemandStore(ResultFolder(spark, str(tmp_path))).table
+    rows = shops.frame(spark, refresh.DEMAND_SCHEMA, [("A", shops.day(days), 1) for days in (0, 70)])
+    assert "Exchange" not in plan_of(table._arranged(rows), capsys)
+    table.replace(rows, 0)
+    assert len(table.partitions()) == 2
+    assert_same_rows(table.read(), rows)
