@@ -18,6 +18,7 @@ from shelfcast.functions.values import (
     record,
     total,
 )
+from shelfcast.operators.cleaning import sales_spread
 from shelfcast.operators.joins import union_all, with_all_groups
 from shelfcast.operators.ranking import running_totals
 
@@ -248,4 +249,5 @@ def store_sales_gaps(raw_sales: DataFrame, stores: DataFrame, period: DayRange)
 
 
 def _with_copies(raw_sales: DataFrame) -> DataFrame:
-    return raw_sales.groupBy([named(name) for name in raw_sales.columns]).agg(F.count("*").alias("copies"))
+    columns, copies = [named(name) for name in raw_sales.columns], F.count("*").alias("copies")
+    return sales_spread(raw_sales).grouped(raw_sales, lambda lines: lines.groupBy(columns).agg(copies))

@@ -10,7 +10,7 @@ from shelfcast.models import category_forests, examples
 from shelfcast.models.forest import DemandForest
 from shelfcast.models.validation import score_holdout
 from shelfcast.operators import features, grouping
-from shelfcast.plans import analysis, demand, refresh, stock
+from shelfcast.plans import analysis, demand, quality, refresh, stock
 from shelfcast.plans.dashboard import Dashboard
 from shelfcast.sources.tables import ResultFolder
 from shelfcast.streaming import episodes, jobs
@@ -137,3 +137,9 @@ def test_the_stored_demand_table_is_written_without_shuffling_its_weeks(spark, t
     table.replace(rows, 0)
     assert len(table.partitions()) == 2
     assert_same_rows(table.read(), rows)
+
+
+def test_reconciliation_counts_copies_in_as_many_tasks_as_the_sales_need(spark, busy_shop, small_tasks, capsys):
+    buckets = quality.demand_reconciliation(spark, busy_shop)
+    assert min(tasks_by("sold_at", plan_of(buckets, capsys))) >= 15
+    assert_same_rows(buckets, defined(busy_shop, "demand_reconciliation"))
