@@ -9,7 +9,7 @@ from shelfcast.config import ForestSettings
 from shelfcast.models import category_forests, examples
 from shelfcast.models.forest import DemandForest
 from shelfcast.models.validation import score_holdout
-from shelfcast.operators import features, grouping
+from shelfcast.operators import features, grouping, ranking
 from shelfcast.plans import analysis, demand, quality, refresh, stock
 from shelfcast.plans.dashboard import Dashboard
 from shelfcast.sources.tables import ResultFolder
@@ -143,3 +143,9 @@ def test_reconciliation_counts_copies_in_as_many_tasks_as_the_sales_need(spark,
     buckets = quality.demand_reconciliation(spark, busy_shop)
     assert min(tasks_by("sold_at", plan_of(buckets, capsys))) >= 15
     assert_same_rows(buckets, defined(busy_shop, "demand_reconciliation"))
+
+
+def test_feed_quality_counts_copies_in_small_tasks(spark, busy_shop, small_tasks, monkeypatch, capsys):
+    monkeypatch.setattr(ranking, "measured", lambda rows, store=ranking.measured: rows.explain() or store(rows))
+    assert_same_rows(quality.store_feed_quality(spark, busy_shop), defined(busy_shop, "store_feed_quality"))
+    assert min(tasks_by("sold_at", capsys.readouterr().out)) >= 15
