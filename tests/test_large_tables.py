@@ -149,3 +149,10 @@ def test_feed_quality_counts_copies_in_small_tasks(spark, busy_shop, small_tasks
     monkeypatch.setattr(ranking, "measured", lambda rows, store=ranking.measured: rows.explain() or store(rows))
     assert_same_rows(quality.store_feed_quality(spark, busy_shop), defined(busy_shop, "store_feed_quality"))
     assert min(tasks_by("sold_at", capsys.readouterr().out)) >= 15
+
+
+def test_ageing_sorts_the_readings_in_the_tasks_that_they_were_dealt_to(spark, busy_shop, small_tasks, capsys):
+    ages = stock.stock_ageing(spark, busy_shop)
+    plan = plan_of(ages, capsys)
+    assert tasks_by("sku_id", plan) and plan[: plan.index("Union")].count("Exchange") == 1
+    assert_same_rows(ages, defined(busy_shop, "stock_ageing"))
