@@ -6,12 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.config import ForestSettings
-from shelfcast.models import category_forests, examples
+from shelfcast.models import assortment, category_forests, examples
 from shelfcast.models.forest import DemandForest
 from shelfcast.models.validation import score_holdout
 from shelfcast.operators import features, grouping, ranking
 from shelfcast.plans import analysis, demand, quality, refresh, stock
 from shelfcast.plans.dashboard import Dashboard
+from shelfcast.plans.inputs import Inputs
 from shelfcast.sources.tables import ResultFolder
 from shelfcast.streaming import episodes, jobs
 from shelfcast.streaming.runner import Feed
@@ -156,3 +157,14 @@ def test_ageing_sorts_the_readings_in_the_tasks_that_they_were_dealt_to(spark, b
     plan = plan_of(ages, capsys)
     assert tasks_by("sku_id", plan) and plan[: plan.index("Union")].count("Exchange") == 1
     assert_same_rows(ages, defined(busy_shop, "stock_ageing"))
+
+
+def test_store_ranges_are_the_same_when_counted_in_small_tasks(spark, busy_shop, request, capsys):
+    def ranges():
+        inputs = Inputs(spark, busy_shop)
+        return assortment.store_ranges(inputs.sales, inputs.products, inputs.stores, inputs.weeks.tail(9))
+
+    expected = ranges()
+    request.getfixturevalue("small_tasks")
+    assert min(tasks_by("sold_at", plan_of(ranges(), capsys))) >= 15
+    assert_same_rows(ranges(), expected)
