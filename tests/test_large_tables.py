@@ -9,10 +9,11 @@ from shelfcast.config import ForestSettings
 from shelfcast.models import assortment, category_forests, examples
 from shelfcast.models.forest import DemandForest
 from shelfcast.models.validation import score_holdout
-from shelfcast.operators import features, grouping, ranking
+from shelfcast.operators import cleaning, features, grouping, ranking
 from shelfcast.plans import analysis, demand, quality, refresh, stock
 from shelfcast.plans.dashboard import Dashboard
 from shelfcast.plans.inputs import Inputs
+from shelfcast.sources.schemas import SALES
 from shelfcast.sources.tables import ResultFolder
 from shelfcast.streaming import episodes, jobs
 from shelfcast.streaming.runner import Feed
@@ -168,3 +169,11 @@ def test_store_ranges_are_the_same_when_counted_in_small_tasks(spark, busy_shop,
     request.getfixturevalue("small_tasks")
     assert min(tasks_by("sold_at", plan_of(ranges(), capsys))) >= 15
     assert_same_rows(ranges(), expected)
+
+
+@pytest.mark.parametrize("lines", [1000, 4000])
+def test_a_cleaning_task_grows_neither_with_the_table_nor_with_one_lines_copies(spark, small_tasks, lines):
+    raw = shops.frame(spark, SALES, [shops.sale("A", 0, receipt_id=min(n, lines)) for n in range(2 * lines)])
+    per_task = cleaning.clean_sales(raw).selectExpr("spark_partition_id() AS task").toPandas().task.value_counts()
+    assert per_task.sum() == lines + 1 and per_task.max() <= 100
+    assert len(cleaning.sales_spread(raw).hot) == 1
