@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from shelfcast.errors import InputError
 from shelfcast.functions.calendar import DayRange, date_literal, month_label, on_days, week_ending
 from shelfcast.functions.values import named
+from shelfcast.operators.grouping import Spread
 from shelfcast.operators.joins import fits_broadcast, without_rows
 from shelfcast.sources import files
 from shelfcast.sources.schemas import TEXT, schema_of
@@ -196,7 +197,9 @@ class SeenRows(_ParquetFolder):
 
     def first_seen(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store and return the distinct rows that no earlier batch had. A repeated batch gets the same answer."""
-        return self._store(rows.select(self.schema.names).distinct(), batch, only_unknown=True)
+        rows = rows.select(self.schema.names)
+        distinct = Spread.of(rows, self.schema.names).grouped(rows, lambda some: some.distinct())
+        return self._store(distinct, batch, only_unknown=True)
 
     def unseen(self, rows: DataFrame, batch: int) -> DataFrame:
         """Like :meth:`first_seen`, for a caller that removes a batch's own repeats itself, so some may be left.

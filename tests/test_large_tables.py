@@ -177,3 +177,10 @@ def test_a_cleaning_task_grows_neither_with_the_table_nor_with_one_lines_copies(
     per_task = cleaning.clean_sales(raw).selectExpr("spark_partition_id() AS task").toPandas().task.value_counts()
     assert per_task.sum() == lines + 1 and per_task.max() <= 100
     assert len(cleaning.sales_spread(raw).hot) == 1
+
+
+def test_a_large_batch_loses_its_repeats_in_small_tasks(spark, busy_shop, small_tasks, monkeypatch, capsys):
+    frame = type(spark.range(0))
+    monkeypatch.setattr(frame, "write", property(lambda rows, write=frame.write.fget: rows.explain() or write(rows)))
+    assert_same_rows(jobs.stream_weekly_units(spark, busy_shop), defined(busy_shop, "stream_weekly_units"))
+    assert min(tasks_by("sold_at", capsys.readouterr().out)) >= 12
