@@ -10,10 +10,10 @@ from shelfcast.models import assortment, category_forests, examples
 from shelfcast.models.forest import DemandForest
 from shelfcast.models.validation import score_holdout
 from shelfcast.operators import cleaning, features, grouping, ranking
-from shelfcast.plans import analysis, demand, quality, refresh, stock
+from shelfcast.plans import analysis, demand, ingest, quality, refresh, stock
 from shelfcast.plans.dashboard import Dashboard
 from shelfcast.plans.inputs import Inputs
-from shelfcast.sources.schemas import SALES
+from shelfcast.sources.schemas import SALES, TEXT, schema_of
 from shelfcast.sources.tables import ResultFolder
 from shelfcast.streaming import episodes, jobs
 from shelfcast.streaming.runner import Feed
@@ -184,3 +184,23 @@ def test_a_large_batch_loses_its_repeats_in_small_tasks(spark, busy_shop, small_
     monkeypatch.setattr(frame, "write", property(lambda rows, write=frame.write.fget: rows.explain() or write(rows)))
     assert_same_rows(jobs.stream_weekly_units(spark, busy_shop), defined(busy_shop, "stream_weekly_units"))
     assert min(tasks_by("sold_at", capsys.readouterr().out)) >= 12
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plan of every table that is written from now on."""
+    frame, plans = type(spark.range(0)), []
+
+    def write(rows, writer=frame.write.fget):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return writer(rows)
+
+    monkeypatch.setattr(frame, "write", property(write))
+    return plans
+
+
+def test_an_export_is_loaded_without_a_broadcast(spark, tmp_path, written_plans):
+    (tmp_path / "mixed.csv").write_bytes(b'sku_id,sku_name\r\nA,"two\nlines"\n\nB,one\n')
+    loaded = ingest.load_exports(spark, str(tmp_path), schema=schema_of(sku_id=TEXT, sku_name=TEXT))
+    assert sorted((row.sku_id, row.sku_name) for row in loaded.collect()) == [("A", "two\nlines"), ("B", "one")]
+    assert written_plans and not any("Broadcast" in plan for plan in written_plans)
