@@ -4,6 +4,8 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.linalg import DenseVector
+from pyspark.ml.regression import RandomForestRegressor
 
 from shelfcast.config import ForestSettings
 from shelfcast.models import assortment, category_forests, examples
@@ -204,3 +206,16 @@ def test_an_export_is_loaded_without_a_broadcast(spark, tmp_path, written_plans)
     loaded = ingest.load_exports(spark, str(tmp_path), schema=schema_of(sku_id=TEXT, sku_name=TEXT))
     assert sorted((row.sku_id, row.sku_name) for row in loaded.collect()) == [("A", "two\nlines"), ("B", "one")]
     assert written_plans and not any("Broadcast" in plan for plan in written_plans)
+
+
+def test_merged_examples_reach_the_learner_as_dense_vectors(spark, monkeypatch):
+    vectors, fit = [], RandomForestRegressor.fit
+
+    def watched(learner, rows):
+        vectors.extend(row.features for row in rows.collect())
+        return fit(learner, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", watched)
+    training = features.training_weeks(shops.history_of(spark, A=[0] * 15 + [4] * 15))
+    DemandForest.fit(training, ForestSettings(trees=2, max_depth=2, groves=1), merge_rows=True)
+    assert {type(vector) for vector in vectors} == {DenseVector}
