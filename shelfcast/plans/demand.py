@@ -41,7 +41,7 @@ def merged_sales(
     inputs, prepared = Inputs(spark, input_dir), read_prepared_sales(spark, input_dir)
     sales, clean = (inputs.raw_sales, cleaning.clean_sales) if prepared is None else (prepared, None)
     merged = enrichment.enrich_sales(sales, *map(inputs.table, MASTERS), clean=clean)
-    return ResultFolder(spark, output_dir, table_format).save("merged_sales", merged)
+    return ResultFolder(spark, output_dir, table_format, compact=True).save("merged_sales", merged)
 
 
 @job

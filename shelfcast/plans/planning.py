@@ -11,6 +11,7 @@ from shelfcast.plans.inputs import Inputs
 from shelfcast.plans.reports import TOP_SELLERS, top_seller_history
 from shelfcast.session import map_concurrently, run_concurrently
 from shelfcast.sources.schemas import EXTRACTS, SALES
+from shelfcast.sources.scratch import measured
 from shelfcast.sources.tables import ResultFolder
 
 MASTER_KEYS = {"sku_master": "sku_id", "store_master": "store_id", "customer_master": "cust_id"}
@@ -37,16 +38,21 @@ def full_planning_run(
     sales = merged_sales(spark, input_dir, results.root, table_format).select(SALES.names)
     inputs = inputs.with_stored_sales(sales)
 
+    # The weeks are summed once for the model, the demand table and the reports. Sorted, they take little room.
+    weekly = measured(demand.weekly_units(sales, keep_undated=True).sortWithinPartitions("sku_id", "date"))
+    # By their size on disk, Spark would take them for small enough to broadcast.
+    demand_table = features.demand_table(demand.demand_history(weekly.hint("merge"), inputs.products, inputs.weeks))
+
     # The model occupies only a few cores, so the large demand table is written meanwhile.
     forecast, _ = run_concurrently(
         spark,
-        lambda: _train_and_forecast(inputs, results, settings),
-        lambda: results.save("weekly_demand", features.demand_table(inputs.history())),
+        lambda: _train_and_forecast(inputs, weekly, results, settings),
+        lambda: ResultFolder(spark, results.root, table_format, compact=True).save("weekly_demand", demand_table),
     )
 
     scores = risk.score_risk(inputs.inventory, risk.demand_outlook(inputs.recent_history(), forecast), policy)
     scores = results.save("risk_scores", risk.prioritise(scores))
-    _save_reports(inputs, forecast, scores, results)
+    _save_reports(inputs, weekly, forecast, scores, results)
     return results.save_record("summary", reporting.business_summary(sales, scores))
 
 
@@ -60,8 +66,10 @@ def _check(inputs: Inputs) -> None:
     demand.require_weeks(inputs.weeks, HOLDOUT_WEEKS + 1)
 
 
-def _train_and_forecast(inputs: Inputs, results: ResultFolder, settings: ForestSettings) -> DataFrame:
-    modelled = demand.best_seller_history(inputs.sales, inputs.products, inputs.weeks)
+def _train_and_forecast(
+    inputs: Inputs, weekly: DataFrame, results: ResultFolder, settings: ForestSettings
+) -> DataFrame:
+    modelled = demand.best_seller_history(inputs.sales, inputs.products, inputs.weeks, weekly=weekly)
     forest, recent = fit_before_holdout(modelled, settings), inputs.recent_history()
     forecast, *_ = run_concurrently(
         inputs.spark,
@@ -72,8 +80,10 @@ def _train_and_forecast(inputs: Inputs, results: ResultFolder, settings: ForestS
     return forecast
 
 
-def _save_reports(inputs: Inputs, forecast: DataFrame, scores: DataFrame, results: ResultFolder) -> None:
-    volume = demand.sku_volume(inputs.sales)
+def _save_reports(
+    inputs: Inputs, weekly: DataFrame, forecast: DataFrame, scores: DataFrame, results: ResultFolder
+) -> None:
+    volume = demand.sku_volume(weekly)
     outlook = reporting.history_and_outlook(top_seller_history(inputs, volume), forecast)
     reports = {
         "monthly_revenue": reporting.monthly_revenue(inputs.sales).orderBy("month"),

@@ -12,7 +12,7 @@ from shelfcast.models import assortment, category_forests, examples
 from shelfcast.models.forest import DemandForest
 from shelfcast.models.validation import score_holdout
 from shelfcast.operators import cleaning, features, grouping, ranking
-from shelfcast.plans import analysis, demand, ingest, quality, refresh, stock
+from shelfcast.plans import analysis, demand, ingest, planning, quality, refresh, stock
 from shelfcast.plans.dashboard import Dashboard
 from shelfcast.plans.inputs import Inputs
 from shelfcast.sources.schemas import SALES, TEXT, schema_of
@@ -219,3 +219,19 @@ def test_merged_examples_reach_the_learner_as_dense_vectors(spark, monkeypatch):
     training = features.training_weeks(shops.history_of(spark, A=[0] * 15 + [4] * 15))
     DemandForest.fit(training, ForestSettings(trees=2, max_depth=2, groves=1), merge_rows=True)
     assert {type(vector) for vector in vectors} == {DenseVector}
+
+
+def test_a_planning_run_sums_the_weeks_once_and_packs_its_large_tables(spark, messy_shop, tmp_path, monkeypatch):
+    summed, weekly_units = [], planning.demand.weekly_units
+
+    def watched(sales, **options):
+        summed.append(sales.count())
+        return weekly_units(sales, **options)
+
+    monkeypatch.setattr(planning.demand, "weekly_units", watched)
+    settings = ForestSettings(trees=2, max_depth=2, groves=1)
+    summary = planning.full_planning_run(spark, messy_shop, str(tmp_path), settings=settings).first()
+    assert summed.count(summary.transactions) == 1
+    for name in ("merged_sales", "weekly_demand"):
+        assert {part.suffixes[-2] for part in tmp_path.glob(f"{name}/part-*")} == {".zstd"}
+        assert_same_rows(spark.read.parquet(str(tmp_path / name)), defined(messy_shop, name))
