@@ -235,3 +235,11 @@ def test_a_planning_run_sums_the_weeks_once_and_packs_its_large_tables(spark, me
     for name in ("merged_sales", "weekly_demand"):
         assert {part.suffixes[-2] for part in tmp_path.glob(f"{name}/part-*")} == {".zstd"}
         assert_same_rows(spark.read.parquet(str(tmp_path / name)), defined(messy_shop, name))
+
+
+def test_files_of_several_layouts_are_loaded_without_a_broadcast(spark, tmp_path, written_plans):
+    (tmp_path / "new.csv").write_bytes(b"sku_id,sku_name\nA,pot\n")
+    (tmp_path / "old.csv").write_bytes(b'sku_name,sku_id\r12" pan,B\r')
+    loaded = ingest.load_drifting_files(spark, str(tmp_path), schema=schema_of(sku_id=TEXT, sku_name=TEXT))
+    assert sorted(map(tuple, loaded.collect())) == [("A", "pot"), ("B", '12" pan')]
+    assert written_plans and not any("Broadcast" in plan for plan in written_plans)
