@@ -69,7 +69,7 @@ def line_value_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
 @job
 def store_feed_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show per store and month how many lines arrive repeated, undated or after their week has closed."""
-    return quality.store_feed_quality(Inputs(spark, input_dir).raw_sales)
+    return quality.store_feed_quality(Inputs(spark, input_dir).sized_for_sales().raw_sales)
 
 
 @job

@@ -1,6 +1,7 @@
 """What a job asks of Python, of one task and of the shuffle stays bounded on large tables. All rows are made up."""
 
 import re
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -243,3 +244,15 @@ def test_files_of_several_layouts_are_loaded_without_a_broadcast(spark, tmp_path
     loaded = ingest.load_drifting_files(spark, str(tmp_path), schema=schema_of(sku_id=TEXT, sku_name=TEXT))
     assert sorted(map(tuple, loaded.collect())) == [("A", "pot"), ("B", '12" pan')]
     assert written_plans and not any("Broadcast" in plan for plan in written_plans)
+
+
+@pytest.mark.parametrize("lines", [1000, 3000])
+def test_delays_that_all_differ_are_ranked_in_as_many_tasks_as_they_need(cluster_like, small_tasks, tmp_path, lines):
+    sold_at = datetime(2021, 3, 1, 9)
+    times = [{"sold_at": sold_at, "posted_at": sold_at + timedelta(seconds=n)} for n in range(lines)]
+    sales = [shops.sale("A", 0, receipt_id=n, **times[n]) for n in range(lines)]
+    feeds = quality.store_feed_quality(cluster_like, shops.write_inputs(tmp_path, sales_transactions=sales))
+    plan = feeds._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"hashpartitioning\(_part#\d+, (\d+)\)", plan)) == {str(lines // 100)}
+    assert [(row.raw_rows, row.median_delay_seconds) for row in feeds.collect()] == [(lines, (lines - 1) / 2)]
+    assert cluster_like.conf.get("spark.sql.shuffle.partitions") == "3"
