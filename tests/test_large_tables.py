@@ -256,3 +256,7 @@ def test_delays_that_all_differ_are_ranked_in_as_many_tasks_as_they_need(cluster
     assert set(re.findall(r"hashpartitioning\(_part#\d+, (\d+)\)", plan)) == {str(lines // 100)}
     assert [(row.raw_rows, row.median_delay_seconds) for row in feeds.collect()] == [(lines, (lines - 1) / 2)]
     assert cluster_like.conf.get("spark.sql.shuffle.partitions") == "3"
+
+
+def test_ageing_holds_one_sorted_copy_of_the_readings(spark, busy_shop, small_tasks, capsys):
+    assert plan_of(stock.stock_ageing(spark, busy_shop), capsys).count("Sort [") == 1
