@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import WeekRange
 from shelfcast.functions.series import sum_of
+from shelfcast.functions.values import total
 from shelfcast.operators.demand import dated_lines
+from shelfcast.operators.grouping import tasks_for
 from shelfcast.operators.joins import join_dimension, join_in_tiles
 from shelfcast.operators.ranking import first_rows, row_numbers
 from shelfcast.operators.risk import STORE_SKU
@@ -69,9 +71,11 @@ def range_gaps(ranges: DataFrame, settings: RangeSettings = RangeSettings()) ->
     ranges = measured(ranges)
     known = ranges.where(F.col("lines") > 0)
     stores = _numbered(known.groupBy("store_id").agg(F.count("*").alias("range_size")), "store_id", "store")
+    store_count, pair_count = stores.agg(F.count("*"), total("range_size")).first()
     known = join_dimension(known, stores, "store_id")
-    products = _numbered(known.groupBy("sku_id").agg(F.collect_list("store").alias("sellers")), "sku_id", "product")
-    (store_count, pair_count), product_count = stores.agg(F.count("*"), F.sum("range_size")).first(), products.count()
+    by_product = known.repartition(tasks_for(pair_count), "sku_id").groupBy("sku_id")
+    products = _numbered(by_product.agg(F.collect_list("store").alias("sellers")), "sku_id", "product")
+    product_count = products.count()
     if pair_count:
         ratings = known.join(products, "sku_id").select("store", "product", F.log1p("lines").alias("rating"))
         store_vectors, product_vectors = _factorise(ratings, math.ceil(pair_count / PAIRS_PER_BLOCK), settings)
@@ -83,7 +87,7 @@ def range_gaps(ranges: DataFrame, settings: RangeSettings = RangeSettings()) ->
     tiles = F.lit(product_count // TILE_PRODUCTS + 1), F.lit(store_count // TILE_STORES + 1)
     score = sum_of([F.col("store_vector")[place] * F.col("product_vector")[place] for place in range(settings.rank)])
     candidates = (
-        join_in_tiles(products, stores, [], tiles, ("product", "store"))
+        join_in_tiles(products, stores, [], tiles, ("product", "store"), tasks_for(product_count * store_count))
         .where(~F.array_contains("sellers", F.col("store")))
         .select(
             *STORE_SKU,

@@ -93,7 +93,7 @@ def store_range_gaps(
 
     The last nine weeks are held out of the training, and ``sold_later`` shows the suggestions that then did sell.
     """
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir).sized_for_sales()
     demand.require_weeks(inputs.weeks, HOLDOUT_WEEKS + 1)
     ranges = assortment.store_ranges(inputs.sales, inputs.products, inputs.stores, inputs.weeks.tail(HOLDOUT_WEEKS))
     return assortment.range_gaps(ranges, settings)

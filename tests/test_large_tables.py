@@ -260,3 +260,11 @@ def test_delays_that_all_differ_are_ranked_in_as_many_tasks_as_they_need(cluster
 
 def test_ageing_holds_one_sorted_copy_of_the_readings(spark, busy_shop, small_tasks, capsys):
     assert plan_of(stock.stock_ageing(spark, busy_shop), capsys).count("Sort [") == 1
+
+
+def test_candidates_are_scored_in_as_many_tasks_as_their_number_needs(spark, small_tasks, capsys):
+    pairs = "concat('S', id % 20) AS store_id", "concat('P', id) AS sku_id"
+    ranges = spark.range(100).selectExpr(*pairs, "1L AS lines", "false AS sold_later")
+    gaps = assortment.range_gaps(ranges, assortment.RangeSettings(rank=2, passes=1))
+    assert set(tasks_by("_left_part", plan_of(gaps, capsys))) == {20}
+    assert [row.candidate_count for row in gaps.collect()] == [95] * 20 * 50
