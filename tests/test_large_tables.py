@@ -268,3 +268,10 @@ def test_candidates_are_scored_in_as_many_tasks_as_their_number_needs(spark, sma
     gaps = assortment.range_gaps(ranges, assortment.RangeSettings(rank=2, passes=1))
     assert set(tasks_by("_left_part", plan_of(gaps, capsys))) == {20}
     assert [row.candidate_count for row in gaps.collect()] == [95] * 20 * 50
+
+
+def test_lines_without_receipt_numbers_are_cleaned_in_small_tasks(spark, small_tasks):
+    lines = [shops.sale(f"P{n}", 0, receipt_id=None, discount_pct=zero) for n in range(2000) for zero in (0.0, -0.0)]
+    clean = cleaning.clean_sales(shops.frame(spark, SALES, lines))
+    per_task = clean.selectExpr("spark_partition_id() AS task").toPandas().task.value_counts()
+    assert per_task.sum() == 2000 and per_task.max() <= 100
